@@ -1 +1,6 @@
-"""Column expressions shared by batch and streaming code."""
+"""Column expressions shared by batch and streaming code.
+
+Every operation on a column is a round trip to the JVM, and a streaming job builds its plans anew
+for each micro-batch. Columns are immutable and belong to no session, so builders that take no
+column are cached, here and in the operators.
+"""

@@ -5,6 +5,7 @@ expressions count from the epoch instead, so a job gives the same rows in any se
 """
 
 from datetime import UTC, datetime, timedelta
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,6 +53,18 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
+@cache
+def event_hour() -> Column:
+    """The number of the UTC hour in which the row's event began."""
+    return period_number("event_time", HOUR)
+
+
+@cache
+def event_date() -> Column:
+    """The UTC date on which the row's event began."""
+    return utc_date("event_time")
+
+
 def local_date(instant: Column | str, zone: str) -> Column:
     """The date of an instant on the wall clock of ``zone``."""
     return utc_date(F.from_utc_timestamp(instant, zone))

@@ -26,14 +26,19 @@ def ideal_cycle_sec(
     return seconds.cast(CYCLE_SECONDS)
 
 
+def ideal_time(standards: Standards = IDEAL_CYCLE_SEC) -> Column:
+    """The seconds that the row's ``total_produced_units`` should have taken."""
+    return ideal_cycle_sec(standards) * F.col("total_produced_units")
+
+
 def availability(operating: Column, unplanned: Column) -> Column:
     """The share of planned production time spent running; 0 without any such time."""
     return F.coalesce(percentage(operating, operating + unplanned), F.lit(0))
 
 
-def performance(ideal_time: Column, operating: Column) -> Column:
+def performance(ideal: Column, operating: Column) -> Column:
     """Ideal over actual running time, at most 100; also 100 where no speed can be measured."""
-    return F.least(percentage(ideal_time, operating), F.lit(100))
+    return F.least(percentage(ideal, operating), F.lit(100))
 
 
 def quality(good: Column, produced: Column) -> Column:

@@ -108,10 +108,7 @@ class Monitor:
             skipped=before.skipped + max(received - count, 0),
             last_batch=batch,
         )
-        streaks = (
-            earlier.union(stored.select(*STREAKS.names))
-            .groupBy(*MACHINE)
-            .agg(F.max("event_id").alias("event_id"), F.max_by("streak", "event_id").alias("streak"))
-        )
+        latest = (F.max_by(name, "event_id").alias(name) for name in ("event_id", "streak"))
+        streaks = earlier.union(stored.select(*STREAKS.names)).groupBy(*MACHINE).agg(*latest)
         self._streaks.replace(streaks.where(F.col("streak") > 0), **asdict(after))
         logger.info("monitor: %s", after)

@@ -33,7 +33,7 @@ def store_hours(summary: VersionedTable, hours: DataFrame, now: datetime) -> int
         example = F.min(F.when(is_unfit, fill("{hour_bucket} {line_id}/{machine_id} {faults}")))
         count, days, unfit, example = (
             hours.withColumn("faults", storage_faults())
-            .agg(F.count("*"), F.collect_set(summary.day()), F.count_if(is_unfit), example)
+            .agg(F.count("*"), F.collect_set(summary.day), F.count_if(is_unfit), example)
             .first()
         )
         if unfit:
@@ -46,7 +46,8 @@ def store_hours(summary: VersionedTable, hours: DataFrame, now: datetime) -> int
 
 def load_hours(store: Store, hours: DataFrame) -> int:
     """One audited upsert of computed hours."""
-    return audited(store.runs, LOAD_JOB, lambda: store_hours(store.summary, hours, datetime.now(UTC)))
+    now = datetime.now(UTC)
+    return audited(store.runs, LOAD_JOB, lambda: store_hours(store.summary, hours, now))
 
 
 def load_summary(store: Store, events: DataFrame | None = None) -> int:
@@ -112,7 +113,7 @@ class RepeatedLoad:
         return self._backed_by_events(store.summary.read()).count()
 
     def _backed_by_events(self, hours: DataFrame) -> DataFrame:
-        """The hours stamped by these runs. Older ones outlived their events and are not added to."""
+        """The hours stamped by these runs. The others have outlived their events."""
         first, last = self._coverage.first_stamp, self._coverage.last_stamp
         return hours.where(F.col("created_at").between(utc_time(first), utc_time(last)))
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from linemetrics.functions.events import has_defects, is_breakdown, is_running
 from linemetrics.operators.events import machine_timelines
-from linemetrics.operators.sequences import Highest, Previous, Total, TotalSince
+from linemetrics.operators.scans import Highest, Previous, Total, TotalSince
 from linemetrics.schemas import MACHINE
+from linemetrics.session import checkpointed
 from linemetrics.sources.files import Location
 
 _LOOK_BACK = [2, 4]
@@ -79,7 +80,8 @@ class RiskModel:
     @classmethod
     def train(cls, examples: DataFrame, before: datetime) -> "RiskModel":
         """Fit to the examples whose label was known before an instant."""
-        cells = examples.where(F.col("labelled_at") < before).groupBy("label", *FEATURES).count()
+        known = examples.where(F.col("labelled_at") < before)
+        cells = checkpointed(known.groupBy("label", *FEATURES).count())
         lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
         if lowest == highest:
             return cls(fixed_risk=float(highest or 0))

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from linemetrics.functions.events import has_defects, is_breakdown, is_maintenance, is_running
 from linemetrics.functions.shipping import shipped
 from linemetrics.operators.events import TIME_ORDER, machine_timelines
+from linemetrics.operators.keys import measured_side
 from linemetrics.operators.medians import with_median
-from linemetrics.operators.sequences import Previous, Total, TotalSince
+from linemetrics.operators.scans import Total, TotalSince
 from linemetrics.schemas import MACHINE
+from linemetrics.session import checkpointed
 
 # Cycle time over the machine's median, at which one band of pace ends and the next begins.
 PACE_EDGES = [0.95, 0.98, 1.02, 1.05, 1.09, 1.14, 1.2, 1.35]
@@ -90,37 +92,34 @@ def _first_guess() -> HealthModel:
     return HealthModel.from_counts(np.concatenate([start, moves, sound, ailing], axis=None))
 
 
+def _usual_cycle_times(valid: DataFrame) -> DataFrame:
+    """Each machine's median cycle time, to within a quarter of a percent."""
+    level = (F.rint(F.log("cycle_time_sec") * 200) / 200).alias("level")
+    counts = valid.where(is_running()).groupBy(*MACHINE, level).count()
+    medians = with_median(counts, MACHINE, "level", "median")
+    return medians.groupBy(*MACHINE).agg(F.exp(F.max("median")).alias("usual_sec"))
+
+
 def cycle_stretches(valid: DataFrame, max_cycles: int = 256) -> DataFrame:
     """All production cycles, as arrays of ``cycles`` and their ``symbols`` per stretch of work."""
     renews = is_maintenance() | is_breakdown()
+    pace = F.col("cycle_time_sec") / F.col("usual_sec")
+    band = sum((pace >= edge).cast("int") for edge in PACE_EDGES)
+    observed = (
+        valid.where(is_running() | renews)
+        .join(measured_side(_usual_cycle_times(valid)), MACHINE)
+        .withColumn("symbol", 2 * band + has_defects().cast("int"))
+    )
     cycles = (
-        machine_timelines(valid.where(is_running() | renews))
+        machine_timelines(observed)
         .scan(spell=Total(renews.cast("int")), place=TotalSince(is_running().cast("int"), renews))
         .rows.where(is_running())
     )
-    cycle = F.struct(*TIME_ORDER, "cycle_time_sec", has_defects().cast("int").alias("is_defective"))
     stretches = cycles.groupBy(
         *MACHINE, "spell", F.floor((F.col("place") - 1) / max_cycles).alias("stretch")
-    ).agg(F.sort_array(F.collect_list(cycle)).alias("cycles"))
-
-    times = valid.where(is_running()).groupBy(*MACHINE, "cycle_time_sec").count()
-    usual = (
-        with_median(times, MACHINE, "cycle_time_sec", "median")
-        .groupBy(*MACHINE)
-        .agg(F.max("median").cast("double").alias("median_sec"))
-    )
-
-    def symbol(cycle):
-        pace = cycle["cycle_time_sec"] / F.col("median_sec")
-        band = F.coalesce(*(F.when(pace < edge, i) for i, edge in enumerate(PACE_EDGES)))
-        return 2 * F.coalesce(band, F.lit(len(PACE_EDGES))) + cycle["is_defective"]
-
-    return stretches.join(usual, MACHINE).select(
-        *MACHINE,
-        "spell",
-        (F.col("stretch") == 0).alias("begins_spell"),
-        "cycles",
-        F.transform("cycles", symbol).alias("symbols"),
+    ).agg(F.sort_array(F.collect_list(F.struct(*TIME_ORDER, "symbol"))).alias("cycles"))
+    return stretches.withColumns(
+        {"begins_spell": F.col("stretch") == 0, "symbols": F.col("cycles.symbol")}
     )
 
 
@@ -138,8 +137,8 @@ def fit_health_model(
     model, previous_fit = _first_guess(), -np.inf
     observed = stretches.select("begins_spell", "symbols")
     for _ in range(max_steps):
-        partial_sums = observed.mapInPandas(partial(_expected_counts, model), "slot int, value double")
-        sums = sorted(partial_sums.groupBy("slot").sum("value").collect())
+        per_batch = observed.mapInPandas(partial(_expected_counts, model), "slot int, value double")
+        sums = sorted(per_batch.groupBy("slot").sum("value").collect())
         if not sums:
             break
         *counts, log_likelihood, cycles = (value for _, value in sums)
@@ -159,24 +158,28 @@ def health_states(stretches: DataFrame, model: HealthModel) -> DataFrame:
         ends = np.cumsum(batch["symbols"].map(len).to_numpy())
         return pd.Series(np.split(np.clip(states[:, AILING], 0, 1), ends[:-1]))
 
-    chance = F.col("ailing_probability")
-    cycles = (
+    explained = checkpointed(
         stretches.withColumn("chances", chances_of_ailing(F.struct("begins_spell", "symbols")))
-        .select(*MACHINE, "spell", F.inline(F.arrays_zip("cycles", "chances")))
-        .select(*MACHINE, "spell", "cycles.*", F.col("chances").alias("ailing_probability"))
+    )
+    handovers = explained.select(
+        *MACHINE,
+        "spell",
+        (F.col("stretch") + 1).alias("stretch"),
+        F.element_at("chances", -1).alias("chance_before"),
     )
     # Maintenance and repairs count as a return to sound, so each spell can turn anew.
-    ailing_spell = F.when(chance > 0.5, F.col("spell"))
-    turns = (chance > 0.5) & ~F.col("spell").eqNullSafe(F.col("ailing_spell_before"))
+    chances_before = F.array_prepend("chances", F.coalesce("chance_before", F.lit(0.0)))
+    is_ailing = F.col("chances") > 0.5
     return (
-        machine_timelines(cycles)
-        .scan(ailing_spell_before=Previous(ailing_spell))
-        .rows.select(
-            "event_id",
+        explained.join(handovers, [*MACHINE, "spell", "stretch"], "left")
+        .withColumn("before", F.slice(chances_before, 1, F.size("chances")))
+        .select(*MACHINE, F.inline(F.arrays_zip("cycles", "chances", "before")))
+        .select(
+            "cycles.event_id",
             *MACHINE,
-            "event_time",
-            chance,
-            F.when(chance > 0.5, "ailing").otherwise("sound").alias("state"),
-            turns.alias("turns_ailing"),
+            "cycles.event_time",
+            F.col("chances").alias("ailing_probability"),
+            F.when(is_ailing, "ailing").otherwise("sound").alias("state"),
+            (is_ailing & (F.col("before") <= 0.5)).alias("turns_ailing"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linemetrics.functions.events import is_breakdown
 from linemetrics.functions.shipping import shipped
 from linemetrics.operators.events import machine_timelines
-from linemetrics.operators.sequences import Highest, Previous
+from linemetrics.operators.scans import Highest, Previous
 from linemetrics.schemas import MACHINE
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linemetrics.functions.events import is_breakdown, is_running
 from linemetrics.models.fitting import refine
 from linemetrics.operators.events import machine_timelines
-from linemetrics.operators.sequences import Total
+from linemetrics.operators.scans import Total
 from linemetrics.schemas import MACHINE
 from linemetrics.session import checkpointed
 
@@ -83,8 +83,8 @@ def fit_weibull(lives: DataFrame) -> DataFrame:
     ]
 
     def improve(estimates: DataFrame) -> DataFrame:
-        summed = lives.join(estimates, "machine_id").groupBy(*constants, shape, low, high).agg(*sums)
-        return summed.withColumns(step).select(*constants, low, high, *outcome)
+        kinds = lives.join(estimates, "machine_id").groupBy(*constants, shape, low, high)
+        return kinds.agg(*sums).withColumns(step).select(*constants, low, high, *outcome)
 
     fitted = refine(_first_estimates(lives), improve)
     return fitted.select("machine_id", "failures", "censored", "shape", "scale_sec")

@@ -51,11 +51,8 @@ def sliding_line_totals(events: DataFrame, length: timedelta, slide: timedelta)
     )
     first_pane = F.explode(F.sequence(F.col("pane") - (length // slide - 1), "pane"))
     window_start = F.timestamp_micros(F.col("pane") * micros(slide)).alias("window_start")
-    return (
-        panes.withColumn("pane", first_pane)
-        .groupBy("line_id", window_start)
-        .agg(*(F.sum(name).alias(name) for name in ("event_count", "defect_units", "produced_units")))
-    )
+    sums = (F.sum(name).alias(name) for name in ("event_count", "defect_units", "produced_units"))
+    return panes.withColumn("pane", first_pane).groupBy("line_id", window_start).agg(*sums)
 
 
 def silences(

@@ -4,13 +4,16 @@ A machine's streak counts its consecutive defect events in order of arrival. Bad
 breakdowns and events without a defect count say nothing about quality and leave it as it is.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemetrics.functions.clock import utc_date
+from linemetrics.functions.clock import event_date
 from linemetrics.functions.events import has_defects, has_valid_cycle, is_breakdown
 from linemetrics.functions.text import fill
-from linemetrics.operators.sequences import Sequences, TotalSince
+from linemetrics.operators.scans import TotalSince
+from linemetrics.operators.sequences import Sequences
 from linemetrics.operators.streaks import group_streaks
 from linemetrics.schemas import MACHINE
 
@@ -20,6 +23,7 @@ SPIKE_THRESHOLD = 2
 ALERT_VIEW = ["event_id", *MACHINE, "alert_type", "severity", "streak", "message"]
 
 
+@cache
 def _shows_quality() -> Column:
     return has_valid_cycle() & ~is_breakdown() & F.col("defect_units").isNotNull()
 
@@ -46,8 +50,9 @@ def with_streaks(
     return scanned.where(F.col("event_id").isNotNull()).select(*enriched.columns, "streak")
 
 
-def classify(streaks: DataFrame, threshold: int = SPIKE_THRESHOLD) -> DataFrame:
-    """Add ``alert_type``, ``severity`` and ``message`` by the first rule that an event meets."""
+@cache
+def _verdict(threshold: int) -> dict[str, Column]:
+    # The monitor's rules by precedence: condition, class, severity and message text.
     rules = [
         (
             ~has_valid_cycle(),
@@ -82,12 +87,15 @@ def classify(streaks: DataFrame, threshold: int = SPIKE_THRESHOLD) -> DataFrame:
         (F.lit(True), "HEALTHY", "INFO", "Output: {good_units} units ({cycle_time_sec}s)"),
     ]
     conditions, *outcomes = zip(*rules)
-    return streaks.withColumns(
-        {
-            name: F.coalesce(*(F.when(met, fill(text)) for met, text in zip(conditions, texts)))
-            for name, texts in zip(["alert_type", "severity", "message"], outcomes)
-        }
-    )
+    return {
+        name: F.coalesce(*(F.when(met, fill(text)) for met, text in zip(conditions, texts)))
+        for name, texts in zip(["alert_type", "severity", "message"], outcomes)
+    }
+
+
+def classify(streaks: DataFrame, threshold: int = SPIKE_THRESHOLD) -> DataFrame:
+    """Add ``alert_type``, ``severity`` and ``message`` by the first rule that an event meets."""
+    return streaks.withColumns(_verdict(threshold))
 
 
 def breakdown_alerts(enriched: DataFrame) -> DataFrame:
@@ -128,7 +136,7 @@ def daily_alert_summary(classified: DataFrame) -> DataFrame:
     """Events, machines and the longest streak per UTC date, line and class."""
     keys = ["event_date", "line_id", "alert_type", "severity"]
     per_machine = (
-        classified.withColumn("event_date", utc_date("event_time"))
+        classified.withColumn("event_date", event_date())
         .groupBy(*keys, "machine_id")
         .agg(F.count("*").alias("event_count"), F.max("streak").alias("max_streak"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linemetrics.functions.events import has_valid_cycle, is_running
 from linemetrics.functions.shipping import shipped
+from linemetrics.operators.keys import measured_side
 from linemetrics.operators.medians import with_median
 from linemetrics.schemas import MACHINE
 
@@ -43,8 +44,9 @@ def cycle_time_outliers(events: DataFrame, max_z_score: Decimal = MAX_Z_SCORE) -
         with_median(centred, MACHINE, "distance", "mad_sec")
         .withColumn("mad_sec", mad.cast(_STATISTIC))
         .where((mad > 0) & (F.col("distance") * MAD_TO_SIGMA > mad * max_z_score))
+        .select(*keys, "median_sec", "mad_sec")
     )
-    return cycles.join(far_times, keys).select("event_id", *keys, "median_sec", "mad_sec")
+    return cycles.join(measured_side(far_times), keys).select("event_id", *far_times.columns)
 
 
 @shipped

@@ -5,10 +5,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemetrics.functions.clock import HOUR, period_number, utc_date
+from linemetrics.functions.clock import HOUR, event_date, event_hour, period_number
 from linemetrics.functions.events import has_valid_cycle, produced_units
 from linemetrics.functions.exact import percentage
-from linemetrics.operators.sequences import Highest, Lowest, Sequences, Total
+from linemetrics.operators.scans import Highest, Lowest, Total
+from linemetrics.operators.sequences import Sequences
 from linemetrics.schemas import EVENTS, MACHINE, STORED_PERCENT
 
 # Two events are one reading if they agree in everything but the id.
@@ -26,7 +27,7 @@ def quality_profile(events: DataFrame, statuses: DataFrame) -> DataFrame:
     clean = F.count_if(~F.greatest(*faults.values()))
     return (
         events.join(statuses, "status_code", "left")
-        .groupBy(utc_date("event_time").alias("event_date"), "line_id")
+        .groupBy(event_date().alias("event_date"), "line_id")
         .agg(
             F.count("*").alias("event_count"),
             *(F.count_if(has_fault).alias(name) for name, has_fault in faults.items()),
@@ -49,7 +50,7 @@ def late_event_profile(events: DataFrame) -> DataFrame:
     """How often and how far each machine's events arrive behind its latest time so far."""
     arrivals = Sequences.of(events, MACHINE, ["event_id"]).scan(front=Highest("event_time")).rows
     lateness = F.unix_micros("front") - F.unix_micros("event_time")
-    in_earlier_hour = period_number("event_time", HOUR) < period_number("front", HOUR)
+    in_earlier_hour = event_hour() < period_number("front", HOUR)
     return arrivals.groupBy(*MACHINE).agg(
         F.count("*").alias("event_count"),
         F.count_if(lateness > 0).alias("late_events"),

@@ -10,7 +10,8 @@ from linemetrics.functions.events import is_breakdown, is_idle, is_running, seco
 from linemetrics.functions.exact import percentage, quotient
 from linemetrics.operators.events import TIME_ORDER, machine_timelines, stoppages
 from linemetrics.operators.intervals import group_chains
-from linemetrics.operators.sequences import Latest, Previous, Sequences, Total
+from linemetrics.operators.scans import Latest, Previous, Total
+from linemetrics.operators.sequences import Sequences
 from linemetrics.schemas import MACHINE, STORED_PERCENT, TOTAL_SECONDS
 
 

@@ -18,7 +18,7 @@ from linemetrics.functions.events import produced_units
 from linemetrics.functions.oee import ideal_cycle_sec
 from linemetrics.functions.shipping import shipped
 from linemetrics.operators.cycle_times import production_cycles
-from linemetrics.operators.sequences import SLICE, Sequences
+from linemetrics.operators.sequences import SLICE, SLICE_NUMBER, Sequences, is_last_row
 from linemetrics.schemas import LONG, MACHINE, declare
 from linemetrics.session import checkpointed
 
@@ -54,7 +54,7 @@ def _walk(steps: Sequences, starts: DataFrame | None) -> DataFrame:
     marked = rows.select(
         *steps.rows.columns,
         F.when(F.row_number().over(window) == 1, start).otherwise(-1).alias("opening"),
-        F.lead(F.lit(False), default=True).over(window).alias("is_last"),
+        is_last_row(window).alias("is_last"),
     )
     walked = marked.mapInArrow(_accumulate, declare(marked.schema, excess=LONG))
     alerts = F.col("excess") > F.col("limit")
@@ -65,12 +65,12 @@ def _walk(steps: Sequences, starts: DataFrame | None) -> DataFrame:
 
 def _slice_starts(steps: Sequences) -> DataFrame:
     """The true starting sum of every slice. Each pass settles at least one more per machine."""
-    in_slices = steps.where(F.col(SLICE).isNotNull())
-    handed_on = F.lag("sum_micros", default=0).over(Window.partitionBy(*MACHINE).orderBy(SLICE))
+    slices = Window.partitionBy(*MACHINE).orderBy(SLICE_NUMBER)
+    handed_on = F.lag("sum_micros", default=0).over(slices)
     assumed = None
     while True:
-        ends = _walk(in_slices, assumed).where("is_last")
-        starts = checkpointed(ends.select(SLICE, handed_on.alias("start")))
+        ends = _walk(steps.only_cut(), assumed).where("is_last")
+        starts = checkpointed(ends.select(*SLICE, handed_on.alias("start")))
         if assumed is not None and starts.subtract(assumed).isEmpty():
             return starts
         assumed = starts
@@ -116,5 +116,5 @@ def drift_alerts(tracked: DataFrame) -> DataFrame:
 
 def drift_sums(tracked: DataFrame) -> DataFrame:
     """Each machine's sum after its last event."""
-    last_sum = F.max_by("sum_micros", F.coalesce(SLICE, F.lit(0))).alias("sum_micros")
+    last_sum = F.max_by("sum_micros", SLICE_NUMBER).alias("sum_micros")
     return tracked.where("is_last").groupBy(*MACHINE).agg(last_sum)

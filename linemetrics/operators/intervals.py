@@ -6,7 +6,8 @@ from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from linemetrics.functions.clock import micros
-from linemetrics.operators.sequences import Highest, Latest, Sequences
+from linemetrics.operators.scans import Highest, Latest
+from linemetrics.operators.sequences import Sequences
 
 
 def group_chains(intervals: Sequences, start: str, end: str, max_gap: timedelta) -> GroupedData:

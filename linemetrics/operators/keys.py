@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemetrics.operators.sequences import Sequences, Total
-from linemetrics.session import shuffle_partitions
+from linemetrics.operators.scans import Total
+from linemetrics.operators.sequences import Sequences
+from linemetrics.session import checkpointed, shuffle_partitions
 
 # The most narrow rows that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -17,6 +18,16 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def measured_side(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join now, and mark it for a broadcast if it has few rows.
+
+    Adaptive execution would find the same only after shuffling the large side. Many rows are left
+    to a shuffle join, in which it splits the partitions of hot keys.
+    """
+    rows = checkpointed(rows)
+    return broadcast_if_few(rows, rows.count())
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row with the lowest ``order`` of each key. Repeats shrink before the shuffle."""
     values = F.struct(*(name for name in rows.columns if name not in keys))
@@ -35,8 +46,9 @@ def stored_ids(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
     New ids mostly lie above the stored ones, so the filter on their range skips nearly all stored
     files. For a small batch the rest is matched during the scan instead of being shuffled.
     """
-    count, lowest, highest = rows.agg(F.count(id_column), F.min(id_column), F.max(id_column)).first()
-    in_range = stored.select(id_column).where(F.col(id_column).between(lowest, highest))
+    ids = F.col(id_column)
+    count, lowest, highest = rows.agg(F.count(ids), F.min(ids), F.max(ids)).first()
+    in_range = stored.select(ids).where(ids.between(lowest, highest))
     if count > MAX_BROADCAST_ROWS:
         return in_range
     # Stored ids are unique, so there are no more matches than rows.

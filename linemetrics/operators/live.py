@@ -34,7 +34,8 @@ def latest_per_machine(events: DataFrame, statuses: DataFrame) -> DataFrame:
     Ids are unique, so every column can be picked on its own. With the status text joined on
     afterwards they are all of fixed width, which lets Spark aggregate by hashing, with no sort.
     """
-    picked = (F.max_by(name, "event_id").alias(name) for name in EVENTS.names if name not in MACHINE)
+    values = (name for name in EVENTS.names if name not in MACHINE)
+    picked = (F.max_by(name, "event_id").alias(name) for name in values)
     latest = enrich(events, statuses).groupBy(*MACHINE).agg(*picked)
     return enrich(latest, statuses).select(*EVENT_VIEW)
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemetrics.operators.sequences import Sequences, Total
+from linemetrics.operators.scans import Total
+from linemetrics.operators.sequences import Sequences
 
 
 def _is_middle(up_to: Column, from_here: Column, count: Column) -> Column:

@@ -5,6 +5,7 @@ quiet one there, and totals of disjoint sets of events can be added up later.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from linemetrics.functions.events import (
 from linemetrics.schemas import MACHINE, MACHINE_HOUR, PERCENTAGES
 
 
-def _event_totals() -> list[Column]:
-    return [
+@cache
+def _event_totals() -> tuple[Column, ...]:
+    return (
         F.count("*").alias("total_cycles"),
         F.sum("good_units").alias("total_good_units"),
         F.sum("defect_units").alias("total_defect_units"),
@@ -31,7 +33,7 @@ def _event_totals() -> list[Column]:
         seconds_where(is_breakdown()).alias("unplanned_downtime_sec"),
         seconds_where(is_maintenance()).alias("planned_downtime_sec"),
         seconds_where(is_idle()).alias("idle_time_sec"),
-    ]
+    )
 
 
 def hourly_totals(enriched: DataFrame, *further_totals: Column) -> DataFrame:
@@ -40,7 +42,7 @@ def hourly_totals(enriched: DataFrame, *further_totals: Column) -> DataFrame:
     An event belongs wholly to the hour in which it began. One that lacks either unit count is
     left out of the produced units, though its other count is still summed.
     """
-    hour = clock.period_number("event_time", clock.HOUR).alias("hour_bucket")
+    hour = clock.event_hour().alias("hour_bucket")
     totals = enriched.groupBy(hour, *MACHINE).agg(*_event_totals(), *further_totals)
     return totals.withColumn("hour_bucket", clock.hour_start(F.col("hour_bucket")))
 
@@ -48,35 +50,45 @@ def hourly_totals(enriched: DataFrame, *further_totals: Column) -> DataFrame:
 def add_totals(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up, per key, the columns that ``second`` has. A sum without any value stays null."""
     sums = (
-        F.sum(field.name).cast(field.dataType).alias(field.name)
+        F.expr(f"CAST(sum({field.name}) AS {field.dataType.simpleString()}) AS {field.name}")
         for field in second.schema
         if field.name not in keys
     )
     return first.select(*second.columns).union(second).groupBy(*keys).agg(*sums)
 
 
+def _pillars(ideal_time: Column) -> dict[str, Column]:
+    operating = F.col("operating_time_sec")
+    return {
+        "availability_pct": oee.availability(operating, F.col("unplanned_downtime_sec")),
+        "performance_pct": oee.performance(ideal_time, operating),
+        "quality_pct": oee.quality(F.col("total_good_units"), F.col("total_produced_units")),
+    }
+
+
+@cache
+def _standard_pillars() -> dict[str, Column]:
+    return _pillars(oee.ideal_time())
+
+
+@cache
+def _effectiveness() -> Column:
+    return oee.effectiveness(*map(F.col, ["availability_pct", "performance_pct", "quality_pct"]))
+
+
 def with_oee(totals: DataFrame, ideal_time: Column | None = None) -> DataFrame:
     """Add the three pillars and their product to rows of totals.
 
     ``ideal_time`` is how long the produced units should have taken. By default that follows from
     the standard cycle time of the row's machine.
     """
-    operating, produced = F.col("operating_time_sec"), F.col("total_produced_units")
-    if ideal_time is None:
-        ideal_time = oee.ideal_cycle_sec() * produced
-    pillars = {
-        "availability_pct": oee.availability(operating, F.col("unplanned_downtime_sec")),
-        "performance_pct": oee.performance(ideal_time, operating),
-        "quality_pct": oee.quality(F.col("total_good_units"), produced),
-    }
-    return totals.withColumns(pillars).withColumn(
-        "oee_pct", oee.effectiveness(*map(F.col, pillars))
-    )
+    pillars = _standard_pillars() if ideal_time is None else _pillars(ideal_time)
+    return totals.withColumns(pillars).withColumn("oee_pct", _effectiveness())
 
 
-def hourly_oee(enriched: DataFrame, standards: oee.Standards = oee.IDEAL_CYCLE_SEC) -> DataFrame:
-    """Totals and OEE per UTC hour and machine."""
-    ideal_time = oee.ideal_cycle_sec(standards) * F.col("total_produced_units")
+def hourly_oee(enriched: DataFrame, standards: oee.Standards | None = None) -> DataFrame:
+    """Totals and OEE per UTC hour and machine, by the built-in or the given ideal cycle times."""
+    ideal_time = None if standards is None else oee.ideal_time(standards)
     return with_oee(hourly_totals(enriched), ideal_time)
 
 

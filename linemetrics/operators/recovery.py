@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from linemetrics.functions.clock import micros, period_number, shifted
 from linemetrics.operators.keys import broadcast_if_few
-from linemetrics.operators.sequences import Latest, Sequences
+from linemetrics.operators.scans import Latest
+from linemetrics.operators.sequences import Sequences
 from linemetrics.schemas import MACHINE
 
 MOMENT = ["event_id", *MACHINE, "event_time"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linemetrics.functions.clock import interval
 from linemetrics.functions.exact import quotient
-from linemetrics.functions.oee import ideal_cycle_sec
+from linemetrics.functions.oee import ideal_time
 from linemetrics.operators.oee import with_oee
 from linemetrics.schemas import MACHINE, PERCENTAGES
 
@@ -26,8 +26,7 @@ _WEIGHTS = [
 
 
 def _with_weights(summary: DataFrame) -> DataFrame:
-    ideal_time = ideal_cycle_sec() * F.col("total_produced_units")
-    return summary.withColumns({"machine_hours": F.lit(1), "ideal_time_sec": ideal_time})
+    return summary.withColumns({"machine_hours": F.lit(1), "ideal_time_sec": ideal_time()})
 
 
 def _summed_weights() -> list[Column]:
@@ -85,9 +84,9 @@ def loss_breakdown(summary: DataFrame) -> DataFrame:
     operating, unplanned = F.col("operating_time_sec"), F.col("unplanned_downtime_sec")
     produced, net = F.col("total_produced_units"), F.col("net_sec")
     scrap_time = quotient(net * (produced - F.col("total_good_units")), produced)
-    hours = summary.withColumn(
-        "net_sec", F.least(operating, ideal_cycle_sec() * produced)
-    ).withColumn("scrap_sec", F.coalesce(scrap_time, F.lit(0)))
+    hours = summary.withColumn("net_sec", F.least(operating, ideal_time())).withColumn(
+        "scrap_sec", F.coalesce(scrap_time, F.lit(0))
+    )
     accounts = {
         "planned_production_sec": operating + unplanned,
         "availability_loss_sec": unplanned,

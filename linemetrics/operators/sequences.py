@@ -9,18 +9,19 @@ where the cuts fall, and keys of normal size are not cut at all.
     Sequences.of(events, MACHINE, ["event_id"]).scan(before=Previous("status_code")).rows
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from linemetrics.operators.scans import Scan
 from linemetrics.session import checkpointed, shuffle_partitions
 
-# The slice of a row: null for a key that is not cut, else a number that no other key uses.
-SLICE = "_slice"
+# The slice of a row: a number for its key, null if that is not cut, and its place in the key.
+KEY_NUMBER = "_key_number"
+SLICE_NUMBER = "_slice_number"
+SLICE = [KEY_NUMBER, SLICE_NUMBER]
 
 MIN_SLICE_ROWS_SETTING = "spark.linemetrics.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 100_000
@@ -28,155 +29,9 @@ DEFAULT_MIN_SLICE_ROWS = 100_000
 # Bounds the cut points and the carried states, both of which are broadcast.
 MAX_SLICES = 100_000
 
+_MAX_STRAGGLER_ROWS = 10_000_000
 _SLICES_PER_TASK = 4
-_PROBES_PER_SLICE = 50
-
-
-def _up_to(window: WindowSpec, last_row: int = Window.currentRow) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, last_row)
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-class Scan(ABC):
-    """A running calculation that can start from the state that earlier slices leave."""
-
-    @abstractmethod
-    def within(self, rows: WindowSpec) -> Column:
-        """The result if no rows came before the slice."""
-
-    def end_state(self, rows: WindowSpec) -> Column:
-        """What the slice alone contributes to later ones; read at its last row."""
-        return self.within(rows)
-
-    @abstractmethod
-    def start_state(self, end_state: Column, slices: WindowSpec) -> Column:
-        """The end states of all earlier slices, combined."""
-
-    @abstractmethod
-    def resumed(self, start_state: Column, rows: WindowSpec) -> Column:
-        """The result given the slice's start state, which is null if it has none."""
-
-
-class Total(Scan):
-    """The sum of ``value`` up to and including the row; 0 if there is none."""
-
-    def __init__(self, value: Column | str) -> None:
-        self.value = _column(value)
-
-    def within(self, rows: WindowSpec) -> Column:
-        return F.coalesce(F.sum(self.value).over(_up_to(rows)), F.lit(0))
-
-    def start_state(self, end_state: Column, slices: WindowSpec) -> Column:
-        return F.sum(end_state).over(_up_to(slices, -1))
-
-    def resumed(self, start_state: Column, rows: WindowSpec) -> Column:
-        return self.within(rows) + F.coalesce(start_state, F.lit(0))
-
-
-class TotalSince(Scan):
-    """The sum of ``value`` from the last row that meets ``restart`` up to and including the row.
-
-    Before the first restart it runs from the key's first row. ``value`` must not be null.
-    """
-
-    def __init__(self, value: Column | str, restart: Column | str) -> None:
-        self.value = _column(value)
-        self.restart = _column(restart)
-
-    def within(self, rows: WindowSpec) -> Column:
-        total = F.sum(self.value).over(_up_to(rows))
-        at_restart = F.last(F.when(self.restart, total - self.value), ignorenulls=True)
-        return total - F.coalesce(at_restart.over(_up_to(rows)), F.lit(0))
-
-    def end_state(self, rows: WindowSpec) -> Column:
-        return F.struct(self.within(rows).alias("total"), self._restarted(rows).alias("restarted"))
-
-    def start_state(self, end_state: Column, slices: WindowSpec) -> Column:
-        combined = TotalSince(end_state["total"], end_state["restarted"])
-        return F.lag(combined.within(slices)).over(slices)
-
-    def resumed(self, start_state: Column, rows: WindowSpec) -> Column:
-        carried = F.when(self._restarted(rows), 0).otherwise(F.coalesce(start_state, F.lit(0)))
-        return self.within(rows) + carried
-
-    def _restarted(self, rows: WindowSpec) -> Column:
-        return F.max(self.restart).over(_up_to(rows))
-
-
-class _Pick(Scan):
-    """One ``value`` picked from the rows so far; with ``before``, from the earlier rows only."""
-
-    def __init__(self, value: Column | str, before: bool = False) -> None:
-        self.value = _column(value)
-        self.last_row = -1 if before else Window.currentRow
-
-    @abstractmethod
-    def pick(self, values: Column) -> Column:
-        """Aggregate: the choice among many values."""
-
-    @abstractmethod
-    def prefer(self, later: Column, earlier: Column) -> Column:
-        """The same choice between two values."""
-
-    def within(self, rows: WindowSpec) -> Column:
-        return self.pick(self.value).over(_up_to(rows, self.last_row))
-
-    def end_state(self, rows: WindowSpec) -> Column:
-        return self.pick(self.value).over(_up_to(rows))
-
-    def start_state(self, end_state: Column, slices: WindowSpec) -> Column:
-        return self.pick(end_state).over(_up_to(slices, -1))
-
-    def resumed(self, start_state: Column, rows: WindowSpec) -> Column:
-        return self.prefer(self.within(rows), start_state)
-
-
-class Highest(_Pick):
-    """The largest value."""
-
-    pick = staticmethod(F.max)
-    prefer = staticmethod(F.greatest)
-
-
-class Lowest(_Pick):
-    """The smallest value."""
-
-    pick = staticmethod(F.min)
-    prefer = staticmethod(F.least)
-
-
-class Latest(_Pick):
-    """The last value that is not null."""
-
-    pick = staticmethod(partial(F.last, ignorenulls=True))
-    prefer = staticmethod(F.coalesce)
-
-
-class Previous(Scan):
-    """The ``value`` of the row ``steps`` places earlier; null if there is no such row."""
-
-    def __init__(self, value: Column | str, steps: int = 1) -> None:
-        self.value = _column(value)
-        self.steps = steps
-
-    def within(self, rows: WindowSpec) -> Column:
-        return F.lag(self.value, self.steps).over(rows)
-
-    def end_state(self, rows: WindowSpec) -> Column:
-        recent = [F.lag(self.value, back).over(rows) for back in range(self.steps - 1, 0, -1)]
-        available = F.least(F.row_number().over(rows), F.lit(self.steps))
-        return F.slice(F.array(*recent, self.value), -available, available)
-
-    def start_state(self, end_state: Column, slices: WindowSpec) -> Column:
-        return F.flatten(F.collect_list(end_state).over(slices.rowsBetween(-self.steps, -1)))
-
-    def resumed(self, start_state: Column, rows: WindowSpec) -> Column:
-        shortfall = self.steps + 1 - F.row_number().over(rows)
-        carried = F.try_element_at(start_state, -shortfall)
-        return F.when(shortfall > 0, carried).otherwise(self.within(rows))
+_PROBES_PER_SLICE = 100
 
 
 @dataclass(frozen=True)
@@ -207,21 +62,22 @@ class Sequences:
         if row_count is not None and row_count <= min_rows:
             return cls.uncut(rows, keys, order)
         total, largest = _estimate_key_sizes(rows, keys, min_rows)
-        slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
-        slice_rows = max(min_rows, total / slices)
-        if largest <= slice_rows:
+        if largest <= max(min_rows, _fair_share(spark, total)):
             return cls.uncut(rows, keys, order)
-        cuts = checkpointed(_cut_points(rows, keys, order, slice_rows))
+        slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
+        cuts = checkpointed(_cut_points(rows, keys, order, max(min_rows, total / slices)))
         return cls(_with_slices(rows, keys, order, cuts), keys, order, is_cut=True)
 
     @classmethod
     def uncut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
         """Arrange rows whose number per key is known to be bounded, such as one per hour."""
-        return cls(rows.withColumn(SLICE, F.lit(None).cast("long")), keys, order)
+        whole = rows.selectExpr("*", f"BIGINT(NULL) AS {KEY_NUMBER}", f"0 AS {SLICE_NUMBER}")
+        return cls(whole, keys, order)
 
     def window(self) -> WindowSpec:
         """The rows of one slice, in scanning order."""
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self._directed(self.order))
+        partition = [*SLICE, *self.keys] if self.is_cut else self.keys
+        return Window.partitionBy(*partition).orderBy(*self._directed(self.order))
 
     def reversed(self) -> "Sequences":
         """The same sequences, scanned from the other end."""
@@ -231,6 +87,10 @@ class Sequences:
         """The sequences of the rows that meet ``condition``."""
         return replace(self, rows=self.rows.where(condition))
 
+    def only_cut(self) -> "Sequences":
+        """The sequences that are cut. Their key number alone tells them apart."""
+        return replace(self.where(F.col(KEY_NUMBER).isNotNull()), keys=[])
+
     def scan(self, **scans: Scan) -> "Sequences":
         """Add one column per scan."""
         window = self.window()
@@ -238,31 +98,44 @@ class Sequences:
             results = {name: scan.within(window) for name, scan in scans.items()}
             return replace(self, rows=self.rows.withColumns(results))
 
-        states = {f"_{name}_state": scan for name, scan in scans.items()}
+        progress = {name: scan.progress(window) for name, scan in scans.items()}
         results = {
-            name: scan.resumed(F.col(state), window)
-            for name, (state, scan) in zip(scans, states.items())
+            name: scan.resumed(F.col(name), F.col(f"_start.{name}")) for name, scan in scans.items()
         }
-        rows = self.rows.join(F.broadcast(self._start_states(states)), SLICE, "left")
-        return replace(self, rows=rows.withColumns(results).drop(*states))
+        starts = F.broadcast(checkpointed(self._start_states(scans)))
+        rows = self.rows.withColumns(progress).join(starts, SLICE, "left").withColumns(results)
+        return replace(self, rows=rows.drop("_start"))
 
     def _start_states(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice of the keys that are cut, so about ``MAX_SLICES`` rows at most."""
-        window = self.window()
-        slices = Window.partitionBy(*self.keys).orderBy(*self._directed([SLICE]))
-        ends = self.rows.where(F.col(SLICE).isNotNull()).select(
-            *self.keys,
-            SLICE,
-            F.lead(F.lit(False), default=True).over(window).alias("_is_last"),
+        cut = self.only_cut()
+        window = cut.window()
+        ends = cut.rows.select(
+            *SLICE,
+            is_last_row(window).alias("_is_last"),
             *(scan.end_state(window).alias(name) for name, scan in scans.items()),
         )
-        return ends.where("_is_last").select(
-            SLICE,
-            *(scan.start_state(F.col(name), slices).alias(name) for name, scan in scans.items()),
-        )
+        slices = Window.partitionBy(KEY_NUMBER).orderBy(*self._directed([SLICE_NUMBER]))
+        states = {name: scan.start_state(F.col(name), slices) for name, scan in scans.items()}
+        starts = ends.where("_is_last").withColumns(states)
+        return starts.select(*SLICE, F.struct(*states).alias("_start"))
+
+    def _directed(self, columns: Sequence[str]) -> list[Column | str]:
+        return [F.desc(name) if self.descending else name for name in columns]
+
+
+def is_last_row(window: WindowSpec) -> Column:
+    """Whether no row of the window's partition follows."""
+    return F.lead(F.lit(False), default=True).over(window)
 
-    def _directed(self, columns: Sequence[str]) -> list[Column]:
-        return [F.desc(name) if self.descending else F.asc(name) for name in columns]
+
+def _fair_share(spark: SparkSession, total_rows: float) -> float:
+    """How many rows a task can take without holding its stage up.
+
+    That is an average partition. With few cores it is more, as the others stay busy meanwhile.
+    """
+    per_core = total_rows / spark.sparkContext.defaultParallelism
+    return max(total_rows / shuffle_partitions(spark), min(per_core, _MAX_STRAGGLER_ROWS))
 
 
 def _probe(rows: DataFrame, slice_rows: float) -> tuple[DataFrame, float]:
@@ -274,15 +147,19 @@ def _probe(rows: DataFrame, slice_rows: float) -> tuple[DataFrame, float]:
 def _estimate_key_sizes(rows: DataFrame, keys: Sequence[str], min_rows: int) -> tuple[float, float]:
     """Roughly how many rows there are in all, and under the largest key."""
     probes, weight = _probe(rows.select(*keys), min_rows)
-    total, largest = probes.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    total, largest = probes.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
     return (total or 0) * weight, (largest or 0) * weight
 
 
+def _position(order: Sequence[str]) -> Column:
+    return (F.struct(*order) if len(order) > 1 else F.col(order[0])).alias("_position")
+
+
 def _cut_points(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: float
 ) -> DataFrame:
     """For each large key, the sorted positions at which a new slice begins."""
-    probes, weight = _probe(rows.select(*keys, F.struct(*order).alias("_position")), slice_rows)
+    probes, weight = _probe(rows.select(*keys, _position(order)), slice_rows)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
     return (
         probes.withColumn("_part", F.floor((rank - 1) * weight / slice_rows))
@@ -292,22 +169,26 @@ def _cut_points(
         .groupBy(*(F.col(key).alias(f"_cut_{key}") for key in keys))
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
         .coalesce(1)
-        .withColumn("_key_number", F.monotonically_increasing_id())
+        .withColumn(KEY_NUMBER, F.monotonically_increasing_id())
     )
 
 
 def _with_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame
 ) -> DataFrame:
-    """Find each row's slice by a binary search of its key's cut points."""
+    """Find each row's slice by a binary search of its key's cut points.
+
+    Never filter on the slice number: pushing the filter down would inline every step of the search
+    into the next, and so grow the expression exponentially.
+    """
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
     same_key = [F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in keys]
-    located = rows.join(F.broadcast(cuts), same_key, "left").withColumn("_passed", F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_passed") + 2**bit
-        is_passed = F.get("_cuts", further - 1) <= F.struct(*order)
+    located = rows.join(F.broadcast(cuts), same_key, "left").select(
+        "*", _position(order), F.lit(0).alias(SLICE_NUMBER)
+    )
+    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
+        passes_cut = f"get(_cuts, {SLICE_NUMBER} + {step - 1}) <= _position"
         located = located.withColumn(
-            "_passed", F.when(is_passed, further).otherwise(F.col("_passed"))
+            SLICE_NUMBER, F.expr(f"{SLICE_NUMBER} + if({passes_cut}, {step}, 0)")
         )
-    number = F.col("_key_number") * (most_cuts + 1) + F.col("_passed")
-    return located.select(*rows.columns, number.alias(SLICE))
+    return located.select(*rows.columns, *SLICE)

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemetrics.functions.clock import utc_date
+from linemetrics.functions.clock import event_date
 from linemetrics.operators.events import stoppages
 from linemetrics.schemas import MACHINE
 
@@ -31,7 +31,7 @@ def active_machines(enriched: DataFrame, precision_bits: int = 15) -> DataFrame:
     most 32 kB and has a standard error of 0.6 %.
     """
     status, day = "status_code", "event_date"
-    daily = enriched.groupBy(status, utc_date("event_time").alias(day)).agg(
+    daily = enriched.groupBy(status, event_date().alias(day)).agg(
         F.count("*").alias("event_count"),
         F.hll_sketch_agg(F.xxhash64(*MACHINE), precision_bits).alias("machines"),
     )

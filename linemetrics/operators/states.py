@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linemetrics.functions.clock import HOUR, hour_start, period_number, shifted
 from linemetrics.operators.events import TIME_ORDER, machine_timelines
-from linemetrics.operators.sequences import Previous
+from linemetrics.operators.scans import Previous
 from linemetrics.schemas import MACHINE
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, GroupedData
 from pyspark.sql import functions as F
 
-from linemetrics.operators.sequences import Previous, Sequences, Total
+from linemetrics.operators.scans import Previous, Total
+from linemetrics.operators.sequences import Sequences
 
 
 def group_streaks(sequences: Sequences, extends: Column) -> GroupedData:

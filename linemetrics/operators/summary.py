@@ -1,9 +1,11 @@
 """Checking, merging and reconciling rows of the hourly summary."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemetrics.functions import clock
+from linemetrics.functions.clock import event_hour
 from linemetrics.functions.text import labels_where
 from linemetrics.operators.keys import broadcast_if_few, with_unique_ids
 from linemetrics.schemas import (
@@ -30,6 +32,7 @@ def summarisable(staging: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def storage_faults() -> Column:
     """The array of reasons for which the summary cannot hold a computed hour."""
     has_null = F.greatest(*(F.col(name).isNull() for name in UNIT_TOTALS))
@@ -51,7 +54,7 @@ def load_violations(hours: DataFrame) -> DataFrame:
 
 def in_hours_of(enriched: DataFrame, news: DataFrame, news_count: int) -> DataFrame:
     """The events that share their hour and machine with one of the ``news_count`` new ones."""
-    hour = clock.period_number("event_time", clock.HOUR)
+    hour = event_hour()
     touched = broadcast_if_few(news.select(hour.alias("_hour"), *MACHINE).distinct(), news_count)
     in_touched = enriched.withColumn("_hour", hour).join(touched, ["_hour", *MACHINE], "left_semi")
     return in_touched.drop("_hour")
@@ -63,15 +66,17 @@ def _side_by_side(stored: DataFrame, computed: DataFrame) -> DataFrame:
     return stored.join(computed.withColumnsRenamed(renamed), MACHINE_HOUR, "full")
 
 
+@cache
 def _is_computed() -> Column:
     return F.col("new_total_cycles").isNotNull()
 
 
-def _fresh_measures() -> list[Column]:
-    return [
+@cache
+def _fresh_measures() -> tuple[Column, ...]:
+    return tuple(
         F.when(_is_computed(), F.col(f"new_{name}")).otherwise(F.col(name)).alias(name)
         for name in MEASURES
-    ]
+    )
 
 
 def overlay(stored: DataFrame, computed: DataFrame) -> DataFrame:

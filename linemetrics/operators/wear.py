@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linemetrics.functions.events import has_defects, is_maintenance, is_running, produced_units
 from linemetrics.functions.exact import mean, percentage
 from linemetrics.operators.events import machine_timelines
-from linemetrics.operators.sequences import Highest, Latest, TotalSince
+from linemetrics.operators.scans import Highest, Latest, TotalSince
 from linemetrics.schemas import CYCLE_SECONDS, MACHINE
 
 

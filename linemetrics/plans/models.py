@@ -60,13 +60,14 @@ def missing_status_model(
     training_end: datetime = EVENT_TRAINING_END,
     store: Store | None = None,
 ) -> DataFrame:
-    """Learn and save category rules, and apply them to events without a status and to later ones."""
+    """Learn and save category rules, then apply them to unlabelled events and to later ones."""
     data = Dataset(spark, data_dir)
     events = data.events().join(data.statuses(), "status_code", "left")
     is_training = F.col("category").isNotNull() & (F.col("event_time") < training_end)
     rules = missing_status.train_category_rules(events.where(is_training))
     saved = (store or Store.scratch(data)).publish("models/category_rules", rules)
-    return missing_status.with_predicted_category(events.where(~is_training), as_lookup(saved)).select(
+    scored = missing_status.with_predicted_category(events.where(~is_training), as_lookup(saved))
+    return scored.select(
         "event_id", F.col("category").alias("actual_category"), "predicted_category"
     )
 

@@ -11,7 +11,9 @@ BY_ARRIVAL = f"PARTITION BY {MACHINE} ORDER BY event_id"
 BY_TIME = f"PARTITION BY {MACHINE} ORDER BY event_time, event_id"
 IS_BREAKDOWN = "(category = 'Unplanned Downtime')"
 PRODUCED = "(good_units::HUGEINT + defect_units)"
-IDEAL = "CASE machine_id WHEN 'CNC_A' THEN 12 WHEN 'CNC_B' THEN 15 WHEN 'ROBOT_ARM' THEN 8 ELSE 10 END"
+IDEAL = (
+    "CASE machine_id WHEN 'CNC_A' THEN 12 WHEN 'CNC_B' THEN 15 WHEN 'ROBOT_ARM' THEN 8 ELSE 10 END"
+)
 
 EVENT_COLUMNS = (
     f"event_id, {MACHINE}, event_time, cycle_time_sec, good_units, defect_units, status_code"
@@ -105,7 +107,8 @@ def classified(events: str) -> str:
                  WHEN alert_type IN ('CRITICAL_BREAKDOWN', 'DEFECT_DETECTED') THEN 'WARNING'
                  ELSE 'ERROR' END AS severity,
             CASE WHEN kind = 'bad cycle'
-                    THEN concat('Invalid cycle time (', cycle_time_sec, 's) at Event ID: ', event_id)
+                    THEN concat('Invalid cycle time (', cycle_time_sec, 's) at Event ID: ',
+                                event_id)
                  WHEN kind = 'breakdown'
                     THEN concat(status_name, ' (Status: ', status_code, ') | Loss Time: ',
                                 cycle_time_sec, 's')

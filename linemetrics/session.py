@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, this type has statistics, so filters on time can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets adaptive execution size the partitions of cached micro-batch results.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Repeated jobs should neither trace every column's call site nor compile their plans again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

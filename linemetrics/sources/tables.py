@@ -8,6 +8,7 @@ takes a file system with atomic folder renames, and one writer per table at a ti
 import uuid
 from collections.abc import Collection
 from datetime import date
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,11 @@ from linemetrics.sources.files import Location
 Days = Collection[date]
 
 
+def _is_among(day: Column, days: Collection[date | str]) -> Column:
+    listed = ", ".join(f"DATE '{one}'" for one in days)
+    return F.array_contains(F.expr(f"array({listed})"), day) if days else F.lit(False)
+
+
 class Table:
     """A folder of Parquet files with a declared schema.
 
@@ -48,6 +54,7 @@ class Table:
         """Whether the table has been created."""
         return self._declaration.exists()
 
+    @cached_property
     def day(self) -> Column:
         """The date under which a row is filed."""
         zoned = self.schema[self.dated_by].dataType == INSTANT
@@ -55,15 +62,18 @@ class Table:
 
     def extent_of(self, rows: DataFrame) -> tuple[int, list[date]]:
         """The number of ``rows``, and the dates under which they would be filed."""
-        return tuple(rows.agg(F.count("*"), F.collect_set(self.day())).first())
+        return tuple(rows.agg(F.count("*"), F.collect_set(self.day)).first())
 
     def read_origin(self, days: Days | None = None) -> DataFrame:
         """The rows that the table started with, or those of some days."""
-        origin = self._declaration.read_json()["origin"]
-        if origin is None:
+        if self._origin is None:
             return self._read_folders([])
-        rows = self.folder.spark.read.schema(self.schema).parquet(origin)
-        return rows if days is None else rows.where(self.day().isin(*days))
+        rows = self.folder.spark.read.schema(self.schema).parquet(self._origin)
+        return rows if days is None else rows.where(_is_among(self.day, days))
+
+    @cached_property
+    def _origin(self) -> str | None:
+        return self._declaration.read_json()["origin"]
 
     def _read_folders(self, folders: list[Location]) -> DataFrame:
         spark = self.folder.spark
@@ -78,7 +88,7 @@ class Table:
         rows = conform(rows, self.schema)
         if self.dated_by:
             # Rebalancing gathers a small day into one file and spreads a large one over many.
-            dated = rows.withColumn("day", self.day()).hint("rebalance", "day")
+            dated = rows.withColumn("day", self.day).hint("rebalance", "day")
             dated.write.partitionBy("day").parquet(draft.path)
         else:
             rows.write.parquet(draft.path)
@@ -93,8 +103,9 @@ class AppendTable(Table):
         layout = declare(self.schema, append=TEXT, day=DateType())
         rows = self.folder.spark.read.schema(layout).parquet(self.folder.path)
         if days is not None:
-            rows = rows.where(F.col("day").isin(*days))
-        return rows.drop("append", "day").union(self.read_origin(days))
+            rows = rows.where(_is_among(F.col("day"), days))
+        rows = rows.drop("append", "day")
+        return rows.union(self.read_origin(days)) if self._origin else rows
 
     def read_appends(self, names: Collection[str]) -> DataFrame:
         """The rows that the named appends brought."""
@@ -137,11 +148,11 @@ class VersionedTable(Table):
         parts = manifest["parts"]
         wanted = parts if days is None else map(str, days)
         rows = self._read_folders([self.folder / parts[part] for part in wanted if parts.get(part)])
-        if not manifest["shows_origin"]:
+        if not (self._origin and manifest["shows_origin"]):
             return rows
         copied = self.read_origin(days)
         if parts:
-            copied = copied.where(~self.day().isin(*map(date.fromisoformat, parts)))
+            copied = copied.where(~_is_among(self.day, parts))
         return rows.union(copied)
 
     def version(self) -> int:

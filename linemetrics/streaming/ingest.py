@@ -17,7 +17,9 @@ def start_message_ingest(
     )
 
 
-def start_feed_append(store: Store, feed: DataFrame, every: Every = POLL_INTERVAL) -> StreamingQuery:
+def start_feed_append(
+    store: Store, feed: DataFrame, every: Every = POLL_INTERVAL
+) -> StreamingQuery:
     """Store each event id of an at-least-once feed exactly once."""
     return for_each_batch(
         feed, lambda rows, _: append_feed(store, rows), store, "feed_append", every

@@ -50,5 +50,5 @@ def start_machine_state(
         .agg(F.max_by(values, precedence).alias("latest"))
         .select(*MACHINE, "latest.*")
     )
-    writer = latest.writeStream.outputMode("complete")
-    return start(writer.foreachBatch(lambda rows, _: table.replace(rows)), store, "machine_state", every)
+    writer = latest.writeStream.foreachBatch(lambda rows, _: table.replace(rows))
+    return start(writer.outputMode("complete"), store, "machine_state", every)
