@@ -1,7 +1,8 @@
 """The risk, at each production cycle, that a breakdown is among the machine's next events.
 
-Machines slow down shortly before they fail. The features compare a cycle with the same machine's
-earlier ones, so they use nothing from the future, and one model serves fast and slow machines.
+Machines slow down shortly before they fail, fail more readily the longer they have run, and differ
+in how often they fail at all. Each feature sets a cycle against the same machine's earlier events,
+so it uses nothing from the future, and one model serves fast and slow machines.
 """
 
 from dataclasses import asdict, dataclass
@@ -12,26 +13,40 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemetrics.functions.events import has_defects, is_breakdown, is_running
+from linemetrics.functions.events import is_breakdown, is_running
 from linemetrics.operators.events import machine_timelines
-from linemetrics.operators.scans import Highest, Previous, Total, TotalSince
+from linemetrics.operators.scans import Previous, Total, TotalSince
 from linemetrics.schemas import MACHINE
 from linemetrics.session import checkpointed
 from linemetrics.sources.files import Location
 
-_LOOK_BACK = [2, 4]
-FEATURES = [*(f"slowdown_over_{n}" for n in _LOOK_BACK), "slowdown_overall", "is_defective"]
+FEATURES = ["slowdown", "marked_slowdown", "log_age", "log_breakdown_rate"]
 
-# Slowdowns are log ratios, clipped so that a freak reading cannot dominate, and put on a grid so
-# that any amount of history reduces to a bounded number of weighted training rows.
+# Slowdowns are log ratios. Beyond the first value they stand out from noise; at the second they
+# are clipped, so that a freak reading cannot dominate.
+_NORMAL_SLOWDOWN = 0.05
 _MAX_SLOWDOWN = 0.3
-_SLOWDOWN_STEP = 0.02
 
+# A machine without history is taken to break down once in this many events.
+_PRIOR_EVENTS = 30
 
-def _slowdown(baseline: Column) -> Column:
-    change = F.coalesce(F.col("log_time") - baseline, F.lit(0.0))
+
+def _features() -> dict[str, Column]:
+    """The features on a grid, so that any history reduces to a bounded set of weighted rows."""
+
+    def on_grid(value: Column, step: float) -> Column:
+        return F.rint(value / step) * step
+
+    change = F.col("log_time") - F.col("log_time_total") / F.col("cycles")
     clipped = F.greatest(F.least(change, F.lit(_MAX_SLOWDOWN)), F.lit(-_MAX_SLOWDOWN))
-    return F.rint(clipped / _SLOWDOWN_STEP) * _SLOWDOWN_STEP
+    slowdown = on_grid(clipped, 0.02)
+    breakdown_rate = (F.col("breakdowns") + 1) / (F.col("events") + _PRIOR_EVENTS)
+    return {
+        "slowdown": slowdown,
+        "marked_slowdown": F.greatest(slowdown - _NORMAL_SLOWDOWN, F.lit(0.0)),
+        "log_age": on_grid(F.log("cycles_since_breakdown"), 0.5),
+        "log_breakdown_rate": on_grid(F.log(breakdown_rate), 0.2),
+    }
 
 
 def risk_examples(valid: DataFrame, horizon: int = 5) -> DataFrame:
@@ -40,33 +55,25 @@ def risk_examples(valid: DataFrame, horizon: int = 5) -> DataFrame:
     The label is 1 if a breakdown is among the next ``horizon`` events. It and ``labelled_at`` are
     null while fewer events have followed.
     """
-    cycles = (
-        machine_timelines(valid.withColumn("log_time", F.log("cycle_time_sec")))
-        .reversed()
+    cycle, breakdown = is_running().cast("int"), is_breakdown().cast("int")
+    timelines = (
+        machine_timelines(valid.withColumn("log_time", F.log("cycle_time_sec") * cycle))
         .scan(
-            labelled_at=Previous("event_time", horizon),
-            breaks_later=Highest(is_breakdown()),
-            events_to_breakdown=TotalSince((~is_breakdown()).cast("int"), restart=is_breakdown()),
+            events=Total(F.lit(1)),
+            breakdowns=Total(breakdown),
+            cycles=Total(cycle),
+            cycles_since_breakdown=TotalSince(cycle, restart=is_breakdown()),
+            log_time_total=Total("log_time"),
         )
-        .where(is_running())
         .reversed()
         .scan(
-            log_total=Total("log_time"),
-            cycles=Total(F.lit(1)),
-            **{f"log_time_{n}_back": Previous("log_time", n) for n in _LOOK_BACK},
+            labelled_at=Previous("event_time", horizon),
+            breakdowns_by_then=Previous("breakdowns", horizon),
         )
     )
-    breaks_soon = F.col("breaks_later") & (F.col("events_to_breakdown") <= horizon)
-    return cycles.rows.select(
-        "event_id",
-        *MACHINE,
-        "event_time",
-        "labelled_at",
-        F.when(F.col("labelled_at").isNotNull(), breaks_soon.cast("int")).alias("label"),
-        *(_slowdown(F.col(f"log_time_{n}_back")).alias(f"slowdown_over_{n}") for n in _LOOK_BACK),
-        _slowdown(F.col("log_total") / F.col("cycles")).alias("slowdown_overall"),
-        has_defects().cast("double").alias("is_defective"),
-    )
+    label = (F.col("breakdowns_by_then") > F.col("breakdowns")).cast("int")
+    examples = timelines.rows.where(is_running()).withColumns(_features() | {"label": label})
+    return examples.select("event_id", *MACHINE, "event_time", "labelled_at", "label", *FEATURES)
 
 
 @dataclass(frozen=True)

@@ -22,9 +22,9 @@ from linemetrics.sources.files import Location
 Days = Collection[date]
 
 
-def _is_among(day: Column, days: Collection[date | str]) -> Column:
-    listed = ", ".join(f"DATE '{one}'" for one in days)
-    return F.array_contains(F.expr(f"array({listed})"), day) if days else F.lit(False)
+def _day_among(days: Collection[date | str]) -> Column:
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"day IN ({listed})" if days else "false")
 
 
 class Table:
@@ -69,7 +69,10 @@ class Table:
         if self._origin is None:
             return self._read_folders([])
         rows = self.folder.spark.read.schema(self.schema).parquet(self._origin)
-        return rows if days is None else rows.where(_is_among(self.day, days))
+        return rows if days is None else self._where_day(rows, _day_among(days))
+
+    def _where_day(self, rows: DataFrame, condition: Column) -> DataFrame:
+        return rows.withColumn("day", self.day).where(condition).drop("day")
 
     @cached_property
     def _origin(self) -> str | None:
@@ -103,7 +106,7 @@ class AppendTable(Table):
         layout = declare(self.schema, append=TEXT, day=DateType())
         rows = self.folder.spark.read.schema(layout).parquet(self.folder.path)
         if days is not None:
-            rows = rows.where(_is_among(F.col("day"), days))
+            rows = rows.where(_day_among(days))
         rows = rows.drop("append", "day")
         return rows.union(self.read_origin(days)) if self._origin else rows
 
@@ -152,7 +155,7 @@ class VersionedTable(Table):
             return rows
         copied = self.read_origin(days)
         if parts:
-            copied = copied.where(~_is_among(self.day, parts))
+            copied = self._where_day(copied, ~_day_among(parts))
         return rows.union(copied)
 
     def version(self) -> int:
