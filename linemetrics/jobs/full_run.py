@@ -9,10 +9,17 @@ from linemetrics.jobs.ingest import append_events, append_feed
 from linemetrics.jobs.monitor import Monitor
 from linemetrics.jobs.publish import publish_reports
 from linemetrics.jobs.summary import LoadRejected, load_summary
+from linemetrics.session import concurrently
 from linemetrics.sources.dataset import Dataset
 from linemetrics.sources.store import Store
 
 
+def _load_and_report(store: Store) -> dict[str, DataFrame]:
+    with suppress(LoadRejected):
+        load_summary(store)
+    return publish_reports(store)
+
+
 def run_everything(data: Dataset, store: Store) -> dict[str, DataFrame]:
     """Set up the store, add the events and the feed, raise alerts, load the summary and report.
 
@@ -23,7 +30,5 @@ def run_everything(data: Dataset, store: Store) -> dict[str, DataFrame]:
     insert_missing(store.statuses, data.statuses(), ["status_code"])
     append_events(store, data.events())
     append_feed(store, data.feed())
-    Monitor(store).catch_up()
-    with suppress(LoadRejected):
-        load_summary(store)
-    return publish_reports(store)
+    _, reports = concurrently(store.spark, Monitor(store).catch_up, lambda: _load_and_report(store))
+    return reports

@@ -42,10 +42,18 @@ def ingest_messages(store: Store, messages: DataFrame) -> DataFrame:
     """
     quarantine, stored = refused_messages(store), store.events.read()
     handled = stored.select("message_id").union(quarantine.read().select("message_id"))
-    unseen = not_stored(messages, handled, "message_id").dropDuplicates(["message_id"])
+    unseen = not_stored(messages, handled, "message_id")
+    # Parsing costs far more than reading, so a few small files are spread over all cores first.
+    cores = store.spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        unseen = unseen.repartition(cores)
     is_refused = F.col("reason").isNotNull()
-    parsed = parse_messages(unseen, store.status_lookup())
-    with cached(parsed.withColumn("payload", F.when(is_refused, F.col("payload")))) as parsed:
+    parsed = (
+        parse_messages(unseen, store.status_lookup())
+        .withColumn("payload", F.when(is_refused, F.col("payload")))
+        .dropDuplicates(["message_id"])
+    )
+    with cached(parsed):
         quarantine.append(parsed.where(is_refused))
         last_id = highest_id(stored, "event_id")
         accepted = with_rising_ids(parsed.where(~is_refused), "event_id", "message_id", last_id)

@@ -15,7 +15,7 @@ def refresh_dashboard(store: Store) -> dict[str, DataFrame]:
         "recent_events": live.recent_events(enrich(events, statuses)),
         "oee_trend": reports.oee_trend(store.summary.read()),
     }
-    return {name: store.publish(f"dashboard/{name}", rows) for name, rows in panels.items()}
+    return store.publish_all("dashboard", panels)
 
 
 def publish_reports(store: Store) -> dict[str, DataFrame]:
@@ -27,4 +27,4 @@ def publish_reports(store: Store) -> dict[str, DataFrame]:
         "hourly_report": reports.hourly_report(summary),
         "line_benchmark": reports.line_benchmark(summary),
     }
-    return {name: store.publish(f"reports/{name}", rows) for name, rows in kpis.items()}
+    return store.publish_all("reports", kpis)

@@ -6,14 +6,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemetrics.functions.clock import utc_time
+from linemetrics.functions.clock import event_hour, hour_start, utc_time
 from linemetrics.functions.text import fill
 from linemetrics.jobs.audit import audited
 from linemetrics.operators.events import enrich
-from linemetrics.operators.keys import broadcast_if_few, highest_id
+from linemetrics.operators.keys import highest_id, key_filter
 from linemetrics.operators.oee import add_totals, hourly_oee, hourly_totals, with_oee
 from linemetrics.operators.summary import in_hours_of, storage_faults, upsert
-from linemetrics.schemas import EVENTS, MACHINE_HOUR
+from linemetrics.schemas import EVENTS, MACHINE, MACHINE_HOUR
 from linemetrics.session import cached
 from linemetrics.sources.store import Store
 from linemetrics.sources.tables import VersionedTable
@@ -121,8 +121,9 @@ class RepeatedLoad:
         store = self._store
         news = store.events.read_appends(names)
         count, days = store.events.extent_of(news)
-        added = hourly_totals(enrich(news, store.status_lookup()))
+        touched = news.select(hour_start(event_hour()).alias("hour_bucket"), *MACHINE)
         earlier = self._backed_by_events(store.summary.read(days)).join(
-            broadcast_if_few(added, count), MACHINE_HOUR, "left_semi"
+            key_filter(touched, count), MACHINE_HOUR, "left_semi"
         )
+        added = hourly_totals(enrich(news, store.status_lookup()))
         return with_oee(add_totals(earlier, added, MACHINE_HOUR))

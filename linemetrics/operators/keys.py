@@ -18,6 +18,11 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def key_filter(keys: DataFrame, row_count: int) -> DataFrame:
+    """At most ``row_count`` keys for a semi join: broadcast if few, else rid of their repeats."""
+    return F.broadcast(keys) if row_count <= MAX_BROADCAST_ROWS else keys.distinct()
+
+
 def measured_side(rows: DataFrame) -> DataFrame:
     """Compute the smaller side of a join now, and mark it for a broadcast if it has few rows.
 

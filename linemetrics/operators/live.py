@@ -3,7 +3,7 @@
 "Newest" always means the highest ``event_id``, that is, the last to arrive.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemetrics.functions.events import has_defects, is_breakdown
@@ -17,15 +17,26 @@ def high_water_mark(events: DataFrame) -> DataFrame:
     return events.agg(F.coalesce(F.max("event_id"), F.lit(0)).alias("last_event_id"))
 
 
+def _first_by_id(enriched: DataFrame, order: Column, count: int) -> DataFrame:
+    """The first ``count`` events in an order of their ids.
+
+    They are found from the ids alone. Their range then lets the scan of the other columns skip
+    nearly every file.
+    """
+    ids = enriched.select("event_id").orderBy(order).limit(count)
+    lowest, highest = ids.agg(F.min("event_id"), F.max("event_id")).first()
+    return enriched.where(F.col("event_id").between(lowest, highest)).orderBy(order).limit(count)
+
+
 def recent_events(enriched: DataFrame, count: int = 10) -> DataFrame:
     """The newest events of the fleet, newest first."""
-    return enriched.select(*EVENT_VIEW).orderBy(F.desc("event_id")).limit(count)
+    return _first_by_id(enriched, F.desc("event_id"), count).select(*EVENT_VIEW)
 
 
 def event_page(enriched: DataFrame, cursor: int, size: int = 50) -> DataFrame:
     """The next events after the id ``cursor``, oldest first."""
     unseen = enriched.where(F.col("event_id") > cursor)
-    return unseen.select(*EVENT_VIEW, "status_code").orderBy("event_id").limit(size)
+    return _first_by_id(unseen, F.asc("event_id"), size).select(*EVENT_VIEW, "status_code")
 
 
 def latest_per_machine(events: DataFrame, statuses: DataFrame) -> DataFrame:

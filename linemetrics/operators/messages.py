@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, VariantType
 
-from linemetrics.functions.text import labels_where
 from linemetrics.operators.constraints import with_status_check
 from linemetrics.schemas import (
     CYCLE_SECONDS,
@@ -103,9 +102,8 @@ def parse_messages(messages: DataFrame, statuses: DataFrame) -> DataFrame:
     for name in [*_UNIT_COUNTS, "status_code"]:
         faults[f"{name}: not_an_integer_in_range"] = _has_value(name) & F.col(name).isNull()
     faults["status_code: unknown_status"] = F.col("is_orphan")
-    reason = F.when(F.col("fields").isNull(), "payload: not_a_json_object").otherwise(
-        F.nullif(F.array_join(labels_where(faults), ", "), F.lit(""))
-    )
+    found = F.concat_ws(", ", *(F.when(is_faulty, fault) for fault, is_faulty in faults.items()))
+    reason = F.when(F.col("fields").isNull(), "payload: not_a_json_object").when(found != "", found)
 
     checked = with_status_check(_with_fields(messages).withColumns(values), statuses)
     return checked.select(*INBOX.names, *values, reason.alias("reason"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linemetrics.functions.clock import event_hour
 from linemetrics.functions.text import labels_where
-from linemetrics.operators.keys import broadcast_if_few, with_unique_ids
+from linemetrics.operators.keys import key_filter, with_unique_ids
 from linemetrics.schemas import (
     MACHINE,
     MACHINE_HOUR,
@@ -55,7 +55,7 @@ def load_violations(hours: DataFrame) -> DataFrame:
 def in_hours_of(enriched: DataFrame, news: DataFrame, news_count: int) -> DataFrame:
     """The events that share their hour and machine with one of the ``news_count`` new ones."""
     hour = event_hour()
-    touched = broadcast_if_few(news.select(hour.alias("_hour"), *MACHINE).distinct(), news_count)
+    touched = key_filter(news.select(hour.alias("_hour"), *MACHINE), news_count)
     in_touched = enriched.withColumn("_hour", hour).join(touched, ["_hour", *MACHINE], "left_semi")
     return in_touched.drop("_hour")
 
