@@ -15,7 +15,7 @@ from linemetrics.jobs.full_run import run_everything
 from linemetrics.plans.catalog import named_queries
 from linemetrics.session import build_session
 from linemetrics.sources.dataset import EVENT_TABLE, Dataset
-from linemetrics.sources.jdbc import DatabaseEvents
+from linemetrics.sources.jdbc import DatabaseTable
 from linemetrics.sources.store import Store
 from linemetrics.streaming import activity, drift, live_state, monitor, periodic, recovery, totals
 from linemetrics.streaming.ingest import start_feed_append, start_message_ingest
@@ -138,7 +138,7 @@ def _run_all(args: Namespace) -> None:
 def _to_database(args: Namespace) -> None:
     """append the stored events to a relational table"""
     store = _store(args)
-    database = DatabaseEvents(store.spark, args.url, args.table)
+    database = DatabaseTable(store.spark, args.url, args.table, schemas.EVENTS)
     database.create()
     database.append(store.events.read())
 
@@ -146,7 +146,7 @@ def _to_database(args: Namespace) -> None:
 def _from_database(args: Namespace) -> None:
     """store the new events of a relational table"""
     store = _store(args)
-    events = DatabaseEvents(store.spark, args.url, args.table).read()
+    events = DatabaseTable(store.spark, args.url, args.table, schemas.EVENTS).read()
     logger.info("stored %d events", ingest.append_events(store, events).count())
 
 

@@ -16,7 +16,10 @@ from linemetrics.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-Start = Literal["earliest", "latest"]
+# Where to begin: before all events, after those that are stored, or after a given id.
+Start = Literal["earliest", "latest"] | int
+
+_BEFORE_ALL_IDS = -(2**63)
 
 STREAKS = declare(event_id=LONG, line_id=TEXT, machine_id=TEXT, streak=LONG)
 ALERTS = declare(
@@ -35,10 +38,16 @@ class Progress:
     last_batch: str | None = None
 
 
+def _cursor_at(start: Start, store: Store) -> int:
+    if start == "latest":
+        return highest_id(store.events.read(), "event_id")
+    return _BEFORE_ALL_IDS if start == "earliest" else int(start)
+
+
 class Monitor:
     """Appends classified events to the ``alerts`` table of a store.
 
-    ``start`` decides, the first time only, whether the events stored by then are passed over.
+    ``start`` counts the first time only, so a restart does not move the position.
 
     Streaks live in a table rather than in streaming state, which would walk all events of a
     machine in one task. A step stores its alerts under its number and then the streaks and progress
@@ -52,9 +61,8 @@ class Monitor:
         self._threshold = threshold
         self.alerts = store.append_table("alerts", ALERTS)
         self._streaks = store.versioned_table("defect_streaks", STREAKS)
-        self._first_cursor = (store.job_folder("monitor") / "start.json").remember(
-            lambda: highest_id(store.events.read(), "event_id") if start == "latest" else 0
-        )
+        position = store.job_folder("monitor") / "start.json"
+        self._first_cursor = position.remember(lambda: _cursor_at(start, store))
 
     def progress(self) -> Progress:
         """The progress as of the last finished step."""

@@ -6,8 +6,8 @@ Both are medians, which minimise the absolute error and ignore freak hours.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemetrics.operators.keys import measured_side
 from linemetrics.schemas import MACHINE
-from linemetrics.session import checkpointed
 
 
 def _median(value: Column | str) -> Column:
@@ -21,9 +21,10 @@ def forecast_oee(history: DataFrame, hours: DataFrame) -> DataFrame:
     """
     oee = F.col("oee_pct").cast("double")
     hour_of_day = F.hour("hour_bucket").alias("hour_of_day")
-    machines = checkpointed(history.groupBy(*MACHINE).agg(_median(oee).alias("machine_level")))
+    machines = measured_side(history.groupBy(*MACHINE).agg(_median(oee).alias("machine_level")))
     kinds = machines.groupBy("machine_id").agg(_median("machine_level").alias("kind_level"))
     fleet_level = machines.agg(_median("machine_level")).scalar()
+    # At most 24 rows, so it is always broadcast.
     daily_pattern = (
         history.join(machines, MACHINE)
         .groupBy(hour_of_day)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemetrics.functions.linear import dot, solve
+from linemetrics.operators.keys import measured_side
 from linemetrics.schemas import MACHINE, MACHINE_HOUR
 from linemetrics.session import checkpointed
 
@@ -49,6 +50,6 @@ def anomaly_scores(summary: DataFrame, min_hours: int = 10, ridge: float = 1.0)
         for a in PILLARS
     ]
     offset = [F.col(name) - F.col(f"mean_{name}") for name in PILLARS]
-    return hours.join(machines.where(F.col("hours") >= min_hours), MACHINE).select(
+    return hours.join(measured_side(machines.where(F.col("hours") >= min_hours)), MACHINE).select(
         *MACHINE_HOUR, dot(offset, solve(covariance, offset)).alias("score")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linemetrics.functions.events import is_breakdown
 from linemetrics.operators.components import both_ways, connected_components
+from linemetrics.operators.keys import measured_side
 from linemetrics.schemas import MACHINE
 from linemetrics.session import checkpointed
 
@@ -34,7 +35,7 @@ def _missing_overlap() -> Column:
 
 def _quiet_links(marks: DataFrame, machines: DataFrame) -> DataFrame:
     """The links that need at least one quiet second."""
-    quiet = marks.where((F.col("crowd") > 1) & ~F.col("is_crowded")).select("second", "node")
+    quiet = marks.where(~F.col("is_crowded")).select("second", "node")
     meetings = (
         quiet.join(_as_other(quiet, "second"), "second")
         .where(F.col("node") < F.col("other"))
@@ -96,14 +97,15 @@ def common_cause_groups(
     ``min_share`` of each one's. A group is named after its smallest member. ``max_quiet_crowd``
     only divides the work between the two methods and does not change the result.
     """
-    breakdowns = (
+    breakdowns = checkpointed(
         enriched.where(is_breakdown())
         .select(F.struct(*MACHINE).alias("node"), F.unix_seconds("event_time").alias("second"))
         .distinct()
     )
     crowds = breakdowns.groupBy("second").agg(F.count("*").alias("crowd"))
-    marks = checkpointed(
-        breakdowns.join(crowds, "second").withColumn("is_crowded", F.col("crowd") > max_quiet_crowd)
+    shared_seconds = measured_side(crowds.where(F.col("crowd") > 1))
+    marks = breakdowns.join(shared_seconds, "second", "left").withColumn(
+        "is_crowded", F.col("crowd") > max_quiet_crowd
     )
     needed = F.greatest(F.ceil(F.count("*") * min_share), F.lit(max(min_shared, 1)))
     crowded = F.collect_list(F.when(F.col("is_crowded"), F.struct("crowd", "second")))
@@ -123,8 +125,8 @@ def common_cause_groups(
         F.min("node").alias("smallest"), F.count("*").alias("group_size")
     )
     return (
-        members.join(groups, "component")
-        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
+        members.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
+        .join(measured_side(groups), "component")
         .select(
             "node.*",
             *(F.col("smallest")[name].alias(f"group_{name}") for name in MACHINE),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemetrics.operators.keys import duplicate_keys, stored_ids
+from linemetrics.operators.keys import duplicate_keys, measured_side, stored_ids
 from linemetrics.schemas import EVENTS, MACHINE, MAX_EVENT_NAME_LENGTH
 
 _REQUIRED = ["event_id", *MACHINE, "event_time", "cycle_time_sec"]
@@ -45,9 +45,10 @@ def constraint_violations(staging: DataFrame, events: DataFrame, statuses: DataF
         clashing = staging.join(ids, "event_id", "left_semi")
         return clashing.withColumn("violations", F.array(_violation("event_id", kind)))
 
+    repeated_ids = measured_side(duplicate_keys(staging, ["event_id"]))
     return (
         _with_own_violations(staging, statuses)
-        .unionByName(with_id_among(duplicate_keys(staging, ["event_id"]), "repeated_id"))
+        .unionByName(with_id_among(repeated_ids, "repeated_id"))
         .unionByName(with_id_among(stored_ids(staging, events, "event_id"), "stored_id"))
         .select("row_id", F.inline("violations"), "event_id")
     )
@@ -67,14 +68,18 @@ def screen_backfill(staging: DataFrame, events: DataFrame, statuses: DataFrame)
 
     valid = checked.where(is_valid)
     stored = stored_ids(staging, events, "event_id").withColumn("is_stored", F.lit(True))
-    claims = (
+    contested = (
         valid.groupBy("event_id")
-        .agg(F.min("row_id").alias("first_row_id"))
-        .join(stored, "event_id", "left")
+        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("claims"))
+        .where(F.col("claims") > 1)
     )
     clash = F.when(F.col("is_stored"), "event_id: stored_id").when(
         F.col("row_id") != F.col("first_row_id"), "event_id: repeated_id"
     )
-    screened = valid.join(claims, "event_id").withColumn("reason", clash)
+    screened = (
+        valid.join(measured_side(contested), "event_id", "left")
+        .join(stored, "event_id", "left")
+        .withColumn("reason", clash)
+    )
     columns = [*staging.columns, "reason"]
     return screened.select(*columns).union(invalid.select(*columns))

@@ -27,7 +27,8 @@ def measured_side(rows: DataFrame) -> DataFrame:
     """Compute the smaller side of a join now, and mark it for a broadcast if it has few rows.
 
     Adaptive execution would find the same only after shuffling the large side. Many rows are left
-    to a shuffle join, in which it splits the partitions of hot keys.
+    to a shuffle join, in which it splits the partitions of hot keys. It could not do that if this
+    side came straight from an aggregate on the same keys.
     """
     rows = checkpointed(rows)
     return broadcast_if_few(rows, rows.count())

@@ -74,9 +74,10 @@ def stream_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the feed delivery by delivery, with a stop and a restart halfway."""
     data = Dataset(spark, data_dir)
     store, replay = _store_for(data), Replay.by_delivery(data.feed())
+    from_zero = partial(monitor.start_feed_monitor, start=0)
     if replay.cuts:
-        replay.play(monitor.start_feed_monitor, store, through=median_low(replay.cuts))
-    replay.play(monitor.start_feed_monitor, store)
+        replay.play(from_zero, store, through=median_low(replay.cuts))
+    replay.play(from_zero, store)
     return Monitor(store).alerts.read().select(*ALERT_VIEW, "batch_no").drop("message")
 
 
@@ -99,7 +100,8 @@ def stream_sliding_defect_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_machine_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every machine's latest event current from a feed with replays and stragglers."""
-    store = _after_feed(spark, data_dir, live_state.start_machine_state)
+    cores = spark.sparkContext.defaultParallelism
+    store = _after_feed(spark, data_dir, partial(live_state.start_machine_state, partitions=cores))
     return live_state.machine_state_table(store).read().select(*EVENT_VIEW)
 
 

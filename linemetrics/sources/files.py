@@ -21,9 +21,12 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _apache(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.{class_name}")
+
     @cached_property
     def _handle(self) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._apache("hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self) -> Any:
@@ -39,8 +42,12 @@ class Location:
 
     def values_of(self, column: str) -> list[str]:
         """The values in the names of the subfolders that are called ``column=value``."""
-        found = self._system.globStatus((self / f"{column}=*")._handle) or []
-        return sorted(entry.getPath().getName().partition("=")[2] for entry in found)
+        paths = self._apache("hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._handle))
+        # Fetched as one text, "{path,path}", because each entry would cost its own round trips.
+        listing = self._apache("commons.lang3.ArrayUtils").toString(paths)
+        own_path = self._system.makeQualified(self._handle).toString()
+        names = (name.partition("=") for name in f",{listing[1:-1]}".split(f",{own_path}/"))
+        return sorted(value for key, _, value in names if key == column)
 
     def make_folder(self) -> None:
         """Create this folder and its parents where they are missing."""
@@ -78,6 +85,22 @@ class Location:
         return self.read_json()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A location of its own for one run, inside the session's shared folder."""
-    return Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+class OwnFolder(Location):
+    """A folder that this process names and fills itself: the only kind that it may remove."""
+
+    def __init__(self, parent: Location, purpose: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
+        self._now_at: Location = self
+
+    def publish_as(self, target: Location) -> None:
+        super().publish_as(target)
+        self._now_at = target
+
+    def remove(self) -> None:
+        """Delete the folder, under its final name if it has been published."""
+        self._system.delete(self._now_at._handle, True)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A folder for one run, inside the session's shared folder."""
+    return OwnFolder(Location(spark, shared_folder(spark)), purpose)

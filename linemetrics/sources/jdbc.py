@@ -1,4 +1,4 @@
-"""An event table in a relational database, written and read in parallel over JDBC."""
+"""Tables in a relational database, appended to and read in parallel over JDBC."""
 
 import tempfile
 from collections.abc import Mapping
@@ -8,24 +8,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from linemetrics.schemas import EVENTS, conform
+from linemetrics.schemas import INSTANT, TEXT, UTC_TIME, conform
 
 URL_SETTING = "spark.linemetrics.jdbcUrl"
 
-# JDBC passes a TIMESTAMP through the JVM's local time, in which one hour a year occurs twice, so
-# the exact instant is stored as well, in microseconds since the epoch.
-_COLUMNS = """
-    event_id BIGINT NOT NULL PRIMARY KEY,
-    line_id VARCHAR(1000) NOT NULL,
-    machine_id VARCHAR(1000) NOT NULL,
-    event_time TIMESTAMP NOT NULL,
-    cycle_time_sec DECIMAL(6, 2) NOT NULL,
-    good_units INTEGER,
-    defect_units INTEGER,
-    status_code BIGINT,
-    event_micros BIGINT
-"""
+# Standard SQL for the types that Spark spells differently.
+_SQL_TYPES = {TEXT: "VARCHAR(1000)", INSTANT: "TIMESTAMP", UTC_TIME: "TIMESTAMP"}
 
 
 def configured_url(spark: SparkSession) -> str:
@@ -39,21 +29,37 @@ def configured_url(spark: SparkSession) -> str:
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     folder = tempfile.mkdtemp(prefix="linemetrics-database-")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return f"jdbc:derby:{folder}/events;create=true"
+    spark._jvm.System.setProperty("derby.storage.pageSize", "32768")
+    return f"jdbc:derby:{folder}/data;create=true"
 
 
 @dataclass(frozen=True)
-class DatabaseEvents:
-    """The event table ``table`` at ``url``, used over at most ``connections`` at a time."""
+class DatabaseTable:
+    """The table ``name`` at ``url``, whose first column is its integer primary key.
+
+    JDBC passes a TIMESTAMP through the JVM's local time, in which one hour a year occurs twice. So
+    a table created here also stores each instant exactly, in a column ``<name>_micros``.
+    ``column_types`` replaces the standard SQL type of a column, say for long texts.
+    """
 
     spark: SparkSession
     url: str
-    table: str
+    name: str
+    schema: StructType
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    column_types: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
 
+    @property
+    def key(self) -> str:
+        """The name of the primary key."""
+        return self.schema.names[0]
+
     def create(self) -> None:
-        """Create the table with its column types and primary key, unless it exists."""
+        """Create the table with declared column types and its primary key, unless it exists."""
+        columns = [f"{f.name} {self._sql_type(f)}" for f in self.schema]
+        columns += [f"{f.name}_micros BIGINT" for f in self.schema if f.dataType == INSTANT]
+        columns += [f"PRIMARY KEY ({self.key})"]
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.properties))
@@ -61,63 +67,68 @@ class DatabaseEvents:
         try:
             statement = connection.createStatement()
             try:
-                statement.execute(f"SELECT event_id FROM {self.table} WHERE 1 = 0")
+                statement.execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
             except Py4JJavaError:
-                statement.execute(f"CREATE TABLE {self.table} ({_COLUMNS})")
+                statement.execute(f"CREATE TABLE {self.name} ({', '.join(columns)})")
         finally:
             connection.close()
 
     def read(self) -> DataFrame:
-        """All events, fetched in parallel by ranges of their id."""
-        return self._read(*self._id_range())
+        """All rows, fetched over several connections by ranges of their key."""
+        return self._read(*self._key_range())
 
-    def append(self, events: DataFrame, attempts: int = 3) -> None:
-        """Insert the events whose id the table lacks, each exactly once.
+    def append(self, rows: DataFrame, attempts: int = 3) -> None:
+        """Insert the rows whose key the table lacks, each exactly once.
 
         Every task is one transaction. If an executor is lost just after its commit, the primary
         key refuses the repeated task, and the next attempt inserts what is still missing.
         """
         for attempts_left in reversed(range(attempts)):
             try:
-                return self._insert_missing(conform(events, EVENTS))
+                return self._insert_missing(conform(rows, self.schema))
             except (Py4JJavaError, PySparkException):
                 if not attempts_left:
                     raise
 
-    def _insert_missing(self, events: DataFrame) -> None:
-        lowest, highest = self._id_range()
+    def _sql_type(self, column: StructField) -> str:
+        standard = _SQL_TYPES.get(column.dataType, column.dataType.simpleString())
+        return self.column_types.get(column.name, standard)
+
+    def _insert_missing(self, rows: DataFrame) -> None:
+        lowest, highest = self._key_range()
         if lowest is not None:
-            events = events.join(self._read(lowest, highest), "event_id", "left_anti")
-        if self._keeps_micros():
-            events = events.withColumn("event_micros", F.unix_micros("event_time"))
+            rows = rows.join(self._read(lowest, highest), self.key, "left_anti")
+        exact = {f"{name}_micros": F.unix_micros(name) for name in self._exact_times()}
         # Each connection fills its own range of the key's index, in order.
-        in_ranges = events.repartitionByRange(self.connections, "event_id")
-        writer = in_ranges.sortWithinPartitions("event_id").write.option("batchsize", 10_000)
-        writer.jdbc(self.url, self.table, "append", dict(self.properties))
+        in_ranges = rows.withColumns(exact).repartitionByRange(self.connections, self.key)
+        writer = in_ranges.sortWithinPartitions(self.key).write.option("batchsize", 10_000)
+        writer.jdbc(self.url, self.name, "append", dict(self.properties))
 
     def _reader(self, **options: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, **self.properties, **options)
 
-    def _id_range(self) -> tuple[int | None, int | None]:
-        ends = (f"SELECT {end}(event_id) AS id FROM {self.table}" for end in ("MIN", "MAX"))
+    def _key_range(self) -> tuple[int | None, int | None]:
+        ends = (f"SELECT {end}({self.key}) AS id FROM {self.name}" for end in ("MIN", "MAX"))
         ids = self._reader(query=" UNION ALL ".join(ends)).load()
         return tuple(ids.agg(F.min("id"), F.max("id")).first())
 
-    def _keeps_micros(self) -> bool:
-        """False for a table that another system created."""
-        return "event_micros" in map(str.lower, self._reader(dbtable=self.table).load().columns)
+    def _exact_times(self) -> list[str]:
+        """The columns that have an exact copy; none in a table that another system created."""
+        stored = {name.lower() for name in self._reader(dbtable=self.name).load().columns}
+        return [name for name in self.schema.names if f"{name}_micros" in stored]
 
     def _read(self, lowest: int | None, highest: int | None) -> DataFrame:
-        reader = self._reader(dbtable=self.table, fetchsize="10000")
+        zoneless = (f"{f.name} TIMESTAMP_NTZ" for f in self.schema if f.dataType == UTC_TIME)
+        reader = self._reader(dbtable=self.name, fetchsize="10000", customSchema=",".join(zoneless))
         if lowest is not None:
             reader = reader.options(
-                partitionColumn="event_id",
+                partitionColumn=self.key,
                 lowerBound=lowest,
                 upperBound=highest,
                 numPartitions=self.connections,
             )
-        rows = reader.load()
-        if self._keeps_micros():
-            exact = F.coalesce(F.timestamp_micros("event_micros"), "event_time")
-            rows = rows.withColumn("event_time", exact)
-        return conform(rows, EVENTS)
+        exact = {
+            name: F.coalesce(F.timestamp_micros(f"{name}_micros"), name)
+            for name in self._exact_times()
+        }
+        return conform(reader.load().withColumns(exact), self.schema)

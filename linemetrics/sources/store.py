@@ -24,6 +24,7 @@ class Store:
         self.statuses = VersionedTable(self.root / STATUS_TABLE, schemas.STATUSES)
         self.summary = VersionedTable(self.root / SUMMARY_TABLE, schemas.SUMMARY, "hour_bucket")
         self.runs = AppendTable(self.root / RUN_TABLE, schemas.RUNS)
+        self._published: dict[str, VersionedTable] = {}
 
     @classmethod
     def scratch(cls, data: Dataset, *copied: str) -> "Store":
@@ -69,9 +70,10 @@ class Store:
 
     def publish(self, name: str, report: DataFrame) -> DataFrame:
         """Store ``report`` as the current version of table ``name``, and read it back."""
-        table = self.versioned_table(name, report.schema)
-        table.replace(report)
-        return table.read()
+        if name not in self._published:
+            self._published[name] = self.versioned_table(name, report.schema)
+        self._published[name].replace(report)
+        return self._published[name].read()
 
     def publish_all(self, folder: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish several reports at once as tables in ``folder``, and return them by name."""

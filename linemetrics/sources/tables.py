@@ -7,7 +7,7 @@ takes a file system with atomic folder renames, and one writer per table at a ti
 
 import uuid
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
 from typing import Any
 
@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StructType
 
 from linemetrics.functions.clock import utc_date
 from linemetrics.schemas import INSTANT, TEXT, conform, declare
-from linemetrics.sources.files import Location
+from linemetrics.sources.files import Location, OwnFolder
 
 Days = Collection[date]
 
@@ -27,6 +27,10 @@ def _day_among(days: Collection[date | str]) -> Column:
     return F.expr(f"day IN ({listed})" if days else "false")
 
 
+def _versions_in(manifest: dict[str, Any]) -> set[str]:
+    return {part.split("/")[0] for part in manifest["parts"].values() if part}
+
+
 class Table:
     """A folder of Parquet files with a declared schema.
 
@@ -86,8 +90,8 @@ class Table:
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(folder.path for folder in folders))
 
-    def _write_hidden(self, rows: DataFrame) -> Location:
-        draft = self.folder / "_drafts" / uuid.uuid4().hex
+    def _write_hidden(self, rows: DataFrame) -> OwnFolder:
+        draft = OwnFolder(self.folder / "_drafts", "write")
         rows = conform(rows, self.schema)
         if self.dated_by:
             # Rebalancing gathers a small day into one file and spreads a large one over many.
@@ -143,8 +147,23 @@ class VersionedTable(Table):
 
     Each write adds a version: the new files, and a manifest of where every day now lies. A version
     can also carry small notes, such as a cursor, that must change together with the rows.
+
+    A long-running job clears away the versions that it wrote itself, once readers have had
+    ``retention`` to finish with them.
     """
 
+    def __init__(
+        self,
+        folder: Location,
+        schema: StructType,
+        dated_by: str | None = None,
+        retention: timedelta = timedelta(hours=1),
+    ) -> None:
+        super().__init__(folder, schema, dated_by)
+        self._retention = retention
+        self._own_versions: dict[str, OwnFolder] = {}
+        self._unused_since: dict[str, datetime] = {}
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The current rows, or those of some days. Later writes do not change the result."""
         manifest = self._manifest()
@@ -187,14 +206,23 @@ class VersionedTable(Table):
         manifest["notes"] |= notes
         (draft / "_manifest.json").write_json(manifest)
         draft.publish_as(self.folder / name)
+        self._remove_expired(in_use=_versions_in(manifest))
+        self._own_versions[name] = draft
 
     def unused_versions(self) -> list[str]:
-        """The folders that no longer hold a current row, for a retention job to clear away."""
+        """The folders that no longer hold a current row, including those left by earlier runs."""
         current = self.version()
-        used = {part.split("/")[0] for part in self._manifest(current)["parts"].values() if part}
+        in_use = _versions_in(self._manifest(current))
         older = sorted(n for n in map(int, self.folder.values_of("version")) if n < current)
         names = (f"version={number}" for number in older)
-        return [(self.folder / name).path for name in names if name not in used]
+        return [(self.folder / name).path for name in names if name not in in_use]
+
+    def _remove_expired(self, in_use: set[str]) -> None:
+        now = datetime.now(UTC)
+        for name in self._own_versions.keys() - in_use:
+            if now - self._unused_since.setdefault(name, now) > self._retention:
+                self._own_versions.pop(name).remove()
+                del self._unused_since[name]
 
     def _manifest(self, version: int | None = None) -> dict[str, Any]:
         version = self.version() if version is None else version

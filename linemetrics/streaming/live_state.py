@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linemetrics.operators.events import enrich
 from linemetrics.schemas import FEED, MACHINE, TEXT, declare
+from linemetrics.session import setting, shuffle_partitions
 from linemetrics.sources.store import Store
 from linemetrics.sources.tables import AppendTable, VersionedTable
 from linemetrics.streaming.runner import POLL_INTERVAL, Every, for_each_batch, start
@@ -35,11 +36,12 @@ def machine_state_table(store: Store) -> VersionedTable:
 
 
 def start_machine_state(
-    store: Store, feed: DataFrame, every: Every = POLL_INTERVAL
+    store: Store, feed: DataFrame, every: Every = POLL_INTERVAL, partitions: int | None = None
 ) -> StreamingQuery:
     """Keep the machine state table current. Replays and lower ids that come later change nothing.
 
     This is a streaming aggregate with one row of state per machine, reduced before its shuffle.
+    The first start fixes how many ``partitions`` the state has, by default as many as a shuffle.
     """
     table = machine_state_table(store)
     values = F.struct(*(name for name in ENRICHED_FEED.names if name not in MACHINE))
@@ -51,4 +53,6 @@ def start_machine_state(
         .select(*MACHINE, "latest.*")
     )
     writer = latest.writeStream.foreachBatch(lambda rows, _: table.replace(rows))
-    return start(writer.outputMode("complete"), store, "machine_state", every)
+    partitions = partitions or shuffle_partitions(feed.sparkSession)
+    with setting(feed.sparkSession, "spark.sql.shuffle.partitions", partitions):
+        return start(writer.outputMode("complete"), store, "machine_state", every)

@@ -24,10 +24,10 @@ class Replay:
     """
 
     def __init__(self, rows: DataFrame, column: str, cuts: Sequence[int]) -> None:
-        folder = scratch_folder(rows.sparkSession, "replay")
         self.cuts = list(cuts)
-        self._staged = folder / "staged"
-        self._landing = AppendTable(folder / "landing", rows.schema)
+        self._folder = scratch_folder(rows.sparkSession, "replay")
+        self._staged = self._folder / "staged"
+        self._landing = AppendTable(self._folder / "landing", rows.schema)
         self._landing.create()
         part = sum(((F.col(column) > cut).cast("int") for cut in cuts), F.lit(0))
         rows.withColumn("part", part).write.partitionBy("part").parquet(self._staged.path)
@@ -48,7 +48,8 @@ class Replay:
     def play(self, job: Job, store: Store, through: int | None = None) -> None:
         """Start ``job``, let the parts up to the cut ``through``, or all, arrive, and stop it.
 
-        A later call restarts the job and goes on with the parts that are left.
+        After a partial play, the next call restarts the job and goes on with the parts that are
+        left. Playing them all ends the replay and removes its files.
         """
         last_part = len(self.cuts) if through is None else self.cuts.index(through)
         query = job(store, self._landing.stream(), every=timedelta(0))
@@ -59,6 +60,8 @@ class Replay:
                 query.processAllAvailable()
         finally:
             query.stop()
+        if through is None:
+            self._folder.remove()
 
 
 def delivery_numbers(feed: DataFrame) -> list[int]:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from linemetrics.jobs.bootstrap import bootstrap
 from linemetrics.operators.sequences import MIN_SLICE_ROWS_SETTING
-from linemetrics.session import CHECKPOINT_SETTING, build_session
+from linemetrics.session import CHECKPOINT_SETTING, build_session, setting
 from linemetrics.sources.store import Store
 from tests.builders import write_tables
 from tests.odd_plant import odd_tables
@@ -49,9 +49,8 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def small_slices(spark) -> Iterator[None]:
     """Makes a few dozen rows enough for a key to be cut into slices."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "1")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    with setting(spark, MIN_SLICE_ROWS_SETTING, 1):
+        yield
 
 
 @pytest.fixture(params=["sample", "odd"])

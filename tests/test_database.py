@@ -1,15 +1,18 @@
-"""The JDBC event table, against a database embedded in the test's own process."""
+"""JDBC tables, against a database embedded in the test's own process."""
 
 import pytest
 from pyspark.errors import PySparkException
 
-from linemetrics.sources.jdbc import URL_SETTING, DatabaseEvents, configured_url
+from linemetrics.schemas import EVENTS, RUNS
+from linemetrics.session import setting
+from linemetrics.sources.dataset import Dataset
+from linemetrics.sources.jdbc import URL_SETTING, DatabaseTable, configured_url
 from tests.builders import event, example_events, frame, values
 
 
 @pytest.fixture
 def database(spark):
-    events = DatabaseEvents(spark, configured_url(spark), "events")
+    events = DatabaseTable(spark, configured_url(spark), "events", EVENTS)
     events.create()
     return events
 
@@ -23,22 +26,29 @@ def test_appending_again_keeps_the_stored_rows(database):
 
 
 def test_an_append_that_fails_after_some_commits_is_completed(database, monkeypatch):
-    insert = DatabaseEvents._insert_missing
+    insert = DatabaseTable._insert_missing
 
     def lose_an_executor(self, events):
         monkeypatch.undo()
         insert(self, events.where("event_id < 9"))
         raise PySparkException("simulated loss")
 
-    monkeypatch.setattr(DatabaseEvents, "_insert_missing", lose_an_executor)
+    monkeypatch.setattr(DatabaseTable, "_insert_missing", lose_an_executor)
     database.append(frame(example_events()))
     assert values(database.read()) == values(frame(example_events()))
 
 
+def test_zoneless_times_and_null_texts_of_the_run_log_survive(spark, odd_dir):
+    runs = Dataset(spark, odd_dir).runs()
+    long_text = {"error_message": "CLOB"}
+    table = DatabaseTable(spark, configured_url(spark), "runs", RUNS, column_types=long_text)
+    table.create()
+    table.append(runs)
+    assert values(table.read()) == values(runs)
+
+
 def test_the_session_can_name_the_database(spark):
     # A made-up address; nothing connects to it.
-    spark.conf.set(URL_SETTING, "jdbc:postgresql://database.invalid/plant")
-    try:
-        assert configured_url(spark) == "jdbc:postgresql://database.invalid/plant"
-    finally:
-        spark.conf.unset(URL_SETTING)
+    url = "jdbc:postgresql://database.invalid/plant"
+    with setting(spark, URL_SETTING, url):
+        assert configured_url(spark) == url

@@ -9,6 +9,7 @@ from linemetrics.jobs.ingest import append_events
 from linemetrics.operators import keys
 from linemetrics.plans import alerts, downtime, live, oee, quality, reports, trends
 from linemetrics.plans.catalog import named_queries
+from linemetrics.session import setting
 from linemetrics.sources.lookups import as_lookup
 from tests.builders import event, frame, values
 
@@ -26,9 +27,8 @@ def plan_of(capsys):
 
 @pytest.fixture
 def no_automatic_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
 
 
 def test_hourly_oee_shuffles_once_after_a_partial_aggregate(spark, sample_dir, plan_of):

@@ -9,6 +9,7 @@ from linemetrics.operators.keys import with_rising_ids, with_unique_ids
 from linemetrics.operators.scans import Highest, Latest, Lowest, Previous, Total, TotalSince
 from linemetrics.operators.sequences import KEY_NUMBER, SLICE, Sequences
 from linemetrics.schemas import LONG, TEXT, declare
+from linemetrics.session import setting
 from tests.brute_force import grouped
 from tests.builders import frame, values
 
@@ -87,11 +88,8 @@ def test_a_balanced_table_is_not_cut(spark):
 
 
 def test_thousands_of_slices_still_give_a_workable_plan(spark, small_slices):
-    spark.conf.set("spark.sql.shuffle.partitions", "1500")
-    try:
+    with setting(spark, "spark.sql.shuffle.partitions", 1500):
         sequences = Sequences.of(spark.range(12_000).withColumn("key", F.lit(1)), ["key"], ["id"])
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
     scanned = sequences.scan(place=Total(F.lit(1))).scan(before=Previous("place")).rows
     assert scanned.select(*SLICE).distinct().count() == 6000
     assert values(scanned, "id", "before") == [(n, n or None) for n in range(12_000)]

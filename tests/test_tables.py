@@ -1,6 +1,6 @@
 """The store's tables: atomic writes, stable reads and free copies."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -95,6 +95,17 @@ def test_a_version_is_unused_once_all_its_days_are_replaced(new_table):
     assert [Path(folder).name for folder in table.unused_versions()] == ["version=1"]
 
 
+def test_a_writer_removes_only_its_own_expired_versions(new_table):
+    earlier_run = new_table(VersionedTable)
+    earlier_run.replace(frame([event(1)]))
+    table = VersionedTable(earlier_run.folder, EVENTS, "event_time", retention=timedelta(0))
+    table.replace(frame([event(2, DAY)]), [TUESDAY])
+    for event_id in (3, 4, 5):
+        table.replace(frame([event(event_id)]), [MONDAY])
+    assert table.folder.values_of("version") == ["1", "2", "4", "5"]
+    assert ids(earlier_run.read()) == [2, 5]
+
+
 def test_a_copy_grows_without_touching_its_origin(new_table, origin):
     untouched = files_below(Path(origin).parent)
     table = new_table(AppendTable, origin)
