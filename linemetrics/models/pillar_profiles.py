@@ -1,5 +1,7 @@
 """Working hours as points of availability, performance and quality: their groups and outliers."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from linemetrics.functions.linear import dot, solve
 from linemetrics.operators.keys import measured_side
 from linemetrics.schemas import MACHINE, MACHINE_HOUR
-from linemetrics.session import checkpointed
+from linemetrics.session import checkpointed, concurrently
 
 PILLARS = ["availability", "performance", "quality"]
 
@@ -17,8 +19,8 @@ def _working_hours(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("operating_time_sec") > 0)
 
 
-def machine_clusters(summary: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Each machine's mean pillars and the k-means cluster that they fall in."""
+def machine_clusters(summary: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:
+    """Each machine's mean pillars and its cluster, by the tightest of several k-means fits."""
     means = {f"avg_{name}": F.sum(f"{name}_pct").cast("double") / F.count("*") for name in PILLARS}
     machines = checkpointed(
         _working_hours(summary)
@@ -28,8 +30,12 @@ def machine_clusters(summary: DataFrame, clusters: int = 4, seed: int = 0) -> Da
     if machines.isEmpty():
         return machines.withColumn("cluster_id", F.lit(0))
     points = machines.withColumn("features", array_to_vector(F.array(*means)))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id")
-    return k_means.fit(points).transform(points).drop("features")
+    fits = (
+        partial(KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit, points)
+        for seed in range(attempts)
+    )
+    best = min(concurrently(summary.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def anomaly_scores(summary: DataFrame, min_hours: int = 10, ridge: float = 1.0) -> DataFrame:

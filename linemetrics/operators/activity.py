@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemetrics.functions.clock import micros, period_number
@@ -64,27 +64,24 @@ def silences(
     came before. ``clocks`` gives the fleet's latest time after each delivery, and ``old_clock``
     before them all, in microseconds. Silences that had begun by then are left out.
     """
-    by_delivery = Window.partitionBy(*MACHINE).orderBy(F.asc_nulls_first("batch_no"))
-    seen_before = F.max("last_seen_at").over(by_delivery.rowsBetween(Window.unboundedPreceding, -1))
+    by_delivery = f"PARTITION BY {', '.join(MACHINE)} ORDER BY batch_no NULLS FIRST"
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     advances = (
-        sightings.withColumn("is_old", F.col("last_seen_at") <= seen_before)
-        .where(~F.col("is_old").eqNullSafe(True))
-        .withColumn("next_batch_no", F.lead("batch_no").over(by_delivery))
+        sightings.selectExpr("*", f"max(last_seen_at) OVER ({by_delivery} {before}) AS seen_before")
+        .where("seen_before IS NULL OR last_seen_at > seen_before")
+        .selectExpr(
+            "*",
+            f"lead(batch_no) OVER ({by_delivery}) AS next_batch_no",
+            f"unix_micros(last_seen_at) + {micros(limit)} AS deadline",
+        )
     )
     if old_clock is not None:
-        was_silent = F.unix_micros("last_seen_at") < old_clock - micros(limit)
-        advances = advances.where(F.col("batch_no").isNotNull() | ~was_silent)
+        advances = advances.where(f"batch_no IS NOT NULL OR deadline >= {old_clock}")
     checks = (
-        F.when(
-            F.coalesce(F.col("batch_no") <= batch_no, F.lit(True))
-            & F.coalesce(F.col("next_batch_no") > batch_no, F.lit(True))
-            & (F.unix_micros("last_seen_at") < clock - micros(limit)),
-            F.struct(
-                F.lit(batch_no).alias("batch_no"),
-                F.timestamp_micros(F.lit(clock)).alias("clock_time"),
-            ),
-        )
-        for batch_no, clock in sorted(clocks.items())
+        f"""WHEN deadline < {clock}
+                AND (batch_no > {number} OR next_batch_no <= {number}) IS NOT TRUE
+            THEN struct({number} AS batch_no, timestamp_micros({clock}) AS clock_time)"""
+        for number, clock in sorted(clocks.items())
     )
-    noticed = advances.withColumn("noticed", F.coalesce(*checks)).dropna(subset=["noticed"])
-    return noticed.select(*MACHINE, "last_seen_at", "noticed.*")
+    noticed = advances.selectExpr("*", f"CASE {' '.join(checks)} END AS noticed")
+    return noticed.where("noticed IS NOT NULL").select(*MACHINE, "last_seen_at", "noticed.*")

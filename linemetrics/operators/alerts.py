@@ -28,6 +28,14 @@ def _shows_quality() -> Column:
     return has_valid_cycle() & ~is_breakdown() & F.col("defect_units").isNotNull()
 
 
+@cache
+def _streak_step() -> dict[str, Column]:
+    return {
+        "_gain": (_shows_quality() & has_defects()).cast("long"),
+        "_resets": _shows_quality() & ~has_defects(),
+    }
+
+
 def with_streaks(
     enriched: DataFrame, earlier: DataFrame | None = None, row_count: int | None = None
 ) -> DataFrame:
@@ -36,12 +44,7 @@ def with_streaks(
     ``earlier`` holds the ``streak`` that machines had reached before these events; others start
     at 0. It enters each sequence as a first row, which spares a join on the machine.
     """
-    steps = enriched.withColumns(
-        {
-            "_gain": (_shows_quality() & has_defects()).cast("long"),
-            "_resets": _shows_quality() & ~has_defects(),
-        }
-    )
+    steps = enriched.withColumns(_streak_step())
     if earlier is not None:
         starts = earlier.select(*MACHINE, F.col("streak").alias("_gain"))
         steps = steps.unionByName(starts, allowMissingColumns=True)

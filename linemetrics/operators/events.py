@@ -53,7 +53,12 @@ def stoppages(enriched: DataFrame) -> DataFrame:
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each event of an at-least-once feed once, as its earliest delivery brought it."""
-    return first_per_key(feed, ["event_id"], "batch_no").drop("batch_no")
+    return first_per_key(feed, ["event_id"], "batch_no")
+
+
+def delivery_numbers(feed: DataFrame) -> list[int]:
+    """The numbers of a feed's deliveries, ascending."""
+    return sorted(number for (number,) in feed.select("batch_no").distinct().collect())
 
 
 def machine_timelines(events: DataFrame) -> Sequences:

@@ -4,6 +4,8 @@ Fields are read as variants. Unlike typed fields these keep apart what the rules
 omitted field from an explicit null, and the number 3 from the text "3" and from 3.5.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, VariantType
@@ -76,13 +78,10 @@ def _iso_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), castable.try_cast("timestamp"))
 
 
-def parse_messages(messages: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Each message with the columns of its event and a ``reason``, which is null if it is valid.
-
-    An omitted timestamp becomes the time of receipt and an omitted unit count 0.
-    """
+@cache
+def _event_values() -> dict[str, Column]:
     stated_time = _iso_instant(_read("timestamp", "STRING", TEXT))
-    values = {
+    return {
         **{name: _read(name, "STRING", TEXT) for name in MACHINE},
         "event_time": F.when(_is_omitted("timestamp"), F.col("received_at")).otherwise(stated_time),
         "cycle_time_sec": _read("cycle_time_sec", "BIGINT|DECIMAL|DOUBLE", CYCLE_SECONDS),
@@ -93,6 +92,9 @@ def parse_messages(messages: DataFrame, statuses: DataFrame) -> DataFrame:
         "status_code": _read("status_code", "BIGINT", LONG),
     }
 
+
+@cache
+def _reason() -> Column:
     faults = {}
     for name in MACHINE:
         faults[f"{name}: not_text"] = F.col(name).isNull()
@@ -103,7 +105,13 @@ def parse_messages(messages: DataFrame, statuses: DataFrame) -> DataFrame:
         faults[f"{name}: not_an_integer_in_range"] = _has_value(name) & F.col(name).isNull()
     faults["status_code: unknown_status"] = F.col("is_orphan")
     found = F.concat_ws(", ", *(F.when(is_faulty, fault) for fault, is_faulty in faults.items()))
-    reason = F.when(F.col("fields").isNull(), "payload: not_a_json_object").when(found != "", found)
+    return F.when(F.col("fields").isNull(), "payload: not_a_json_object").when(found != "", found)
 
-    checked = with_status_check(_with_fields(messages).withColumns(values), statuses)
-    return checked.select(*INBOX.names, *values, reason.alias("reason"))
+
+def parse_messages(messages: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Each message with the columns of its event and a ``reason``, which is null if it is valid.
+
+    An omitted timestamp becomes the time of receipt and an omitted unit count 0.
+    """
+    checked = with_status_check(_with_fields(messages).withColumns(_event_values()), statuses)
+    return checked.select(*INBOX.names, *_event_values(), _reason().alias("reason"))

@@ -29,7 +29,8 @@ DEFAULT_MIN_SLICE_ROWS = 100_000
 # Bounds the cut points and the carried states, both of which are broadcast.
 MAX_SLICES = 100_000
 
-_MAX_STRAGGLER_ROWS = 10_000_000
+_MAX_STRAGGLER_SHARE = 1 / 6
+_MAX_STRAGGLER_ROWS = 5_000_000
 _SLICES_PER_TASK = 4
 _PROBES_PER_SLICE = 100
 
@@ -62,7 +63,7 @@ class Sequences:
         if row_count is not None and row_count <= min_rows:
             return cls.uncut(rows, keys, order)
         total, largest = _estimate_key_sizes(rows, keys, min_rows)
-        if largest <= max(min_rows, _fair_share(spark, total)):
+        if largest <= max(min_rows, _tolerable_rows(spark, total)):
             return cls.uncut(rows, keys, order)
         slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
         cuts = checkpointed(_cut_points(rows, keys, order, max(min_rows, total / slices)))
@@ -129,13 +130,13 @@ def is_last_row(window: WindowSpec) -> Column:
     return F.lead(F.lit(False), default=True).over(window)
 
 
-def _fair_share(spark: SparkSession, total_rows: float) -> float:
-    """How many rows a task can take without holding its stage up.
+def _tolerable_rows(spark: SparkSession, total_rows: float) -> float:
+    """How many rows a key may have without being cut.
 
-    That is an average partition. With few cores it is more, as the others stay busy meanwhile.
+    That is an average partition, or more where the extra passes would outlast the one slow task.
     """
-    per_core = total_rows / spark.sparkContext.defaultParallelism
-    return max(total_rows / shuffle_partitions(spark), min(per_core, _MAX_STRAGGLER_ROWS))
+    brief_straggler = min(total_rows * _MAX_STRAGGLER_SHARE, _MAX_STRAGGLER_ROWS)
+    return max(total_rows / shuffle_partitions(spark), brief_straggler)
 
 
 def _probe(rows: DataFrame, slice_rows: float) -> tuple[DataFrame, float]:

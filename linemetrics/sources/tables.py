@@ -6,9 +6,9 @@ takes a file system with atomic folder renames, and one writer per table at a ti
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, date, datetime, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from linemetrics.functions.clock import utc_date
-from linemetrics.schemas import INSTANT, TEXT, conform, declare
+from linemetrics.schemas import INSTANT, LONG, TEXT, conform, declare
 from linemetrics.sources.files import Location, OwnFolder
 
 Days = Collection[date]
@@ -90,15 +90,14 @@ class Table:
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(folder.path for folder in folders))
 
-    def _write_hidden(self, rows: DataFrame) -> OwnFolder:
+    def _write_hidden(self, rows: DataFrame, split_by: Sequence[str] = ()) -> OwnFolder:
         draft = OwnFolder(self.folder / "_drafts", "write")
-        rows = conform(rows, self.schema)
+        rows = conform(rows, declare(self.schema, **dict.fromkeys(split_by, LONG)))
         if self.dated_by:
             # Rebalancing gathers a small day into one file and spreads a large one over many.
-            dated = rows.withColumn("day", self.day).hint("rebalance", "day")
-            dated.write.partitionBy("day").parquet(draft.path)
-        else:
-            rows.write.parquet(draft.path)
+            split_by = [*split_by, "day"]
+            rows = rows.withColumn("day", self.day).hint("rebalance", *split_by)
+        rows.write.parquet(draft.path, partitionBy=list(split_by))
         return draft
 
 
@@ -141,6 +140,18 @@ class AppendTable(Table):
             self._write_hidden(rows).publish_as(target)
         return self._read_folders([target])
 
+    def prepare_appends(self, rows: DataFrame, column: str) -> dict[int, Callable[[], None]]:
+        """Write an append for each value of an integer column, all in one job and still hidden.
+
+        Returns, for each value that occurs, the function that adds its rows to the table.
+        """
+        draft = self._write_hidden(rows, split_by=[column])
+        parts = {int(value): draft / f"{column}={value}" for value in draft.values_of(column)}
+        return {
+            value: partial(part.publish_as, self.location_of(uuid.uuid4().hex))
+            for value, part in sorted(parts.items())
+        }
+
 
 class VersionedTable(Table):
     """A table whose rows are replaced, whole or by days, while readers keep a consistent view.

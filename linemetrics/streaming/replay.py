@@ -1,6 +1,5 @@
 """Replaying a stored table through a streaming job, to try the job out on history."""
 
-from collections import deque
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linemetrics.operators.events import delivery_numbers
 from linemetrics.sources.files import scratch_folder
 from linemetrics.sources.store import Store
 from linemetrics.sources.tables import AppendTable
@@ -26,12 +26,10 @@ class Replay:
     def __init__(self, rows: DataFrame, column: str, cuts: Sequence[int]) -> None:
         self.cuts = list(cuts)
         self._folder = scratch_folder(rows.sparkSession, "replay")
-        self._staged = self._folder / "staged"
-        self._landing = AppendTable(self._folder / "landing", rows.schema)
+        self._landing = AppendTable(self._folder, rows.schema)
         self._landing.create()
-        part = sum(((F.col(column) > cut).cast("int") for cut in cuts), F.lit(0))
-        rows.withColumn("part", part).write.partitionBy("part").parquet(self._staged.path)
-        self._waiting = deque(sorted(map(int, self._staged.values_of("part"))))
+        part = F.expr(" + ".join(["0", *(f"int({column} > {cut})" for cut in cuts)]))
+        self._waiting = self._landing.prepare_appends(rows.withColumn("part", part), "part")
 
     @classmethod
     def in_parts(cls, rows: DataFrame, column: str, parts: int = 3) -> "Replay":
@@ -54,16 +52,10 @@ class Replay:
         last_part = len(self.cuts) if through is None else self.cuts.index(through)
         query = job(store, self._landing.stream(), every=timedelta(0))
         try:
-            while self._waiting and self._waiting[0] <= last_part:
-                part = self._waiting.popleft()
-                (self._staged / f"part={part}").publish_as(self._landing.location_of(str(part)))
+            for part in [part for part in self._waiting if part <= last_part]:
+                self._waiting.pop(part)()
                 query.processAllAvailable()
         finally:
             query.stop()
         if through is None:
             self._folder.remove()
-
-
-def delivery_numbers(feed: DataFrame) -> list[int]:
-    """The numbers of a feed's deliveries, ascending."""
-    return sorted(number for (number,) in feed.select("batch_no").distinct().collect())

@@ -10,15 +10,15 @@ from pyspark import cloudpickle
 
 from linemetrics.models import health_states, time_to_breakdown
 from linemetrics.operators import cycle_times, drift
-from linemetrics.session import CHECKPOINT_SETTING, concurrently, setting, shared_folder
+from linemetrics.session import CHECKPOINT_SETTING, concurrently, shared_folder
 from linemetrics.sources.files import scratch_folder
 
 
-def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark, tmp_path):
-    with setting(spark, CHECKPOINT_SETTING, tmp_path):
-        first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
+def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first.path != second.path
-    assert first.path.startswith(f"{tmp_path}/job-")
+    assert first.path.startswith(f"{named.rstrip('/')}/job-")
 
 
 def test_a_cluster_gets_no_machine_local_folder():
