@@ -5,6 +5,7 @@ expressions count from the epoch instead, so a job gives the same rows in any se
 """
 
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from functools import cache
 
 from pyspark.sql import Column
@@ -15,6 +16,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EXACT_SECONDS = "decimal(20,6)"
 
 
 def micros(span: timedelta) -> int:
@@ -65,14 +67,25 @@ def event_date() -> Column:
     return utc_date("event_time")
 
 
+@cache
+def event_end() -> Column:
+    """The instant at which the row's event was over."""
+    return shifted("event_time", (F.col("cycle_time_sec") * micros(SECOND)).cast("long"))
+
+
 def local_date(instant: Column | str, zone: str) -> Column:
     """The date of an instant on the wall clock of ``zone``."""
     return utc_date(F.from_utc_timestamp(instant, zone))
 
 
+def as_seconds(microseconds: Column) -> Column:
+    """A number of microseconds as exact seconds."""
+    return (microseconds * Decimal("0.000001")).cast(_EXACT_SECONDS)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from one zoneless time to another, exact to the microsecond."""
-    return (end - start).cast("decimal(20,6)")
+    return (end - start).cast(_EXACT_SECONDS)
 
 
 def epoch_seconds(time: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linemetrics.operators.constraints import screen_backfill
 from linemetrics.operators.events import first_deliveries
-from linemetrics.operators.keys import highest_id, not_stored, with_rising_ids
+from linemetrics.operators.keys import highest_id, not_stored, stored_ids, with_rising_ids
 from linemetrics.operators.messages import parse_messages
 from linemetrics.schemas import EVENTS, INBOX, STAGING, TEXT, declare
 from linemetrics.session import cached, checkpointed
@@ -42,16 +42,17 @@ def ingest_messages(store: Store, messages: DataFrame) -> DataFrame:
     """
     quarantine, stored = refused_messages(store), store.events.read()
     handled = stored.select("message_id").union(quarantine.read().select("message_id"))
-    unseen = not_stored(messages, handled, "message_id")
+    seen = stored_ids(messages, handled, "message_id")
     # Parsing costs far more than reading, so a few small files are spread over all cores first.
     cores = store.spark.sparkContext.defaultParallelism
     if messages.rdd.getNumPartitions() < cores:
-        unseen = unseen.repartition(cores)
+        messages = messages.repartition(cores)
     is_refused = F.col("reason").isNotNull()
     parsed = (
-        parse_messages(unseen, store.status_lookup())
+        parse_messages(messages, store.status_lookup())
         .withColumn("payload", F.when(is_refused, F.col("payload")))
         .dropDuplicates(["message_id"])
+        .join(seen, "message_id", "left_anti")
     )
     with cached(parsed):
         quarantine.append(parsed.where(is_refused))
@@ -88,7 +89,8 @@ def append_events(store: Store, events: DataFrame) -> DataFrame:
 
 def unseen_in_feed(store: Store, feed: DataFrame) -> DataFrame:
     """The events of an at-least-once feed that are not stored yet, each once."""
-    return first_deliveries(not_stored(feed, store.events.read(), "event_id"))
+    seen = stored_ids(feed, store.events.read(), "event_id")
+    return first_deliveries(feed).join(seen, "event_id", "left_anti")
 
 
 def append_feed(store: Store, feed: DataFrame) -> DataFrame:

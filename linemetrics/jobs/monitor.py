@@ -1,11 +1,12 @@
 """The monitor: classifies each event once, and remembers its cursor and every machine's streak."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemetrics.operators.alerts import SPIKE_THRESHOLD, classify, with_streaks
@@ -44,6 +45,13 @@ def _cursor_at(start: Start, store: Store) -> int:
     return _BEFORE_ALL_IDS if start == "earliest" else int(start)
 
 
+def _cursor_by_delivery(cursor: int, highest_ids: Mapping[int, int]) -> Column:
+    """The cursor that a row's delivery meets, given each delivery's highest id in their order."""
+    cursors = accumulate(highest_ids.values(), max, initial=cursor)
+    cases = " ".join(f"WHEN {number} THEN {met}" for number, met in zip(highest_ids, cursors))
+    return F.expr(f"CASE batch_no {cases} END") if cases else F.lit(cursor)
+
+
 class Monitor:
     """Appends classified events to the ``alerts`` table of a store.
 
@@ -94,10 +102,7 @@ class Monitor:
             known = enrich(feed, self._store.status_lookup())
             sizes = known.groupBy("batch_no").agg(F.max("event_id"), F.count("*"))
             deliveries = sorted(sizes.collect())
-            cursors = accumulate((top for _, top, _ in deliveries), max, initial=progress.cursor)
-            cursor = F.lit(progress.cursor)
-            for (batch_no, _, _), reached in zip(deliveries, cursors):
-                cursor = F.when(F.col("batch_no") == batch_no, reached).otherwise(cursor)
+            cursor = _cursor_by_delivery(progress.cursor, {n: top for n, top, _ in deliveries})
             fresh = known.where(F.col("event_id") > cursor).dropDuplicates(["event_id"])
             self._step(progress, fresh, sum(count for _, _, count in deliveries), batch)
 

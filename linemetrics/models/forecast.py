@@ -35,7 +35,7 @@ def forecast_oee(history: DataFrame, hours: DataFrame) -> DataFrame:
     return (
         hours.select("*", hour_of_day)
         .join(machines, MACHINE, "left")
-        .join(kinds, "machine_id", "left")
+        .join(measured_side(kinds), "machine_id", "left")
         .join(F.broadcast(daily_pattern), "hour_of_day", "left")
         .withColumn("forecast_oee", F.greatest(F.least(forecast, F.lit(100.0)), F.lit(0.0)))
         .select(*hours.columns, "forecast_oee")

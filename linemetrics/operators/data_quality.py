@@ -1,13 +1,23 @@
 """Profiles of what is wrong with the stored events: gaps, repeats and late arrivals."""
 
-from decimal import Decimal
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemetrics.functions.clock import HOUR, event_date, event_hour, period_number
+from linemetrics.functions.clock import (
+    HOUR,
+    SECOND,
+    as_seconds,
+    event_date,
+    event_end,
+    event_hour,
+    micros,
+    period_number,
+)
 from linemetrics.functions.events import has_valid_cycle, produced_units
 from linemetrics.functions.exact import percentage
+from linemetrics.operators.events import machine_timelines, quality_gate
 from linemetrics.operators.scans import Highest, Lowest, Total
 from linemetrics.operators.sequences import Sequences
 from linemetrics.schemas import EVENTS, MACHINE, STORED_PERCENT
@@ -46,6 +56,30 @@ def resent_events(events: DataFrame) -> DataFrame:
     )
 
 
+def distinct_readings(events: DataFrame) -> DataFrame:
+    """Every reading once, under the id with which it first arrived."""
+    return events.groupBy(*READING).agg(F.min("event_id").alias("event_id"))
+
+
+def reporting_gaps(
+    events: DataFrame, tolerance: timedelta = SECOND, max_gap: timedelta = timedelta(minutes=10)
+) -> DataFrame:
+    """Per UTC date and machine, the time in the middle of its work that no event accounts for.
+
+    OEE adds up durations, so it cannot see such time. A gap runs from the latest end so far to the
+    next start, and counts for that start's date. One longer than ``max_gap`` is a pause instead.
+    """
+    timed = quality_gate(events).valid
+    covered = machine_timelines(timed).scan(covered_until=Highest(event_end(), before=True)).rows
+    gap = F.unix_micros("event_time") - F.unix_micros("covered_until")
+    unreported = F.when((gap > micros(tolerance)) & (gap <= micros(max_gap)), gap)
+    return covered.groupBy(event_date().alias("event_date"), *MACHINE).agg(
+        F.sum("cycle_time_sec").alias("reported_sec"),
+        F.count(unreported).alias("gaps"),
+        as_seconds(F.coalesce(F.sum(unreported), F.lit(0))).alias("unreported_sec"),
+    )
+
+
 def late_event_profile(events: DataFrame) -> DataFrame:
     """How often and how far each machine's events arrive behind its latest time so far."""
     arrivals = Sequences.of(events, MACHINE, ["event_id"]).scan(front=Highest("event_time")).rows
@@ -55,5 +89,5 @@ def late_event_profile(events: DataFrame) -> DataFrame:
         F.count("*").alias("event_count"),
         F.count_if(lateness > 0).alias("late_events"),
         F.count_if(in_earlier_hour).alias("earlier_hour_events"),
-        (F.max(lateness) * Decimal("0.000001")).cast("decimal(20,6)").alias("max_lateness_sec"),
+        as_seconds(F.max(lateness)).alias("max_lateness_sec"),
     )

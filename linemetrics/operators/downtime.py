@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemetrics.functions.clock import SECOND, micros, period_number, shifted
+from linemetrics.functions.clock import SECOND, event_end, micros, period_number
 from linemetrics.functions.events import is_breakdown, is_idle, is_running, seconds_where
 from linemetrics.functions.exact import percentage, quotient
 from linemetrics.operators.events import TIME_ORDER, machine_timelines, stoppages
@@ -81,8 +81,7 @@ def machine_reliability(valid: DataFrame) -> DataFrame:
 
 def line_outages(valid: DataFrame, max_gap: timedelta = SECOND) -> DataFrame:
     """The periods in which a line had at least one machine broken down."""
-    duration = (F.col("cycle_time_sec") * micros(SECOND)).cast("long")
-    breakdowns = valid.where(is_breakdown()).withColumn("end_time", shifted("event_time", duration))
+    breakdowns = valid.where(is_breakdown()).withColumn("end_time", event_end())
     by_line = Sequences.of(breakdowns, ["line_id"], TIME_ORDER)
     return group_chains(by_line, "event_time", "end_time", max_gap).agg(
         F.max("end_time").alias("ended_at"),

@@ -10,7 +10,7 @@ from linemetrics.operators.sequences import Sequences
 from linemetrics.session import checkpointed, shuffle_partitions
 
 # The most narrow rows that are sent to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:

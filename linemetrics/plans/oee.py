@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linemetrics.jobs.gate import quarantine_impossible
 from linemetrics.operators import oee, rollups
+from linemetrics.operators.data_quality import distinct_readings
+from linemetrics.operators.events import enrich
 from linemetrics.plans.inputs import read_enriched, read_summary
 from linemetrics.sources.dataset import Dataset
 from linemetrics.sources.store import Store
@@ -25,6 +27,12 @@ def gated_hourly_oee(spark: SparkSession, data_dir: str) -> DataFrame:
     return oee.hourly_oee(quarantine_impossible(store, read_enriched(spark, data_dir)).valid)
 
 
+def deduplicated_hourly_oee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly OEE with each reading counted once, however often it was resent."""
+    data = Dataset(spark, data_dir)
+    return oee.hourly_oee(enrich(distinct_readings(data.events()), data.statuses()))
+
+
 def oee_with_standards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly OEE restated with the ideal cycle time that was in force for each event."""
     standards = Dataset(spark, data_dir).standards()

@@ -10,6 +10,7 @@ from linemetrics.plans.shared_sql import (
     PRODUCED,
     UTC_TIME,
     VALID,
+    enriched,
     rounded,
     totals,
     with_oee,
@@ -21,6 +22,10 @@ HOURLY_ROLLUP_SQL = f"SELECT * FROM {totals(ENRICHED)}"
 
 GATED_HOURLY_OEE_SQL = f"SELECT * FROM {with_oee(totals(VALID))}"
 
+_READINGS = enriched("(SELECT DISTINCT * EXCLUDE (event_id) FROM machine_telemetry)")
+
+DEDUPLICATED_HOURLY_OEE_SQL = f"SELECT * FROM {with_oee(totals(_READINGS))}"
+
 _IDEAL_TIME = f"sum(coalesce(ideal_cycle_sec, 10) * {PRODUCED})::DECIMAL(24, 2) AS ideal_time_sec"
 
 OEE_WITH_STANDARDS_SQL = f"""

@@ -39,6 +39,11 @@ def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.late_event_profile(read_events(spark, data_dir))
 
 
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's working time per day that no event covers, and that OEE therefore misses."""
+    return data_quality.reporting_gaps(read_events(spark, data_dir))
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hours of the summary are current, stale, missing or no longer backed by events."""
     totals = hourly_totals(read_enriched(spark, data_dir))

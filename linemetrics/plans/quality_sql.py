@@ -2,6 +2,7 @@
 
 from linemetrics.plans.shared_sql import (
     BY_ARRIVAL,
+    BY_TIME,
     ENRICHED,
     EVENT_VIEW,
     MACHINE,
@@ -93,6 +94,19 @@ LATE_EVENT_PROFILE_SQL = f"""
     FROM fronts GROUP BY ALL
 """
 
+REPORTING_GAPS_SQL = f"""
+    WITH spaced AS (
+        SELECT *, epoch_us(event_time) * 0.000001 AS begins,
+            begins - max(begins + cycle_time_sec)
+                OVER ({BY_TIME} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap
+        FROM machine_telemetry WHERE cycle_time_sec > 0)
+    SELECT {UTC_TIME}::DATE AS event_date, {MACHINE},
+        sum(cycle_time_sec)::DECIMAL(16, 2) AS reported_sec,
+        count(*) FILTER (gap > 1 AND gap <= 600) AS gaps,
+        coalesce(sum(gap) FILTER (gap > 1 AND gap <= 600), 0)::DECIMAL(20, 6) AS unreported_sec
+    FROM spaced GROUP BY ALL
+"""
+
 MART_RECONCILIATION_SQL = f"""
     WITH kept AS (
         SELECT {MACHINE_HOUR}, total_cycles AS stored_cycles, row({TOTALS}) AS stored_totals

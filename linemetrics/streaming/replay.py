@@ -28,7 +28,8 @@ class Replay:
         self._folder = scratch_folder(rows.sparkSession, "replay")
         self._landing = AppendTable(self._folder, rows.schema)
         self._landing.create()
-        part = F.expr(" + ".join(["0", *(f"int({column} > {cut})" for cut in cuts)]))
+        cases = " ".join(f"WHEN {column} <= {cut} THEN {part}" for part, cut in enumerate(cuts))
+        part = F.expr(f"CASE {cases} ELSE {len(cuts)} END") if cuts else F.lit(0)
         self._waiting = self._landing.prepare_appends(rows.withColumn("part", part), "part")
 
     @classmethod

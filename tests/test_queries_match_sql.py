@@ -31,6 +31,7 @@ SQL_OF = {
     oee.hourly_oee: oee_sql.HOURLY_OEE_SQL,
     oee.hourly_rollup: oee_sql.HOURLY_ROLLUP_SQL,
     oee.gated_hourly_oee: oee_sql.GATED_HOURLY_OEE_SQL,
+    oee.deduplicated_hourly_oee: oee_sql.DEDUPLICATED_HOURLY_OEE_SQL,
     oee.oee_with_standards: oee_sql.OEE_WITH_STANDARDS_SQL,
     oee.daily_oee_local_time: oee_sql.DAILY_OEE_LOCAL_TIME_SQL,
     oee.oee_rollup: oee_sql.OEE_ROLLUP_SQL,
@@ -64,6 +65,7 @@ SQL_OF = {
     quality.telemetry_quality_profile: quality_sql.TELEMETRY_QUALITY_PROFILE_SQL,
     quality.resent_events: quality_sql.RESENT_EVENTS_SQL,
     quality.late_event_profile: quality_sql.LATE_EVENT_PROFILE_SQL,
+    quality.reporting_gaps: quality_sql.REPORTING_GAPS_SQL,
     quality.mart_reconciliation: quality_sql.MART_RECONCILIATION_SQL,
     quality.mart_load_violations: quality_sql.MART_LOAD_VIOLATIONS_SQL,
     loads.schema_bootstrap: loads_sql.SEEDED_STATUSES_SQL,
