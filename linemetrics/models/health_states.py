@@ -1,4 +1,4 @@
-"""Hidden health states of machines: a two-state hidden Markov model fitted by Baum-Welch.
+"""Hidden health states of machines: a hidden Markov model fitted by Baum-Welch.
 
 A cycle shows how slow it was for its machine and whether it made a defect. Maintenance and repairs
 begin a new spell of work, and spells are cut into stretches of bounded length, so the busiest
@@ -24,13 +24,15 @@ from linemetrics.operators.scans import Total, TotalSince
 from linemetrics.schemas import MACHINE
 from linemetrics.session import checkpointed
 
+# The middle state takes up the ordinary slowing of a used tool, which is no cause for alarm.
+STATES = ["sound", "worn", "ailing"]
+AILING = STATES.index("ailing")
+
 # Cycle time over the machine's median, at which one band of pace ends and the next begins.
 PACE_EDGES = [0.95, 0.98, 1.02, 1.05, 1.09, 1.14, 1.2, 1.35]
 
-SOUND, AILING = 0, 1
-
-_BANDS = len(PACE_EDGES) + 1
-_SYMBOLS = 2 * _BANDS
+# A symbol is twice the pace band, plus 1 for a defect.
+SYMBOLS = 2 * (len(PACE_EDGES) + 1)
 
 
 @shipped
@@ -38,8 +40,7 @@ _SYMBOLS = 2 * _BANDS
 class HealthModel:
     """Probabilities of the first state, of state changes, and of each state's symbols.
 
-    ``start`` has a row for stretches that continue a spell and one for those that begin one. A
-    symbol is twice the pace band, plus 1 for a defect.
+    ``start`` has a row for stretches that continue a spell and one for those that begin one.
     """
 
     start: np.ndarray
@@ -49,11 +50,11 @@ class HealthModel:
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "HealthModel":
         """The model that the expected counts of :meth:`explain` suggest, lightly smoothed."""
-        tables = (part.reshape(2, -1) + 0.5 for part in np.split(counts, [4, 8]))
-        return cls(*(table / table.sum(axis=1, keepdims=True) for table in tables))
+        start, moves, shows = np.split(counts + 0.5, [2, 2 + len(STATES)], axis=1)
+        return cls(*(table / table.sum(axis=1, keepdims=True) for table in (start.T, moves, shows)))
 
     def explain(self, stretches: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-        """Each cycle's state probabilities, the expected counts, and the log likelihood.
+        """Each cycle's state probabilities, each state's expected counts, and the log likelihood.
 
         The forward and backward passes advance all stretches together, one position at a time.
         """
@@ -64,32 +65,34 @@ class HealthModel:
         places = [firsts[lengths > offset] + offset for offset in range(lengths.max())]
         fit = self.shows.T[symbols]
 
-        forward, scale = np.empty_like(fit), np.empty(len(fit))
+        forward, scale = np.empty_like(fit), np.empty((len(fit), 1))
         for offset, at in enumerate(places):
             expected = forward[at - 1] @ self.moves if offset else self.start[begins_spell]
             joint = expected * fit[at]
-            scale[at] = joint[:, SOUND] + joint[:, AILING]
-            forward[at] = joint / scale[at, None]
+            scale[at] = joint.sum(axis=1, keepdims=True)
+            forward[at] = joint / scale[at]
 
-        backward, moves = np.ones_like(fit), np.zeros((2, 2))
+        backward, moves = np.ones_like(fit), np.zeros_like(self.moves)
         for at in reversed(places[1:]):
-            ahead = backward[at] * fit[at] / scale[at, None]
+            ahead = backward[at] * fit[at] / scale[at]
             moves += (forward[at - 1].T @ ahead) * self.moves
             backward[at - 1] = ahead @ self.moves.T
 
         states = forward * backward
-        start = np.eye(2)[begins_spell].T @ states[firsts]
-        shows = [np.bincount(symbols, weights, _SYMBOLS) for weights in states.T]
-        return states, np.concatenate([start, moves, shows], axis=None), np.log(scale).sum()
+        start = states[firsts].T @ np.eye(2)[begins_spell]
+        shows = [np.bincount(symbols, weights, SYMBOLS) for weights in states.T]
+        return states, np.hstack([start, moves, shows]), np.log(scale).sum()
 
 
 def _first_guess() -> HealthModel:
-    """Lasting states, of which the ailing one is slower and makes more defects."""
-    bands = np.arange(_BANDS)
-    sound = np.outer(np.exp(-np.abs(bands - 2)), [950, 50])
-    ailing = np.outer(np.exp(-np.abs(bands - 5)), [850, 150])
-    start, moves = [[90, 10], [90, 10]], [[95, 5], [10, 90]]
-    return HealthModel.from_counts(np.concatenate([start, moves, sound, ailing], axis=None))
+    """Lasting states, each slower and making more defects than the one before."""
+    bands = np.arange(len(PACE_EDGES) + 1)
+    shows = [
+        np.outer(np.exp(-np.abs(bands - usual_band)), [1000 - defects, defects]).ravel()
+        for usual_band, defects in [(1.5, 50), (3, 80), (6, 150)]
+    ]
+    start, moves = [[60, 60], [35, 35], [5, 5]], [[94, 4, 2], [1, 96, 3], [5, 5, 90]]
+    return HealthModel.from_counts(np.hstack([start, moves, shows]))
 
 
 def _usual_cycle_times(valid: DataFrame) -> DataFrame:
@@ -105,15 +108,12 @@ def cycle_stretches(valid: DataFrame, max_cycles: int = 256) -> DataFrame:
     renews = is_maintenance() | is_breakdown()
     pace = F.col("cycle_time_sec") / F.col("usual_sec")
     band = sum((pace >= edge).cast("int") for edge in PACE_EDGES)
-    observed = (
-        valid.where(is_running() | renews)
-        .join(measured_side(_usual_cycle_times(valid)), MACHINE)
-        .withColumn("symbol", 2 * band + has_defects().cast("int"))
-    )
     cycles = (
-        machine_timelines(observed)
+        machine_timelines(valid.where(is_running() | renews))
         .scan(spell=Total(renews.cast("int")), place=TotalSince(is_running().cast("int"), renews))
         .rows.where(is_running())
+        .join(measured_side(_usual_cycle_times(valid)), MACHINE)
+        .withColumn("symbol", 2 * band + has_defects().cast("int"))
     )
     stretches = cycles.groupBy(
         *MACHINE, "spell", F.floor((F.col("place") - 1) / max_cycles).alias("stretch")
@@ -142,7 +142,7 @@ def fit_health_model(
         if not sums:
             break
         *counts, log_likelihood, cycles = (value for _, value in sums)
-        model = HealthModel.from_counts(np.array(counts))
+        model = HealthModel.from_counts(np.reshape(counts, (len(STATES), -1)))
         if log_likelihood / cycles - previous_fit < min_gain:
             break
         previous_fit = log_likelihood / cycles
@@ -150,36 +150,36 @@ def fit_health_model(
 
 
 def health_states(stretches: DataFrame, model: HealthModel) -> DataFrame:
-    """Every cycle's chance of being ailing, its likelier state, and where the machine turns."""
+    """Every cycle's chance of being ailing, its likeliest state, and where the machine turns."""
 
-    @F.pandas_udf("array<double>")
-    def chances_of_ailing(batch: pd.DataFrame) -> pd.Series:
+    @F.pandas_udf("states array<long>, chances array<double>")
+    def decode(batch: pd.DataFrame) -> pd.DataFrame:
         states, _, _ = model.explain(batch)
-        ends = np.cumsum(batch["symbols"].map(len).to_numpy())
-        return pd.Series(np.split(np.clip(states[:, AILING], 0, 1), ends[:-1]))
+        borders = np.cumsum(batch["symbols"].map(len).to_numpy())[:-1]
+        flat = {"states": states.argmax(axis=1), "chances": states[:, AILING].clip(0, 1)}
+        return pd.DataFrame({name: np.split(values, borders) for name, values in flat.items()})
 
-    explained = checkpointed(
-        stretches.withColumn("chances", chances_of_ailing(F.struct("begins_spell", "symbols")))
-    )
-    handovers = explained.select(
+    decoded = stretches.withColumn("decoded", decode(F.struct("begins_spell", "symbols")))
+    decoded = checkpointed(decoded.select(*MACHINE, "spell", "stretch", "cycles", "decoded.*"))
+    handovers = decoded.select(
         *MACHINE,
         "spell",
         (F.col("stretch") + 1).alias("stretch"),
-        F.element_at("chances", -1).alias("chance_before"),
+        F.element_at("states", -1).alias("state_before"),
     )
-    # Maintenance and repairs count as a return to sound, so each spell can turn anew.
-    chances_before = F.array_prepend("chances", F.coalesce("chance_before", F.lit(0.0)))
-    is_ailing = F.col("chances") > 0.5
+    # A spell's first cycle has no state before it, so after each repair a machine can turn anew.
+    states_before = F.array_prepend("states", F.col("state_before"))
+    turns = (F.col("states") == AILING) & ~F.col("before").eqNullSafe(AILING)
     return (
-        explained.join(handovers, [*MACHINE, "spell", "stretch"], "left")
-        .withColumn("before", F.slice(chances_before, 1, F.size("chances")))
-        .select(*MACHINE, F.inline(F.arrays_zip("cycles", "chances", "before")))
+        decoded.join(handovers, [*MACHINE, "spell", "stretch"], "left")
+        .withColumn("before", F.slice(states_before, 1, F.size("states")))
+        .select(*MACHINE, F.inline(F.arrays_zip("cycles", "chances", "states", "before")))
         .select(
             "cycles.event_id",
             *MACHINE,
             "cycles.event_time",
             F.col("chances").alias("ailing_probability"),
-            F.when(is_ailing, "ailing").otherwise("sound").alias("state"),
-            (is_ailing & (F.col("before") <= 0.5)).alias("turns_ailing"),
+            F.lit(STATES)[F.col("states")].alias("state"),
+            turns.alias("turns_ailing"),
         )
     )

@@ -225,20 +225,20 @@ def test_anomaly_scores_match_numpy(spark, data_dir):
 
 
 def test_state_probabilities_match_a_sum_over_all_paths():
-    counts = np.random.default_rng(1).uniform(0, 9, 8 + 2 * 18)
+    counts = np.random.default_rng(1).uniform(0, 9, (3, 2 + 3 + health_states.SYMBOLS))
     model = health_states.HealthModel.from_counts(counts)
     stretches = pd.DataFrame({"begins_spell": [True, False], "symbols": [[4], [3, 17, 17, 0, 9]]})
     states, _, log_likelihood = model.explain(stretches)
 
     expected, totals = [], []
     for begins_spell, symbols in stretches.itertuples(index=False):
-        paths = np.array(list(product([0, 1], repeat=len(symbols))))
+        paths = np.array(list(product(range(3), repeat=len(symbols))))
         chances = (
             model.start[int(begins_spell), paths[:, 0]]
             * model.moves[paths[:, :-1], paths[:, 1:]].prod(axis=1)
             * model.shows[paths, symbols].prod(axis=1)
         )
-        expected.extend(chances @ paths / chances.sum())
+        expected.extend(chances @ (paths == health_states.AILING) / chances.sum())
         totals.append(chances.sum())
     assert states[:, health_states.AILING] == pytest.approx(expected)
     assert log_likelihood == pytest.approx(np.log(totals).sum())
