@@ -6,11 +6,12 @@ expressions count from the epoch instead, so a job gives the same rows in any se
 
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linemetrics.functions.reuse import reused
+
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -55,19 +56,19 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
-@cache
+@reused
 def event_hour() -> Column:
     """The number of the UTC hour in which the row's event began."""
     return period_number("event_time", HOUR)
 
 
-@cache
+@reused
 def event_date() -> Column:
     """The UTC date on which the row's event began."""
     return utc_date("event_time")
 
 
-@cache
+@reused
 def event_end() -> Column:
     """The instant at which the row's event was over."""
     return shifted("event_time", (F.col("cycle_time_sec") * micros(SECOND)).cast("long"))

@@ -1,10 +1,10 @@
 """What an event says about its machine. Category tests need the status table joined on."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linemetrics.functions.reuse import reused
+
 # Normal running is one status code; the other states are categories of the status table.
 RUNNING_STATUS = 1
 BREAKDOWN_CATEGORY = "Unplanned Downtime"
@@ -12,43 +12,43 @@ MAINTENANCE_CATEGORY = "Planned Maintenance"
 IDLE_CATEGORY = "Idle"
 
 
-@cache
+@reused
 def is_running() -> Column:
     """A production cycle. Other codes of the Production category do not count as one."""
     return F.col("status_code") == RUNNING_STATUS
 
 
-@cache
+@reused
 def is_breakdown() -> Column:
     """An unplanned stop."""
     return F.col("category") == BREAKDOWN_CATEGORY
 
 
-@cache
+@reused
 def is_maintenance() -> Column:
     """A planned stop."""
     return F.col("category") == MAINTENANCE_CATEGORY
 
 
-@cache
+@reused
 def is_idle() -> Column:
     """A wait for reasons outside the machine."""
     return F.col("category") == IDLE_CATEGORY
 
 
-@cache
+@reused
 def has_valid_cycle() -> Column:
     """A physically possible duration. Never null, so it can be negated."""
     return F.col("cycle_time_sec").isNotNull() & (F.col("cycle_time_sec") > 0)
 
 
-@cache
+@reused
 def has_defects() -> Column:
     """At least one defective unit was reported. Never null, so it can be negated."""
     return F.col("defect_units").isNotNull() & (F.col("defect_units") > 0)
 
 
-@cache
+@reused
 def produced_units() -> Column:
     """Good plus defective units; null if either count is missing."""
     return F.col("good_units").cast("long") + F.col("defect_units")

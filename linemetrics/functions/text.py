@@ -1,14 +1,15 @@
 """Text built from columns."""
 
 from collections.abc import Mapping
-from functools import cache
 from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linemetrics.functions.reuse import reused
 
-@cache
+
+@reused
 def fill(template: str) -> Column:
     """``template`` with each ``{column}`` replaced by the row's value, or ``None`` for a null."""
     parts = []

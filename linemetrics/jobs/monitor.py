@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linemetrics.operators.alerts import SPIKE_THRESHOLD, classify, with_streaks
 from linemetrics.operators.events import enrich
 from linemetrics.operators.keys import highest_id
+from linemetrics.operators.sequences import key_sizes
 from linemetrics.schemas import INSTANT, INT, LONG, MACHINE, TEXT, declare
 from linemetrics.sources.store import Store
 
@@ -38,6 +39,11 @@ class Progress:
     skipped: int = 0
     last_batch: str | None = None
 
+    @property
+    def next_step(self) -> str:
+        """The name under which the next step appends its alerts."""
+        return f"step-{self.steps + 1}"
+
 
 def _cursor_at(start: Start, store: Store) -> int:
     if start == "latest":
@@ -77,8 +83,8 @@ class Monitor:
         return Progress(**{"cursor": self._first_cursor, **self._streaks.notes()})
 
     def catch_up(self) -> None:
-        """Classify the stored events above the cursor."""
-        if self.alerts.location_of(self._next_step(self.progress())).exists():
+        """Finish a step that was cut short, then classify the stored events above the cursor."""
+        if self.alerts.location_of(self.progress().next_step).exists():
             self.watch_events(self._store.events.read().limit(0))
         cursor = self.progress().cursor
         self.watch_events(self._store.events.read().where(F.col("event_id") > cursor))
@@ -86,10 +92,12 @@ class Monitor:
     def watch_events(self, events: DataFrame, batch: str | None = None) -> None:
         """Take one step over events with unique ids. Repeating a named ``batch`` does nothing."""
         progress = self.progress()
-        if batch is None or batch != progress.last_batch:
-            known = enrich(events, self._store.status_lookup()).withColumn("batch_no", F.lit(None))
-            fresh = known.where(F.col("event_id") > progress.cursor)
-            self._step(progress, fresh, known.count(), batch)
+        if batch is not None and batch == progress.last_batch:
+            return
+        known = enrich(events, self._store.status_lookup()).withColumn("batch_no", F.lit(None))
+        received, busiest = key_sizes(known, MACHINE)
+        fresh = known.where(F.col("event_id") > progress.cursor)
+        self._step(progress, fresh, received, busiest, batch)
 
     def watch_feed(self, feed: DataFrame, batch: str | None = None) -> None:
         """Take one step over whole deliveries of a feed, as if they had come one at a time.
@@ -98,21 +106,22 @@ class Monitor:
         gives the same alerts as an unbroken run.
         """
         progress = self.progress()
-        if batch is None or batch != progress.last_batch:
-            known = enrich(feed, self._store.status_lookup())
-            sizes = known.groupBy("batch_no").agg(F.max("event_id"), F.count("*"))
-            deliveries = sorted(sizes.collect())
-            cursor = _cursor_by_delivery(progress.cursor, {n: top for n, top, _ in deliveries})
-            fresh = known.where(F.col("event_id") > cursor).dropDuplicates(["event_id"])
-            self._step(progress, fresh, sum(count for _, _, count in deliveries), batch)
-
-    def _next_step(self, progress: Progress) -> str:
-        return f"step-{progress.steps + 1}"
-
-    def _step(self, before: Progress, fresh: DataFrame, received: int, batch: str | None) -> None:
+        if batch is not None and batch == progress.last_batch:
+            return
+        known = enrich(feed, self._store.status_lookup())
+        per_delivery = known.groupBy("batch_no").agg(F.max("event_id"), F.count("*"))
+        deliveries = sorted(per_delivery.collect())
+        received = sum(count for _, _, count in deliveries)
+        cursor = _cursor_by_delivery(progress.cursor, {n: top for n, top, _ in deliveries})
+        fresh = known.where(F.col("event_id") > cursor).dropDuplicates(["event_id"])
+        self._step(progress, fresh, received, received, batch)
+
+    def _step(
+        self, before: Progress, fresh: DataFrame, received: int, busiest: int, batch: str | None
+    ) -> None:
         earlier = self._streaks.read()
-        classified = classify(with_streaks(fresh, earlier, received), self._threshold)
-        stored = self.alerts.append(classified, name=self._next_step(before))
+        classified = classify(with_streaks(fresh, earlier, busiest), self._threshold)
+        stored = self.alerts.append(classified, name=before.next_step)
         count, newest = stored.agg(F.count("*"), F.max("event_id")).first()
         after = Progress(
             cursor=newest if count else before.cursor,

@@ -1,11 +1,33 @@
 """Reports written to the store, where a dashboard or a mailing can pick them up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from linemetrics.operators import live, reports
 from linemetrics.operators.events import enrich
+from linemetrics.schemas import MACHINE, MACHINE_HOUR
+from linemetrics.session import concurrently
 from linemetrics.sources.store import Store
 
+# Stored rows have no order, so ranked reports get theirs again when they are read back.
+_RANKED_BY = {
+    "recent_events": ["event_id"],
+    "oee_trend": MACHINE_HOUR,
+    "downtime_loss": ["total_lost_time_seconds", *MACHINE],
+    "hourly_report": ["hour", *MACHINE],
+    "line_benchmark": ["avg_oee", "line_id"],
+}
+
+
+def _publish_all(store: Store, folder: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def publish(name: str) -> DataFrame:
+        stored = store.publish(f"{folder}/{name}", tables[name])
+        return reports.highest_first(stored, *_RANKED_BY[name]) if name in _RANKED_BY else stored
+
+    writes = (partial(publish, name) for name in tables)
+    return dict(zip(tables, concurrently(store.spark, *writes)))
+
 
 def refresh_dashboard(store: Store) -> dict[str, DataFrame]:
     """Publish the dashboard's three panels under ``dashboard/`` and return them by name."""
@@ -15,7 +37,7 @@ def refresh_dashboard(store: Store) -> dict[str, DataFrame]:
         "recent_events": live.recent_events(enrich(events, statuses)),
         "oee_trend": reports.oee_trend(store.summary.read()),
     }
-    return store.publish_all("dashboard", panels)
+    return _publish_all(store, "dashboard", panels)
 
 
 def publish_reports(store: Store) -> dict[str, DataFrame]:
@@ -27,4 +49,4 @@ def publish_reports(store: Store) -> dict[str, DataFrame]:
         "hourly_report": reports.hourly_report(summary),
         "line_benchmark": reports.line_benchmark(summary),
     }
-    return store.publish_all("reports", kpis)
+    return _publish_all(store, "reports", kpis)

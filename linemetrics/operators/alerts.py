@@ -4,13 +4,12 @@ A machine's streak counts its consecutive defect events in order of arrival. Bad
 breakdowns and events without a defect count say nothing about quality and leave it as it is.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemetrics.functions.clock import event_date
 from linemetrics.functions.events import has_defects, has_valid_cycle, is_breakdown
+from linemetrics.functions.reuse import reused
 from linemetrics.functions.text import fill
 from linemetrics.operators.scans import TotalSince
 from linemetrics.operators.sequences import Sequences
@@ -23,12 +22,12 @@ SPIKE_THRESHOLD = 2
 ALERT_VIEW = ["event_id", *MACHINE, "alert_type", "severity", "streak", "message"]
 
 
-@cache
+@reused
 def _shows_quality() -> Column:
     return has_valid_cycle() & ~is_breakdown() & F.col("defect_units").isNotNull()
 
 
-@cache
+@reused
 def _streak_step() -> dict[str, Column]:
     return {
         "_gain": (_shows_quality() & has_defects()).cast("long"),
@@ -37,7 +36,7 @@ def _streak_step() -> dict[str, Column]:
 
 
 def with_streaks(
-    enriched: DataFrame, earlier: DataFrame | None = None, row_count: int | None = None
+    enriched: DataFrame, earlier: DataFrame | None = None, max_key_rows: int | None = None
 ) -> DataFrame:
     """Add the machine's ``streak`` after each event.
 
@@ -48,12 +47,12 @@ def with_streaks(
     if earlier is not None:
         starts = earlier.select(*MACHINE, F.col("streak").alias("_gain"))
         steps = steps.unionByName(starts, allowMissingColumns=True)
-    sequences = Sequences.of(steps, MACHINE, ["event_id"], row_count)
+    sequences = Sequences.of(steps, MACHINE, ["event_id"], max_key_rows)
     scanned = sequences.scan(streak=TotalSince("_gain", restart="_resets")).rows
     return scanned.where(F.col("event_id").isNotNull()).select(*enriched.columns, "streak")
 
 
-@cache
+@reused
 def _verdict(threshold: int) -> dict[str, Column]:
     # The monitor's rules by precedence: condition, class, severity and message text.
     rules = [

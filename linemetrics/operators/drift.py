@@ -46,7 +46,7 @@ def _accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _walk(steps: Sequences, starts: DataFrame | None) -> DataFrame:
-    """Walk each slice from its sum in ``starts``, or from 0."""
+    """Walk each slice from 0 or from its sum in ``starts``, which has one row per slice."""
     rows, start = steps.rows, F.lit(0)
     if starts is not None:
         rows, start = rows.join(F.broadcast(starts), SLICE, "left"), F.coalesce("start", start)

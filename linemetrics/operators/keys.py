@@ -71,12 +71,10 @@ def highest_id(rows: DataFrame, id_column: str) -> int:
     return rows.agg(F.max(id_column)).first()[0] or 0
 
 
-def with_rising_ids(
-    rows: DataFrame, name: str, order: str, after: int, row_count: int | None = None
-) -> DataFrame:
+def with_rising_ids(rows: DataFrame, name: str, order: str, after: int) -> DataFrame:
     """Add the ids ``after + 1``, ``after + 2``, ... in the order of a unique column."""
     everything = rows.withColumn("_all", F.lit(True))
-    numbered = Sequences.of(everything, ["_all"], [order], row_count).scan(_number=Total(F.lit(1)))
+    numbered = Sequences.of(everything, ["_all"], [order]).scan(_number=Total(F.lit(1)))
     return numbered.rows.select(*rows.columns, (F.col("_number") + after).alias(name))
 
 

@@ -4,12 +4,11 @@ Fields are read as variants. Unlike typed fields these keep apart what the rules
 omitted field from an explicit null, and the number 3 from the text "3" and from 3.5.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, VariantType
 
+from linemetrics.functions.reuse import reused
 from linemetrics.operators.constraints import with_status_check
 from linemetrics.schemas import (
     CYCLE_SECONDS,
@@ -78,7 +77,7 @@ def _iso_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), castable.try_cast("timestamp"))
 
 
-@cache
+@reused
 def _event_values() -> dict[str, Column]:
     stated_time = _iso_instant(_read("timestamp", "STRING", TEXT))
     return {
@@ -93,7 +92,7 @@ def _event_values() -> dict[str, Column]:
     }
 
 
-@cache
+@reused
 def _reason() -> Column:
     faults = {}
     for name in MACHINE:

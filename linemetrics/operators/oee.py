@@ -5,7 +5,6 @@ quiet one there, and totals of disjoint sets of events can be added up later.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,10 +18,11 @@ from linemetrics.functions.events import (
     produced_units,
     seconds_where,
 )
+from linemetrics.functions.reuse import reused
 from linemetrics.schemas import MACHINE, MACHINE_HOUR, PERCENTAGES
 
 
-@cache
+@reused
 def _event_totals() -> tuple[Column, ...]:
     return (
         F.count("*").alias("total_cycles"),
@@ -66,12 +66,12 @@ def _pillars(ideal_time: Column) -> dict[str, Column]:
     }
 
 
-@cache
+@reused
 def _standard_pillars() -> dict[str, Column]:
     return _pillars(oee.ideal_time())
 
 
-@cache
+@reused
 def _effectiveness() -> Column:
     return oee.effectiveness(*map(F.col, ["availability_pct", "performance_pct", "quality_pct"]))
 

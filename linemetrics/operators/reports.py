@@ -9,6 +9,11 @@ from linemetrics.operators.events import stoppages
 from linemetrics.schemas import MACHINE, MACHINE_HOUR, PERCENTAGES, STORED_PERCENT
 
 
+def highest_first(rows: DataFrame, measure: str, *ties: str) -> DataFrame:
+    """The rows by a descending ``measure``, with nulls on top, and then by ascending ``ties``."""
+    return rows.orderBy(F.desc_nulls_first(measure), *ties)
+
+
 def line_defect_rate(events: DataFrame) -> DataFrame:
     """Output and defect rate per line, over all events; the rate is null without output."""
     return events.groupBy("line_id").agg(
@@ -38,7 +43,7 @@ def downtime_loss(enriched: DataFrame) -> DataFrame:
             F.sum("cycle_time_sec").alias("total_lost_time_seconds"),
         )
     )
-    return losses.orderBy(F.desc_nulls_first("total_lost_time_seconds"), *MACHINE)
+    return highest_first(losses, "total_lost_time_seconds", *MACHINE)
 
 
 def line_benchmark(summary: DataFrame) -> DataFrame:
@@ -50,23 +55,20 @@ def line_benchmark(summary: DataFrame) -> DataFrame:
     lines = summary.groupBy("line_id").agg(
         F.sum("total_produced_units").alias("total_units"), *means
     )
-    return lines.orderBy(F.desc_nulls_first("avg_oee"), "line_id")
-
-
-def _newest_first(summary: DataFrame) -> DataFrame:
-    return summary.orderBy(F.desc("hour_bucket"), *MACHINE)
+    return highest_first(lines, "avg_oee", "line_id")
 
 
 def summary_listing(summary: DataFrame) -> DataFrame:
     """Output and percentages of every hour under their stored names, newest hour first."""
-    return _newest_first(summary).select(*MACHINE_HOUR, "total_produced_units", *PERCENTAGES)
+    listing = summary.select(*MACHINE_HOUR, "total_produced_units", *PERCENTAGES)
+    return highest_first(listing, *MACHINE_HOUR)
 
 
 def hourly_report(summary: DataFrame) -> DataFrame:
     """The hourly production report as it is printed, newest hour first."""
     # date_format would pass the zoneless hour through the session's zone and its clock changes.
     hour = F.substring_index(F.col("hour_bucket").cast("string"), ":", 2)
-    return _newest_first(summary).select(
+    return highest_first(summary, *MACHINE_HOUR).select(
         hour.alias("hour"),
         *MACHINE,
         F.col("total_produced_units").alias("produced"),
@@ -81,7 +83,7 @@ def hourly_report(summary: DataFrame) -> DataFrame:
 
 def oee_trend(summary: DataFrame) -> DataFrame:
     """Each machine's OEE series for charts, newest hour first."""
-    return _newest_first(summary).select(
+    return highest_first(summary, *MACHINE_HOUR).select(
         *MACHINE_HOUR,
         *PERCENTAGES,
         "total_good_units",

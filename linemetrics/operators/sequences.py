@@ -51,18 +51,19 @@ class Sequences:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        row_count: int | None = None,
+        max_key_rows: int | None = None,
     ) -> "Sequences":
         """Arrange ``rows`` by the ``order`` columns, which must tell a key's rows apart.
 
-        Key sizes are estimated right away by a light job, unless a known ``row_count`` shows that
-        no key can be large.
+        Key sizes are estimated right away by a light job, unless a known ``max_key_rows`` shows
+        that no key is large.
         """
         spark = rows.sparkSession
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        if row_count is not None and row_count <= min_rows:
+        if max_key_rows is not None and max_key_rows <= min_rows:
             return cls.uncut(rows, keys, order)
-        total, largest = _estimate_key_sizes(rows, keys, min_rows)
+        probes, weight = _probe(rows.select(*keys), min_rows)
+        total, largest = (size * weight for size in key_sizes(probes, keys))
         if largest <= max(min_rows, _tolerable_rows(spark, total)):
             return cls.uncut(rows, keys, order)
         slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
@@ -130,6 +131,12 @@ def is_last_row(window: WindowSpec) -> Column:
     return F.lead(F.lit(False), default=True).over(window)
 
 
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """How many rows there are in all, and under the largest key."""
+    total, largest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
+    return total or 0, largest or 0
+
+
 def _tolerable_rows(spark: SparkSession, total_rows: float) -> float:
     """How many rows a key may have without being cut.
 
@@ -145,13 +152,6 @@ def _probe(rows: DataFrame, slice_rows: float) -> tuple[DataFrame, float]:
     return rows.sample(fraction=1 / weight, seed=0), weight
 
 
-def _estimate_key_sizes(rows: DataFrame, keys: Sequence[str], min_rows: int) -> tuple[float, float]:
-    """Roughly how many rows there are in all, and under the largest key."""
-    probes, weight = _probe(rows.select(*keys), min_rows)
-    total, largest = probes.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
-    return (total or 0) * weight, (largest or 0) * weight
-
-
 def _position(order: Sequence[str]) -> Column:
     return (F.struct(*order) if len(order) > 1 else F.col(order[0])).alias("_position")
 

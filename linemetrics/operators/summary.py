@@ -1,11 +1,10 @@
 """Checking, merging and reconciling rows of the hourly summary."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemetrics.functions.clock import event_hour
+from linemetrics.functions.reuse import reused
 from linemetrics.functions.text import labels_where
 from linemetrics.operators.keys import key_filter, with_unique_ids
 from linemetrics.schemas import (
@@ -32,7 +31,7 @@ def summarisable(staging: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@reused
 def storage_faults() -> Column:
     """The array of reasons for which the summary cannot hold a computed hour."""
     has_null = F.greatest(*(F.col(name).isNull() for name in UNIT_TOTALS))
@@ -66,12 +65,12 @@ def _side_by_side(stored: DataFrame, computed: DataFrame) -> DataFrame:
     return stored.join(computed.withColumnsRenamed(renamed), MACHINE_HOUR, "full")
 
 
-@cache
+@reused
 def _is_computed() -> Column:
     return F.col("new_total_cycles").isNotNull()
 
 
-@cache
+@reused
 def _fresh_measures() -> tuple[Column, ...]:
     return tuple(
         F.when(_is_computed(), F.col(f"new_{name}")).otherwise(F.col(name)).alias(name)

@@ -1,13 +1,9 @@
 """The store: the tables through which the jobs exchange data, under one root folder."""
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linemetrics import schemas
-from linemetrics.session import concurrently
 from linemetrics.sources.dataset import EVENT_TABLE, RUN_TABLE, STATUS_TABLE, SUMMARY_TABLE, Dataset
 from linemetrics.sources.files import Location, scratch_folder
 from linemetrics.sources.lookups import as_lookup
@@ -75,11 +71,6 @@ class Store:
         self._published[name].replace(report)
         return self._published[name].read()
 
-    def publish_all(self, folder: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Publish several reports at once as tables in ``folder``, and return them by name."""
-        writes = (partial(self.publish, f"{folder}/{name}", rows) for name, rows in reports.items())
-        return dict(zip(reports, concurrently(self.spark, *writes)))
-
     def job_folder(self, job: str) -> Location:
         """Where a long-running job keeps what it needs in order to resume."""
         return self.root / "jobs" / job

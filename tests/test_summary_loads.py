@@ -168,5 +168,6 @@ def test_running_everything_twice_repeats_nothing(spark, tmp_path):
     stored = store.events.read().drop("message_id")
     assert values(stored) == values(frame([*example_events(), LATE]))
     assert Monitor(store).alerts.read().count() == 18
-    assert outcomes(store) == [("SUCCESS", 7)] * 2
+    # The load runs beside the monitor, so it also finished in the run whose monitor crashed.
+    assert outcomes(store) == [("SUCCESS", 7)] * 3
     assert_summary_is_current(store)
