@@ -12,7 +12,7 @@ where the cuts fall, and keys of normal size are not cut at all.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linemetrics.operators.scans import Scan
@@ -64,11 +64,15 @@ class Sequences:
             return cls.uncut(rows, keys, order)
         probes, weight = _probe(rows.select(*keys), min_rows)
         total, largest = (size * weight for size in key_sizes(probes, keys))
-        if largest <= max(min_rows, _tolerable_rows(spark, total)):
+        partitions = shuffle_partitions(spark)
+        if largest <= max(min_rows, _tolerable_rows(total, partitions)):
             return cls.uncut(rows, keys, order)
-        slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
+        slices = min(_SLICES_PER_TASK * partitions, MAX_SLICES)
         cuts = checkpointed(_cut_points(rows, keys, order, max(min_rows, total / slices)))
-        return cls(_with_slices(rows, keys, order, cuts), keys, order, is_cut=True)
+        # With a fixed number of partitions, adaptive execution cannot put slices together again,
+        # as it would when a key's rows are alike and so compress to almost nothing.
+        sliced = _with_slices(rows, keys, order, cuts).repartition(partitions, *SLICE, *keys)
+        return cls(sliced, keys, order, is_cut=True)
 
     @classmethod
     def uncut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
@@ -90,8 +94,8 @@ class Sequences:
         return replace(self, rows=self.rows.where(condition))
 
     def only_cut(self) -> "Sequences":
-        """The sequences that are cut. Their key number alone tells them apart."""
-        return replace(self.where(F.col(KEY_NUMBER).isNotNull()), keys=[])
+        """The sequences that are cut."""
+        return self.where(F.col(KEY_NUMBER).isNotNull())
 
     def scan(self, **scans: Scan) -> "Sequences":
         """Add one column per scan."""
@@ -137,13 +141,13 @@ def key_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
     return total or 0, largest or 0
 
 
-def _tolerable_rows(spark: SparkSession, total_rows: float) -> float:
+def _tolerable_rows(total_rows: float, partitions: int) -> float:
     """How many rows a key may have without being cut.
 
     That is an average partition, or more where the extra passes would outlast the one slow task.
     """
     brief_straggler = min(total_rows * _MAX_STRAGGLER_SHARE, _MAX_STRAGGLER_ROWS)
-    return max(total_rows / shuffle_partitions(spark), brief_straggler)
+    return max(total_rows / partitions, brief_straggler)
 
 
 def _probe(rows: DataFrame, slice_rows: float) -> tuple[DataFrame, float]:
