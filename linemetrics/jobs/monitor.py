@@ -21,24 +21,29 @@ logger = logging.getLogger(__name__)
 # Where to begin: before all events, after those that are stored, or after a given id.
 Start = Literal["earliest", "latest"] | int
 
-_BEFORE_ALL_IDS = -(2**63)
-
 STREAKS = declare(event_id=LONG, line_id=TEXT, machine_id=TEXT, streak=LONG)
 ALERTS = declare(
     STREAKS, event_time=INSTANT, alert_type=TEXT, severity=TEXT, message=TEXT, batch_no=INT
 )
 
+_BEFORE_ALL_IDS = -(2**63)
+
 
 @dataclass(frozen=True)
 class Progress:
-    """How far the monitor has come. ``skipped`` counts rows that arrived behind the ``cursor``."""
+    """How far the monitor has come, counting the rows that have a listed status."""
 
     cursor: int
     steps: int = 0
+    received: int = 0
     classified: int = 0
-    skipped: int = 0
     last_batch: str | None = None
 
+    @property
+    def skipped(self) -> int:
+        """How many rows were repeats or arrived behind the cursor."""
+        return max(self.received - self.classified, 0)
+
     @property
     def next_step(self) -> str:
         """The name under which the next step appends its alerts."""
@@ -73,31 +78,29 @@ class Monitor:
     ) -> None:
         self._store = store
         self._threshold = threshold
-        self.alerts = store.append_table("alerts", ALERTS)
         self._streaks = store.versioned_table("defect_streaks", STREAKS)
+        self.alerts = store.append_table("alerts", ALERTS)
         position = store.job_folder("monitor") / "start.json"
-        self._first_cursor = position.remember(lambda: _cursor_at(start, store))
+        self.start_position: int = position.remember(lambda: _cursor_at(start, store))
 
     def progress(self) -> Progress:
         """The progress as of the last finished step."""
-        return Progress(**{"cursor": self._first_cursor, **self._streaks.notes()})
+        return Progress(**{"cursor": self.start_position, **self._streaks.notes()})
 
     def catch_up(self) -> None:
-        """Finish a step that was cut short, then classify the stored events above the cursor."""
-        if self.alerts.location_of(self.progress().next_step).exists():
-            self.watch_events(self._store.events.read().limit(0))
-        cursor = self.progress().cursor
-        self.watch_events(self._store.events.read().where(F.col("event_id") > cursor))
+        """Classify the stored events above the cursor."""
+        is_unseen = F.col("event_id") > self.progress().cursor
+        self.watch_events(self._store.events.read().where(is_unseen))
 
     def watch_events(self, events: DataFrame, batch: str | None = None) -> None:
         """Take one step over events with unique ids. Repeating a named ``batch`` does nothing."""
-        progress = self.progress()
-        if batch is not None and batch == progress.last_batch:
+        before = self._resume()
+        if batch is not None and batch == before.last_batch:
             return
         known = enrich(events, self._store.status_lookup()).withColumn("batch_no", F.lit(None))
         received, busiest = key_sizes(known, MACHINE)
-        fresh = known.where(F.col("event_id") > progress.cursor)
-        self._step(progress, fresh, received, busiest, batch)
+        fresh = known.where(F.col("event_id") > before.cursor)
+        self._conclude(before, self._store_alerts(before, fresh, busiest), received, batch)
 
     def watch_feed(self, feed: DataFrame, batch: str | None = None) -> None:
         """Take one step over whole deliveries of a feed, as if they had come one at a time.
@@ -105,32 +108,43 @@ class Monitor:
         Each delivery meets the cursor that the ones before it leave, so a backlog after a stop
         gives the same alerts as an unbroken run.
         """
-        progress = self.progress()
-        if batch is not None and batch == progress.last_batch:
+        before = self._resume()
+        if batch is not None and batch == before.last_batch:
             return
         known = enrich(feed, self._store.status_lookup())
         per_delivery = known.groupBy("batch_no").agg(F.max("event_id"), F.count("*"))
         deliveries = sorted(per_delivery.collect())
         received = sum(count for _, _, count in deliveries)
-        cursor = _cursor_by_delivery(progress.cursor, {n: top for n, top, _ in deliveries})
+        cursor = _cursor_by_delivery(before.cursor, {n: top for n, top, _ in deliveries})
         fresh = known.where(F.col("event_id") > cursor).dropDuplicates(["event_id"])
-        self._step(progress, fresh, received, received, batch)
-
-    def _step(
-        self, before: Progress, fresh: DataFrame, received: int, busiest: int, batch: str | None
-    ) -> None:
-        earlier = self._streaks.read()
-        classified = classify(with_streaks(fresh, earlier, busiest), self._threshold)
-        stored = self.alerts.append(classified, name=before.next_step)
-        count, newest = stored.agg(F.count("*"), F.max("event_id")).first()
+        self._conclude(before, self._store_alerts(before, fresh, received), received, batch)
+
+    def _resume(self) -> Progress:
+        """The progress once a step that stopped after storing its alerts has been finished."""
+        before = self.progress()
+        if not self.alerts.location_of(before.next_step).exists():
+            return before
+        stored = self.alerts.read_appends([before.next_step])
+        return self._conclude(before, stored, received=0, batch=before.last_batch)
+
+    def _store_alerts(self, before: Progress, fresh: DataFrame, max_key_rows: int) -> DataFrame:
+        streaks = with_streaks(fresh, self._streaks.read(), max_key_rows)
+        return self.alerts.append(classify(streaks, self._threshold), name=before.next_step)
+
+    def _conclude(
+        self, before: Progress, alerts: DataFrame, received: int, batch: str | None
+    ) -> Progress:
+        count, newest = alerts.selectExpr("count(*)", "max(event_id)").first()
         after = Progress(
             cursor=newest if count else before.cursor,
             steps=before.steps + 1,
+            received=before.received + received,
             classified=before.classified + count,
-            skipped=before.skipped + max(received - count, 0),
             last_batch=batch,
         )
-        latest = (F.max_by(name, "event_id").alias(name) for name in ("event_id", "streak"))
-        streaks = earlier.union(stored.select(*STREAKS.names)).groupBy(*MACHINE).agg(*latest)
-        self._streaks.replace(streaks.where(F.col("streak") > 0), **asdict(after))
-        logger.info("monitor: %s", after)
+        latest = (F.expr(f"max_by({name}, event_id) AS {name}") for name in ("event_id", "streak"))
+        known = self._streaks.read().union(alerts.select(*STREAKS.names))
+        open_streaks = known.groupBy(*MACHINE).agg(*latest).where("streak > 0")
+        self._streaks.replace(open_streaks, **asdict(after))
+        logger.info("%d events classified and %d skipped so far", after.classified, after.skipped)
+        return after

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from functools import cached_property
 from typing import Any
 
@@ -81,7 +82,8 @@ class Location:
     def remember(self, compute: Callable[[], Any]) -> Any:
         """The value in this file, which is computed and stored the first time it is asked for."""
         if not self.exists():
-            self.write_json(compute())
+            with suppress(FileExistsError):
+                self.write_json(compute())
         return self.read_json()
 
 

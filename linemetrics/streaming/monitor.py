@@ -1,6 +1,7 @@
 """The live monitor, and the alert on breakdowns that needs no state."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linemetrics.jobs.monitor import Monitor, Start
@@ -26,7 +27,9 @@ def start_monitor(
     store: Store, events: DataFrame, every: Every = POLL_INTERVAL, start: Start = "earliest"
 ) -> StreamingQuery:
     """Classify a stream of events that arrive in the order of their ids."""
-    return for_each_batch(events, Monitor(store, start).watch_events, store, "monitor", every)
+    monitor = Monitor(store, start)
+    after_start = events.where(F.col("event_id") > monitor.start_position)
+    return for_each_batch(after_start, monitor.watch_events, store, "monitor", every)
 
 
 def start_feed_monitor(

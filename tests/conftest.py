@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from linemetrics.jobs.bootstrap import bootstrap
+from linemetrics.operators import keys
 from linemetrics.operators.sequences import MIN_SLICE_ROWS_SETTING
 from linemetrics.session import CHECKPOINT_SETTING, build_session, setting
 from linemetrics.sources.store import Store
@@ -54,10 +55,11 @@ def small_slices(spark) -> Iterator[None]:
 
 
 @pytest.fixture(params=["sample", "odd"])
-def data_dir(request) -> str:
-    """The sample plant, and then the odd one with its large keys cut into slices."""
+def data_dir(request, monkeypatch) -> str:
+    """The sample plant, and then the odd one treated as huge: cut into slices, not broadcast."""
     if request.param == "odd":
         request.getfixturevalue("small_slices")
+        monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 0)
     return request.getfixturevalue(f"{request.param}_dir")
 
 

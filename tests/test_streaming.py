@@ -63,6 +63,15 @@ def test_the_monitor_equals_its_batch_form(store, deliver, deliver_badly, table)
     assert (progress.cursor, progress.classified, progress.skipped) == (18, 17, 1)
 
 
+def test_a_stream_finishes_the_step_that_a_batch_run_left_open(store):
+    append_events(store, frame(example_events()[:3]))
+    with crash_before_publishing("defect_streaks"):
+        Monitor(store).catch_up()
+    append_events(store, frame(example_events()[3:6]))
+    monitor.start_monitor(store, store.events.stream(), every=None).awaitTermination()
+    assert streaks(store) == [(1, 0), (2, 1), (3, 1), (4, 2), (5, 2), (6, 3)]
+
+
 def test_the_start_position_is_fixed_by_the_first_start(store):
     def follow_event_table():
         monitor.start_monitor(store, store.events.stream(), None, "latest").awaitTermination()
