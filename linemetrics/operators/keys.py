@@ -9,9 +9,11 @@ from linemetrics.operators.scans import Total
 from linemetrics.operators.sequences import Sequences
 from linemetrics.session import checkpointed, shuffle_partitions
 
-# The most narrow rows that are sent to every executor.
+# Up to this many rows of keys or statistics are sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
 
+_MAX_IDS_PER_ROW = 1000
+
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark ``rows``, of which there are at most ``row_count``, for a broadcast if that is few."""
@@ -72,10 +74,19 @@ def highest_id(rows: DataFrame, id_column: str) -> int:
 
 
 def with_rising_ids(rows: DataFrame, name: str, order: str, after: int) -> DataFrame:
-    """Add the ids ``after + 1``, ``after + 2``, ... in the order of a unique column."""
-    everything = rows.withColumn("_all", F.lit(True))
-    numbered = Sequences.of(everything, ["_all"], [order]).scan(_number=Total(F.lit(1)))
-    return numbered.rows.select(*rows.columns, (F.col("_number") + after).alias(name))
+    """Add ids above ``after`` that rise with a unique integer column, possibly with gaps.
+
+    Shifting that column takes no shuffle. Only if this would use up too many ids are the rows
+    counted off in order instead.
+    """
+    position = F.col(order)
+    count, lowest, highest = rows.agg(F.count("*"), F.min(position), F.max(position)).first()
+    if not count or highest - lowest <= count * _MAX_IDS_PER_ROW:
+        return rows.withColumn(name, position - (lowest or 0) + (after + 1))
+    # A literal key would be optimised away, and the hash joins on it with it.
+    sequence = Sequences.of(rows.withColumn("_all", position * 0), ["_all"], [order])
+    numbered = sequence.scan(_number=Total(F.lit(1))).rows
+    return numbered.select(*rows.columns, (F.col("_number") + after).alias(name))
 
 
 def with_unique_ids(rows: DataFrame, name: str, keys: Sequence[str], after: int) -> DataFrame:

@@ -114,7 +114,7 @@ def test_messages_are_handled_once_across_a_crash_and_reruns(store):
     assert ingest.ingest_messages(store, messages).count() == 0
     ingest.ingest_messages(store, inbox([payload(), payload()], first_id=3))
 
-    assert values(store.events.read(), "event_id", "message_id") == [(1, 1), (2, 3), (3, 4)]
+    assert values(store.events.read(), "event_id", "message_id") == [(1, 1), (3, 3), (4, 4)]
     assert values(ingest.refused_messages(store).read()) == [
         (2, START, "PING", "payload: not_a_json_object")
     ]
