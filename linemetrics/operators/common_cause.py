@@ -110,7 +110,7 @@ def common_cause_groups(
     needed = F.greatest(F.ceil(F.count("*") * min_share), F.lit(max(min_shared, 1)))
     crowded = F.collect_list(F.when(F.col("is_crowded"), F.struct("crowd", "second")))
     machines = marks.groupBy("node").agg(
-        needed.cast("int").alias("needed"), F.sort_array(crowded).alias("crowded_seconds")
+        needed.cast("int").alias("needed"), F.sort_array(crowded)["second"].alias("crowded_seconds")
     )
 
     edges = checkpointed(_quiet_links(marks, machines))

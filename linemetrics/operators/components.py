@@ -1,9 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemetrics.session import checkpointed
+from linemetrics.sources.files import written_out
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -19,27 +22,33 @@ def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     return merged.withColumn(column, F.coalesce("target", column)).drop("target")
 
 
+def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Each node with the first of itself and its neighbours in the order of this pass."""
+
+    def ranked(end: str) -> Column:
+        priority = F.xxhash64(F.lit(pass_no), end) if pass_no else F.lit(0)
+        return F.struct(priority.alias("priority"), F.col(end).alias("node"))
+
+    first = F.min(F.least(ranked("node"), ranked("other")))
+    # A checkpoint would hand on Spark's size estimate, which every pass's joins raise to the third
+    # power, until planning takes longer than the work. Files have their real size.
+    return written_out(edges.groupBy("node").agg(first["node"].alias("target")), "components")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected ``node``-``other`` edges, with its ``component``.
 
-    In every pass each node merges into the first of itself and its neighbours by a new hash order.
-    A constant share of the nodes disappears each time, so even a long chain needs few passes.
+    In every pass each node merges into the first of itself and its neighbours. The first pass uses
+    their own order, which finishes cliques and stars around their smallest node. Later ones use a
+    new hash order each, under which a constant share of the nodes goes, even in a long chain.
     """
     edges = checkpointed(both_ways(edges))
-    labels = None
-    passes = 0
-    while labels is None or not edges.isEmpty():
-        passes += 1
-        own, neighbour = (
-            F.struct(F.xxhash64(F.lit(passes), end).alias("priority"), F.col(end).alias("node"))
-            for end in ("node", "other")
-        )
-        first = F.min(F.least(own, neighbour))["node"]
-        moves = checkpointed(edges.groupBy("node").agg(first.alias("target")))
-        if labels is None:
-            labels = moves.withColumnRenamed("target", "component")
-        else:
-            labels = checkpointed(_moved(labels, "component", moves))
+    moves = _merge_targets(edges, pass_no=0)
+    labels = moves.withColumnRenamed("target", "component")
+    for pass_no in count(1):
         contracted = _moved(_moved(edges, "node", moves), "other", moves)
         edges = checkpointed(contracted.where(F.col("node") != F.col("other")).distinct())
-    return labels
+        if edges.isEmpty():
+            return labels
+        moves = _merge_targets(edges, pass_no)
+        labels = checkpointed(_moved(labels, "component", moves))

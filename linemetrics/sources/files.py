@@ -7,7 +7,7 @@ from contextlib import suppress
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linemetrics.session import shared_folder
 
@@ -106,3 +106,10 @@ class OwnFolder(Location):
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A folder for one run, inside the session's shared folder."""
     return OwnFolder(Location(spark, shared_folder(spark)), purpose)
+
+
+def written_out(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` as read back from Parquet files in a new scratch folder."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -64,8 +64,8 @@ def test_outages_of_thousands_of_machines_are_counted_without_pairing_them():
 
 
 def test_long_chains_end_up_in_one_component_each(spark):
-    edges = spark.range(600).where("id != 299").selectExpr("id AS node", "id + 1 AS other")
+    edges = spark.range(60_000).where("id != 299").selectExpr("id AS node", "id + 1 AS other")
     members = {}
     for node, component in values(connected_components(edges), "node", "component"):
         members.setdefault(component, []).append(node)
-    assert list(members.values()) == [list(range(300)), list(range(300, 601))]
+    assert list(members.values()) == [list(range(300)), list(range(300, 60_001))]
