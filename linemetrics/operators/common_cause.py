@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from linemetrics.functions.events import is_breakdown
 from linemetrics.operators.components import both_ways, connected_components
-from linemetrics.operators.keys import measured_side
+from linemetrics.operators.keys import duplicate_keys, measured_side
 from linemetrics.schemas import MACHINE
-from linemetrics.session import checkpointed
+from linemetrics.session import checkpointed, shuffle_partitions
 
 _COHORT = ["needed", "crowded_seconds"]
 _SALTS = 8
@@ -50,38 +50,63 @@ def _quiet_links(marks: DataFrame, machines: DataFrame) -> DataFrame:
     )
 
 
-def _cohort_links(cohorts: DataFrame) -> DataFrame:
-    """The cohorts that crowded seconds alone link, both ways, with each one linked to itself.
+def _signatures(cohorts: DataFrame, min_shared: int) -> DataFrame:
+    """Couples of each cohort's seconds, chosen so that linked cohorts have one in common.
 
-    Seconds are sorted by their crowd. Two cohorts that share enough of them must share one outside
-    the ``needed - 1`` most crowded of either, so those raise no candidates.
+    In a large fleet, strangers often share one second but hardly ever two. Seconds are sorted by
+    their crowd, and leaving out the ``min_shared - 2`` most crowded leaves linked cohorts at least
+    two shared ones. The steps between these cannot all be long, so for one of them both cohorts
+    stay within twice their average step. Couples further apart are not needed.
     """
-    rarest = F.slice("crowded_seconds", 1, F.size("crowded_seconds") - F.col("needed") + 1)
-    probes = cohorts.select("node", F.explode(rarest).alias("second"))
+    left_out = max(min_shared - 2, 0)
+    rarest = F.slice("crowded_seconds", 1, F.size("crowded_seconds") - left_out)
+    steps = F.greatest(F.col("needed") - left_out - 1, F.lit(1))
+    reach = F.ceil(2 * F.size("rarest") / steps).cast("int")
+    followers = F.slice("rarest", F.col("place") + 2, reach) if min_shared > 1 else F.array("first")
+    return (
+        cohorts.repartition(shuffle_partitions(cohorts.sparkSession), "node")
+        .withColumn("rarest", rarest)
+        .select("node", "needed", "rarest", F.posexplode("rarest").alias("place", "first"))
+        .select("node", "first", F.explode(followers).alias("follower"))
+        .select("node", F.xxhash64("first", "follower").alias("signature"))
+    )
+
+
+def _cohort_links(cohorts: DataFrame, min_shared: int) -> DataFrame:
+    """The different cohorts that crowded seconds alone link, once each, with their sizes."""
+    signatures = _signatures(cohorts, min_shared)
+    repeated = measured_side(duplicate_keys(signatures, ["signature"]))
+    probes = checkpointed(signatures.join(repeated, "signature", "left_semi"))
     salted = probes.withColumn("salt", F.pmod(F.hash("node"), F.lit(_SALTS)))
-    repeated = probes.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    candidates = salted.join(_as_other(repeated, "second", "salt"), ["second", "salt"])
+    copied = probes.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
     return (
-        candidates.select("node", "other")
+        salted.join(_as_other(copied, "signature", "salt"), ["signature", "salt"])
+        .where(F.col("node") < F.col("other"))
+        .select("node", "other")
         .distinct()
         .join(cohorts, "node")
         .join(_as_other(cohorts), "other")
         .where(_missing_overlap() <= 0)
-        .select("node", "other", "other_size")
+        .select("node", "other", "size", "other_size")
     )
 
 
-def _crowded_links(machines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _crowded_links(machines: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
     """Edges that connect what crowded seconds link, and each machine's count of such ``links``."""
-    cohorts = machines.groupBy(*_COHORT).agg(
-        F.min("node").alias("node"), F.count("*").alias("size")
+    cohorts = checkpointed(
+        machines.groupBy(*_COHORT).agg(F.min("node").alias("node"), F.count("*").alias("size"))
+    )
+    linked = checkpointed(_cohort_links(cohorts, min_shared))
+    partners = (
+        cohorts.selectExpr("node", "size - 1 AS links")
+        .union(linked.select("node", "other_size"))
+        .union(linked.select("other", "size"))
+        .groupBy("node")
+        .agg(F.sum("links").alias("links"))
     )
-    linked = checkpointed(_cohort_links(cohorts))
-    partners = linked.groupBy("node").agg((F.sum("other_size") - 1).alias("links"))
     leaders = cohorts.join(partners.where(F.col("links") > 0), "node")
     members = machines.join(leaders.withColumnRenamed("node", "other"), _COHORT)
-    between_leaders = linked.where(F.col("node") < F.col("other"))
-    edges = members.select("node", "other").union(between_leaders.select("node", "other"))
+    edges = members.select("node", "other").union(linked.select("node", "other"))
     return edges, members.select("node", "links")
 
 
@@ -109,15 +134,18 @@ def common_cause_groups(
     )
     needed = F.greatest(F.ceil(F.count("*") * min_share), F.lit(max(min_shared, 1)))
     crowded = F.collect_list(F.when(F.col("is_crowded"), F.struct("crowd", "second")))
-    machines = marks.groupBy("node").agg(
-        needed.cast("int").alias("needed"), F.sort_array(crowded)["second"].alias("crowded_seconds")
+    machines = checkpointed(
+        marks.groupBy("node").agg(
+            needed.cast("int").alias("needed"),
+            F.sort_array(crowded)["second"].alias("crowded_seconds"),
+        )
     )
 
     edges = checkpointed(_quiet_links(marks, machines))
     links = both_ways(edges).select("node", F.lit(1).alias("links"))
     often_crowded = machines.where(F.size("crowded_seconds") >= F.col("needed"))
     if not often_crowded.isEmpty():
-        crowded_edges, crowded_links = _crowded_links(often_crowded)
+        crowded_edges, crowded_links = _crowded_links(often_crowded, min_shared)
         edges, links = edges.union(crowded_edges), links.union(crowded_links)
 
     members = connected_components(edges)

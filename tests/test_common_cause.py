@@ -56,6 +56,18 @@ def test_groups_do_not_depend_on_which_seconds_count_as_crowded(max_quiet_crowd)
     assert len({row[2:4] for row in expected}) > 1
 
 
+@pytest.mark.parametrize("limits", [(1, "0"), (2, "0.1"), (3, "0.15"), (5, "0.01")])
+def test_no_barely_sufficient_overlap_is_missed_when_every_second_is_crowded(limits):
+    random, limits = Random(11), (limits[0], Decimal(limits[1]))
+    seconds_of = {
+        ("L", str(n)): set(random.sample(range(600), random.choice([1, 5, 20, 60, 70])))
+        for n in range(150)
+    }
+    expected = groups_from_all_pairs(seconds_of, *limits)
+    assert values(common_cause_groups(breakdowns(seconds_of), *limits, 0)) == expected
+    assert expected
+
+
 def test_outages_of_thousands_of_machines_are_counted_without_pairing_them():
     machines = [(f"L{n:05}", "M") for n in range(20_000)]
     seconds_of = {machine: {1, 2, 3, 4, 5, 10 + n // 2} for n, machine in enumerate(machines)}
