@@ -54,6 +54,10 @@ class Location:
         """Create this folder and its parents where they are missing."""
         self._system.mkdirs(self._handle)
 
+    def renames_atomically(self) -> bool:
+        """False on object stores, where a renamed folder appears file by file."""
+        return self._system.getUri().getScheme() in ("file", "hdfs", "viewfs")
+
     def publish_as(self, target: "Location") -> None:
         """Give a finished file or folder its final name, which must still be free."""
         if target.exists():

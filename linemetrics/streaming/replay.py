@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +52,20 @@ class Replay:
         left. Playing them all ends the replay and removes its files.
         """
         last_part = len(self.cuts) if through is None else self.cuts.index(through)
-        query = job(store, self._landing.stream(), every=timedelta(0))
-        try:
-            for part in [part for part in self._waiting if part <= last_part]:
-                self._waiting.pop(part)()
-                query.processAllAvailable()
-        finally:
-            query.stop()
+        arrivals = [self._waiting.pop(part) for part in list(self._waiting) if part <= last_part]
+        start = partial(job, store, self._landing.stream())
+        if self._folder.renames_atomically():
+            query = start(every=timedelta(0))
+            try:
+                for arrive in arrivals:
+                    arrive()
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+        else:
+            # A running job could catch half a part, so it runs between arrivals only.
+            for arrive in arrivals:
+                arrive()
+                start(every=None).awaitTermination()
         if through is None:
             self._folder.remove()

@@ -11,7 +11,10 @@ from linemetrics.jobs.monitor import Monitor
 from linemetrics.operators import alerts
 from linemetrics.operators.oee import hourly_oee
 from linemetrics.schemas import FEED
+from linemetrics.sources.files import Location
 from linemetrics.streaming import activity, drift, ingest, live_state, monitor, recovery, totals
+from linemetrics.streaming.replay import Replay
+from linemetrics.streaming.runner import for_each_batch
 from tests.builders import JAM, NO_MATERIAL, at, enriched, event, example_events, frame, values
 from tests.failures import crash_after_batch, crash_before_publishing
 
@@ -63,6 +66,24 @@ def test_the_monitor_equals_its_batch_form(store, deliver, deliver_badly, table)
     assert (progress.cursor, progress.classified, progress.skipped) == (18, 17, 1)
 
 
+@pytest.mark.parametrize("atomic_renames", [True, False])
+def test_a_replay_brings_one_part_per_micro_batch(store, monkeypatch, atomic_renames):
+    monkeypatch.setattr(Location, "renames_atomically", lambda _: atomic_renames)
+    batches = []
+
+    def job(store, rows, every):
+        def note(batch, _):
+            batches.append([event_id for (event_id,) in values(batch, "event_id")])
+
+        return for_each_batch(rows, note, store, "note", every)
+
+    replay = Replay(frame(map(event, [9, 1, 5, 2])), "event_id", cuts=[2, 3, 5])
+    replay.play(job, store, through=3)
+    assert batches == [[1, 2]]
+    replay.play(job, store)
+    assert batches == [[1, 2], [5], [9]]
+
+
 def test_a_stream_finishes_the_step_that_a_batch_run_left_open(store):
     append_events(store, frame(example_events()[:3]))
     with crash_before_publishing("defect_streaks"):
