@@ -24,8 +24,8 @@ def audited(
 
     def log(status: str, rows_processed: int, error: str | None, name: str | None) -> None:
         end = utc_time(datetime.now(UTC))
-        entry = runs.read().agg((F.coalesce(F.max("log_id"), F.lit(0)) + 1).alias("log_id"))
-        details = {
+        entry = {
+            "log_id": F.lit(runs.highest_id("log_id") + 1),
             "job_name": F.lit(job_name),
             "start_time": utc_time(start),
             "end_time": end,
@@ -34,7 +34,7 @@ def audited(
             "error_message": F.lit(error),
             "created_at": end,
         }
-        runs.append(entry.withColumns(details), name)
+        runs.append(runs.folder.spark.range(1, numPartitions=1).withColumns(entry), name)
         logger.info("%s: %s, %d rows", job_name, status, rows_processed)
 
     try:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linemetrics.operators.constraints import screen_backfill
 from linemetrics.operators.events import first_deliveries
-from linemetrics.operators.keys import highest_id, not_stored, stored_ids, with_rising_ids
+from linemetrics.operators.keys import not_stored, stored_ids, with_rising_ids
 from linemetrics.operators.messages import parse_messages
 from linemetrics.schemas import EVENTS, INBOX, STAGING, TEXT, declare
 from linemetrics.session import cached, checkpointed
@@ -56,7 +56,7 @@ def ingest_messages(store: Store, messages: DataFrame) -> DataFrame:
     )
     with cached(parsed):
         quarantine.append(parsed.where(is_refused))
-        last_id = highest_id(stored, "event_id")
+        last_id = store.events.highest_id("event_id")
         accepted = with_rising_ids(parsed.where(~is_refused), "event_id", "message_id", last_id)
         return store.events.append(accepted)
 
@@ -74,10 +74,9 @@ def append_readings(store: Store, readings: DataFrame) -> DataFrame:
     }
     omitted = {name: value for name, value in defaults.items() if name not in readings.columns}
     rows = checkpointed(readings.withColumns(omitted | {"row_id": F.monotonically_increasing_id()}))
-    stored = store.events.read()
-    events = with_rising_ids(rows, "event_id", "row_id", highest_id(stored, "event_id"))
-    refused = screen_backfill(events, stored, store.status_lookup()).dropna(subset=["reason"])
-    if example := refused.first():
+    events = with_rising_ids(rows, "event_id", "row_id", store.events.highest_id("event_id"))
+    screened = screen_backfill(events, store.events.read(), store.status_lookup())
+    if example := screened.dropna(subset=["reason"]).first():
         raise ConstraintError(f"no reading was stored, because of {example['reason']}")
     return _append(store, events)
 

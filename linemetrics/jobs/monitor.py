@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from linemetrics.operators.alerts import SPIKE_THRESHOLD, classify, with_streaks
 from linemetrics.operators.events import enrich
-from linemetrics.operators.keys import highest_id
 from linemetrics.operators.sequences import key_sizes
 from linemetrics.schemas import INSTANT, INT, LONG, MACHINE, TEXT, declare
 from linemetrics.sources.store import Store
@@ -52,7 +51,7 @@ class Progress:
 
 def _cursor_at(start: Start, store: Store) -> int:
     if start == "latest":
-        return highest_id(store.events.read(), "event_id")
+        return store.events.highest_id("event_id")
     return _BEFORE_ALL_IDS if start == "earliest" else int(start)
 
 

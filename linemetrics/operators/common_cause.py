@@ -110,6 +110,23 @@ def _crowded_links(machines: DataFrame, min_shared: int) -> tuple[DataFrame, Dat
     return edges, members.select("node", "links")
 
 
+def _named_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Each member with its summed ``links``, and its component's size and smallest machine."""
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("smallest"), F.count("*").alias("group_size")
+    )
+    return (
+        members.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
+        .join(measured_side(groups), "component")
+        .select(
+            "node.*",
+            *(F.col("smallest")[name].alias(f"group_{name}") for name in MACHINE),
+            "group_size",
+            "links",
+        )
+    )
+
+
 def common_cause_groups(
     enriched: DataFrame,
     min_shared: int = 5,
@@ -147,18 +164,4 @@ def common_cause_groups(
     if not often_crowded.isEmpty():
         crowded_edges, crowded_links = _crowded_links(often_crowded, min_shared)
         edges, links = edges.union(crowded_edges), links.union(crowded_links)
-
-    members = connected_components(edges)
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("smallest"), F.count("*").alias("group_size")
-    )
-    return (
-        members.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node")
-        .join(measured_side(groups), "component")
-        .select(
-            "node.*",
-            *(F.col("smallest")[name].alias(f"group_{name}") for name in MACHINE),
-            "group_size",
-            "links",
-        )
-    )
+    return _named_groups(connected_components(edges), links)

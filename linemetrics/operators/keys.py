@@ -83,7 +83,7 @@ def with_rising_ids(rows: DataFrame, name: str, order: str, after: int) -> DataF
     count, lowest, highest = rows.agg(F.count("*"), F.min(position), F.max(position)).first()
     if not count or highest - lowest <= count * _MAX_IDS_PER_ROW:
         return rows.withColumn(name, position - (lowest or 0) + (after + 1))
-    # A literal key would be optimised away, and the hash joins on it with it.
+    # A literal key would be optimised away, which turns hash joins on it into nested loops.
     sequence = Sequences.of(rows.withColumn("_all", position * 0), ["_all"], [order])
     numbered = sequence.scan(_number=Total(F.lit(1))).rows
     return numbered.select(*rows.columns, (F.col("_number") + after).alias(name))

@@ -1,6 +1,7 @@
 """Folders and small JSON files on whichever Hadoop file system a path names."""
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from contextlib import suppress
@@ -44,10 +45,10 @@ class Location:
     def values_of(self, column: str) -> list[str]:
         """The values in the names of the subfolders that are called ``column=value``."""
         paths = self._apache("hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._handle))
-        # Fetched as one text, "{path,path}", because each entry would cost its own round trips.
+        # Fetched as one text, "{uri,uri}", because each entry would cost its own round trips.
         listing = self._apache("commons.lang3.ArrayUtils").toString(paths)
-        own_path = self._system.makeQualified(self._handle).toString()
-        names = (name.partition("=") for name in f",{listing[1:-1]}".split(f",{own_path}/"))
+        uris = re.split(r",(?=[\w+.-]+:/)", listing[1:-1])
+        names = (uri.rpartition("/")[2].partition("=") for uri in uris)
         return sorted(value for key, _, value in names if key == column)
 
     def make_folder(self) -> None:

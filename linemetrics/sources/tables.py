@@ -10,12 +10,14 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import cached_property, partial
 from typing import Any
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from linemetrics.functions.clock import utc_date
+from linemetrics.operators.keys import highest_id
 from linemetrics.schemas import INSTANT, LONG, TEXT, conform, declare
 from linemetrics.sources.files import Location, OwnFolder
 
@@ -104,6 +106,10 @@ class Table:
 class AppendTable(Table):
     """A table that only grows. Any Parquet reader sees all its appends as one table."""
 
+    def __init__(self, folder: Location, schema: StructType, dated_by: str | None = None) -> None:
+        super().__init__(folder, schema, dated_by)
+        self._highest_ids: dict[str, tuple[set[str], int]] = {}
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows stored so far, or those of some days."""
         layout = declare(self.schema, append=TEXT, day=DateType())
@@ -124,11 +130,22 @@ class AppendTable(Table):
 
     def appends(self) -> set[str]:
         """The names of all appends so far."""
-        return set(self.folder.values_of("append"))
+        return set(map(unquote, self.folder.values_of("append")))
 
     def location_of(self, name: str) -> Location:
         """The folder of the append of this name."""
-        return self.folder / f"append={name}"
+        return self.folder / f"append={quote(name, safe='')}"
+
+    def highest_id(self, column: str) -> int:
+        """The highest id in use, or 0. Later calls scan only what has been appended since."""
+        appends = self.appends()
+        if column in self._highest_ids:
+            scanned, highest = self._highest_ids[column]
+            highest = max(highest, highest_id(self.read_appends(appends - scanned), column))
+        else:
+            highest = highest_id(self.read(), column)
+        self._highest_ids[column] = appends, highest
+        return highest
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add all of ``rows`` or none, and return them as stored.

@@ -68,6 +68,24 @@ def test_a_named_append_counts_once_and_a_crashed_one_not_at_all(new_table):
     assert ids(table.append(frame([event(3)]), name="batch")) == ids(table.read()) == [2]
 
 
+def test_appends_can_have_any_name_below_a_uri(spark, tmp_path):
+    table = AppendTable(Location(spark, f"file://{tmp_path}/north,south"), EVENTS)
+    table.create()
+    names = {"plant 1/2024-03-01T06:00", "a=b,*"}
+    for event_id, name in enumerate(sorted(names)):
+        table.append(frame([event(event_id)]), name)
+    assert table.appends() == names
+    assert ids(table.read()) == ids(table.read_appends(names)) == [0, 1]
+
+
+def test_the_highest_id_follows_appends_by_anyone(new_table, origin):
+    table = new_table(AppendTable, origin)
+    assert table.highest_id("event_id") == table.highest_id("event_id") == 3
+    for event_id in (9, 5):
+        new_table(AppendTable).append(frame([event(event_id)]))
+        assert table.highest_id("event_id") == 9
+
+
 def test_replacing_days_keeps_the_others_and_earlier_readers(new_table):
     table = new_table(VersionedTable)
     table.replace(frame([event(1), event(2, DAY), event(3, 2 * DAY)]), cursor=3, owner="a")
