@@ -29,15 +29,59 @@ def _publish_all(store: Store, folder: str, tables: dict[str, DataFrame]) -> dic
     return dict(zip(tables, concurrently(store.spark, *writes)))
 
 
-def refresh_dashboard(store: Store) -> dict[str, DataFrame]:
-    """Publish the dashboard's three panels under ``dashboard/`` and return them by name."""
-    events, statuses = store.events.read(), store.status_lookup()
-    panels = {
+def _event_panels(events: DataFrame, statuses: DataFrame) -> dict[str, DataFrame]:
+    return {
         "machine_cards": live.health_cards(live.latest_per_machine(events, statuses)),
         "recent_events": live.recent_events(enrich(events, statuses)),
-        "oee_trend": reports.oee_trend(store.summary.read()),
     }
-    return _publish_all(store, "dashboard", panels)
+
+
+def _summary_panels(summary: DataFrame) -> dict[str, DataFrame]:
+    return {"oee_trend": reports.oee_trend(summary)}
+
+
+def refresh_dashboard(store: Store) -> dict[str, DataFrame]:
+    """Publish the dashboard's three panels under ``dashboard/`` and return them by name."""
+    panels = _event_panels(store.events.read(), store.status_lookup())
+    return _publish_all(store, "dashboard", panels | _summary_panels(store.summary.read()))
+
+
+class LiveDashboard:
+    """A dashboard that is refreshed again and again, at the cost of what has changed.
+
+    It keeps the few events that its panels show. An event that is not among them can only come
+    back through an edit of the status table, so otherwise just new appends have to be read.
+    """
+
+    def __init__(self, store: Store) -> None:
+        self._store = store
+        self._shown = store.versioned_table("dashboard/shown_events", store.events.schema)
+        self._appends: set[str] = set()
+        self._status_version: int | None = None
+        self._summary_version: int | None = None
+
+    def refresh(self) -> dict[str, DataFrame]:
+        """Publish the panels whose input has changed, and return these by name."""
+        store, panels = self._store, {}
+        appends = store.events.appends()
+        status_version, summary_version = store.statuses.version(), store.summary.version()
+        if status_version != self._status_version:
+            panels |= self._show(store.events.read())
+        elif appends != self._appends:
+            news = store.events.read_appends(appends - self._appends)
+            # A refresh that failed halfway may have kept some of the new events already.
+            panels |= self._show(self._shown.read().union(news).dropDuplicates(["event_id"]))
+        if summary_version != self._summary_version:
+            panels |= _summary_panels(store.summary.read())
+        published = _publish_all(store, "dashboard", panels) if panels else {}
+        self._appends = appends
+        self._status_version, self._summary_version = status_version, summary_version
+        return published
+
+    def _show(self, events: DataFrame) -> dict[str, DataFrame]:
+        statuses = self._store.status_lookup()
+        self._shown.replace(live.events_on_show(enrich(events, statuses)))
+        return _event_panels(self._shown.read(), statuses)
 
 
 def publish_reports(store: Store) -> dict[str, DataFrame]:

@@ -51,6 +51,13 @@ def latest_per_machine(events: DataFrame, statuses: DataFrame) -> DataFrame:
     return enrich(latest, statuses).select(*EVENT_VIEW)
 
 
+def events_on_show(enriched: DataFrame) -> DataFrame:
+    """The events that are their machine's newest or among the fleet's recent ones."""
+    newest = enriched.groupBy(*MACHINE).agg(F.max("event_id").alias("event_id"))
+    ids = newest.select("event_id").union(recent_events(enriched).select("event_id"))
+    return enriched.join(ids, "event_id", "left_semi")
+
+
 def health_cards(latest: DataFrame) -> DataFrame:
     """The dashboard card of each machine, from its latest event."""
     color = F.when(is_breakdown(), "red").when(has_defects(), "orange").otherwise("green")

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from linemetrics.jobs.publish import refresh_dashboard
+from linemetrics.jobs.publish import LiveDashboard
 from linemetrics.jobs.summary import RepeatedLoad
 from linemetrics.sources.store import Store
 from linemetrics.streaming.runner import for_each_batch
@@ -33,10 +33,10 @@ def _repeat(store: Store, job: str, run: Callable[[], object], every: timedelta)
 
 
 def start_summary_loads(store: Store, every: timedelta = LOAD_INTERVAL) -> StreamingQuery:
-    """Keep loading the summary from the stored events. Every run is audited, and none is final."""
+    """Keep loading the summary from the stored events. A failed run is logged and made up for."""
     return _repeat(store, "summary_loads", RepeatedLoad(store).run, every)
 
 
 def start_dashboard_refresh(store: Store, every: timedelta = DASHBOARD_INTERVAL) -> StreamingQuery:
     """Keep publishing the dashboard's panels."""
-    return _repeat(store, "dashboard_refresh", lambda: refresh_dashboard(store), every)
+    return _repeat(store, "dashboard_refresh", LiveDashboard(store).refresh, every)
