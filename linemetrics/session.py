@@ -18,6 +18,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so filters on time can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream with a hot machine takes small checkpoints in every batch; Spark drops unused ones.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Repeated jobs should neither trace every column's call site nor compile their plans again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
