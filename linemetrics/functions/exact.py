@@ -12,29 +12,29 @@ from pyspark.sql import functions as F
 from linemetrics.schemas import COMPUTED_PERCENT
 
 _OPERAND = "decimal(32,2)"
-_LARGEST_QUOTIENT = 10**15
 
+# Beyond what the result's type holds, and still so small that 200 times as much fits a long.
+_SURELY_TOO_LARGE = 2 * 10**16
 
-def quotient(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator``; null if either is null or the denominator is 0.
 
-    The operands may have up to 2 decimals. Cutting the quotient off after its third decimal
-    keeps all that rounding needs. Quotients beyond 10^15 saturate instead of failing the job.
+def quotient(numerator: Column, denominator: Column, undefined: int | None = None) -> Column:
+    """``numerator / denominator``, or ``undefined`` if either is null or the denominator is 0.
+
+    The operands may have up to 2 decimals. Cutting the quotient off at a multiple of 0.005 keeps
+    all that rounding needs. A result too large for its type is null, whatever ``undefined`` is.
     """
     estimate = F.try_divide(numerator.cast("double"), denominator.cast("double"))
-    thousandths = F.call_function(
-        "div", numerator.cast(_OPERAND) * 1000, denominator.cast(_OPERAND)
-    )
+    steps = F.call_function("div", numerator.cast(_OPERAND) * 200, denominator.cast(_OPERAND))
     return (
-        F.when(F.abs(estimate) < _LARGEST_QUOTIENT, thousandths * Decimal("0.001"))
-        .otherwise(F.signum(estimate).cast("long") * _LARGEST_QUOTIENT)
-        .cast(COMPUTED_PERCENT)
+        F.when(estimate.isNull(), undefined)
+        .when(F.abs(estimate) < _SURELY_TOO_LARGE, steps * Decimal("0.005"))
+        .try_cast(COMPUTED_PERCENT)
     )
 
 
-def percentage(part: Column, whole: Column) -> Column:
-    """``100 * part / whole``; null if either is null or the whole is 0."""
-    return quotient(part.cast(_OPERAND) * 100, whole)
+def percentage(part: Column, whole: Column, undefined: int | None = None) -> Column:
+    """``100 * part / whole``, as a :func:`quotient`."""
+    return quotient(part.cast(_OPERAND) * 100, whole, undefined)
 
 
 def mean(column: str) -> Column:

@@ -1,4 +1,7 @@
-"""The three pillars of Overall Equipment Effectiveness and their product, in percent."""
+"""The three pillars of Overall Equipment Effectiveness and their product, in percent.
+
+Each is null only if it is too large for its type, which takes absurd counts.
+"""
 
 from collections.abc import Mapping
 from decimal import Decimal
@@ -33,17 +36,18 @@ def ideal_time(standards: Standards = IDEAL_CYCLE_SEC) -> Column:
 
 def availability(operating: Column, unplanned: Column) -> Column:
     """The share of planned production time spent running; 0 without any such time."""
-    return F.coalesce(percentage(operating, operating + unplanned), F.lit(0))
+    return percentage(operating, operating + unplanned, undefined=0)
 
 
 def performance(ideal: Column, operating: Column) -> Column:
     """Ideal over actual running time, at most 100; also 100 where no speed can be measured."""
-    return F.least(percentage(ideal, operating), F.lit(100))
+    is_faster = F.when(operating > 0, ideal > operating).otherwise(ideal < operating)
+    return F.when(is_faster, 100).otherwise(percentage(ideal, operating, undefined=100))
 
 
 def quality(good: Column, produced: Column) -> Column:
     """The share of good units; 0 without output. Missing defect counts can lift it past 100."""
-    return F.coalesce(percentage(good, produced), F.lit(0))
+    return percentage(good, produced, undefined=0)
 
 
 def effectiveness(availability_pct: Column, performance_pct: Column, quality_pct: Column) -> Column:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from linemetrics.functions import clock
+from linemetrics.functions import clock, oee
 from linemetrics.functions.exact import mean, percentage, quotient
 from linemetrics.functions.linear import solve
 from linemetrics.functions.text import fill
@@ -39,9 +39,18 @@ def test_percentages_are_rounded_once_with_halves_away_from_zero(pairs):
     assert computed(percentage, pairs) == exact
 
 
-def test_undefined_quotients_are_null_and_absurd_ones_saturate():
-    pairs = [(1, 0), (0, 0), (None, 1), (1, None), (-(10**25), 1)]
-    assert computed(quotient, pairs) == [None, None, None, None, -(10**15)]
+def test_a_quotient_is_exact_as_long_as_it_fits_its_type():
+    largest = Decimal("9999999999999999.99")
+    pairs = [(largest, 1), (-3 * largest, 3), (1288490188200100, 1)]
+    assert computed(quotient, pairs) == [largest, -largest, 1288490188200100]
+
+
+def test_an_overflow_is_null_and_never_passes_for_an_undefined_quotient():
+    undefined, too_large = [(1, 0), (0, 0), (None, 1), (1, None)], [(10**16, 1), (-(10**25), 1)]
+    assert computed(quotient, undefined + too_large) == [None] * 6
+    assert computed(oee.quality, undefined + too_large) == [0, 0, 0, 0, None, None]
+    assert computed(oee.performance, undefined + too_large) == [100] * 5 + [None]
+    assert computed(oee.performance, [(-3, -2), (-1, -2), (1, -2)]) == [100, 50, -50]
 
 
 def test_a_mean_just_below_a_half_is_not_rounded_up(spark):
