@@ -2,8 +2,9 @@
 
 A cycle shows how slow it was for its machine and whether it made a defect. Maintenance and repairs
 begin a new spell of work, and spells are cut into stretches of bounded length, so the busiest
-machine spreads over as many tasks as any other rows. Each step of the fit computes expected counts
-inside the tasks and sums them into a few dozen numbers.
+machine spreads over as many tasks as any other rows. Evidence crosses the cuts exactly: each
+stretch is reduced to a small transfer matrix, and a scan of these gives it the state on either
+side. Each step of the fit computes expected counts in the tasks and sums them to a few numbers.
 """
 
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from linemetrics.functions.events import has_defects, is_breakdown, is_maintenance, is_running
 from linemetrics.functions.shipping import shipped
@@ -21,7 +23,7 @@ from linemetrics.operators.events import TIME_ORDER, machine_timelines
 from linemetrics.operators.keys import measured_side
 from linemetrics.operators.medians import with_median
 from linemetrics.operators.scans import Total, TotalSince
-from linemetrics.schemas import MACHINE
+from linemetrics.schemas import MACHINE, declare
 from linemetrics.session import checkpointed
 
 # The middle state takes up the ordinary slowing of a used tool, which is no cause for alarm.
@@ -34,14 +36,14 @@ PACE_EDGES = [0.95, 0.98, 1.02, 1.05, 1.09, 1.14, 1.2, 1.35]
 # A symbol is twice the pace band, plus 1 for a defect.
 SYMBOLS = 2 * (len(PACE_EDGES) + 1)
 
+_STRETCH = [*MACHINE, "spell", "stretch"]
+_EVIDENCE = ["begins_spell", "symbols", "before", "after"]
+
 
 @shipped
 @dataclass(frozen=True)
 class HealthModel:
-    """Probabilities of the first state, of state changes, and of each state's symbols.
-
-    ``start`` has a row for stretches that continue a spell and one for those that begin one.
-    """
+    """Probabilities of a spell's first state, of state changes, and of each state's symbols."""
 
     start: np.ndarray
     moves: np.ndarray
@@ -50,38 +52,61 @@ class HealthModel:
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "HealthModel":
         """The model that the expected counts of :meth:`explain` suggest, lightly smoothed."""
-        start, moves, shows = np.split(counts + 0.5, [2, 2 + len(STATES)], axis=1)
-        return cls(*(table / table.sum(axis=1, keepdims=True) for table in (start.T, moves, shows)))
+        start, moves, shows = np.split(counts + 0.5, [1, 1 + len(STATES)], axis=1)
+        tables = start.ravel(), moves, shows
+        return cls(*(table / table.sum(axis=-1, keepdims=True) for table in tables))
+
+    def transfers(self, stretches: pd.DataFrame) -> np.ndarray:
+        """Per stretch, up to a factor, the chance of its symbols and last state by state before."""
+        symbols, firsts, places = _laid_out(stretches)
+        begins_spell = stretches["begins_spell"].to_numpy(dtype=bool)
+        transfers = np.where(begins_spell[:, None, None], self.start, self.moves)
+        for offset, at in enumerate(places):
+            running = np.searchsorted(firsts, at, "right") - 1
+            moved = transfers[running] @ self.moves if offset else transfers
+            joint = moved * self.shows.T[symbols[at], None, :]
+            transfers[running] = joint / joint.sum(axis=(1, 2), keepdims=True)
+        return transfers
 
     def explain(self, stretches: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
         """Each cycle's state probabilities, each state's expected counts, and the log likelihood.
 
-        The forward and backward passes advance all stretches together, one position at a time.
+        Stretches need the columns of :func:`with_surroundings`. The forward and backward passes
+        advance them all together, one position at a time.
         """
-        lengths = stretches["symbols"].map(len).to_numpy()
-        symbols = np.concatenate(stretches["symbols"].to_list())
-        begins_spell = stretches["begins_spell"].to_numpy(dtype=int)
-        firsts = np.cumsum(lengths) - lengths
-        places = [firsts[lengths > offset] + offset for offset in range(lengths.max())]
+        symbols, firsts, places = _laid_out(stretches)
+        lasts = np.append(firsts[1:], len(symbols)) - 1
+        begins_spell = stretches["begins_spell"].to_numpy(dtype=bool)
+        before, after = (np.stack(stretches[side].to_list()) for side in ("before", "after"))
+        entering = np.where(begins_spell[:, None], self.start, before @ self.moves)
         fit = self.shows.T[symbols]
 
         forward, scale = np.empty_like(fit), np.empty((len(fit), 1))
         for offset, at in enumerate(places):
-            expected = forward[at - 1] @ self.moves if offset else self.start[begins_spell]
-            joint = expected * fit[at]
+            joint = (forward[at - 1] @ self.moves if offset else entering) * fit[at]
             scale[at] = joint.sum(axis=1, keepdims=True)
             forward[at] = joint / scale[at]
 
-        backward, moves = np.ones_like(fit), np.zeros_like(self.moves)
+        backward, moves = np.empty_like(fit), np.zeros_like(self.moves)
+        backward[lasts] = after / (forward[lasts] * after).sum(axis=1, keepdims=True)
         for at in reversed(places[1:]):
             ahead = backward[at] * fit[at] / scale[at]
-            moves += (forward[at - 1].T @ ahead) * self.moves
+            moves += forward[at - 1].T @ ahead
             backward[at - 1] = ahead @ self.moves.T
+        moves += before[~begins_spell].T @ (backward * fit / scale)[firsts[~begins_spell]]
 
         states = forward * backward
-        start = states[firsts].T @ np.eye(2)[begins_spell]
+        start = states[firsts[begins_spell]].sum(axis=0)[:, None]
         shows = [np.bincount(symbols, weights, SYMBOLS) for weights in states.T]
-        return states, np.hstack([start, moves, shows]), np.log(scale).sum()
+        return states, np.hstack([start, moves * self.moves, shows]), np.log(scale).sum()
+
+
+def _laid_out(stretches: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """All symbols, where each stretch begins among them, and where all n-th symbols stand."""
+    lengths = stretches["symbols"].map(len).to_numpy()
+    firsts = np.cumsum(lengths) - lengths
+    places = [firsts[lengths > offset] + offset for offset in range(lengths.max())]
+    return np.concatenate(stretches["symbols"].to_list()), firsts, places
 
 
 def _first_guess() -> HealthModel:
@@ -91,7 +116,7 @@ def _first_guess() -> HealthModel:
         np.outer(np.exp(-np.abs(bands - usual_band)), [1000 - defects, defects]).ravel()
         for usual_band, defects in [(1.5, 50), (3, 80), (6, 150)]
     ]
-    start, moves = [[60, 60], [35, 35], [5, 5]], [[94, 4, 2], [1, 96, 3], [5, 5, 90]]
+    start, moves = [[60], [35], [5]], [[94, 4, 2], [1, 96, 3], [5, 5, 90]]
     return HealthModel.from_counts(np.hstack([start, moves, shows]))
 
 
@@ -103,7 +128,7 @@ def _usual_cycle_times(valid: DataFrame) -> DataFrame:
     return medians.groupBy(*MACHINE).agg(F.exp(F.max("median")).alias("usual_sec"))
 
 
-def cycle_stretches(valid: DataFrame, max_cycles: int = 256) -> DataFrame:
+def cycle_stretches(valid: DataFrame, max_cycles: int = 4096) -> DataFrame:
     """All production cycles, as arrays of ``cycles`` and their ``symbols`` per stretch of work."""
     renews = is_maintenance() | is_breakdown()
     pace = F.col("cycle_time_sec") / F.col("usual_sec")
@@ -119,10 +144,52 @@ def cycle_stretches(valid: DataFrame, max_cycles: int = 256) -> DataFrame:
         *MACHINE, "spell", F.floor((F.col("place") - 1) / max_cycles).alias("stretch")
     ).agg(F.sort_array(F.collect_list(F.struct(*TIME_ORDER, "symbol"))).alias("cycles"))
     return stretches.withColumns(
-        {"begins_spell": F.col("stretch") == 0, "symbols": F.col("cycles.symbol")}
+        {
+            "begins_spell": F.col("stretch") == 0,
+            "is_whole_spell": (F.col("stretch") == 0) & (F.size("cycles") < max_cycles),
+            "symbols": F.col("cycles.symbol"),
+        }
     )
 
 
+def with_surroundings(stretches: DataFrame, model: HealthModel) -> DataFrame:
+    """Add what the rest of its spell says about each stretch.
+
+    ``before`` holds the chances of the state before it, given all earlier cycles. ``after`` holds,
+    up to a factor, the chance of all later cycles given each last state.
+    """
+
+    def reduced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            flat = model.transfers(batch).reshape(len(batch), -1)
+            yield batch[_STRETCH].assign(transfer=list(flat))
+
+    cut = stretches.where(~F.col("is_whole_spell")).select(*_STRETCH, "begins_spell", "symbols")
+    key, vector = cut.select(*_STRETCH).schema, ArrayType(DoubleType())
+    sides = (
+        cut.mapInPandas(reduced, declare(key, transfer=vector))
+        .groupBy(*MACHINE, "spell")
+        .applyInPandas(_scan_spell, declare(key, before=vector, after=vector))
+    )
+    unknown = F.lit([1 / len(STATES)] * len(STATES))
+    whole = stretches.where("is_whole_spell").withColumns({"before": unknown, "after": unknown})
+    return whole.unionByName(stretches.where(~F.col("is_whole_spell")).join(sides, _STRETCH))
+
+
+def _scan_spell(spell: pd.DataFrame) -> pd.DataFrame:
+    def passed_on(transfers: np.ndarray) -> list[np.ndarray]:
+        vectors = [np.full(len(STATES), 1 / len(STATES))]
+        for transfer in transfers[:-1]:
+            product = vectors[-1] @ transfer
+            vectors.append(product / product.sum())
+        return vectors
+
+    spell = spell.sort_values("stretch")
+    transfers = np.stack(spell["transfer"].to_list()).reshape(-1, len(STATES), len(STATES))
+    after = passed_on(transfers[::-1].transpose(0, 2, 1))[::-1]
+    return spell[_STRETCH].assign(before=passed_on(transfers), after=after)
+
+
 def _expected_counts(model: HealthModel, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for stretches in batches:
         states, counts, log_likelihood = model.explain(stretches)
@@ -131,22 +198,22 @@ def _expected_counts(model: HealthModel, batches: Iterator[pd.DataFrame]) -> Ite
 
 
 def fit_health_model(
-    stretches: DataFrame, min_gain: float = 1e-3, max_steps: int = 50
+    stretches: DataFrame, min_gain: float = 1e-3, max_steps: int = 200
 ) -> HealthModel:
     """Improve the model until a step gains less than ``min_gain`` in log likelihood per cycle."""
     model, previous_fit = _first_guess(), -np.inf
-    observed = stretches.select("begins_spell", "symbols")
     for _ in range(max_steps):
+        observed = with_surroundings(stretches, model).select(*_EVIDENCE)
         per_batch = observed.mapInPandas(partial(_expected_counts, model), "slot int, value double")
         sums = sorted(per_batch.groupBy("slot").sum("value").collect())
         if not sums:
-            break
+            return model
         *counts, log_likelihood, cycles = (value for _, value in sums)
         model = HealthModel.from_counts(np.reshape(counts, (len(STATES), -1)))
         if log_likelihood / cycles - previous_fit < min_gain:
-            break
+            return model
         previous_fit = log_likelihood / cycles
-    return model
+    raise ArithmeticError(f"the fit did not settle within {max_steps} steps")
 
 
 def health_states(stretches: DataFrame, model: HealthModel) -> DataFrame:
@@ -159,8 +226,9 @@ def health_states(stretches: DataFrame, model: HealthModel) -> DataFrame:
         flat = {"states": states.argmax(axis=1), "chances": states[:, AILING].clip(0, 1)}
         return pd.DataFrame({name: np.split(values, borders) for name, values in flat.items()})
 
-    decoded = stretches.withColumn("decoded", decode(F.struct("begins_spell", "symbols")))
-    decoded = checkpointed(decoded.select(*MACHINE, "spell", "stretch", "cycles", "decoded.*"))
+    surrounded = with_surroundings(stretches, model)
+    decoded = surrounded.withColumn("decoded", decode(F.struct(*_EVIDENCE)))
+    decoded = checkpointed(decoded.select(*_STRETCH, "cycles", "decoded.*"))
     handovers = decoded.select(
         *MACHINE,
         "spell",
@@ -171,7 +239,7 @@ def health_states(stretches: DataFrame, model: HealthModel) -> DataFrame:
     states_before = F.array_prepend("states", F.col("state_before"))
     turns = (F.col("states") == AILING) & ~F.col("before").eqNullSafe(AILING)
     return (
-        decoded.join(handovers, [*MACHINE, "spell", "stretch"], "left")
+        decoded.join(handovers, _STRETCH, "left")
         .withColumn("before", F.slice(states_before, 1, F.size("states")))
         .select(*MACHINE, F.inline(F.arrays_zip("cycles", "chances", "states", "before")))
         .select(

@@ -19,8 +19,10 @@ def _working_hours(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("operating_time_sec") > 0)
 
 
-def machine_clusters(summary: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:
-    """Each machine's mean pillars and its cluster, by the tightest of several k-means fits."""
+def machine_clusters(
+    summary: DataFrame, clusters: int = 4, attempts: int = 3, max_steps: int = 500
+) -> DataFrame:
+    """Each machine's mean pillars and its cluster, by the tightest k-means fit that settles."""
     means = {f"avg_{name}": F.sum(f"{name}_pct").cast("double") / F.count("*") for name in PILLARS}
     machines = checkpointed(
         _working_hours(summary)
@@ -30,11 +32,13 @@ def machine_clusters(summary: DataFrame, clusters: int = 4, attempts: int = 3) -
     if machines.isEmpty():
         return machines.withColumn("cluster_id", F.lit(0))
     points = machines.withColumn("features", array_to_vector(F.array(*means)))
-    fits = (
-        partial(KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit, points)
-        for seed in range(attempts)
-    )
-    best = min(concurrently(summary.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
+    k_means = partial(KMeans, k=clusters, maxIter=max_steps + 1, predictionCol="cluster_id")
+    fits = (partial(k_means(seed=seed).fit, points) for seed in range(attempts))
+    fitted = concurrently(summary.sparkSession, *fits)
+    settled = [fit for fit in fitted if fit.summary.numIter <= max_steps]
+    if not settled:
+        raise ArithmeticError(f"no fit settled within {max_steps} steps")
+    best = min(settled, key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).drop("features")
 
 

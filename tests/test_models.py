@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
 from itertools import pairwise, product
+from pathlib import Path
 from random import Random
 from statistics import fmean
 
@@ -17,11 +18,15 @@ from linemetrics.models.breakdown_risk import FEATURES, RiskModel, risk_examples
 from linemetrics.models.defect_odds import fit_defect_odds
 from linemetrics.models.forecast import forecast_oee
 from linemetrics.models.missing_status import train_category_rules, with_predicted_category
+from linemetrics.models.pillar_profiles import machine_clusters
 from linemetrics.models.weibull import fit_weibull
 from linemetrics.plans import models
 from linemetrics.plans.cycles_sql import CYCLES_WITH_WEAR_SQL
+from linemetrics.plans.inputs import read_valid
 from linemetrics.plans.shared_sql import ENRICHED, VALID
 from linemetrics.schemas import MACHINE, PERCENTAGES, SUMMARY
+from linemetrics.session import checkpointed
+from linemetrics.sources.dataset import Dataset
 from linemetrics.sources.files import Location
 from tests import brute_force
 from tests.brute_force import BREAKDOWN
@@ -225,16 +230,17 @@ def test_anomaly_scores_match_numpy(spark, data_dir):
 
 
 def test_state_probabilities_match_a_sum_over_all_paths():
-    counts = np.random.default_rng(1).uniform(0, 9, (3, 2 + 3 + health_states.SYMBOLS))
+    counts = np.random.default_rng(1).uniform(0, 9, (3, 1 + 3 + health_states.SYMBOLS))
     model = health_states.HealthModel.from_counts(counts)
-    stretches = pd.DataFrame({"begins_spell": [True, False], "symbols": [[4], [3, 17, 17, 0, 9]]})
-    states, _, log_likelihood = model.explain(stretches)
+    spells, unknown = [[4], [3, 17, 17, 0, 9]], [np.ones(3)] * 2
+    stretches = {"begins_spell": True, "symbols": spells, "before": unknown, "after": unknown}
+    states, _, log_likelihood = model.explain(pd.DataFrame(stretches))
 
     expected, totals = [], []
-    for begins_spell, symbols in stretches.itertuples(index=False):
+    for symbols in spells:
         paths = np.array(list(product(range(3), repeat=len(symbols))))
         chances = (
-            model.start[int(begins_spell), paths[:, 0]]
+            model.start[paths[:, 0]]
             * model.moves[paths[:, :-1], paths[:, 1:]].prod(axis=1)
             * model.shows[paths, symbols].prod(axis=1)
         )
@@ -244,6 +250,49 @@ def test_state_probabilities_match_a_sum_over_all_paths():
     assert log_likelihood == pytest.approx(np.log(totals).sum())
 
 
+def long_spell():
+    random = Random(4)
+    paces = (random.gauss(1.12 if n % 300 > 220 else 1, 0.07) for n in range(2560))
+    return enriched(event(n, n, f"{10 * pace:.2f}") for n, pace in enumerate(paces))
+
+
+def test_health_states_do_not_depend_on_where_a_spell_is_cut():
+    def decoded(max_cycles):
+        stretches = checkpointed(health_states.cycle_stretches(long_spell(), max_cycles))
+        model = health_states.fit_health_model(stretches, min_gain=0.02)
+        states = health_states.health_states(stretches, model)
+        return list(zip(*values(states, "event_id", "state", "turns_ailing", "ailing_probability")))
+
+    *whole_labels, whole_chances = decoded(10**6)
+    for max_cycles in (20, 256):
+        *labels, chances = decoded(max_cycles)
+        assert labels == whole_labels
+        assert chances == pytest.approx(whole_chances, abs=1e-9)
+
+
+def test_a_fit_that_does_not_settle_raises(spark, sample_dir):
+    with pytest.raises(ArithmeticError):
+        health_states.fit_health_model(health_states.cycle_stretches(long_spell()), max_steps=1)
+    with pytest.raises(ArithmeticError):
+        machine_clusters(Dataset(spark, sample_dir).summary(), attempts=1, max_steps=1)
+
+
+def test_the_saved_risk_model_gives_the_risks_that_the_query_returned(spark, sample_dir, store):
+    scored = models.breakdown_risk_model(spark, sample_dir, store=store)
+    (file,) = Path(store.root.path).glob("models/breakdown_risk-*.json")
+    model = RiskModel.load(Location(spark, str(file)))
+    examples = risk_examples(read_valid(spark, sample_dir)).join(scored, "event_id", "left_semi")
+    assert values(examples.select("event_id", model.risk())) == values(scored, "event_id", "risk")
+
+
+def test_the_saved_rules_give_the_categories_that_the_query_returned(spark, sample_dir, store):
+    scored = models.missing_status_model(spark, sample_dir, store=store)
+    rules = spark.read.parquet(f"{store.root.path}/models/category_rules/version=1")
+    events = Dataset(spark, sample_dir).events().join(scored, "event_id", "left_semi")
+    columns = ["event_id", "predicted_category"]
+    assert values(with_predicted_category(events, rules), *columns) == values(scored, *columns)
+
+
 def test_planted_ailing_phases_are_recovered_and_marked_once(small_slices):
     random, events, ailing = Random(2), [], set()
     for machine, usual in [(("L", "fast"), 2), (("L", "slow"), 300)]:
