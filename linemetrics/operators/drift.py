@@ -1,24 +1,27 @@
 """Cycle drift: a cumulative sum of lost time per machine that alerts and then starts again.
 
 Each step depends on the alerts before it, so no window function can state the sum, and a short
-loop walks the sorted rows in Arrow batches instead. The slices of a large machine are walked in
-parallel from assumed starting sums, which are corrected until each equals the sum that the slice
-before it ends with. The sum forgets its start once it meets 0, so that rarely takes two passes.
+loop walks the sorted rows in Arrow batches instead. The slices of a large machine are walked twice,
+each time in parallel. The first walk finds where a slice ends from every possible start. Chaining
+these maps gives each slice its true start, from which the second walk raises the alerts.
 """
 
+import math
+from bisect import bisect_right
+from collections import deque
 from collections.abc import Iterator
 from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemetrics.functions.events import produced_units
 from linemetrics.functions.oee import ideal_cycle_sec
 from linemetrics.functions.shipping import shipped
 from linemetrics.operators.cycle_times import production_cycles
-from linemetrics.operators.sequences import SLICE, SLICE_NUMBER, Sequences, is_last_row
+from linemetrics.operators.sequences import KEY_NUMBER, SLICE, SLICE_NUMBER, Sequences, is_last_row
 from linemetrics.schemas import LONG, MACHINE, declare
 from linemetrics.session import checkpointed
 
@@ -63,17 +66,75 @@ def _walk(steps: Sequences, starts: DataFrame | None) -> DataFrame:
     )
 
 
+class _AllStarts:
+    """The sum over a slice from every possible start at once, in constant time per step.
+
+    Sums that have never been reset are their start plus all steps, and their starts form a range.
+    Each step may cut a piece off that range. Sums that return to 0 together stay together.
+    """
+
+    def __init__(self) -> None:
+        self.lowest, self.highest, self.moved = 0, math.inf, 0
+        # In ascending order: a sum less ``moved``, and the first start of each piece that has it.
+        self.groups: deque[tuple[int, list[int]]] = deque()
+
+    def advance(self, step: int, limit: int) -> None:
+        self.moved += step
+        floor, ceiling, groups, reset = -self.moved, limit - self.moved, self.groups, []
+        while groups and groups[0][0] <= floor:
+            reset.append(groups.popleft()[1])
+        while groups and groups[-1][0] > ceiling:
+            reset.append(groups.pop()[1])
+        if self.lowest <= min(self.highest, floor):
+            reset.append([self.lowest])
+            self.lowest = floor + 1
+        if self.highest >= (first_above := max(self.lowest, ceiling + 1)):
+            reset.append([first_above])
+            self.highest = ceiling
+        if reset:
+            *smaller, largest = sorted(reset, key=len)
+            largest.extend(first for pieces in smaller for first in pieces)
+            groups.appendleft((floor, largest))
+
+    def pieces(self) -> list[tuple[int, int, int]]:
+        """Per range of starts: its first, and the slope and offset of the sum that it ends with."""
+        pieces = [(first, 0, low + self.moved) for low, firsts in self.groups for first in firsts]
+        if self.lowest <= self.highest:
+            pieces.append((self.lowest, 1, self.moved))
+        return sorted(pieces)
+
+
+def _map_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = _AllStarts()
+    for batch in batches:
+        columns = (batch[name].to_pylist() for name in ("step", "limit", "is_last"))
+        for row, (step, limit, is_last) in enumerate(zip(*columns)):
+            sums.advance(step, limit)
+            if is_last:
+                yield batch.select(SLICE).slice(row, 1).append_column("pieces", [sums.pieces()])
+                sums = _AllStarts()
+
+
+def _chain_maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    machine, total = None, 0
+    for batch in batches:
+        starts = []
+        for key, listed in zip(batch[KEY_NUMBER].to_pylist(), batch["pieces"]):
+            starts.append(total if key == machine else 0)
+            firsts, slopes, offsets = listed.values.flatten().to_numpy().reshape(-1, 3).T
+            piece = bisect_right(firsts, starts[-1]) - 1
+            machine, total = key, slopes[piece] * starts[-1] + offsets[piece]
+        yield batch.select(SLICE).append_column("start", pa.array(starts, pa.int64()))
+
+
 def _slice_starts(steps: Sequences) -> DataFrame:
-    """The true starting sum of every slice. Each pass settles at least one more per machine."""
-    slices = Window.partitionBy(*MACHINE).orderBy(SLICE_NUMBER)
-    handed_on = F.lag("sum_micros", default=0).over(slices)
-    assumed = None
-    while True:
-        ends = _walk(steps.only_cut(), assumed).where("is_last")
-        starts = checkpointed(ends.select(*SLICE, handed_on.alias("start")))
-        if assumed is not None and starts.subtract(assumed).isEmpty():
-            return starts
-        assumed = starts
+    """The true starting sum of every slice of the machines that are cut."""
+    is_last = is_last_row(steps.window()).alias("is_last")
+    rows = steps.only_cut().rows.select(*SLICE, "step", "limit", is_last)
+    slice_columns = f"{KEY_NUMBER} long, {SLICE_NUMBER} int"
+    maps = rows.mapInArrow(_map_slices, f"{slice_columns}, pieces array<array<long>>")
+    in_order = maps.repartition(KEY_NUMBER).sortWithinPartitions(*SLICE)
+    return checkpointed(in_order.mapInArrow(_chain_maps, f"{slice_columns}, start long"))
 
 
 def track_drift(

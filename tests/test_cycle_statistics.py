@@ -1,6 +1,7 @@
 """Drift, baselines and sketches against plain loops and exact counts."""
 
 from decimal import Decimal
+from random import Random
 
 import pytest
 
@@ -10,6 +11,7 @@ from linemetrics.plans import cycles, downtime, streams
 from linemetrics.plans.downtime_sql import EXACT_ACTIVE_MACHINES_SQL
 from linemetrics.plans.shared_sql import VALID
 from linemetrics.schemas import MACHINE
+from linemetrics.session import setting
 from tests import brute_force
 from tests.builders import event, frame, values
 from tests.compare import rows_of, sql_rows
@@ -31,6 +33,25 @@ def test_drift_is_exact_when_the_sum_never_forgets_its_start(small_slices):
     assert [event_id for event_id, _ in expected] == [15, 31]
 
 
+@pytest.mark.parametrize("times", [["20.01"], ["1", "14", "15", "17.5", "19.99", "140"]])
+def test_a_machine_in_64_slices_is_walked_twice(spark, small_slices, monkeypatch, times):
+    random, walks = Random(1), []
+    events = [event(n, cycle=random.choice(times)) for n in range(1280)]
+    rows = frame(events)
+    map_in_arrow = type(rows).mapInArrow
+
+    def counted(walked, *arguments):
+        walks.append("step" in walked.columns)
+        return map_in_arrow(walked, *arguments)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", counted)
+    with setting(spark, "spark.sql.shuffle.partitions", 16):
+        tracked = drift.track_drift(rows)
+    assert (tracked.where("is_last").count(), sum(walks)) == (64, 2)
+    found = values(drift.drift_alerts(tracked), "event_id", "excess_sec")
+    assert found == brute_force.drift_alerts(events)
+
+
 def test_baselines_match_a_loop(spark, data_dir):
     running = "FROM machine_telemetry WHERE status_code = 1 AND cycle_time_sec > 0"
     machines = brute_force.grouped(sql_rows(data_dir, running), *MACHINE)
