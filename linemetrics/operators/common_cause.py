@@ -4,21 +4,28 @@ A power cut stops thousands of machines at once, and pairing them up would take
 machines meet directly only in quiet seconds, where each has a bounded number of partners. Crowded
 seconds are handled just as exactly through cohorts: machines that broke down in the same crowded
 seconds and need the same overlap are interchangeable there, and one of them stands for all.
+
+Seconds stay rows, or blocks of a fixed size, so a machine that keeps failing spreads over tasks.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemetrics.functions.events import is_breakdown
 from linemetrics.operators.components import both_ways, connected_components
-from linemetrics.operators.keys import duplicate_keys, measured_side
+from linemetrics.operators.keys import duplicate_keys, measured_side, with_unique_ids
+from linemetrics.operators.scans import Total
+from linemetrics.operators.sequences import Sequences
 from linemetrics.schemas import MACHINE
 from linemetrics.session import checkpointed, shuffle_partitions
+from linemetrics.sources.files import written_out
 
-_COHORT = ["needed", "crowded_seconds"]
+# The digest has 128 bits and stands for the set of a machine's crowded seconds.
+_COHORT = ["needed", "crowded", "digest"]
 _SALTS = 8
+_BLOCK_SECONDS = 256
 
 
 def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
@@ -27,10 +34,26 @@ def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
     return rows.withColumnsRenamed(renamed | {"node": "other"})
 
 
-def _missing_overlap() -> Column:
-    """How many shared seconds two sides still need beyond their crowded ones."""
-    shared = F.size(F.array_intersect("crowded_seconds", "other_crowded_seconds"))
-    return F.greatest("needed", "other_needed") - shared
+def _with_overlap(pairs: DataFrame, seconds: DataFrame) -> DataFrame:
+    """Add the ``overlap`` of each pair: how many of these crowded seconds both its sides have.
+
+    The side with fewer seconds asks for each of its own whether the other side has it too.
+    """
+    pairs = checkpointed(pairs)
+    is_smaller = F.col("crowded") <= F.col("other_crowded")
+    sides = pairs.select(
+        "node",
+        "other",
+        F.when(is_smaller, F.col("node")).otherwise(F.col("other")).alias("asking"),
+        F.when(is_smaller, F.col("other")).otherwise(F.col("node")).alias("asked"),
+    )
+    shared = (
+        sides.join(seconds.selectExpr("node AS asking", "second"), "asking")
+        .join(seconds.selectExpr("node AS asked", "second"), ["asked", "second"], "left_semi")
+        .groupBy("node", "other")
+        .agg(F.count("*").alias("overlap"))
+    )
+    return pairs.join(shared, ["node", "other"], "left").fillna({"overlap": 0})
 
 
 def _quiet_links(marks: DataFrame, machines: DataFrame) -> DataFrame:
@@ -42,15 +65,34 @@ def _quiet_links(marks: DataFrame, machines: DataFrame) -> DataFrame:
         .groupBy("node", "other")
         .count()
     )
-    return (
+    needed = F.greatest("needed", "other_needed")
+    possible = (
         meetings.join(machines, "node")
         .join(_as_other(machines), "other")
-        .where(_missing_overlap().between(1, F.col("count")))
-        .select("node", "other")
+        .where(F.col("count") + F.least("crowded", "other_crowded") >= needed)
+    )
+    measured = _with_overlap(possible, marks.where("is_crowded"))
+    missing = needed - F.col("overlap")
+    return measured.where(missing.between(1, F.col("count"))).select("node", "other")
+
+
+def _shareable_seconds(marks: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Each cohort's crowded seconds in which another cohort, large enough to link to it, has part.
+
+    So the seconds of a machine that fails far more often than any other all drop out here.
+    """
+    seconds = marks.where("is_crowded").join(cohorts, "node")
+    by_size = F.row_number().over(Window.partitionBy("second").orderBy(F.desc("crowded")))
+    runners_up = (
+        seconds.select("second", F.col("crowded").alias("runner_up"), by_size.alias("rank"))
+        .where(F.col("rank") == 2)
+        .drop("rank")
     )
+    shareable = seconds.join(measured_side(runners_up), "second").where("runner_up >= needed")
+    return checkpointed(shareable.select("node", "cohort", "needed", "crowd", "second"))
 
 
-def _signatures(cohorts: DataFrame, min_shared: int) -> DataFrame:
+def _signatures(seconds: DataFrame, min_shared: int) -> DataFrame:
     """Couples of each cohort's seconds, chosen so that linked cohorts have one in common.
 
     In a large fleet, strangers often share one second but hardly ever two. Seconds are sorted by
@@ -58,45 +100,69 @@ def _signatures(cohorts: DataFrame, min_shared: int) -> DataFrame:
     two shared ones. The steps between these cannot all be long, so for one of them both cohorts
     stay within twice their average step. Couples further apart are not needed.
     """
-    left_out = max(min_shared - 2, 0)
-    rarest = F.slice("crowded_seconds", 1, F.size("crowded_seconds") - left_out)
-    steps = F.greatest(F.col("needed") - left_out - 1, F.lit(1))
-    reach = F.ceil(2 * F.size("rarest") / steps).cast("int")
-    followers = F.slice("rarest", F.col("place") + 2, reach) if min_shared > 1 else F.array("first")
+    if min_shared < 2:
+        return seconds.select("cohort", F.col("second").alias("signature"))
+    left_out = min_shared - 2
+    kept = F.count("*") - left_out
+    reach = F.ceil(2 * kept / (F.col("needed") - left_out - 1))
+    sizes = seconds.groupBy("cohort", "needed").agg(kept.alias("kept"), reach.alias("reach"))
+    sizes = sizes.where(F.col("kept") + left_out >= F.col("needed")).drop("needed")
+
+    by_crowd = Sequences.of(seconds.drop("node", "needed"), ["cohort"], ["crowd", "second"])
+    blocks = checkpointed(
+        by_crowd.scan(place=Total(F.lit(1)))
+        .rows.join(measured_side(sizes), "cohort")
+        .where("place <= kept")
+        .withColumn("reach", F.least("reach", "kept"))
+        .groupBy("cohort", "reach", F.expr(f"(place - 1) DIV {_BLOCK_SECONDS}").alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "second")))["second"].alias("seconds"))
+    )
+    ahead = F.explode(F.sequence(F.lit(0), F.ceil(F.col("reach") / _BLOCK_SECONDS)))
+    # The places, within the block ahead, of the first and last second that may follow.
+    offset = F.col("place") - F.col("ahead") * _BLOCK_SECONDS
+    nearest, farthest = F.greatest(offset + 1, F.lit(0)), offset + F.col("reach")
+    count = F.greatest(F.least(farthest - nearest + 1, F.lit(_BLOCK_SECONDS)), F.lit(0))
+    followers = F.slice("following", (nearest + 1).cast("int"), count.cast("int"))
     return (
-        cohorts.repartition(shuffle_partitions(cohorts.sparkSession), "node")
-        .withColumn("rarest", rarest)
-        .select("node", "needed", "rarest", F.posexplode("rarest").alias("place", "first"))
-        .select("node", "first", F.explode(followers).alias("follower"))
-        .select("node", F.xxhash64("first", "follower").alias("signature"))
+        blocks.withColumn("ahead", ahead)
+        .withColumn("block", F.col("block") + F.col("ahead"))
+        .repartition(shuffle_partitions(seconds.sparkSession), "cohort", "block")
+        .join(blocks.selectExpr("cohort", "block", "seconds AS following"), ["cohort", "block"])
+        .select("*", F.posexplode("seconds").alias("place", "first"))
+        .select("cohort", "first", F.explode(followers).alias("follower"))
+        .select("cohort", F.xxhash64("first", "follower").alias("signature"))
     )
 
 
-def _cohort_links(cohorts: DataFrame, min_shared: int) -> DataFrame:
+def _cohort_links(marks: DataFrame, cohorts: DataFrame, min_shared: int) -> DataFrame:
     """The different cohorts that crowded seconds alone link, once each, with their sizes."""
-    signatures = _signatures(cohorts, min_shared)
+    seconds = _shareable_seconds(marks, cohorts)
+    signatures = written_out(_signatures(seconds, min_shared), "signatures")
     repeated = measured_side(duplicate_keys(signatures, ["signature"]))
     probes = checkpointed(signatures.join(repeated, "signature", "left_semi"))
-    salted = probes.withColumn("salt", F.pmod(F.hash("node"), F.lit(_SALTS)))
+    salted = probes.withColumn("salt", F.pmod(F.hash("cohort"), F.lit(_SALTS)))
     copied = probes.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return (
+    needed = F.greatest("needed", "other_needed")
+    possible = (
         salted.join(_as_other(copied, "signature", "salt"), ["signature", "salt"])
-        .where(F.col("node") < F.col("other"))
-        .select("node", "other")
+        .where(F.col("cohort") < F.col("other_cohort"))
+        .select("cohort", "other_cohort")
         .distinct()
-        .join(cohorts, "node")
-        .join(_as_other(cohorts), "other")
-        .where(_missing_overlap() <= 0)
-        .select("node", "other", "size", "other_size")
+        .join(cohorts, "cohort")
+        .join(_as_other(cohorts), "other_cohort")
+        .where(F.least("crowded", "other_crowded") >= needed)
     )
+    linked = _with_overlap(possible, seconds).where(F.col("overlap") >= needed)
+    return linked.select("node", "other", "size", "other_size")
 
 
-def _crowded_links(machines: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
+def _crowded_links(
+    marks: DataFrame, machines: DataFrame, min_shared: int
+) -> tuple[DataFrame, DataFrame]:
     """Edges that connect what crowded seconds link, and each machine's count of such ``links``."""
-    cohorts = checkpointed(
-        machines.groupBy(*_COHORT).agg(F.min("node").alias("node"), F.count("*").alias("size"))
-    )
-    linked = checkpointed(_cohort_links(cohorts, min_shared))
+    cohorts = machines.groupBy(*_COHORT).agg(F.min("node").alias("node"), F.count("*").alias("size"))
+    cohorts = checkpointed(with_unique_ids(cohorts, "cohort", ["node"], after=0))
+    linked = checkpointed(_cohort_links(marks, cohorts, min_shared))
     partners = (
         cohorts.selectExpr("node", "size - 1 AS links")
         .union(linked.select("node", "other_size"))
@@ -150,18 +216,19 @@ def common_cause_groups(
         "is_crowded", F.col("crowd") > max_quiet_crowd
     )
     needed = F.greatest(F.ceil(F.count("*") * min_share), F.lit(max(min_shared, 1)))
-    crowded = F.collect_list(F.when(F.col("is_crowded"), F.struct("crowd", "second")))
+    hashes = (F.when(F.col("is_crowded"), F.xxhash64(F.lit(seed), "second")) for seed in (1, 2))
     machines = checkpointed(
         marks.groupBy("node").agg(
             needed.cast("int").alias("needed"),
-            F.sort_array(crowded)["second"].alias("crowded_seconds"),
+            F.count_if("is_crowded").alias("crowded"),
+            F.array(*map(F.bit_xor, hashes)).alias("digest"),
         )
     )
 
     edges = checkpointed(_quiet_links(marks, machines))
     links = both_ways(edges).select("node", F.lit(1).alias("links"))
-    often_crowded = machines.where(F.size("crowded_seconds") >= F.col("needed"))
+    often_crowded = machines.where(F.col("crowded") >= F.col("needed"))
     if not often_crowded.isEmpty():
-        crowded_edges, crowded_links = _crowded_links(often_crowded, min_shared)
+        crowded_edges, crowded_links = _crowded_links(marks, often_crowded, min_shared)
         edges, links = edges.union(crowded_edges), links.union(crowded_links)
     return _named_groups(connected_components(edges), links)

@@ -5,9 +5,12 @@ from itertools import permutations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from linemetrics.operators import common_cause
 from linemetrics.operators.common_cause import common_cause_groups
 from linemetrics.operators.components import connected_components
+from linemetrics.sources import files
 from tests.builders import JAM, enriched, event, values
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -75,6 +78,53 @@ def test_outages_of_thousands_of_machines_are_counted_without_pairing_them():
     assert values(groups) == [(*machine, "L00000", "M", 20_000, 19_999) for machine in machines]
 
 
+def outages(spark, seconds_by_line):
+    """Breakdowns of each line's one machine in a range of seconds."""
+    ranges = [(line, seconds.start, seconds.stop - 1) for line, seconds in seconds_by_line.items()]
+    return spark.createDataFrame(ranges, "line_id string, first int, last int").selectExpr(
+        "line_id",
+        "'M' AS machine_id",
+        "'Unplanned Downtime' AS category",
+        "explode(transform(sequence(first, last), n -> timestamp_seconds(n))) AS event_time",
+    )
+
+
+@pytest.fixture
+def signature_tasks(monkeypatch):
+    """How many signatures each task has made."""
+    sizes = []
+
+    def written_out(rows, purpose):
+        sizes.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return files.written_out(rows, purpose)
+
+    monkeypatch.setattr(common_cause, "written_out", written_out)
+    return sizes
+
+
+def test_a_machine_too_large_for_any_partner_makes_no_signature(spark, signature_tasks):
+    plant = {"hot": range(100_000), "a": range(10), "b": range(3, 12)}
+    groups = common_cause_groups(outages(spark, plant), max_quiet_crowd=0)
+    assert values(groups, "line_id", "group_size") == [("a", 2), ("b", 2)]
+    assert sum(signature_tasks) < 50
+
+
+def test_the_signatures_of_large_partners_spread_over_tasks(spark, small_slices, signature_tasks):
+    plant = {"hot": range(10_000), "twin": range(12_000)}
+    groups = common_cause_groups(outages(spark, plant), min_share=Decimal("0.1"), max_quiet_crowd=0)
+    assert values(groups, "line_id", "links") == [("hot", 1), ("twin", 1)]
+    assert max(signature_tasks) < sum(signature_tasks) / 3
+
+
+def test_shared_seconds_are_found_several_blocks_apart():
+    ends = {0, 900}
+    own = {("a", "M"): set(range(1, 600)), ("b", "M"): set(range(600, 900))}
+    seconds_of = {machine: seconds | ends for machine, seconds in own.items()}
+    seconds_of |= {("c", line): seconds for (line, _), seconds in own.items()}
+    groups = common_cause_groups(breakdowns(seconds_of), 2, Decimal(0), max_quiet_crowd=0)
+    assert values(groups) == groups_from_all_pairs(seconds_of, 2, 0)
+
+
 def test_long_chains_end_up_in_one_component_each(spark):
     edges = spark.range(60_000).where("id != 299").selectExpr("id AS node", "id + 1 AS other")
     members = {}
