@@ -21,9 +21,9 @@ def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return oee.hourly_totals(read_enriched(spark, data_dir))
 
 
-def gated_hourly_oee(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_hourly_oee(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Hourly OEE after impossible cycle times have been quarantined."""
-    store = Store.scratch(Dataset(spark, data_dir))
+    store = store or Store.scratch(Dataset(spark, data_dir))
     return oee.hourly_oee(quarantine_impossible(store, read_enriched(spark, data_dir)).valid)
 
 

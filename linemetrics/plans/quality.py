@@ -11,9 +11,9 @@ from linemetrics.sources.dataset import Dataset
 from linemetrics.sources.store import Store
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store the valid and the physically impossible events apart, and return the latter."""
-    store = Store.scratch(Dataset(spark, data_dir))
+    store = store or Store.scratch(Dataset(spark, data_dir))
     return deliver_valid(store, read_enriched(spark, data_dir)).rejected
 
 
