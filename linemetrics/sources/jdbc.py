@@ -40,6 +40,7 @@ class DatabaseTable:
     JDBC passes a TIMESTAMP through the JVM's local time, in which one hour a year occurs twice. So
     a table created here also stores each instant exactly, in a column ``<name>_micros``.
     ``column_types`` replaces the standard SQL type of a column, say for long texts.
+    ``column_names`` gives the name that a column has in the database, where that differs.
     """
 
     spark: SparkSession
@@ -48,6 +49,7 @@ class DatabaseTable:
     schema: StructType
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     column_types: Mapping[str, str] = field(default_factory=dict)
+    column_names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
 
     @property
@@ -57,9 +59,9 @@ class DatabaseTable:
 
     def create(self) -> None:
         """Create the table with declared column types and its primary key, unless it exists."""
-        columns = [f"{f.name} {self._sql_type(f)}" for f in self.schema]
+        columns = [f"{self._named(f.name)} {self._sql_type(f)}" for f in self.schema]
         columns += [f"{f.name}_micros BIGINT" for f in self.schema if f.dataType == INSTANT]
-        columns += [f"PRIMARY KEY ({self.key})"]
+        columns += [f"PRIMARY KEY ({self._named(self.key)})"]
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.properties))
@@ -73,9 +75,9 @@ class DatabaseTable:
         finally:
             connection.close()
 
-    def read(self) -> DataFrame:
-        """All rows, fetched over several connections by ranges of their key."""
-        return self._read(*self._key_range())
+    def read(self, after: int | None = None) -> DataFrame:
+        """All rows, or those with a key above ``after``, fetched in parallel by ranges of keys."""
+        return self._read(*self._key_range(after))
 
     def append(self, rows: DataFrame, attempts: int = 3) -> None:
         """Insert the rows whose key the table lacks, each exactly once.
@@ -90,6 +92,9 @@ class DatabaseTable:
                 if not attempts_left:
                     raise
 
+    def _named(self, column: str) -> str:
+        return self.column_names.get(column, column)
+
     def _sql_type(self, column: StructField) -> str:
         standard = _SQL_TYPES.get(column.dataType, column.dataType.simpleString())
         return self.column_types.get(column.name, standard)
@@ -101,14 +106,17 @@ class DatabaseTable:
         exact = {f"{name}_micros": F.unix_micros(name) for name in self._exact_times()}
         # Each connection fills its own range of the key's index, in order.
         in_ranges = rows.withColumns(exact).repartitionByRange(self.connections, self.key)
-        writer = in_ranges.sortWithinPartitions(self.key).write.option("batchsize", 10_000)
+        named = in_ranges.sortWithinPartitions(self.key).withColumnsRenamed(dict(self.column_names))
+        writer = named.write.option("batchsize", 10_000)
         writer.jdbc(self.url, self.name, "append", dict(self.properties))
 
     def _reader(self, **options: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, **self.properties, **options)
 
-    def _key_range(self) -> tuple[int | None, int | None]:
-        ends = (f"SELECT {end}({self.key}) AS id FROM {self.name}" for end in ("MIN", "MAX"))
+    def _key_range(self, after: int | None = None) -> tuple[int | None, int | None]:
+        key = self._named(self.key)
+        rows = self.name if after is None else f"{self.name} WHERE {key} > {after:d}"
+        ends = (f"SELECT {end}({key}) AS id FROM {rows}" for end in ("MIN", "MAX"))
         ids = self._reader(query=" UNION ALL ".join(ends)).load()
         return tuple(ids.agg(F.min("id"), F.max("id")).first())
 
@@ -118,11 +126,12 @@ class DatabaseTable:
         return [name for name in self.schema.names if f"{name}_micros" in stored]
 
     def _read(self, lowest: int | None, highest: int | None) -> DataFrame:
-        zoneless = (f"{f.name} TIMESTAMP_NTZ" for f in self.schema if f.dataType == UTC_TIME)
+        times = (self._named(f.name) for f in self.schema if f.dataType == UTC_TIME)
+        zoneless = (f"{name} TIMESTAMP_NTZ" for name in times)
         reader = self._reader(dbtable=self.name, fetchsize="10000", customSchema=",".join(zoneless))
         if lowest is not None:
             reader = reader.options(
-                partitionColumn=self.key,
+                partitionColumn=self._named(self.key),
                 lowerBound=lowest,
                 upperBound=highest,
                 numPartitions=self.connections,
@@ -131,4 +140,7 @@ class DatabaseTable:
             name: F.coalesce(F.timestamp_micros(f"{name}_micros"), name)
             for name in self._exact_times()
         }
-        return conform(reader.load().withColumns(exact), self.schema)
+        rows = reader.load().withColumnsRenamed({self._named(n): n for n in self.column_names})
+        # The database applies this filter. It also leaves out rows that arrive during the read.
+        in_range = rows.where(F.col(self.key).between(lowest, highest))
+        return conform(in_range.withColumns(exact), self.schema)

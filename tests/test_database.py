@@ -25,6 +25,20 @@ def test_appending_again_keeps_the_stored_rows(database):
     assert values(database.read()) == values(frame([*example_events(), event(19)]))
 
 
+def test_a_cursor_is_applied_by_the_database_and_columns_may_have_other_names(spark, capsys):
+    names = {"event_id": "serial_no", "event_time": "taken_at"}
+    url = configured_url(spark)
+    table = DatabaseTable(spark, url, "readings", EVENTS, column_names=names, connections=3)
+    table.create()
+    table.append(frame(example_events()))
+    news = table.read(after=12)
+    assert values(news) == values(frame(example_events()[12:]))
+    assert news.rdd.getNumPartitions() == 3
+    news.explain("formatted")
+    assert "*GreaterThanOrEqual(SERIAL_NO,13)" in capsys.readouterr().out
+    assert table.read(after=18).isEmpty()
+
+
 def test_an_append_that_fails_after_some_commits_is_completed(database, monkeypatch):
     insert = DatabaseTable._insert_missing
 
