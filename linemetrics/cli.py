@@ -13,12 +13,13 @@ from linemetrics.jobs import ingest, publish, summary
 from linemetrics.jobs.bootstrap import bootstrap
 from linemetrics.jobs.full_run import run_everything
 from linemetrics.plans.catalog import named_queries
-from linemetrics.session import build_session
+from linemetrics.session import build_session, cached
 from linemetrics.sources.dataset import EVENT_TABLE, Dataset
 from linemetrics.sources.jdbc import DatabaseTable
 from linemetrics.sources.store import Store
 from linemetrics.streaming import activity, drift, live_state, monitor, periodic, recovery, totals
 from linemetrics.streaming.ingest import start_feed_append, start_message_ingest
+from linemetrics.streaming.runner import ATTEMPTS, keep_running
 
 logger = logging.getLogger("linemetrics")
 
@@ -84,6 +85,13 @@ def _ingest(args: Namespace) -> None:
     logger.info("stored %d events", ingest.ingest_messages(store, messages).count())
 
 
+def _insert(args: Namespace) -> None:
+    """store typed readings under new ids, with defaults for the columns that they lack"""
+    store = _store(args)
+    readings = store.spark.read.parquet(args.readings)
+    logger.info("stored %d events", ingest.append_readings(store, readings).count())
+
+
 def _backfill(args: Namespace) -> None:
     """insert a bulk export of events"""
     store = _store(args)
@@ -126,7 +134,7 @@ def _stream(args: Namespace) -> None:
         reader = store.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         rows = reader.parquet(args.source)
     timing = {"every": args.every} if args.once or args.every is not None else {}
-    start(store, rows, **timing).awaitTermination()
+    keep_running(partial(start, store, rows, **timing), args.attempts)
 
 
 def _run_all(args: Namespace) -> None:
@@ -135,19 +143,29 @@ def _run_all(args: Namespace) -> None:
     _show(run_everything(Dataset(store.spark, args.data), store))
 
 
+def _database(args: Namespace) -> DatabaseTable:
+    options = {"column_names": dict(args.column), "connections": args.connections}
+    return DatabaseTable(_session(), args.url, args.table, schemas.EVENTS, **options)
+
+
 def _to_database(args: Namespace) -> None:
     """append the stored events to a relational table"""
-    store = _store(args)
-    database = DatabaseTable(store.spark, args.url, args.table, schemas.EVENTS)
+    database = _database(args)
     database.create()
-    database.append(store.events.read())
+    database.append(_store(args).events.read())
 
 
 def _from_database(args: Namespace) -> None:
     """store the new events of a relational table"""
     store = _store(args)
-    events = DatabaseTable(store.spark, args.url, args.table, schemas.EVENTS).read()
-    logger.info("stored %d events", ingest.append_events(store, events).count())
+    cursor = (store.events.highest_id("event_id") or None) if args.after is None else args.after
+    with cached(_database(args).read(cursor)) as events:
+        logger.info("stored %d events", ingest.append_events(store, events).count())
+
+
+def _renaming(text: str) -> tuple[str, str]:
+    ours, theirs = text.split("=")
+    return ours, theirs
 
 
 def _seconds(text: str) -> timedelta:
@@ -176,6 +194,7 @@ def _parser() -> ArgumentParser:
 
     command("bootstrap", _bootstrap)
     command("ingest", _ingest).add_argument("messages", help="Parquet data of gateway messages")
+    command("insert", _insert).add_argument("readings", help="Parquet data of typed readings")
     options = command("backfill", _backfill)
     options.add_argument("export", help="Parquet data of the export")
     options.add_argument("--name", required=True, help="a name that no other export has")
@@ -188,6 +207,7 @@ def _parser() -> ArgumentParser:
     options = command("stream", _stream)
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("--source", help="folder where files arrive; by default the event table")
+    options.add_argument("--attempts", type=int, default=ATTEMPTS, help="tries per micro-batch")
     timing = options.add_mutually_exclusive_group()
     timing.add_argument("--every", **every)
     timing.add_argument("--once", action="store_true", help="work off what is there, then stop")
@@ -196,6 +216,16 @@ def _parser() -> ArgumentParser:
         options = command(name, run)
         options.add_argument("--url", required=True, help="JDBC address")
         options.add_argument("--table", default=EVENT_TABLE)
+        options.add_argument("--connections", type=int, default=DatabaseTable.connections)
+        options.add_argument(
+            "--column",
+            type=_renaming,
+            action="append",
+            default=[],
+            metavar="OURS=THEIRS",
+            help="a column that has another name in the database",
+        )
+    options.add_argument("--after", type=int, help="an id; by default the highest stored one")
     return parser
 
 
@@ -206,7 +236,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         args.run(args)
-    except summary.LoadRejected as rejection:
+    except (summary.LoadRejected, ingest.ConstraintError) as rejection:
         logger.error("%s", rejection)
         return 1
     return 0

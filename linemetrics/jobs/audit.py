@@ -2,8 +2,10 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemetrics.functions.clock import utc_time
@@ -25,7 +27,6 @@ def audited(
     def log(status: str, rows_processed: int, error: str | None, name: str | None) -> None:
         end = utc_time(datetime.now(UTC))
         entry = {
-            "log_id": F.lit(runs.highest_id("log_id") + 1),
             "job_name": F.lit(job_name),
             "start_time": utc_time(start),
             "end_time": end,
@@ -34,7 +35,7 @@ def audited(
             "error_message": F.lit(error),
             "created_at": end,
         }
-        runs.append(runs.folder.spark.range(1, numPartitions=1).withColumns(entry), name)
+        _append_entry(runs, runs.folder.spark.range(1, numPartitions=1).withColumns(entry), name)
         logger.info("%s: %s, %d rows", job_name, status, rows_processed)
 
     try:
@@ -44,3 +45,12 @@ def audited(
         raise
     log(SUCCESS, rows_processed, None, run_name)
     return rows_processed
+
+
+def _append_entry(runs: AppendTable, entry: DataFrame, run_name: str | None) -> None:
+    """An entry's append is named after its id, so of two jobs that race only one gets that id."""
+    while run_name is None or all(runs.record(n).get("run") != run_name for n in runs.appends()):
+        log_id = runs.highest_id("log_id") + 1
+        with suppress(FileExistsError):
+            runs.claim(entry.withColumn("log_id", F.lit(log_id)), f"log-{log_id}", run=run_name)
+            return

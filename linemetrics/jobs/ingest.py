@@ -40,8 +40,12 @@ def ingest_messages(store: Store, messages: DataFrame) -> DataFrame:
     Both tables keep the message id, and a message found in either is passed over. That alone makes
     redeliveries, reruns and a stop between the two writes harmless.
     """
-    quarantine, stored = refused_messages(store), store.events.read()
-    handled = stored.select("message_id").union(quarantine.read().select("message_id"))
+    quarantine = refused_messages(store)
+
+    def handled(column: str, lowest: int | None, highest: int | None) -> DataFrame:
+        stored = store.events.read_between(column, lowest, highest).select(column)
+        return stored.union(quarantine.read_between(column, lowest, highest).select(column))
+
     seen = stored_ids(messages, handled, "message_id")
     # Parsing costs far more than reading, so a few small files are spread over all cores first.
     cores = store.spark.sparkContext.defaultParallelism
@@ -75,7 +79,7 @@ def append_readings(store: Store, readings: DataFrame) -> DataFrame:
     omitted = {name: value for name, value in defaults.items() if name not in readings.columns}
     rows = checkpointed(readings.withColumns(omitted | {"row_id": F.monotonically_increasing_id()}))
     events = with_rising_ids(rows, "event_id", "row_id", store.events.highest_id("event_id"))
-    screened = screen_backfill(events, store.events.read(), store.status_lookup())
+    screened = screen_backfill(events, store.events.read_between, store.status_lookup())
     if example := screened.dropna(subset=["reason"]).first():
         raise ConstraintError(f"no reading was stored, because of {example['reason']}")
     return _append(store, events)
@@ -83,12 +87,12 @@ def append_readings(store: Store, readings: DataFrame) -> DataFrame:
 
 def append_events(store: Store, events: DataFrame) -> DataFrame:
     """Store those of the ``events``, which have unique ids, that are new, and return them."""
-    return _append(store, not_stored(events, store.events.read(), "event_id"))
+    return _append(store, not_stored(events, store.events.read_between, "event_id"))
 
 
 def unseen_in_feed(store: Store, feed: DataFrame) -> DataFrame:
     """The events of an at-least-once feed that are not stored yet, each once."""
-    seen = stored_ids(feed, store.events.read(), "event_id")
+    seen = stored_ids(feed, store.events.read_between, "event_id")
     return first_deliveries(feed).join(seen, "event_id", "left_anti")
 
 
@@ -104,7 +108,8 @@ def backfill(store: Store, staging: DataFrame, export: str) -> DataFrame:
     the rows that the first run inserted as clashes.
     """
     is_refused = F.col("reason").isNotNull()
-    with cached(screen_backfill(staging, store.events.read(), store.status_lookup())) as screened:
+    screened = screen_backfill(staging, store.events.read_between, store.status_lookup())
+    with cached(screened):
         refused = screened.where(is_refused).withColumn("export", F.lit(export))
         refused_export_rows(store).append(refused, name=export)
         return _append(store, screened.where(~is_refused))

@@ -1,18 +1,18 @@
 """The monitor: classifies each event once, and remembers its cursor and every machine's streak."""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
-from itertools import accumulate
+from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemetrics.operators.alerts import SPIKE_THRESHOLD, classify, with_streaks
 from linemetrics.operators.events import enrich
+from linemetrics.operators.keys import broadcast_if_few
 from linemetrics.operators.sequences import key_sizes
 from linemetrics.schemas import INSTANT, INT, LONG, MACHINE, TEXT, declare
+from linemetrics.session import cached
 from linemetrics.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -37,6 +37,7 @@ class Progress:
     received: int = 0
     classified: int = 0
     last_batch: str | None = None
+    last_append: int | None = None
 
     @property
     def skipped(self) -> int:
@@ -55,17 +56,19 @@ def _cursor_at(start: Start, store: Store) -> int:
     return _BEFORE_ALL_IDS if start == "earliest" else int(start)
 
 
-def _cursor_by_delivery(cursor: int, highest_ids: Mapping[int, int]) -> Column:
-    """The cursor that a row's delivery meets, given each delivery's highest id in their order."""
-    cursors = accumulate(highest_ids.values(), max, initial=cursor)
-    cases = " ".join(f"WHEN {number} THEN {met}" for number, met in zip(highest_ids, cursors))
-    return F.expr(f"CASE batch_no {cases} END") if cases else F.lit(cursor)
+def _cursor_by_delivery(feed: DataFrame, cursor: int) -> DataFrame:
+    """One row per ``batch_no``, with the ``cursor`` that the deliveries before it leave."""
+    earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    met = F.greatest(F.max("highest_id").over(earlier), F.lit(cursor))
+    deliveries = feed.groupBy("batch_no").agg(F.max("event_id").alias("highest_id"))
+    return deliveries.select("batch_no", met.alias("cursor"))
 
 
 class Monitor:
-    """Appends classified events to the ``alerts`` table of a store.
+    """Appends classified events to the table ``<name>/alerts`` of a store.
 
-    ``start`` counts the first time only, so a restart does not move the position.
+    The name comes from ``job`` and ``start``, and monitors of different names share nothing.
+    ``start`` is looked up the first time only, so a restart does not move the position.
 
     Streaks live in a table rather than in streaming state, which would walk all events of a
     machine in one task. A step stores its alerts under its number and then the streaks and progress
@@ -73,13 +76,18 @@ class Monitor:
     """
 
     def __init__(
-        self, store: Store, start: Start = "earliest", threshold: int = SPIKE_THRESHOLD
+        self,
+        store: Store,
+        start: Start = "earliest",
+        job: str = "monitor",
+        threshold: int = SPIKE_THRESHOLD,
     ) -> None:
+        self.name = job if start == "earliest" else f"{job}_from_{start}"
         self._store = store
         self._threshold = threshold
-        self._streaks = store.versioned_table("defect_streaks", STREAKS)
-        self.alerts = store.append_table("alerts", ALERTS)
-        position = store.job_folder("monitor") / "start.json"
+        self._streaks = store.versioned_table(f"{self.name}/defect_streaks", STREAKS)
+        self.alerts = store.append_table(f"{self.name}/alerts", ALERTS)
+        position = store.job_folder(self.name) / "start.json"
         self.start_position: int = position.remember(lambda: _cursor_at(start, store))
 
     def progress(self) -> Progress:
@@ -87,19 +95,16 @@ class Monitor:
         return Progress(**{"cursor": self.start_position, **self._streaks.notes()})
 
     def catch_up(self) -> None:
-        """Classify the stored events above the cursor."""
-        is_unseen = F.col("event_id") > self.progress().cursor
-        self.watch_events(self._store.events.read().where(is_unseen))
+        """Take one step over the events that have been stored since the last call."""
+        before = self._resume()
+        events, last_append = self._store.events.read_since(before.last_append)
+        self._watch(replace(before, last_append=last_append), events)
 
     def watch_events(self, events: DataFrame, batch: str | None = None) -> None:
         """Take one step over events with unique ids. Repeating a named ``batch`` does nothing."""
         before = self._resume()
-        if batch is not None and batch == before.last_batch:
-            return
-        known = enrich(events, self._store.status_lookup()).withColumn("batch_no", F.lit(None))
-        received, busiest = key_sizes(known, MACHINE)
-        fresh = known.where(F.col("event_id") > before.cursor)
-        self._conclude(before, self._store_alerts(before, fresh, busiest), received, batch)
+        if batch is None or batch != before.last_batch:
+            self._watch(replace(before, last_batch=batch), events)
 
     def watch_feed(self, feed: DataFrame, batch: str | None = None) -> None:
         """Take one step over whole deliveries of a feed, as if they had come one at a time.
@@ -110,37 +115,41 @@ class Monitor:
         before = self._resume()
         if batch is not None and batch == before.last_batch:
             return
-        known = enrich(feed, self._store.status_lookup())
-        per_delivery = known.groupBy("batch_no").agg(F.max("event_id"), F.count("*"))
-        deliveries = sorted(per_delivery.collect())
-        received = sum(count for _, _, count in deliveries)
-        cursor = _cursor_by_delivery(before.cursor, {n: top for n, top, _ in deliveries})
-        fresh = known.where(F.col("event_id") > cursor).dropDuplicates(["event_id"])
-        self._conclude(before, self._store_alerts(before, fresh, received), received, batch)
+        with cached(enrich(feed, self._store.status_lookup())) as known:
+            received, deliveries = known.agg(F.count("*"), F.count_distinct("batch_no")).first()
+            cursors = broadcast_if_few(_cursor_by_delivery(known, before.cursor), deliveries)
+            fresh = known.join(cursors, "batch_no").where("event_id > cursor")
+            self._store_alerts(before, fresh.dropDuplicates(["event_id"]), received)
+        self._conclude(replace(before, last_batch=batch), received)
+
+    def _watch(self, before: Progress, events: DataFrame) -> None:
+        events = events.where(F.col("event_id") > self.start_position)
+        with cached(enrich(events, self._store.status_lookup())) as known:
+            received, busiest = key_sizes(known, MACHINE)
+            fresh = known.where(F.col("event_id") > before.cursor)
+            self._store_alerts(before, fresh.withColumn("batch_no", F.lit(None)), busiest)
+        self._conclude(before, received)
 
     def _resume(self) -> Progress:
         """The progress once a step that stopped after storing its alerts has been finished."""
         before = self.progress()
-        if not self.alerts.location_of(before.next_step).exists():
-            return before
-        stored = self.alerts.read_appends([before.next_step])
-        return self._conclude(before, stored, received=0, batch=before.last_batch)
+        is_open = self.alerts.location_of(before.next_step).exists()
+        return self._conclude(before, received=0) if is_open else before
 
-    def _store_alerts(self, before: Progress, fresh: DataFrame, max_key_rows: int) -> DataFrame:
+    def _store_alerts(self, before: Progress, fresh: DataFrame, max_key_rows: int) -> None:
         streaks = with_streaks(fresh, self._streaks.read(), max_key_rows)
-        return self.alerts.append(classify(streaks, self._threshold), name=before.next_step)
-
-    def _conclude(
-        self, before: Progress, alerts: DataFrame, received: int, batch: str | None
-    ) -> Progress:
-        count, newest = alerts.selectExpr("count(*)", "max(event_id)").first()
-        after = Progress(
-            cursor=newest if count else before.cursor,
+        self.alerts.claim(classify(streaks, self._threshold), before.next_step)
+
+    def _conclude(self, before: Progress, received: int) -> Progress:
+        written = self.alerts.record(before.next_step)
+        after = replace(
+            before,
+            cursor=written["event_id"][1] if written["rows"] else before.cursor,
             steps=before.steps + 1,
             received=before.received + received,
-            classified=before.classified + count,
-            last_batch=batch,
+            classified=before.classified + written["rows"],
         )
+        alerts = self.alerts.read_appends([before.next_step])
         latest = (F.expr(f"max_by({name}, event_id) AS {name}") for name in ("event_id", "streak"))
         known = self._streaks.read().union(alerts.select(*STREAKS.names))
         open_streaks = known.groupBy(*MACHINE).agg(*latest).where("streak > 0")

@@ -1,5 +1,6 @@
 """Reports written to the store, where a dashboard or a mailing can pick them up."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,31 +20,47 @@ _RANKED_BY = {
     "line_benchmark": ["avg_oee", "line_id"],
 }
 
+# Stores one table, in no order, and returns it as stored.
+Write = Callable[[], DataFrame]
 
-def _publish_all(store: Store, folder: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    def publish(name: str) -> DataFrame:
-        stored = store.publish(f"{folder}/{name}", tables[name])
-        return reports.highest_first(stored, *_RANKED_BY[name]) if name in _RANKED_BY else stored
 
-    writes = (partial(publish, name) for name in tables)
-    return dict(zip(tables, concurrently(store.spark, *writes)))
-
-
-def _event_panels(events: DataFrame, statuses: DataFrame) -> dict[str, DataFrame]:
+def _publish_all(store: Store, writes: dict[str, Write]) -> dict[str, DataFrame]:
+    stored = zip(writes, concurrently(store.spark, *writes.values()))
     return {
-        "machine_cards": live.health_cards(live.latest_per_machine(events, statuses)),
-        "recent_events": live.recent_events(enrich(events, statuses)),
+        name: reports.highest_first(rows, *_RANKED_BY[name]) if name in _RANKED_BY else rows
+        for name, rows in stored
     }
 
 
-def _summary_panels(summary: DataFrame) -> dict[str, DataFrame]:
-    return {"oee_trend": reports.oee_trend(summary)}
+def _whole(store: Store, folder: str, **tables: DataFrame) -> dict[str, Write]:
+    return {name: partial(store.publish, f"{folder}/{name}", rows) for name, rows in tables.items()}
+
+
+def _event_panels(store: Store, events: DataFrame, statuses: DataFrame) -> dict[str, Write]:
+    return _whole(
+        store,
+        "dashboard",
+        machine_cards=live.health_cards(live.latest_per_machine(events, statuses)),
+        recent_events=live.recent_events(enrich(events, statuses)),
+    )
+
+
+def _update_trend(store: Store) -> DataFrame:
+    """Copy the parts of the summary that have changed into the trend, which is filed alike."""
+    summary, version = store.summary, store.summary.version()
+    schema = reports.trend_points(summary.read_origin()).schema
+    trend = store.versioned_table("dashboard/oee_trend", schema, summary.dated_by, summary.buckets)
+    shown = trend.notes().get("summary_version")
+    if shown != version:
+        parts = None if shown is None else summary.changed_since(shown)
+        trend.replace(reports.trend_points(summary.read(parts)), parts, summary_version=version)
+    return trend.read()
 
 
 def refresh_dashboard(store: Store) -> dict[str, DataFrame]:
     """Publish the dashboard's three panels under ``dashboard/`` and return them by name."""
-    panels = _event_panels(store.events.read(), store.status_lookup())
-    return _publish_all(store, "dashboard", panels | _summary_panels(store.summary.read()))
+    panels = _event_panels(store, store.events.read(), store.status_lookup())
+    return _publish_all(store, panels | {"oee_trend": partial(_update_trend, store)})
 
 
 class LiveDashboard:
@@ -56,41 +73,43 @@ class LiveDashboard:
     def __init__(self, store: Store) -> None:
         self._store = store
         self._shown = store.versioned_table("dashboard/shown_events", store.events.schema)
-        self._appends: set[str] = set()
+        self._last_append: int | None = None
         self._status_version: int | None = None
         self._summary_version: int | None = None
 
     def refresh(self) -> dict[str, DataFrame]:
         """Publish the panels whose input has changed, and return these by name."""
         store, panels = self._store, {}
-        appends = store.events.appends()
         status_version, summary_version = store.statuses.version(), store.summary.version()
-        if status_version != self._status_version:
-            panels |= self._show(store.events.read())
-        elif appends != self._appends:
-            news = store.events.read_appends(appends - self._appends)
+        seen = self._last_append if status_version == self._status_version else None
+        news, last_append = store.events.read_since(seen)
+        if seen is None:
+            panels |= self._show(news)
+        elif last_append != seen:
             # A refresh that failed halfway may have kept some of the new events already.
             panels |= self._show(self._shown.read().union(news).dropDuplicates(["event_id"]))
         if summary_version != self._summary_version:
-            panels |= _summary_panels(store.summary.read())
-        published = _publish_all(store, "dashboard", panels) if panels else {}
-        self._appends = appends
+            panels["oee_trend"] = partial(_update_trend, store)
+        published = _publish_all(store, panels) if panels else {}
+        self._last_append = last_append
         self._status_version, self._summary_version = status_version, summary_version
         return published
 
     def _show(self, events: DataFrame) -> dict[str, DataFrame]:
         statuses = self._store.status_lookup()
         self._shown.replace(live.events_on_show(enrich(events, statuses)))
-        return _event_panels(self._shown.read(), statuses)
+        return _event_panels(self._store, self._shown.read(), statuses)
 
 
 def publish_reports(store: Store) -> dict[str, DataFrame]:
     """Publish the KPI reports under ``reports/`` and return them by name."""
     events, summary = store.events.read(), store.summary.read()
-    kpis = {
-        "line_defect_rate": reports.line_defect_rate(events),
-        "downtime_loss": reports.downtime_loss(enrich(events, store.status_lookup())),
-        "hourly_report": reports.hourly_report(summary),
-        "line_benchmark": reports.line_benchmark(summary),
-    }
-    return _publish_all(store, "reports", kpis)
+    kpis = _whole(
+        store,
+        "reports",
+        line_defect_rate=reports.line_defect_rate(events),
+        downtime_loss=reports.stoppage_losses(enrich(events, store.status_lookup())),
+        hourly_report=reports.report_lines(summary),
+        line_benchmark=reports.line_benchmark(summary),
+    )
+    return _publish_all(store, kpis)

@@ -1,6 +1,6 @@
 """Loads of the hourly summary: in full, for late events only, and repeated as events come in."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from linemetrics.functions.clock import event_hour, hour_start, utc_time
 from linemetrics.functions.text import fill
 from linemetrics.jobs.audit import audited
 from linemetrics.operators.events import enrich
-from linemetrics.operators.keys import highest_id, key_filter
+from linemetrics.operators.keys import highest_id, key_filter, with_unique_ids
 from linemetrics.operators.oee import add_totals, hourly_oee, hourly_totals, with_oee
 from linemetrics.operators.summary import in_hours_of, storage_faults, upsert
 from linemetrics.schemas import EVENTS, MACHINE, MACHINE_HOUR
@@ -27,20 +27,29 @@ class LoadRejected(ValueError):
 
 
 def store_hours(summary: VersionedTable, hours: DataFrame, now: datetime) -> int:
-    """Upsert computed hours, all or none, and return their number. Only their days are written."""
-    with cached(hours):
+    """Upsert computed hours, all or none, and return their number. Only their parts are touched."""
+    version = summary.version()
+    noted_for, last_id = summary.notes().get("last_id", (None, None))
+    if noted_for != version:
+        last_id = highest_id(summary.read(), "summary_id")
+    with cached(with_unique_ids(hours, "summary_id", MACHINE_HOUR, last_id)) as numbered:
         is_unfit = F.size("faults") > 0
-        example = F.min(F.when(is_unfit, fill("{hour_bucket} {line_id}/{machine_id} {faults}")))
-        count, days, unfit, example = (
-            hours.withColumn("faults", storage_faults())
-            .agg(F.count("*"), F.collect_set(summary.day), F.count_if(is_unfit), example)
+        count, last_id, parts, unfit, example = (
+            numbered.withColumn("faults", storage_faults())
+            .agg(
+                F.count("*"),
+                F.max("summary_id"),
+                F.collect_set(summary.part),
+                F.count_if(is_unfit),
+                F.min(F.when(is_unfit, fill("{hour_bucket} {line_id}/{machine_id} {faults}"))),
+            )
             .first()
         )
         if unfit:
             raise LoadRejected(f"{unfit} of {count} hours cannot be stored, such as {example}")
         if count:
-            last_id = highest_id(summary.read(), "summary_id")
-            summary.replace(upsert(summary.read(days), hours, last_id, utc_time(now)), days)
+            merged = upsert(summary.read(parts), numbered, utc_time(now))
+            summary.replace(merged, parts, last_id=(version + 1, last_id))
     return count
 
 
@@ -74,56 +83,68 @@ def hours_touched_by(store: Store, news: DataFrame) -> DataFrame:
 class _Coverage:
     """What the summary reflects after a successful run."""
 
-    appends: set[str]
-    table_versions: tuple[int, int]
-    first_stamp: datetime
-    last_stamp: datetime
+    last_append: int
+    table_versions: list[int]
+    first_stamp: str
+    last_stamp: str
+    hours: int
 
 
 class RepeatedLoad:
     """A summary load that is run again and again, at the cost of the new events only.
 
-    Every run leaves the same measures as a full load would. The first one is a full load, and so
-    is any after the status table or the summary was changed by someone else. The others add the
-    appends since the last success to the totals of their hours, so a failed run loses nothing.
+    Every run leaves the same measures as a full load would. The first one on a store is a full
+    load, and so is any after the status table or the summary was changed by someone else. The
+    others add the appends since the last success to the totals of their hours, so a failed run
+    loses nothing. What has been covered is kept in the store, and so outlives a restart.
     """
 
     def __init__(self, store: Store) -> None:
         self._store = store
-        self._coverage: _Coverage | None = None
+        self._folder = store.job_folder("summary_loads") / "coverage"
+        self._folder.make_folder()
 
     def run(self) -> int:
         """One audited run. Returns the number of hours that have events, changed or not."""
         return audited(self._store.runs, LOAD_JOB, self._load)
 
     def _load(self) -> int:
-        store, before = self._store, self._coverage
-        appends, status_version = store.events.appends(), store.statuses.version()
-        now = datetime.now(UTC)
-        if before is None or before.table_versions != (status_version, store.summary.version()):
-            events = store.events.read_origin().union(store.events.read_appends(appends))
-            store_hours(store.summary, hourly_oee(enrich(events, store.status_lookup())), now)
-            first_stamp = now
+        store = self._store
+        step = max(map(int, filter(str.isdecimal, self._folder.values_of("step"))), default=0)
+        before = _Coverage(**(self._folder / f"step={step}").read_json()) if step else None
+        status_version = store.statuses.version()
+        if before is None or before.table_versions != [status_version, store.summary.version()]:
+            after = self._load_all()
         else:
-            first_stamp, now = before.first_stamp, max(now, before.last_stamp)
-            if appends != before.appends:
-                store_hours(store.summary, self._with_appends(appends - before.appends), now)
-        versions = (status_version, store.summary.version())
-        self._coverage = _Coverage(appends, versions, first_stamp, now)
-        return self._backed_by_events(store.summary.read()).count()
-
-    def _backed_by_events(self, hours: DataFrame) -> DataFrame:
-        """The hours stamped by these runs. The others have outlived their events."""
-        first, last = self._coverage.first_stamp, self._coverage.last_stamp
-        return hours.where(F.col("created_at").between(utc_time(first), utc_time(last)))
-
-    def _with_appends(self, names: set[str]) -> DataFrame:
+            after = self._add_appends(before)
+        after = replace(after, table_versions=[status_version, store.summary.version()])
+        if after != before:
+            (self._folder / f"step={step + 1}").write_json(asdict(after))
+        return after.hours
+
+    def _load_all(self) -> _Coverage:
+        store, now = self._store, datetime.now(UTC)
+        events, last_append = store.events.read_since(None)
+        hours = store_hours(store.summary, hourly_oee(enrich(events, store.status_lookup())), now)
+        return _Coverage(last_append, [], now.isoformat(), now.isoformat(), hours)
+
+    def _add_appends(self, before: _Coverage) -> _Coverage:
         store = self._store
-        news = store.events.read_appends(names)
-        count, days = store.events.extent_of(news)
+        news, last_append = store.events.read_since(before.last_append)
+        if last_append == before.last_append:
+            return before
+        first, last = map(datetime.fromisoformat, (before.first_stamp, before.last_stamp))
         touched = news.select(hour_start(event_hour()).alias("hour_bucket"), *MACHINE)
-        earlier = self._backed_by_events(store.summary.read(days)).join(
-            key_filter(touched, count), MACHINE_HOUR, "left_semi"
+        count, parts = store.summary.extent_of(touched)
+        # Hours that these runs did not stamp have outlived their events.
+        earlier = (
+            store.summary.read(parts)
+            .where(F.col("created_at").between(utc_time(first), utc_time(last)))
+            .join(key_filter(touched, count), MACHINE_HOUR, "left_semi")
         )
         added = hourly_totals(enrich(news, store.status_lookup()))
-        return with_oee(add_totals(earlier, added, MACHINE_HOUR))
+        now, left_alone = max(datetime.now(UTC), last), before.hours - earlier.count()
+        stored = store_hours(store.summary, with_oee(add_totals(earlier, added, MACHINE_HOUR)), now)
+        return replace(
+            before, last_append=last_append, last_stamp=now.isoformat(), hours=left_alone + stored
+        )

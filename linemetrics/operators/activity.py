@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemetrics.functions.clock import micros, period_number
+from linemetrics.functions.clock import micros, period_number, shifted
 from linemetrics.functions.events import produced_units
+from linemetrics.functions.literals import array_literal
 from linemetrics.operators.intervals import group_chains
 from linemetrics.operators.sequences import Sequences
 from linemetrics.schemas import MACHINE
@@ -37,6 +38,18 @@ def merge_sessions(pieces: DataFrame, max_pause: timedelta) -> DataFrame:
     )
 
 
+def sessions_touched(sessions: DataFrame, pieces: DataFrame, max_pause: timedelta) -> DataFrame:
+    """The sessions that :func:`merge_sessions` would join with one of the pieces."""
+    reach = pieces.select(
+        *MACHINE,
+        shifted("started_at", -micros(max_pause)).alias("reach_from"),
+        shifted("last_event_at", micros(max_pause)).alias("reach_until"),
+    )
+    same_machine = " AND ".join(f"session.{name} = piece.{name}" for name in MACHINE)
+    meets = F.expr(f"{same_machine} AND last_event_at >= reach_from AND started_at <= reach_until")
+    return sessions.alias("session").join(reach.alias("piece"), meets, "left_semi")
+
+
 def sliding_line_totals(events: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
     """Events and units per line and sliding window.
 
@@ -77,11 +90,20 @@ def silences(
     )
     if old_clock is not None:
         advances = advances.where(f"batch_no IS NOT NULL OR deadline >= {old_clock}")
-    checks = (
-        f"""WHEN deadline < {clock}
-                AND (batch_no > {number} OR next_batch_no <= {number}) IS NOT TRUE
-            THEN struct({number} AS batch_no, timestamp_micros({clock}) AS clock_time)"""
-        for number, clock in sorted(clocks.items())
+    deliveries = array_literal(
+        [{"number": number, "clock": clock} for number, clock in sorted(clocks.items())],
+        "struct<number: int, clock: long>",
+    )
+
+    def notices(delivery: Column) -> Column:
+        number = delivery["number"]
+        is_outside = (F.col("batch_no") > number) | (F.col("next_batch_no") <= number)
+        return (F.col("deadline") < delivery["clock"]) & ~is_outside.eqNullSafe(True)
+
+    noticed = advances.withColumn("noticed", F.get(F.filter(deliveries, notices), 0))
+    return noticed.where("noticed IS NOT NULL").select(
+        *MACHINE,
+        "last_seen_at",
+        F.col("noticed.number").alias("batch_no"),
+        F.timestamp_micros("noticed.clock").alias("clock_time"),
     )
-    noticed = advances.selectExpr("*", f"CASE {' '.join(checks)} END AS noticed")
-    return noticed.where("noticed IS NOT NULL").select(*MACHINE, "last_seen_at", "noticed.*")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemetrics.operators.keys import duplicate_keys, measured_side, stored_ids
+from linemetrics.operators.keys import Stored, duplicate_keys, measured_side, stored_ids
 from linemetrics.schemas import EVENTS, MACHINE, MAX_EVENT_NAME_LENGTH
 
 _REQUIRED = ["event_id", *MACHINE, "event_time", "cycle_time_sec"]
@@ -54,7 +54,7 @@ def constraint_violations(staging: DataFrame, events: DataFrame, statuses: DataF
     )
 
 
-def screen_backfill(staging: DataFrame, events: DataFrame, statuses: DataFrame) -> DataFrame:
+def screen_backfill(staging: DataFrame, events: Stored, statuses: DataFrame) -> DataFrame:
     """Add the ``reason`` for which a staging row must not be inserted, or null if it may.
 
     Of valid rows with one id the earliest wins, and a stored event wins over them all.

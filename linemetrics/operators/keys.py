@@ -1,6 +1,6 @@
 """Keys and surrogate ids, which Parquet does not look after by itself."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from linemetrics.session import checkpointed, shuffle_partitions
 # Up to this many rows of keys or statistics are sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
 
-_MAX_IDS_PER_ROW = 1000
+# Stored rows, or a function that reads those whose id in a column lies between two values.
+Stored = DataFrame | Callable[[str, int | None, int | None], DataFrame]
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
@@ -48,7 +49,7 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.dropna(subset=list(keys)).groupBy(*keys).count().where(F.col("count") > 1)
 
 
-def stored_ids(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+def stored_ids(rows: DataFrame, stored: Stored, id_column: str) -> DataFrame:
     """Ids of ``stored``, including all that ``rows`` has too, as the other side of a join.
 
     New ids mostly lie above the stored ones, so the filter on their range skips nearly all stored
@@ -56,6 +57,8 @@ def stored_ids(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
     """
     ids = F.col(id_column)
     count, lowest, highest = rows.agg(F.count(ids), F.min(ids), F.max(ids)).first()
+    if not isinstance(stored, DataFrame):
+        stored = stored(id_column, lowest, highest)
     in_range = stored.select(ids).where(ids.between(lowest, highest))
     if count > MAX_BROADCAST_ROWS:
         return in_range
@@ -63,7 +66,7 @@ def stored_ids(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
     return F.broadcast(in_range.join(F.broadcast(rows.select(id_column)), id_column, "left_semi"))
 
 
-def not_stored(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+def not_stored(rows: DataFrame, stored: Stored, id_column: str) -> DataFrame:
     """The rows whose id is absent from ``stored``."""
     return rows.join(stored_ids(rows, stored, id_column), id_column, "left_anti")
 
@@ -74,17 +77,9 @@ def highest_id(rows: DataFrame, id_column: str) -> int:
 
 
 def with_rising_ids(rows: DataFrame, name: str, order: str, after: int) -> DataFrame:
-    """Add ids above ``after`` that rise with a unique integer column, possibly with gaps.
-
-    Shifting that column takes no shuffle. Only if this would use up too many ids are the rows
-    counted off in order instead.
-    """
-    position = F.col(order)
-    count, lowest, highest = rows.agg(F.count("*"), F.min(position), F.max(position)).first()
-    if not count or highest - lowest <= count * _MAX_IDS_PER_ROW:
-        return rows.withColumn(name, position - (lowest or 0) + (after + 1))
+    """Number the rows from ``after + 1`` on, in the order of a unique integer column."""
     # A literal key would be optimised away, which turns hash joins on it into nested loops.
-    sequence = Sequences.of(rows.withColumn("_all", position * 0), ["_all"], [order])
+    sequence = Sequences.of(rows.withColumn("_all", F.col(order) * 0), ["_all"], [order])
     numbered = sequence.scan(_number=Total(F.lit(1))).rows
     return numbered.select(*rows.columns, (F.col("_number") + after).alias(name))
 

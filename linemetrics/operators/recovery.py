@@ -14,16 +14,20 @@ from linemetrics.schemas import MACHINE
 MOMENT = ["event_id", *MACHINE, "event_time"]
 
 
-def cycles_near(
-    cycles: DataFrame, breakdowns: DataFrame, breakdown_count: int, within: timedelta
+def marked_near(
+    rows: DataFrame, others: DataFrame, other_count: int, shift: timedelta
 ) -> DataFrame:
-    """A superset of the cycles that begin at most ``within`` after one of the breakdowns."""
-    period = period_number("event_time", within)
-    reach = breakdowns.select(*MACHINE, F.explode(F.array(period, period + 1)).alias("period"))
-    near = cycles.withColumn("period", period).join(
-        broadcast_if_few(reach.distinct(), 2 * breakdown_count), [*MACHINE, "period"], "left_semi"
+    """Add ``is_near``, which holds at least for rows up to ``shift`` after one of the ``others``.
+
+    A negative shift looks before them. Only events of the same machine are near each other.
+    """
+    period = period_number("event_time", abs(shift))
+    periods = F.explode(F.array(period, period + shift // abs(shift))).alias("period")
+    reach = others.select(*MACHINE, periods, F.lit(True).alias("is_near")).distinct()
+    marked = rows.withColumn("period", period).join(
+        broadcast_if_few(reach, 2 * other_count), [*MACHINE, "period"], "left"
     )
-    return near.select(*cycles.columns)
+    return marked.select(*rows.columns, F.col("is_near").isNotNull().alias("is_near"))
 
 
 def with_recoveries(breakdowns: DataFrame, cycles: DataFrame, within: timedelta) -> DataFrame:

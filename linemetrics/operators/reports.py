@@ -33,9 +33,9 @@ def machine_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def downtime_loss(enriched: DataFrame) -> DataFrame:
-    """The time each machine lost to each kind of stoppage, largest loss first."""
-    losses = (
+def stoppage_losses(enriched: DataFrame) -> DataFrame:
+    """The time each machine lost to each kind of stoppage."""
+    return (
         stoppages(enriched)
         .groupBy(*MACHINE, "status_name", "category")
         .agg(
@@ -43,7 +43,11 @@ def downtime_loss(enriched: DataFrame) -> DataFrame:
             F.sum("cycle_time_sec").alias("total_lost_time_seconds"),
         )
     )
-    return highest_first(losses, "total_lost_time_seconds", *MACHINE)
+
+
+def downtime_loss(enriched: DataFrame) -> DataFrame:
+    """The :func:`stoppage_losses`, largest first."""
+    return highest_first(stoppage_losses(enriched), "total_lost_time_seconds", *MACHINE)
 
 
 def line_benchmark(summary: DataFrame) -> DataFrame:
@@ -65,10 +69,15 @@ def summary_listing(summary: DataFrame) -> DataFrame:
 
 
 def hourly_report(summary: DataFrame) -> DataFrame:
-    """The hourly production report as it is printed, newest hour first."""
+    """The :func:`report_lines`, newest hour first."""
+    return report_lines(highest_first(summary, *MACHINE_HOUR))
+
+
+def report_lines(summary: DataFrame) -> DataFrame:
+    """The hours as the production report prints them."""
     # date_format would pass the zoneless hour through the session's zone and its clock changes.
     hour = F.substring_index(F.col("hour_bucket").cast("string"), ":", 2)
-    return highest_first(summary, *MACHINE_HOUR).select(
+    return summary.select(
         hour.alias("hour"),
         *MACHINE,
         F.col("total_produced_units").alias("produced"),
@@ -82,8 +91,13 @@ def hourly_report(summary: DataFrame) -> DataFrame:
 
 
 def oee_trend(summary: DataFrame) -> DataFrame:
-    """Each machine's OEE series for charts, newest hour first."""
-    return highest_first(summary, *MACHINE_HOUR).select(
+    """The :func:`trend_points`, newest hour first."""
+    return trend_points(highest_first(summary, *MACHINE_HOUR))
+
+
+def trend_points(summary: DataFrame) -> DataFrame:
+    """Each machine's OEE series for charts."""
+    return summary.select(
         *MACHINE_HOUR,
         *PERCENTAGES,
         "total_good_units",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linemetrics.functions.clock import event_hour
 from linemetrics.functions.reuse import reused
 from linemetrics.functions.text import labels_where
-from linemetrics.operators.keys import key_filter, with_unique_ids
+from linemetrics.operators.keys import key_filter
 from linemetrics.schemas import (
     MACHINE,
     MACHINE_HOUR,
@@ -83,10 +83,9 @@ def overlay(stored: DataFrame, computed: DataFrame) -> DataFrame:
     return _side_by_side(stored, computed).select(*MACHINE_HOUR, *_fresh_measures())
 
 
-def upsert(stored: DataFrame, computed: DataFrame, highest_id: int, now: Column) -> DataFrame:
-    """Like :func:`overlay`, for storing: hours keep their id, and computed ones are stamped."""
-    numbered = with_unique_ids(computed, "summary_id", MACHINE_HOUR, after=highest_id)
-    return _side_by_side(stored, numbered).select(
+def upsert(stored: DataFrame, computed: DataFrame, now: Column) -> DataFrame:
+    """Like :func:`overlay`, for storing: stored hours keep their id, and computed are stamped."""
+    return _side_by_side(stored, computed).select(
         *MACHINE_HOUR,
         *_fresh_measures(),
         F.coalesce("summary_id", "new_summary_id").alias("summary_id"),

@@ -67,7 +67,7 @@ def stream_monitor_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store_for(data)
     from_latest = partial(monitor.start_monitor, start="latest")
     Replay.in_parts(first_deliveries(data.feed()), "event_id").play(from_latest, store)
-    return Monitor(store).alerts.read().select(*ALERT_VIEW).drop("message")
+    return Monitor(store, "latest").alerts.read().select(*ALERT_VIEW).drop("message")
 
 
 def stream_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +78,14 @@ def stream_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     if replay.cuts:
         replay.play(from_zero, store, through=median_low(replay.cuts))
     replay.play(from_zero, store)
-    return Monitor(store).alerts.read().select(*ALERT_VIEW, "batch_no").drop("message")
+    alerts = Monitor(store, 0, monitor.FEED_JOB).alerts.read()
+    return alerts.select(*ALERT_VIEW, "batch_no").drop("message")
 
 
 def stream_breakdown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert with the lost time for every breakdown as it arrives."""
     store = _after_events(spark, data_dir, monitor.start_breakdown_alerts)
-    return monitor.read_breakdown_alerts(store)
+    return monitor.breakdown_alert_table(store).read()
 
 
 def stream_hourly_oee(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +101,7 @@ def stream_sliding_defect_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_machine_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every machine's latest event current from a feed with replays and stragglers."""
-    cores = spark.sparkContext.defaultParallelism
-    store = _after_feed(spark, data_dir, partial(live_state.start_machine_state, partitions=cores))
+    store = _after_feed(spark, data_dir, live_state.start_machine_state)
     return live_state.machine_state_table(store).read().select(*EVENT_VIEW)
 
 

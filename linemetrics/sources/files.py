@@ -61,10 +61,15 @@ class Location:
 
     def publish_as(self, target: "Location") -> None:
         """Give a finished file or folder its final name, which must still be free."""
+        if not target.exists() and self._system.rename(self._handle, target._handle):
+            # If another job made that folder at the last moment, Hadoop moves this one into it.
+            inside = target / self.path.rpartition("/")[2]
+            if not (self._system.isDirectory(target._handle) and inside.exists()):
+                return
+            self._system.rename(inside._handle, self._handle)
         if target.exists():
             raise FileExistsError(f"{target.path} was written by another job in the meantime")
-        if not self._system.rename(self._handle, target._handle):
-            raise OSError(f"could not rename {self.path} to {target.path}")
+        raise OSError(f"could not rename {self.path} to {target.path}")
 
     def read_json(self) -> Any:
         """The value stored in this file."""

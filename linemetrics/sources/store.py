@@ -1,5 +1,7 @@
 """The store: the tables through which the jobs exchange data, under one root folder."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,6 +11,11 @@ from linemetrics.sources.files import Location, scratch_folder
 from linemetrics.sources.lookups import as_lookup
 from linemetrics.sources.tables import AppendTable, Table, VersionedTable
 
+# Into how many buckets of lines a new table divides its days; by default one for every four cores.
+LINE_BUCKETS_SETTING = "spark.linemetrics.lineBuckets"
+
+_MOST_DEFAULT_BUCKETS = 256
+
 
 class Store:
     """The four core tables, the tables that jobs derive from them, and the jobs' checkpoints."""
@@ -16,11 +23,17 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root)
+        if not self.root.renames_atomically():
+            warnings.warn(f"folders in {root} are not renamed atomically; a crash can tear a write")
+        by_cores = min(max(spark.sparkContext.defaultParallelism // 4, 2), _MOST_DEFAULT_BUCKETS)
+        self.line_buckets = int(spark.conf.get(LINE_BUCKETS_SETTING, str(by_cores)))
         self.events = AppendTable(self.root / EVENT_TABLE, schemas.STORED_EVENTS, "event_time")
         self.statuses = VersionedTable(self.root / STATUS_TABLE, schemas.STATUSES)
-        self.summary = VersionedTable(self.root / SUMMARY_TABLE, schemas.SUMMARY, "hour_bucket")
+        self.summary = VersionedTable(
+            self.root / SUMMARY_TABLE, schemas.SUMMARY, "hour_bucket", self.line_buckets
+        )
         self.runs = AppendTable(self.root / RUN_TABLE, schemas.RUNS)
-        self._published: dict[str, VersionedTable] = {}
+        self._derived: dict[str, Table] = {}
 
     @classmethod
     def scratch(cls, data: Dataset, *copied: str) -> "Store":
@@ -52,25 +65,26 @@ class Store:
         self, name: str, schema: StructType, dated_by: str | None = None
     ) -> AppendTable:
         """A job's own growing table, created if it is missing."""
-        table = AppendTable(self.root / name, schema, dated_by)
-        table.create()
-        return table
+        return self._opened(name, AppendTable(self.root / name, schema, dated_by))
 
     def versioned_table(
-        self, name: str, schema: StructType, dated_by: str | None = None
+        self, name: str, schema: StructType, dated_by: str | None = None, buckets: int | None = None
     ) -> VersionedTable:
         """A job's own replaceable table, created if it is missing."""
-        table = VersionedTable(self.root / name, schema, dated_by)
-        table.create()
-        return table
+        return self._opened(name, VersionedTable(self.root / name, schema, dated_by, buckets))
 
     def publish(self, name: str, report: DataFrame) -> DataFrame:
         """Store ``report`` as the current version of table ``name``, and read it back."""
-        if name not in self._published:
-            self._published[name] = self.versioned_table(name, report.schema)
-        self._published[name].replace(report)
-        return self._published[name].read()
+        table = self.versioned_table(name, report.schema)
+        table.replace(report)
+        return table.read()
 
     def job_folder(self, job: str) -> Location:
         """Where a long-running job keeps what it needs in order to resume."""
         return self.root / "jobs" / job
+
+    def _opened(self, name: str, table: Table) -> Table:
+        """One object per table, which remembers what it has read and written."""
+        if name not in self._derived:
+            table.create()
+        return self._derived.setdefault(name, table)

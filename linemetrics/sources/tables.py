@@ -2,37 +2,45 @@
 
 Spark's ``append`` and ``overwrite`` modes show readers half-written data and can lose a partition
 in a crash. Here every write goes to a hidden folder, which one rename then makes visible. That
-takes a file system with atomic folder renames, and one writer per table at a time.
+takes a file system with atomic folder renames. Of two writers that race for a name, one fails.
 """
 
-import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable
 from datetime import UTC, date, datetime, timedelta
 from functools import cached_property, partial
 from typing import Any
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from linemetrics.functions.clock import utc_date
-from linemetrics.operators.keys import highest_id
 from linemetrics.schemas import INSTANT, LONG, TEXT, conform, declare
 from linemetrics.sources.files import Location, OwnFolder
 
-Days = Collection[date]
+# The parts under which a table files its rows: dates, or names made of a date and a bucket.
+Parts = Collection[date | str]
 
+# The number of ``rows`` in an append, the lowest and highest value of each id, and any notes.
+Record = dict[str, Any]
 
-def _day_among(days: Collection[date | str]) -> Column:
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"day IN ({listed})" if days else "false")
+_RECORD_FILE = "_record.json"
+
+
+def _among(column: str, parts: Parts) -> Column:
+    listed = ", ".join(f"{'DATE' * isinstance(part, date)} '{part}'" for part in parts)
+    return F.expr(f"{column} IN ({listed})" if parts else "false")
 
 
 def _versions_in(manifest: dict[str, Any]) -> set[str]:
     return {part.split("/")[0] for part in manifest["parts"].values() if part}
 
 
+def _last_number(names: Iterable[str]) -> int:
+    return max((int(name) for name in names if name.isdecimal()), default=0)
+
+
 class Table:
     """A folder of Parquet files with a declared schema.
 
@@ -44,6 +52,7 @@ class Table:
         self.schema = schema
         self.dated_by = dated_by
         self._declaration = folder / "_table.json"
+        self._layout: dict[str, Any] = {}
 
     def create(self, origin: str | None = None) -> None:
         """Create the table unless it exists, and fail if it exists with another schema.
@@ -51,10 +60,10 @@ class Table:
         It starts empty, or as a copy of the Parquet data at ``origin``. A copy costs nothing: it
         reads those files in place, never changes them, and keeps its own changes in its folder.
         """
-        schema = self.schema.simpleString()
-        declared = self._declaration.remember(lambda: {"schema": schema, "origin": origin})
-        if declared["schema"] != schema:
-            raise ValueError(f"{self.folder.path} holds {declared['schema']}, not {schema}")
+        wanted = {"schema": self.schema.simpleString(), "origin": origin, **self._layout}
+        held = self._declaration.remember(lambda: wanted)["schema"]
+        if held != wanted["schema"]:
+            raise ValueError(f"{self.folder.path} holds {held}, not {wanted['schema']}")
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -66,23 +75,32 @@ class Table:
         zoned = self.schema[self.dated_by].dataType == INSTANT
         return utc_date(self.dated_by) if zoned else F.to_date(self.dated_by)
 
-    def extent_of(self, rows: DataFrame) -> tuple[int, list[date]]:
-        """The number of ``rows``, and the dates under which they would be filed."""
-        return tuple(rows.agg(F.count("*"), F.collect_set(self.day)).first())
+    @property
+    def part(self) -> Column:
+        """The part in which a row is filed."""
+        return self.day
 
-    def read_origin(self, days: Days | None = None) -> DataFrame:
-        """The rows that the table started with, or those of some days."""
+    def extent_of(self, rows: DataFrame) -> tuple[int, Parts]:
+        """The number of ``rows``, and the parts in which they would be filed."""
+        return tuple(rows.agg(F.count("*"), F.collect_set(self.part)).first())
+
+    def read_origin(self, parts: Parts | None = None) -> DataFrame:
+        """The rows that the table started with, or those of some parts."""
         if self._origin is None:
             return self._read_folders([])
         rows = self.folder.spark.read.schema(self.schema).parquet(self._origin)
-        return rows if days is None else self._where_day(rows, _day_among(days))
+        return rows if parts is None else self._where_part(rows, _among("part", parts))
 
-    def _where_day(self, rows: DataFrame, condition: Column) -> DataFrame:
-        return rows.withColumn("day", self.day).where(condition).drop("day")
+    def _where_part(self, rows: DataFrame, condition: Column) -> DataFrame:
+        return rows.withColumn("part", self.part).where(condition).drop("part")
 
     @cached_property
+    def _declared(self) -> dict[str, Any]:
+        return self._declaration.read_json()
+
+    @property
     def _origin(self) -> str | None:
-        return self._declaration.read_json()["origin"]
+        return self._declared["origin"]
 
     def _read_folders(self, folders: list[Location]) -> DataFrame:
         spark = self.folder.spark
@@ -92,37 +110,57 @@ class Table:
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(folder.path for folder in folders))
 
-    def _write_hidden(self, rows: DataFrame, split_by: Sequence[str] = ()) -> OwnFolder:
-        draft = OwnFolder(self.folder / "_drafts", "write")
-        rows = conform(rows, declare(self.schema, **dict.fromkeys(split_by, LONG)))
-        if self.dated_by:
-            # Rebalancing gathers a small day into one file and spreads a large one over many.
-            split_by = [*split_by, "day"]
-            rows = rows.withColumn("day", self.day).hint("rebalance", *split_by)
+    def _write_hidden(self, rows: DataFrame, *split_by: str) -> OwnFolder:
+        draft = OwnFolder(self.folder / "_drafts", "_write")
         rows.write.parquet(draft.path, partitionBy=list(split_by))
         return draft
 
 
 class AppendTable(Table):
-    """A table that only grows. Any Parquet reader sees all its appends as one table."""
+    """A table that only grows. Any Parquet reader sees all its appends as one table.
+
+    Every append records the range of its ids, so that looking for ids opens only the appends that
+    can hold them. Appends without a name are numbered, so that a reader's place is one number.
+    """
 
     def __init__(self, folder: Location, schema: StructType, dated_by: str | None = None) -> None:
         super().__init__(folder, schema, dated_by)
-        self._highest_ids: dict[str, tuple[set[str], int]] = {}
+        self._ids = [f.name for f in schema if f.name.endswith("_id") and f.dataType == LONG]
+        self._records: dict[str, Record] = {}
 
-    def read(self, days: Days | None = None) -> DataFrame:
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows stored so far, or those of some days."""
         layout = declare(self.schema, append=TEXT, day=DateType())
         rows = self.folder.spark.read.schema(layout).parquet(self.folder.path)
         if days is not None:
-            rows = rows.where(_day_among(days))
+            rows = rows.where(_among("day", days))
         rows = rows.drop("append", "day")
         return rows.union(self.read_origin(days)) if self._origin else rows
 
-    def read_appends(self, names: Collection[str]) -> DataFrame:
+    def read_appends(self, names: Iterable[str]) -> DataFrame:
         """The rows that the named appends brought."""
         return self._read_folders([self.location_of(name) for name in names])
 
+    def read_since(self, position: int | None) -> tuple[DataFrame, int]:
+        """The numbered appends after ``position``, or all rows for None, and the next position."""
+        names = self.appends()
+        last = _last_number(names)
+        if position is None:
+            return self.read_origin().union(self.read_appends(names)), last
+        return self.read_appends(map(str, range(position + 1, last + 1))), last
+
+    def read_between(self, column: str, lowest: int | None, highest: int | None) -> DataFrame:
+        """The rows whose id lies in a range, which is empty if its ends are None."""
+
+        def overlaps(record: Record) -> bool:
+            first, last = record[column]
+            return None not in (first, lowest) and first <= highest and lowest <= last
+
+        rows = self.read_appends(name for name in self.appends() if overlaps(self.record(name)))
+        if self._origin and overlaps(self._origin_record):
+            rows = rows.union(self.read_origin())
+        return rows.where(F.col(column).between(lowest, highest))
+
     def stream(self) -> DataFrame:
         """The appended rows as a stream. No append is split between two micro-batches."""
         reader = self.folder.spark.readStream.schema(self.schema)
@@ -136,45 +174,84 @@ class AppendTable(Table):
         """The folder of the append of this name."""
         return self.folder / f"append={quote(name, safe='')}"
 
+    def record(self, name: str) -> Record:
+        """What is known of an append without reading its rows."""
+        if name not in self._records:
+            file = self.location_of(name) / _RECORD_FILE
+            self._records[name] = file.remember(lambda: self._measured(self.read_appends([name])))
+        return self._records[name]
+
     def highest_id(self, column: str) -> int:
-        """The highest id in use, or 0. Later calls scan only what has been appended since."""
-        appends = self.appends()
-        if column in self._highest_ids:
-            scanned, highest = self._highest_ids[column]
-            highest = max(highest, highest_id(self.read_appends(appends - scanned), column))
-        else:
-            highest = highest_id(self.read(), column)
-        self._highest_ids[column] = appends, highest
-        return highest
+        """The highest id in use, or 0."""
+        records = [self.record(name) for name in self.appends()]
+        records += [self._origin_record] if self._origin else []
+        return max((r[column][1] for r in records if r[column][1] is not None), default=0)
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add all of ``rows`` or none, and return them as stored.
 
         Of several appends with one ``name`` only the first counts, so a retry is harmless.
         """
-        target = self.location_of(name or uuid.uuid4().hex)
-        if not target.exists():
-            self._write_hidden(rows).publish_as(target)
-        return self._read_folders([target])
+        if name is None or not self.location_of(name).exists():
+            name = self.claim(rows, name)
+        return self.read_appends([name])
 
-    def prepare_appends(self, rows: DataFrame, column: str) -> dict[int, Callable[[], None]]:
+    def claim(self, rows: DataFrame, name: str | None, **notes: Any) -> str:
+        """Append under ``name`` or the next number, or raise FileExistsError if that is taken."""
+        seen, rows, split_by = Observation(), conform(rows, self.schema), []
+        if self.dated_by:
+            rows, split_by = self._by_day(rows), ["day"]
+        rows = rows.observe(seen, *self._measures)
+        if self.dated_by:
+            # In order of id, the statistics of row groups let a search for ids skip most of them.
+            rows = rows.sortWithinPartitions("day", *self._ids[:1])
+        draft = self._write_hidden(rows, *split_by)
+        record = seen.get | notes
+        (draft / _RECORD_FILE).write_json(record)
+        name = self._publish(draft, name)
+        self._records[name] = record
+        return name
+
+    def prepare_appends(self, rows: DataFrame, column: str) -> dict[int, Callable[[], object]]:
         """Write an append for each value of an integer column, all in one job and still hidden.
 
         Returns, for each value that occurs, the function that adds its rows to the table.
         """
-        draft = self._write_hidden(rows, split_by=[column])
-        parts = {int(value): draft / f"{column}={value}" for value in draft.values_of(column)}
-        return {
-            value: partial(part.publish_as, self.location_of(uuid.uuid4().hex))
-            for value, part in sorted(parts.items())
-        }
+        rows, split_by = conform(rows, declare(self.schema, **{column: LONG})), [column]
+        if self.dated_by:
+            rows, split_by = self._by_day(rows, column), [column, "day"]
+        draft = self._write_hidden(rows, *split_by)
+        values = sorted(map(int, draft.values_of(column)))
+        return {value: partial(self._publish, draft / f"{column}={value}") for value in values}
+
+    def _by_day(self, rows: DataFrame, *within: str) -> DataFrame:
+        # Rebalancing gathers a small day into one file and spreads a large one over many.
+        return rows.withColumn("day", self.day).hint("rebalance", *within, "day")
+
+    def _publish(self, draft: Location, name: str | None = None) -> str:
+        name = str(_last_number(self.appends()) + 1) if name is None else name
+        draft.publish_as(self.location_of(name))
+        return name
+
+    @cached_property
+    def _measures(self) -> list[Column]:
+        ranges = (F.expr(f"array(min({name}), max({name})) AS {name}") for name in self._ids)
+        return [F.count("*").alias("rows"), *ranges]
+
+    def _measured(self, rows: DataFrame) -> Record:
+        return rows.agg(*self._measures).first().asDict()
+
+    @cached_property
+    def _origin_record(self) -> Record:
+        return (self.folder / _RECORD_FILE).remember(lambda: self._measured(self.read_origin()))
 
 
 class VersionedTable(Table):
-    """A table whose rows are replaced, whole or by days, while readers keep a consistent view.
+    """A table whose rows are replaced, whole or by parts, while readers keep a consistent view.
 
-    Each write adds a version: the new files, and a manifest of where every day now lies. A version
-    can also carry small notes, such as a cursor, that must change together with the rows.
+    A part holds one day, one of several ``buckets`` of lines, or both. Each write adds a version:
+    the new files, and a manifest of where every part now lies. A version can also carry small
+    notes, such as a cursor, that must change together with the rows.
 
     A long-running job clears away the versions that it wrote itself, once readers have had
     ``retention`` to finish with them.
@@ -185,52 +262,82 @@ class VersionedTable(Table):
         folder: Location,
         schema: StructType,
         dated_by: str | None = None,
+        buckets: int | None = None,
         retention: timedelta = timedelta(hours=1),
     ) -> None:
         super().__init__(folder, schema, dated_by)
+        self._layout = {"buckets": buckets}
         self._retention = retention
         self._own_versions: dict[str, OwnFolder] = {}
         self._unused_since: dict[str, datetime] = {}
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The current rows, or those of some days. Later writes do not change the result."""
+    @property
+    def buckets(self) -> int | None:
+        """The number of buckets with which the table was created."""
+        return self._declared.get("buckets")
+
+    @cached_property
+    def part(self) -> Column:
+        """The part in which a row is filed, such as ``2024-01-31_7``."""
+        return self.part_on(self.day) if self.dated_by else self.part_on()
+
+    def part_on(self, *day: Column) -> Column:
+        """The part that holds a row's line on a day."""
+        bucket = [F.pmod(F.hash("line_id"), F.lit(self.buckets))] if self.buckets else []
+        return F.concat_ws("_", *day, *bucket)
+
+    def read(self, parts: Parts | None = None) -> DataFrame:
+        """The current rows, or those of some parts. Later writes do not change the result."""
         manifest = self._manifest()
-        parts = manifest["parts"]
-        wanted = parts if days is None else map(str, days)
-        rows = self._read_folders([self.folder / parts[part] for part in wanted if parts.get(part)])
+        places = manifest["parts"]
+        wanted = places if parts is None else set(map(str, parts))
+        rows = self._read_folders([self.folder / places[p] for p in wanted if places.get(p)])
         if not (self._origin and manifest["shows_origin"]):
             return rows
-        copied = self.read_origin(days)
-        if parts:
-            copied = self._where_day(copied, ~_day_among(parts))
+        copied = self.read_origin(None if parts is None else wanted)
+        if places:
+            copied = self._where_part(copied, ~_among("part", places))
         return rows.union(copied)
 
     def version(self) -> int:
         """How often the table has been written."""
-        return max(map(int, self.folder.values_of("version")), default=0)
+        return _last_number(self.folder.values_of("version"))
 
     def notes(self) -> dict[str, Any]:
         """The newest value of every note written so far."""
         return self._manifest()["notes"]
 
-    def written_days(self) -> list[date]:
-        """The days that writes to this table have covered."""
-        return [date.fromisoformat(day) for day in self._manifest()["parts"]]
+    def parts_from(self, firsts: Collection[str]) -> list[str]:
+        """The written parts that have the bucket of one of ``firsts``, and its day or a later."""
+        earliest = {part.partition("_")[2]: part for part in sorted(firsts, reverse=True)}
+        written = ((part, part.partition("_")[2]) for part in self._manifest()["parts"])
+        return [part for part, bucket in written if bucket in earliest and part >= earliest[bucket]]
 
-    def replace(self, rows: DataFrame, days: Days | None = None, **notes: Any) -> None:
-        """Replace the whole table by ``rows``, or only ``days`` and the days ``rows`` lie in."""
-        version = self.version()
-        manifest = self._manifest(version)
-        name = f"version={version + 1}"
-        draft = self._write_hidden(rows)
-        if self.dated_by:
-            written = {day: f"{name}/day={day}" for day in draft.values_of("day")}
+    def changed_since(self, version: int) -> list[str] | None:
+        """The parts that were replaced after ``version``, or None if the whole table was."""
+        manifest = self._manifest()
+        if manifest["whole_at"] > version:
+            return None
+        return [part for part, changed in manifest["changed_at"].items() if changed > version]
+
+    def replace(self, rows: DataFrame, parts: Parts | None = None, **notes: Any) -> None:
+        """Replace the whole table by ``rows``, or only ``parts`` and the parts ``rows`` lie in."""
+        version = self.version() + 1
+        manifest, name = self._manifest(version - 1), f"version={version}"
+        rows = conform(rows, self.schema)
+        if self.dated_by or self.buckets:
+            # Rebalancing gathers a small part into one file and spreads a large one over many.
+            filed = rows.withColumn("part", self.part).hint("rebalance", "part")
+            draft = self._write_hidden(filed, "part")
+            written = {part: f"{name}/part={part}" for part in draft.values_of("part")}
         else:
-            written = {"all": name}
-        if days is None:
-            manifest |= {"shows_origin": False, "parts": written}
+            draft, written = self._write_hidden(rows), {"all": name}
+        if parts is None:
+            manifest |= {"shows_origin": False, "parts": written, "whole_at": version}
         else:
-            manifest["parts"] |= dict.fromkeys(map(str, days)) | written
+            changes = dict.fromkeys(map(str, parts)) | written
+            manifest["parts"] |= changes
+            manifest["changed_at"] |= dict.fromkeys(changes, version)
         manifest["notes"] |= notes
         (draft / "_manifest.json").write_json(manifest)
         draft.publish_as(self.folder / name)
@@ -254,6 +361,7 @@ class VersionedTable(Table):
 
     def _manifest(self, version: int | None = None) -> dict[str, Any]:
         version = self.version() if version is None else version
-        if version == 0:
-            return {"shows_origin": True, "parts": {}, "notes": {}}
-        return (self.folder / f"version={version}" / "_manifest.json").read_json()
+        manifest = dict(shows_origin=True, parts={}, notes={}, whole_at=version, changed_at={})
+        if version:
+            manifest |= (self.folder / f"version={version}" / "_manifest.json").read_json()
+        return manifest

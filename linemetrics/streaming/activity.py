@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linemetrics.functions.clock import micros, shifted, utc_date
-from linemetrics.operators.activity import merge_sessions, session_pieces, silences
+from linemetrics.operators.activity import (
+    merge_sessions,
+    session_pieces,
+    sessions_touched,
+    silences,
+)
 from linemetrics.schemas import INSTANT, INT, LONG, MACHINE, TEXT, declare
+from linemetrics.session import cached
 from linemetrics.sources.store import Store
 from linemetrics.sources.tables import AppendTable, VersionedTable
 from linemetrics.streaming.runner import POLL_INTERVAL, Every, for_each_batch
@@ -29,7 +35,9 @@ SILENCES = declare(LAST_SEEN, batch_no=INT, clock_time=INSTANT)
 
 def session_table(store: Store) -> VersionedTable:
     """Every machine's sessions so far, open ones included, filed under the day they end."""
-    return store.versioned_table("production_sessions", SESSIONS, dated_by="last_event_at")
+    return store.versioned_table(
+        "production_sessions", SESSIONS, "last_event_at", store.line_buckets
+    )
 
 
 def start_sessions(
@@ -38,18 +46,25 @@ def start_sessions(
     every: Every = POLL_INTERVAL,
     max_pause: timedelta = timedelta(minutes=10),
 ) -> StreamingQuery:
-    """Keep the session table current. An event of any lateness can extend or join sessions."""
+    """Keep the session table current. An event of any lateness can extend or join sessions.
+
+    Only the parts that hold a new or changed session are rewritten.
+    """
     table = session_table(store)
+    # A session that ended more than a pause before a piece began cannot be joined with it.
+    earliest_part = table.part_on(utc_date(shifted("started_at", -micros(max_pause))))
 
     def process(rows: DataFrame, batch: str) -> None:
         if table.notes().get("last_batch") == batch:
             return
-        # Sessions that ended more than a pause before the batch's oldest event cannot change.
-        (first_day,) = rows.agg(utc_date(shifted(F.min("event_time"), -micros(max_pause)))).first()
-        if first_day is not None:
-            days = [day for day in table.written_days() if day >= first_day]
-            pieces = table.read(days).unionByName(session_pieces(rows, max_pause))
-            table.replace(merge_sessions(pieces, max_pause), days, last_batch=batch)
+        with cached(session_pieces(rows, max_pause)) as pieces:
+            (firsts,) = pieces.agg(F.collect_set(earliest_part)).first()
+            if not firsts:
+                return
+            touched = sessions_touched(table.read(table.parts_from(firsts)), pieces, max_pause)
+            _, parts = table.extent_of(touched.unionByName(pieces))
+            merged = merge_sessions(table.read(parts).unionByName(pieces), max_pause)
+            table.replace(merged, parts, last_batch=batch)
 
     needed = events.select(*MACHINE, "event_time", "good_units", "defect_units")
     return for_each_batch(needed, process, store, "production_sessions", every)

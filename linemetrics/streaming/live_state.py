@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linemetrics.operators.events import enrich
 from linemetrics.schemas import FEED, MACHINE, TEXT, declare
-from linemetrics.session import setting, shuffle_partitions
+from linemetrics.session import cached
 from linemetrics.sources.store import Store
 from linemetrics.sources.tables import AppendTable, VersionedTable
-from linemetrics.streaming.runner import POLL_INTERVAL, Every, for_each_batch, start
+from linemetrics.streaming.runner import POLL_INTERVAL, Every, for_each_batch
 
 ENRICHED_FEED = declare(FEED, status_name=TEXT, category=TEXT)
 
@@ -32,27 +32,27 @@ def start_enrichment(store: Store, feed: DataFrame, every: Every = POLL_INTERVAL
 
 def machine_state_table(store: Store) -> VersionedTable:
     """One row per machine: its event with the highest id so far."""
-    return store.versioned_table("machine_state", ENRICHED_FEED)
+    return store.versioned_table("machine_state", ENRICHED_FEED, buckets=store.line_buckets)
 
 
 def start_machine_state(
-    store: Store, feed: DataFrame, every: Every = POLL_INTERVAL, partitions: int | None = None
+    store: Store, feed: DataFrame, every: Every = POLL_INTERVAL
 ) -> StreamingQuery:
     """Keep the machine state table current. Replays and lower ids that come later change nothing.
 
-    This is a streaming aggregate with one row of state per machine, reduced before its shuffle.
-    The first start fixes how many ``partitions`` the state has, by default as many as a shuffle.
+    A batch shrinks to one row per machine before its shuffle, and only their buckets are rewritten.
     """
     table = machine_state_table(store)
     values = F.struct(*(name for name in ENRICHED_FEED.names if name not in MACHINE))
-    precedence = F.struct("event_id", -F.col("batch_no").cast("long"))
-    latest = (
-        enrich(feed, store.status_lookup())
-        .groupBy(*MACHINE)
-        .agg(F.max_by(values, precedence).alias("latest"))
-        .select(*MACHINE, "latest.*")
-    )
-    writer = latest.writeStream.foreachBatch(lambda rows, _: table.replace(rows))
-    partitions = partitions or shuffle_partitions(feed.sparkSession)
-    with setting(feed.sparkSession, "spark.sql.shuffle.partitions", partitions):
-        return start(writer.outputMode("complete"), store, "machine_state", every)
+    newest = F.max_by(values, F.struct("event_id", -F.col("batch_no").cast("long")))
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*MACHINE).agg(newest.alias("latest")).select(*MACHINE, "latest.*")
+
+    def process(rows: DataFrame, batch: str) -> None:
+        with cached(latest(enrich(rows, store.status_lookup()))) as reported:
+            count, parts = table.extent_of(reported)
+            if count:
+                table.replace(latest(table.read(parts).unionByName(reported)), parts)
+
+    return for_each_batch(feed, process, store, "machine_state", every)

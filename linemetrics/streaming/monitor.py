@@ -1,18 +1,18 @@
 """The live monitor, and the alert on breakdowns that needs no state."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linemetrics.jobs.monitor import Monitor, Start
 from linemetrics.operators.alerts import breakdown_alerts
 from linemetrics.operators.events import enrich
-from linemetrics.schemas import CYCLE_SECONDS, LONG, TEXT, declare
-from linemetrics.sources.files import Location
+from linemetrics.schemas import CYCLE_SECONDS, LONG, MACHINE, TEXT, declare
 from linemetrics.sources.store import Store
-from linemetrics.streaming import runner
+from linemetrics.sources.tables import AppendTable
 from linemetrics.streaming.runner import POLL_INTERVAL, Every, for_each_batch
 
+FEED_JOB = "feed_monitor"
+
 BREAKDOWN_ALERTS = declare(
     event_id=LONG,
     line_id=TEXT,
@@ -28,32 +28,30 @@ def start_monitor(
 ) -> StreamingQuery:
     """Classify a stream of events that arrive in the order of their ids."""
     monitor = Monitor(store, start)
-    after_start = events.where(F.col("event_id") > monitor.start_position)
-    return for_each_batch(after_start, monitor.watch_events, store, "monitor", every)
+    return for_each_batch(events, monitor.watch_events, store, monitor.name, every)
 
 
 def start_feed_monitor(
     store: Store, feed: DataFrame, every: Every = POLL_INTERVAL, start: Start = "earliest"
 ) -> StreamingQuery:
     """Classify a feed with repeats and stragglers, skipping rows at or below the cursor."""
-    return for_each_batch(feed, Monitor(store, start).watch_feed, store, "feed_monitor", every)
+    monitor = Monitor(store, start, FEED_JOB)
+    return for_each_batch(feed, monitor.watch_feed, store, monitor.name, every)
 
 
-def _breakdown_folder(store: Store) -> Location:
-    folder = store.root / "breakdown_alerts"
-    folder.make_folder()
-    return folder
+def breakdown_alert_table(store: Store) -> AppendTable:
+    """One alert per breakdown so far."""
+    return store.append_table("breakdown_alerts", BREAKDOWN_ALERTS)
 
 
 def start_breakdown_alerts(
     store: Store, events: DataFrame, every: Every = POLL_INTERVAL
 ) -> StreamingQuery:
-    """Append an alert for every breakdown, by the status table as it stands at the start."""
-    alerts = breakdown_alerts(enrich(events, store.status_lookup()))
-    sink = alerts.writeStream.format("parquet").option("path", _breakdown_folder(store).path)
-    return runner.start(sink, store, "breakdown_alerts", every)
+    """Append an alert for every breakdown, by the status table as it stands when that arrives."""
+    table = breakdown_alert_table(store)
 
+    def process(rows: DataFrame, batch: str) -> None:
+        table.append(breakdown_alerts(enrich(rows, store.status_lookup())), name=batch)
 
-def read_breakdown_alerts(store: Store) -> DataFrame:
-    """The breakdown alerts so far. The file sink's own log hides those of a failed attempt."""
-    return store.spark.read.schema(BREAKDOWN_ALERTS).parquet(_breakdown_folder(store).path)
+    needed = events.select("event_id", *MACHINE, "status_code", "cycle_time_sec")
+    return for_each_batch(needed, process, store, "breakdown_alerts", every)

@@ -3,15 +3,17 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linemetrics.functions.clock import micros, shifted, utc_date
 from linemetrics.functions.events import has_valid_cycle, is_breakdown, is_running
 from linemetrics.operators.events import enrich
-from linemetrics.operators.recovery import MOMENT, cycles_near, with_recoveries
+from linemetrics.operators.recovery import MOMENT, marked_near, with_recoveries
 from linemetrics.schemas import INSTANT, LONG, TEXT, declare
+from linemetrics.session import cached
 from linemetrics.sources.store import Store
-from linemetrics.sources.tables import Days, VersionedTable
+from linemetrics.sources.tables import VersionedTable
 from linemetrics.streaming.runner import POLL_INTERVAL, Every, for_each_batch
 
 MOMENTS = declare(event_id=LONG, line_id=TEXT, machine_id=TEXT, event_time=INSTANT)
@@ -20,14 +22,16 @@ RECOVERIES = declare(MOMENTS, recovery_event_id=LONG, recovered_at=INSTANT)
 
 def recovery_table(store: Store) -> VersionedTable:
     """Every breakdown so far with its recovery, which is null while none has arrived."""
-    return store.versioned_table("breakdown_recoveries", RECOVERIES, dated_by="event_time")
+    return store.versioned_table(
+        "breakdown_recoveries", RECOVERIES, "event_time", store.line_buckets
+    )
 
 
-def _days_in_reach(rows: DataFrame, within: timedelta) -> Days:
-    """The dates of all instants at most ``within`` before or after one of the events."""
-    first, last = (utc_date(shifted("event_time", way * micros(within))) for way in (-1, 1))
-    spans = rows.select(first, last).distinct().collect()
-    return {start + timedelta(n) for start, end in spans for n in range((end - start).days + 1)}
+def _days_in_reach(rows: DataFrame, shift: timedelta) -> DataFrame:
+    """Each event's line with every ``day`` from its own to that of its time moved by ``shift``."""
+    ends = (F.unix_date(utc_date(shifted("event_time", by))) for by in (0, micros(shift)))
+    days = rows.select("line_id", F.explode(F.sequence(*ends)).alias("day"))
+    return days.withColumn("day", F.date_from_unix_date("day"))
 
 
 def start_recovery_matching(
@@ -39,21 +43,33 @@ def start_recovery_matching(
     """Keep the recovery table current, whether a breakdown or its recovery arrives first.
 
     Either can be days late, which rules out a stream-stream join and its watermark. New cycles are
-    offered to the stored breakdowns of their days, and new breakdowns look up the stored cycles.
+    offered to their machine's stored breakdowns just before them, and new breakdowns look up the
+    stored cycles just after them. Nothing else is matched again.
     """
     table = recovery_table(store)
     history = store.append_table("production_cycles", MOMENTS, dated_by="event_time")
+    extent = F.count("*"), F.collect_set("day"), F.collect_set(table.part_on(F.col("day")))
 
     def process(rows: DataFrame, batch: str) -> None:
         if table.notes().get("last_batch") == batch:
             return
-        days = _days_in_reach(rows, within)
-        new_breakdowns = enrich(rows, store.status_lookup()).where(is_breakdown()).select(*MOMENT)
-        old_cycles = cycles_near(history.read(days), new_breakdowns, new_breakdowns.count(), within)
         new_cycles = history.append(rows.where(is_running()), name=batch)
-        breakdowns = table.read(days).unionByName(new_breakdowns, allowMissingColumns=True)
-        matched = with_recoveries(breakdowns, new_cycles.union(old_cycles), within)
-        table.replace(matched, days, last_batch=batch)
+        breakdowns = enrich(rows, store.status_lookup()).where(is_breakdown())
+        with cached(breakdowns.select(*MOMENT)) as new_breakdowns:
+            count, days, parts = _days_in_reach(new_breakdowns, within).agg(*extent).first()
+            cycle_count, _, earlier_parts = _days_in_reach(new_cycles, -within).agg(*extent).first()
+            parts += earlier_parts
+
+            old_cycles = history.read(days) if days else new_cycles
+            old_cycles = marked_near(old_cycles, new_breakdowns, count, within).where("is_near")
+            stored = marked_near(table.read(parts), new_cycles, cycle_count, -within)
+            matched = with_recoveries(
+                stored.where("is_near").unionByName(new_breakdowns, allowMissingColumns=True),
+                new_cycles.union(old_cycles.drop("is_near")),
+                within,
+            )
+            untouched = stored.where("NOT is_near").drop("is_near")
+            table.replace(matched.unionByName(untouched), parts, last_batch=batch)
 
     needed = events.where(has_valid_cycle()).select(*MOMENT, "status_code")
     return for_each_batch(needed, process, store, "breakdown_recovery", every)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linemetrics.functions.literals import array_literal
 from linemetrics.operators.events import delivery_numbers
 from linemetrics.sources.files import scratch_folder
 from linemetrics.sources.store import Store
@@ -29,8 +30,7 @@ class Replay:
         self._folder = scratch_folder(rows.sparkSession, "replay")
         self._landing = AppendTable(self._folder, rows.schema)
         self._landing.create()
-        cases = " ".join(f"WHEN {column} <= {cut} THEN {part}" for part, cut in enumerate(cuts))
-        part = F.expr(f"CASE {cases} ELSE {len(cuts)} END") if cuts else F.lit(0)
+        part = F.size(F.filter(array_literal(self.cuts, "long"), lambda cut: cut < F.col(column)))
         self._waiting = self._landing.prepare_appends(rows.withColumn("part", part), "part")
 
     @classmethod

@@ -1,28 +1,26 @@
 """Starting streaming jobs whose checkpoints live in the store that they write to."""
 
+import logging
+import time
 import uuid
 from collections.abc import Callable
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from linemetrics.functions.clock import micros
 from linemetrics.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 # How often a job looks for new rows. None makes it work off what is there and then stop.
 Every = timedelta | None
 
 POLL_INTERVAL = timedelta(seconds=2)
-
-
-def start(writer: DataStreamWriter, store: Store, job: str, every: Every) -> StreamingQuery:
-    """Start ``job``, or resume it where it stopped."""
-    if every is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{micros(every)} microseconds")
-    return writer.option("checkpointLocation", (store.job_folder(job) / "checkpoint").path).start()
+RESTART_PAUSE = timedelta(seconds=3)
+ATTEMPTS = 20
 
 
 def for_each_batch(
@@ -40,4 +38,29 @@ def for_each_batch(
     name_file = store.job_folder(job) / "checkpoint" / "stream_name.json"
     stream = name_file.remember(lambda: f"{job}-{uuid.uuid4().hex}")
     writer = source.writeStream.foreachBatch(lambda rows, n: process(rows, f"{stream}-{n}"))
-    return start(writer, store, job, every)
+    if every is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{micros(every)} microseconds")
+    return writer.option("checkpointLocation", (store.job_folder(job) / "checkpoint").path).start()
+
+
+def keep_running(
+    start: Callable[[], StreamingQuery], attempts: int = ATTEMPTS, pause: timedelta = RESTART_PAUSE
+) -> None:
+    """Wait for a job to end, and resume it from its checkpoint whenever a micro-batch fails.
+
+    The error is passed on once the same micro-batch has failed ``attempts`` times.
+    """
+    failures = 0
+    while True:
+        query = start()
+        try:
+            query.awaitTermination()
+            return
+        except StreamingQueryException:
+            failures = 1 if query.lastProgress else failures + 1
+            if failures >= attempts:
+                raise
+            logger.exception("a micro-batch failed; resuming in %s", pause)
+            time.sleep(pause.total_seconds())

@@ -1,7 +1,7 @@
 """Windowed sums that an event of any lateness corrects.
 
 A watermark would drop late events, and streaming state without one grows for ever. So the result
-table is the state: each batch adds its own sums to the stored ones, on the days that it touches.
+table is the state: each batch adds its own sums to the stored ones, in the parts that it touches.
 """
 
 from collections.abc import Callable, Sequence
@@ -56,15 +56,15 @@ def _add_once(
     if notes.get("last_batch") == batch:
         return notes["touched"]
     with cached(sums):
-        touched, days = table.extent_of(sums)
-        merged = derive(add_totals(table.read(days), sums, keys))
-        table.replace(merged, days, last_batch=batch, touched=touched)
+        touched, parts = table.extent_of(sums)
+        merged = derive(add_totals(table.read(parts), sums, keys))
+        table.replace(merged, parts, last_batch=batch, touched=touched)
     return touched
 
 
 def live_oee_table(store: Store) -> VersionedTable:
     """Hourly OEE of all events so far. Unlike the summary it also holds incomplete hours."""
-    return store.versioned_table("live_hourly_oee", HOURLY_OEE, dated_by="hour_bucket")
+    return store.versioned_table("live_hourly_oee", HOURLY_OEE, "hour_bucket", store.line_buckets)
 
 
 def start_hourly_oee(
@@ -87,7 +87,9 @@ def start_hourly_oee(
 
 def defect_window_table(store: Store) -> VersionedTable:
     """The defect rate of every line and sliding window that has events."""
-    return store.versioned_table("sliding_defect_rate", DEFECT_WINDOWS, dated_by="window_start")
+    return store.versioned_table(
+        "sliding_defect_rate", DEFECT_WINDOWS, "window_start", store.line_buckets
+    )
 
 
 def start_sliding_defect_rate(

@@ -98,6 +98,11 @@ def decimals(text: str) -> tuple[Decimal, ...]:
     return tuple(map(Decimal, text.split()))
 
 
+def fleet_days(**fields) -> list[dict]:
+    """One event for each of eight lines on each of four days."""
+    return [event(n, n // 8 * 24 * 60, machine=(f"LINE_{n % 8}", "M"), **fields) for n in range(32)]
+
+
 def example_events() -> list[dict]:
     """Eighteen events, small enough to work through by hand, that meet most special cases."""
     arm, press, twin = (("LINE_02", name) for name in ("ROBOT_ARM", "PRESS_X", "CNC_A"))

@@ -1,7 +1,9 @@
 """Stopping a job at its most awkward moments."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
@@ -39,3 +41,23 @@ def crash_after_batch() -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(DataStreamWriter, "foreachBatch", register_crashing)
         yield
+
+
+@contextmanager
+def unreadable(folder: Location) -> Iterator[None]:
+    """Corrupt the data files now in ``folder`` on purpose, so a block fails if it opens one."""
+    contents = {file: file.read_bytes() for file in Path(folder.path).rglob("part-*.parquet")}
+    assert contents
+    times = {file: file.stat().st_mtime_ns for file in contents}
+
+    def fill(file: Path, content: bytes) -> None:
+        file.write_bytes(content)
+        os.utime(file, ns=(times[file], times[file]))
+
+    for file, content in contents.items():
+        fill(file, bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            fill(file, content)

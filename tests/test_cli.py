@@ -5,10 +5,13 @@ import json
 import pytest
 
 from linemetrics.cli import main
+from linemetrics.jobs.ingest import append_events
 from linemetrics.jobs.monitor import Monitor
 from linemetrics.sources.jdbc import configured_url
 from linemetrics.sources.store import Store
-from tests.builders import START, STATUS_ROWS, event, example_events, values, write_tables
+from linemetrics.sources.tables import VersionedTable
+from tests.builders import START, STATUS_ROWS, event, example_events, frame, values, write_tables
+from tests.failures import crash_before_publishing
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -65,6 +68,29 @@ def test_a_full_run_feeds_the_dashboard_and_a_database(spark, inputs, tmp_path,
     assert values(second.events.read()) == values(first.events.read())
 
 
+def test_typed_readings_are_inserted_with_defaults_or_refused_whole(store, tmp_path):
+    def insert(name, reading):
+        frame([reading]).drop("event_id", "defect_units").write.parquet(str(tmp_path / name))
+        return main(["insert", str(tmp_path / name), "--store", store.root.path])
+
+    assert (insert("good", event(None)), insert("bad", event(None, status=99))) == (0, 1)
+    assert values(store.events.read(), "event_id", "defect_units") == [(1, 0)]
+
+
+def test_the_stream_command_outlives_a_failed_batch_and_repeats_no_alert(store, monkeypatch):
+    def fail_once(*_, **__):
+        monkeypatch.undo()
+        raise OSError("simulated crash")
+
+    append_events(store, frame([event(1, defect=1), event(2, defect=1)]))
+    command = ["stream", "monitor", "--once", "--store", store.root.path]
+    with crash_before_publishing("alerts"):
+        main([*command, "--attempts", "1"])
+    monkeypatch.setattr(VersionedTable, "replace", fail_once)
+    assert main(command) == 0
+    assert values(Monitor(store).alerts.read(), "event_id", "streak") == [(1, 1), (2, 2)]
+
+
 def test_a_feed_job_needs_a_source(tmp_path):
     with pytest.raises(SystemExit, match="--source"):
         main(["stream", "silences", "--store", str(tmp_path)])

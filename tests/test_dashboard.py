@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from linemetrics.jobs.ingest import append_events
 from linemetrics.jobs.publish import LiveDashboard, refresh_dashboard
 from linemetrics.jobs.summary import load_summary
-from tests.builders import RUNNING, example_events, frame, listed, values
+from linemetrics.operators.reports import oee_trend
+from tests.builders import RUNNING, event, example_events, fleet_days, frame, listed, values
 from tests.failures import crash_before_publishing
 
 
@@ -41,3 +42,15 @@ def test_a_live_dashboard_redoes_only_what_changed_and_stays_right(store):
 
     store.statuses.replace(store.statuses.read().where(F.col("status_code") != RUNNING))
     assert_as_from_scratch(store, dashboard.refresh(), event_panels)
+
+
+def test_only_the_changed_part_of_the_summary_is_copied_into_the_trend(store):
+    load_summary(store, frame(fleet_days()))
+    before = set(refresh_dashboard(store)["oee_trend"].inputFiles())
+    load_summary(store, frame([event(99, defect=3, machine=("LINE_0", "M"))]))
+    trend = refresh_dashboard(store)["oee_trend"]
+    assert len(before - set(trend.inputFiles())) == 1
+    assert listed(trend) == listed(oee_trend(store.summary.read()))
+
+    store.summary.replace(store.summary.read().where("total_defect_units > 0"))
+    assert refresh_dashboard(store)["oee_trend"].count() == 1

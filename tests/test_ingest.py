@@ -9,11 +9,13 @@ import pytest
 from linemetrics.jobs import ingest
 from linemetrics.operators.messages import parse_messages
 from linemetrics.plans import loads, streams
-from linemetrics.schemas import EVENTS, INBOX, STAGING, STATUSES
+from linemetrics.schemas import EVENTS, FEED, INBOX, STAGING, STATUSES
+from linemetrics.sources.store import Store
+from linemetrics.streaming.ingest import start_message_ingest
 from tests import brute_force
 from tests.builders import START, STATUS_ROWS, event, frame, values
 from tests.compare import sql_rows
-from tests.failures import crash_before_publishing
+from tests.failures import crash_after_batch, crash_before_publishing, unreadable
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -114,12 +116,42 @@ def test_messages_are_handled_once_across_a_crash_and_reruns(store):
     assert ingest.ingest_messages(store, messages).count() == 0
     ingest.ingest_messages(store, inbox([payload(), payload()], first_id=3))
 
-    assert values(store.events.read(), "event_id", "message_id") == [(1, 1), (3, 3), (4, 4)]
+    assert values(store.events.read(), "event_id", "message_id") == [(1, 1), (2, 3), (3, 4)]
     assert values(ingest.refused_messages(store).read()) == [
         (2, START, "PING", "payload: not_a_json_object")
     ]
 
 
+def test_a_stream_of_messages_resumes_and_skips_redeliveries_from_earlier_batches(store):
+    landing = store.append_table("landing", INBOX)
+
+    def work_off():
+        start_message_ingest(store, landing.stream(), every=None).awaitTermination()
+
+    landing.append(inbox([payload(), "PING"]))
+    work_off()
+    landing.append(inbox([payload(), "PING", payload(), "PONG"]))
+    with crash_before_publishing("machine_telemetry"):
+        work_off()
+    with crash_after_batch():
+        work_off()
+    landing.append(inbox([payload(), "PONG", payload()], first_id=3))
+    with unreadable(landing.location_of("1")):
+        work_off()
+    assert values(store.events.read(), "event_id", "message_id") == [(1, 1), (2, 3), (3, 5)]
+    assert values(ingest.refused_messages(store).read(), "message_id") == [(2,), (4,)]
+
+
+def test_new_ids_are_stored_without_opening_an_older_data_file(spark, store):
+    ingest.ingest_messages(store, inbox([payload(), "PING"]))
+    ingest.append_events(store, frame([event(7)]))
+    restarted = Store(spark, store.root.path)
+    with unreadable(store.events.folder), unreadable(ingest.refused_messages(store).folder):
+        ingest.ingest_messages(restarted, inbox([payload()], first_id=3))
+        ingest.append_feed(restarted, frame([event(9, batch_no=1)], FEED))
+    assert values(store.events.read(), "event_id") == [(1,), (7,), (8,), (9,)]
+
+
 def test_a_backfill_accounts_for_every_row_once(store):
     ingest.append_events(store, frame([event(1, good=7)]))
     rows = [

@@ -95,12 +95,13 @@ def test_thousands_of_slices_still_give_a_workable_plan(spark, small_slices):
     assert values(scanned, "id", "before") == [(n, n or None) for n in range(12_000)]
 
 
-def test_rising_ids_keep_the_small_gaps_of_their_order(spark):
-    numbered = with_rising_ids(frame(({"id": n} for n in (7, -2, 3)), ROWS), "new", "id", after=50)
-    assert values(numbered, "new", "id") == [(51, -2), (56, 3), (60, 7)]
+@pytest.mark.parametrize("last", [7, 3002, 2**62])
+def test_rising_ids_do_not_depend_on_the_gaps_in_their_order(spark, last):
+    numbered = with_rising_ids(frame(({"id": n} for n in (last, -2, 3)), ROWS), "new", "id", 50)
+    assert values(numbered, "new", "id") == [(51, -2), (52, 3), (53, last)]
 
 
-def test_rising_ids_are_counted_off_when_the_order_is_sparse(small_slices):
+def test_rising_ids_are_counted_across_slices(small_slices):
     order = sorted(Random(1).sample(range(-(2**61), 2**61), 300))
     rows = frame(({"id": value} for value in reversed(order)), ROWS)
     numbered = with_rising_ids(rows, "new_id", "id", after=2**40)

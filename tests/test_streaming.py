@@ -10,13 +10,23 @@ from linemetrics.jobs.ingest import append_events
 from linemetrics.jobs.monitor import Monitor
 from linemetrics.operators import alerts
 from linemetrics.operators.oee import hourly_oee
-from linemetrics.schemas import FEED
+from linemetrics.schemas import FEED, STATUSES
 from linemetrics.sources.files import Location
 from linemetrics.streaming import activity, drift, ingest, live_state, monitor, recovery, totals
 from linemetrics.streaming.replay import Replay
 from linemetrics.streaming.runner import for_each_batch
-from tests.builders import JAM, NO_MATERIAL, at, enriched, event, example_events, frame, values
-from tests.failures import crash_after_batch, crash_before_publishing
+from tests.builders import (
+    JAM,
+    NO_MATERIAL,
+    at,
+    enriched,
+    event,
+    example_events,
+    fleet_days,
+    frame,
+    values,
+)
+from tests.failures import crash_after_batch, crash_before_publishing, unreadable
 
 OTHER = ("LINE_02", "CNC_A")
 
@@ -48,8 +58,8 @@ def deliver_badly(deliver):
     return run
 
 
-def streaks(store):
-    return values(Monitor(store).alerts.read(), "event_id", "streak")
+def streaks(store, *which):
+    return values(Monitor(store, *which).alerts.read(), "event_id", "streak")
 
 
 @pytest.mark.parametrize("table", ["alerts", "defect_streaks"])
@@ -101,7 +111,7 @@ def test_the_start_position_is_fixed_by_the_first_start(store):
     follow_event_table()
     append_events(store, frame(example_events()[3:6]))
     follow_event_table()
-    assert streaks(store) == [(4, 1), (5, 1), (6, 2)]
+    assert streaks(store, "latest") == [(4, 1), (5, 1), (6, 2)]
 
 
 @pytest.mark.parametrize("deliveries_per_batch", [1, 3])
@@ -115,16 +125,86 @@ def test_a_backlog_of_deliveries_meets_the_same_cursor(store, deliver, deliverie
     for first in range(0, 3, deliveries_per_batch):
         backlog = numbered[first : first + deliveries_per_batch]
         deliver(monitor.start_feed_monitor, *(row for rows in backlog for row in rows))
-    assert streaks(store) == [(2, 1), (5, 0), (6, 2), (7, 3)]
-    assert Monitor(store).progress().skipped == 4
+    assert streaks(store, "earliest", monitor.FEED_JOB) == [(2, 1), (5, 0), (6, 2), (7, 3)]
+    assert Monitor(store, job=monitor.FEED_JOB).progress().skipped == 4
 
 
-def test_breakdown_alerts_are_neither_lost_nor_repeated(store, deliver):
-    assert monitor.read_breakdown_alerts(store).isEmpty()
+def test_catching_up_counts_an_event_that_was_stored_behind_the_cursor(store):
+    append_events(store, frame([event(1), event(10)]))
+    Monitor(store).catch_up()
+    with unreadable(store.events.folder):
+        append_events(store, frame([event(11)]))
+        store.events.append(frame([event(5, status=JAM)], store.events.schema))
+        Monitor(store).catch_up()
+    progress = Monitor(store).progress()
+    assert (progress.cursor, progress.classified, progress.skipped) == (11, 3, 1)
+
+
+def test_every_monitor_has_its_own_start_cursor_and_alerts(store):
+    append_events(store, frame([event(1, defect=1)]))
+    Monitor(store).catch_up()
+    assert Monitor(store, "latest").start_position == 1
+    append_events(store, frame([event(2, defect=1)]))
+    for start in ("latest", "earliest"):
+        Monitor(store, start).catch_up()
+    assert (streaks(store), streaks(store, "latest")) == ([(1, 1), (2, 2)], [(2, 1)])
+
+
+@pytest.mark.parametrize("job", [monitor.start_monitor, monitor.start_feed_monitor])
+def test_the_monitor_reads_its_batch_once(store, job):
+    landing = store.append_table("landing", FEED)
+    landing.append(frame((event(n, batch_no=n // 10) for n in range(1, 100)), FEED))
+    query = job(store, landing.stream(), every=None)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 99
+
+
+def test_a_status_added_under_running_streams_raises_alerts_and_changes_the_state(store):
+    landing = store.append_table("landing", FEED)
+    jobs = (monitor.start_breakdown_alerts, live_state.start_machine_state)
+    queries = [job(store, landing.stream(), every=timedelta(0)) for job in jobs]
+
+    def arrive(row):
+        landing.append(frame([row], FEED))
+        for query in queries:
+            query.processAllAvailable()
+
+    try:
+        arrive(event(1, batch_no=1))
+        added = {"status_code": 9, "status_name": "Power Cut", "category": "Unplanned Downtime"}
+        store.statuses.replace(store.statuses.read().union(frame([added], STATUSES)))
+        arrive(event(2, status=9, batch_no=2))
+    finally:
+        for query in queries:
+            query.stop()
+    for table in (monitor.breakdown_alert_table(store), live_state.machine_state_table(store)):
+        assert values(table.read(), "event_id", "status_name") == [(2, "Power Cut")]
+
+
+@pytest.mark.parametrize(
+    ("job", "table_of"),
+    [
+        (activity.start_sessions, activity.session_table),
+        (totals.start_hourly_oee, totals.live_oee_table),
+        (totals.start_sliding_defect_rate, totals.defect_window_table),
+        (recovery.start_recovery_matching, recovery.recovery_table),
+        (live_state.start_machine_state, live_state.machine_state_table),
+    ],
+)
+def test_one_late_event_rewrites_only_its_own_part(store, deliver, job, table_of):
+    deliver(job, *fleet_days(status=JAM))
+    before = set(table_of(store).read().inputFiles())
+    deliver(job, event(99, 5, machine=("LINE_0", "M")))
+    after = set(table_of(store).read().inputFiles())
+    assert len(before - after) == len(after - before) == 1 < len(after)
+
+
+def test_breakdown_alerts_are_neither_lost_nor_repeated(store, deliver, deliver_badly):
+    assert monitor.breakdown_alert_table(store).read().isEmpty()
     deliver(monitor.start_breakdown_alerts, *example_events()[:9])
     deliver(monitor.start_breakdown_alerts)
-    deliver(monitor.start_breakdown_alerts, *example_events()[9:])
-    assert values(monitor.read_breakdown_alerts(store), "event_id") == [(3,), (10,), (15,)]
+    deliver_badly(monitor.start_breakdown_alerts, "breakdown_alerts", *example_events()[9:])
+    assert values(monitor.breakdown_alert_table(store).read(), "event_id") == [(3,), (10,), (15,)]
 
 
 def test_the_feed_is_stored_once_and_the_first_version_wins(store, deliver, deliver_badly):
@@ -192,6 +272,13 @@ def test_a_late_event_joins_two_sessions_across_midnight(store, deliver, deliver
     ]
 
 
+def test_a_late_event_finds_the_session_that_ends_days_after_it(store, deliver):
+    deliver(activity.start_sessions, *(event(n, 10 * n) for n in range(500)))
+    deliver(activity.start_sessions, event(500, -10))
+    sessions = values(activity.session_table(store).read(), "started_at", "event_count")
+    assert sessions == [(at(-10), 501)]
+
+
 @pytest.mark.parametrize("deliveries_per_batch", [1, 5])
 def test_each_silence_alerts_once(store, deliver, deliver_badly, deliveries_per_batch):
     later = [

@@ -2,11 +2,14 @@
 
 import time
 from datetime import timedelta
+from functools import partial
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from linemetrics.jobs import summary
+from linemetrics.jobs.audit import audited
 from linemetrics.jobs.full_run import run_everything
 from linemetrics.jobs.ingest import append_events
 from linemetrics.jobs.monitor import Monitor
@@ -14,6 +17,7 @@ from linemetrics.operators.events import enrich
 from linemetrics.operators.oee import hourly_oee
 from linemetrics.operators.summary import load_violations, summarisable
 from linemetrics.schemas import HOURLY_OEE, MACHINE_HOUR, PERCENTAGES, STAGING
+from linemetrics.session import concurrently
 from linemetrics.sources.dataset import Dataset
 from linemetrics.sources.store import Store
 from linemetrics.streaming.periodic import start_summary_loads
@@ -22,12 +26,13 @@ from tests.builders import (
     decimals,
     event,
     example_events,
+    fleet_days,
     frame,
     listed,
     values,
     write_tables,
 )
-from tests.failures import crash_before_publishing
+from tests.failures import crash_before_publishing, unreadable
 
 CNC_B = ("LINE_01", "CNC_B")
 LATE = event(19, 40, "45", 2, 0, machine=CNC_B)
@@ -127,6 +132,38 @@ def test_repeated_loads_make_up_for_a_failed_run_and_follow_status_edits(filled)
     assert outcomes(filled) == [("SUCCESS", 7), ("FAILED", 0), *[("SUCCESS", 8)] * 3]
 
 
+def test_a_restarted_load_reads_nothing_when_idle_and_then_only_what_is_new(spark, store):
+    def restarted_run():
+        return summary.RepeatedLoad(Store(spark, store.root.path)).run()
+
+    append_events(store, frame(fleet_days()))
+    assert restarted_run() == 32
+    before = set(store.summary.read().inputFiles())
+    with unreadable(store.events.folder):
+        with unreadable(store.summary.folder):
+            assert restarted_run() == 32
+        append_events(store, frame(event(99 + n, 70 * n, machine=("LINE_0", "M")) for n in (0, 1)))
+        assert restarted_run() == 33
+    assert len(before - set(store.summary.read().inputFiles())) == 1
+    assert len(before) > 4
+    assert_summary_is_current(store)
+
+
+def test_a_load_opens_only_the_parts_of_the_summary_that_it_changes(store):
+    summary.load_summary(store, frame(fleet_days()))
+    with unreadable(store.summary.folder):
+        summary.load_summary(store, frame([event(99, -24 * 60)]))
+    assert store.summary.read().select("summary_id").distinct().count() == 33
+
+
+def test_jobs_that_end_together_get_different_log_ids(spark, store):
+    together = Barrier(4)
+    logs = (Store(spark, store.root.path).runs for _ in range(4))
+    concurrently(spark, *(partial(audited, log, "job", together.wait) for log in logs))
+    assert values(store.runs.read(), "log_id") == [(1,), (2,), (3,), (4,)]
+    assert values(store.runs.read(), "rows_processed") == [(0,), (1,), (2,), (3,)]
+
+
 def test_repeated_loads_replace_an_hour_whose_events_are_gone(store):
     summary.load_summary(store, frame([event(1, good=50), event(2, 60, good=50)]))
     load = summary.RepeatedLoad(store)

@@ -8,6 +8,7 @@ import pytest
 from linemetrics.jobs.bootstrap import bootstrap
 from linemetrics.schemas import EVENTS, FEED, STATUSES
 from linemetrics.sources.files import Location
+from linemetrics.sources.store import Store
 from linemetrics.sources.tables import AppendTable, VersionedTable
 from tests.builders import event, frame, values, write_tables
 from tests.failures import crash_before_publishing
@@ -86,6 +87,40 @@ def test_the_highest_id_follows_appends_by_anyone(new_table, origin):
         assert table.highest_id("event_id") == 9
 
 
+def test_a_reader_goes_on_from_its_position_and_finds_ids_by_their_range(new_table, origin):
+    table = new_table(AppendTable, origin)
+    table.append(frame([event(10), event(20)]))
+    rows, position = table.read_since(None)
+    table.append(frame([]))
+    for publish in table.prepare_appends(frame([event(15, batch_no=1)], FEED), "batch_no").values():
+        publish()
+    assert (ids(rows), ids(table.read_since(position)[0])) == ([1, 2, 3, 10, 20], [15])
+    assert ids(table.read_between("event_id", 3, 15)) == [3, 10, 15]
+    assert ids(table.read_between("event_id", None, None)) == []
+
+
+def test_the_loser_of_a_race_for_a_name_leaves_no_row(new_table, monkeypatch):
+    table, exists = new_table(AppendTable), Location.exists
+
+    def lose_the_race(location):
+        if location.path != table.location_of("contested").path:
+            return exists(location)
+        monkeypatch.undo()
+        table.append(frame([event(1)]), "contested")
+        return False
+
+    monkeypatch.setattr(Location, "exists", lose_the_race)
+    with pytest.raises(FileExistsError):
+        table.claim(frame([event(2)]), "contested")
+    assert ids(table.read()) == ids(table.read_appends(["contested"])) == [1]
+
+
+def test_a_store_warns_where_renames_are_not_atomic(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "renames_atomically", lambda _: False)
+    with pytest.warns(UserWarning, match="not renamed atomically"):
+        Store(spark, str(tmp_path))
+
+
 def test_replacing_days_keeps_the_others_and_earlier_readers(new_table):
     table = new_table(VersionedTable)
     table.replace(frame([event(1), event(2, DAY), event(3, 2 * DAY)]), cursor=3, owner="a")
