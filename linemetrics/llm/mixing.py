@@ -53,10 +53,10 @@ class Recipe:
         if not isinstance(named, Mapping):
             in_order = sorted(sizes, key=lambda source: (source is None, source))
             named = dict(zip(in_order, cycle(named)))
-        weights = {source: Fraction(named[source]) for source in sizes if named.get(source, 0) > 0}
+        weights = {source: _exact(named[source]) for source in sizes if named.get(source, 0) > 0}
 
         targets = dict.fromkeys(sizes, Fraction(0))
-        budget, weight_left = Fraction(self.volume) * sum(sizes.values()), sum(weights.values())
+        budget, weight_left = _exact(self.volume) * sum(sizes.values()), sum(weights.values())
         # Sources that fill up soonest go first, so all that they leave reaches the others.
         for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
             due = budget * weights[source] / weight_left
@@ -66,6 +66,11 @@ class Recipe:
         return targets
 
 
+def _exact(number: float) -> Fraction:
+    """A number as it was written, so that 0.4 is two fifths."""
+    return Fraction(str(number))
+
+
 def with_sizes(docs: DataFrame) -> DataFrame:
     """Add each text's ``size`` in words."""
     return with_measures(docs, lambda texts: [count_words(texts)], "size long")

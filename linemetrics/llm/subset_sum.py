@@ -54,6 +54,8 @@ def _nearest_sum(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int
         for kind in np.random.default_rng(seed).permutation(np.argsort(lengths))
         for size in _bundles(min(counts[kind], (len(reachable) - 1) // lengths[kind]))
     ]
+    # The search ends once it meets the budget, so it tries one document of every length first.
+    bundles.sort(key=lambda bundle: bundle[1])
     for number, (kind, size) in enumerate(bundles):
         weight = size * lengths[kind]
         gained = weight + np.flatnonzero(reachable[:-weight] & ~reachable[weight:])
