@@ -108,6 +108,11 @@ def compact(cells: np.ndarray) -> np.ndarray:
     return np.rint(cells * scale[:, None]).astype("<u2").view("<u4").ravel()
 
 
+def first_parameters() -> np.ndarray:
+    """Equal weights for all predictors, and a map that corrects nothing."""
+    return np.where(np.arange(PARAMETERS) < WEIGHTS, 1 / len(ORDERS), 0).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class BitModel:
     """The predictors' compact counts, and the mixer's weights followed by the map's corrections."""
@@ -115,12 +120,6 @@ class BitModel:
     counters: np.ndarray
     parameters: np.ndarray
 
-    @classmethod
-    def untrained(cls, counters: np.ndarray) -> "BitModel":
-        """Gives all predictors the same weight and corrects nothing."""
-        parameters = np.where(np.arange(PARAMETERS) < WEIGHTS, 1 / len(ORDERS), 0)
-        return cls(counters, parameters.astype(np.float32))
-
     def cost(self, units: pa.Array, is_opening: bool) -> np.ndarray:
         """The bits needed to code each of these openings, or the remainder of each word."""
         nats = np.zeros(len(units))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from linemetrics.llm.bit_model import (
     BitModel,
     compact,
     count_bits,
+    first_parameters,
     opening_codes,
     opening_units,
 )
@@ -47,11 +49,23 @@ _LOOKED_UP = (
 )
 
 
+@dataclass(frozen=True)
+class SharedPredictor:
+    """A :class:`BitModel` whose counters reach each executor once, however many steps use them."""
+
+    counters: Broadcast
+    parameters: np.ndarray
+
+    def cost(self, units: pa.Array, is_opening: bool) -> np.ndarray:
+        """See :meth:`BitModel.cost`."""
+        return BitModel(self.counters.value, self.parameters).cost(units, is_opening)
+
+
 @dataclass(frozen=True)
 class TextModel:
     """A trained model. ``words`` holds the ``count`` and the ``bits`` of each training ``word``."""
 
-    predictor: BitModel
+    predictor: SharedPredictor
     words: DataFrame
     n_texts: int
     n_tokens: int
@@ -74,7 +88,8 @@ def train_model(docs: DataFrame, lane_units: int = LANE_UNITS) -> TextModel:
     (n_openings, n_tokens), (n_different, n_words) = sizes[True], sizes[False]
 
     lanes = max(math.ceil((n_openings + n_different) / lane_units), 1)
-    predictor = _trained(units, BitModel.untrained(_counters(units, lanes)), lanes)
+    counters = docs.sparkSession.sparkContext.broadcast(_counters(units, lanes))
+    predictor = SharedPredictor(counters, _parameters(units, counters, lanes))
     words = units.where(~F.col("is_opening")).select(
         F.col("unit").alias("word"), "count", _word_bits(predictor, F.col("unit")).alias("bits")
     )
@@ -128,7 +143,7 @@ def score_texts(docs: DataFrame, model: TextModel, common_words: int = COMMON_WO
 class _Lookup:
     """What a task can tell about texts by itself."""
 
-    predictor: BitModel
+    predictor: SharedPredictor
     common: pa.Table
     n_texts: int
 
@@ -221,11 +236,11 @@ def _counters(units: DataFrame, lanes: int) -> np.ndarray:
     return counters
 
 
-def _trained(units: DataFrame, start: BitModel, lanes: int) -> BitModel:
+def _parameters(units: DataFrame, counters: Broadcast, lanes: int) -> np.ndarray:
     """Train a mixer online on each lane, and average them by the evidence that each has met."""
 
     def learned(lane: pa.Table) -> pa.Table:
-        own = BitModel(start.counters, start.parameters.copy())
+        own = BitModel(counters.value, first_parameters())
         evidence = own.learn(*_arrays(lane.sort_by("draw")))
         return pa.table(
             {"number": np.arange(PARAMETERS), "value": own.parameters, "evidence": evidence}
@@ -244,13 +259,13 @@ def _trained(units: DataFrame, start: BitModel, lanes: int) -> BitModel:
         .groupBy("number")
         .agg(F.sum(F.col("value") * F.col("evidence")) / F.sum("evidence"))
     )
-    parameters = start.parameters.copy()
+    parameters = first_parameters()
     for number, value in averages.collect():
         parameters[number] = value
-    return BitModel(start.counters, parameters)
+    return parameters
 
 
-def _word_bits(predictor: BitModel, word: Column) -> Column:
+def _word_bits(predictor: SharedPredictor, word: Column) -> Column:
     """The cost of a word's remainder, or 0 for a null."""
 
     def cost(words: pa.Array) -> pa.Array:
