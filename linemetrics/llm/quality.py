@@ -100,8 +100,9 @@ def thresholds(
     for scope, keys in scopes.items():
         quartiles = quantiles(merged(sketched, keys), keys, lower=0.25, upper=0.75)
         trusted = quartiles.where(F.col("count") >= (1 if scope == "corpus" else min_docs))
-        found = trusted.select(F.struct(*keys).alias("key"), F.struct("lower", "upper").alias(scope))
-        groups = groups.join(found, F.struct(*keys) == F.col("key"), "left").drop("key")
+        key = F.struct(*keys)
+        found = trusted.select(key.alias("key"), F.struct("lower", "upper").alias(scope))
+        groups = groups.join(found, key == F.col("key"), "left").drop("key")
 
     lower, upper = (F.coalesce(*scopes)[side] for side in ("lower", "upper"))
 
@@ -115,7 +116,9 @@ def thresholds(
     return groups.groupBy("lang", "source").agg(F.map_from_entries(entries).alias("limits"))
 
 
-def with_verdicts(counted: DataFrame, limits: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def with_verdicts(
+    counted: DataFrame, limits: DataFrame, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Add the ``broken_rules`` of each document, and ``kept``: no rule, nor the base rule, failed.
 
     A group for which there are no ``limits`` is held to the base rule alone.

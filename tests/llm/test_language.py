@@ -49,7 +49,8 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 def test_a_switch_of_language_is_found_deep_inside_a_long_text(tagger):
     random = Random(2)
-    text = " 42 ".join(prose(random, n, lang) for n, lang in [(3000, "xa"), (20, "xb"), (5000, "xc")])
+    spans = [(3000, "xa"), (20, "xb"), (5000, "xc")]
+    text = " 42 ".join(prose(random, n_words, lang) for n_words, lang in spans)
     found = identify_languages(corpus([doc(1, text)]), tagger).first()
     assert found.language_spans == [(0, 2999, "xa"), (3001, 3020, "xb"), (3022, 8021, "xc")]
     assert (found.lang_pred, found.score) == ("xc", pytest.approx(5000 / 8020, abs=0.01))

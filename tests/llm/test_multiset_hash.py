@@ -52,6 +52,7 @@ def test_empty_texts_are_like_each_other_and_nothing_else(spark):
 
 def test_odd_rows_have_as_many_fingerprints_as_texts(spark):
     docs = with_clashing_columns(corpus(odd_rows()))
-    pairs = {(text or "", value) for text, value in listed(docs.select("text", fingerprint("text")))}
+    found = listed(docs.select("text", fingerprint("text")))
+    pairs = {(text or "", value) for text, value in found}
     assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
     assert corpus([]).select(fingerprint("text")).collect() == []
