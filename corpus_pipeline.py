@@ -2,8 +2,13 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return documents again.
+
+    python corpus_pipeline.py DATA OUTPUT
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +16,11 @@ from linemetrics.llm.batches import carried, quoted, unpacked
 from linemetrics.llm.corpus import documents, tokenizer_file
 from linemetrics.llm.language import fit_tagger, keep_identified
 from linemetrics.llm.mixing import mix
-from linemetrics.llm.packing import pack
+from linemetrics.llm.packing import pack, padded_sequences
 from linemetrics.llm.queries import PACKING_TOKENIZER, TRAINING_MIX
 from linemetrics.llm.repeats import remove_repeats
 from linemetrics.llm.simhash import drop_near_duplicates
+from linemetrics.session import build_session
 from linemetrics.sources.files import written_out
 
 
@@ -63,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         rows = written_out(stage(spark, rows, sf_dir), name)
     return rows
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and store its padded sequences."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    padded_sequences(run(spark, args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
