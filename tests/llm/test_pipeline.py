@@ -55,3 +55,11 @@ def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark):
 def test_an_empty_corpus_gives_no_sequence(spark, tmp_path):
     corpus([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_writes_nearly_full_sequences(spark, sample_dir, tmp_path):
+    output = str(tmp_path / "sequences")
+    corpus_pipeline.main([sample_dir, output])
+    sequences = values(spark.read.parquet(output).selectExpr("size(input_ids)", "piece_lengths"))
+    assert {size for size, _ in sequences} == {4096}
+    assert sum(sum(lengths) for _, lengths in sequences) > 0.985 * 4096 * len(sequences)
