@@ -160,7 +160,8 @@ def _crowded_links(
     marks: DataFrame, machines: DataFrame, min_shared: int
 ) -> tuple[DataFrame, DataFrame]:
     """Edges that connect what crowded seconds link, and each machine's count of such ``links``."""
-    cohorts = machines.groupBy(*_COHORT).agg(F.min("node").alias("node"), F.count("*").alias("size"))
+    alike = machines.groupBy(*_COHORT)
+    cohorts = alike.agg(F.min("node").alias("node"), F.count("*").alias("size"))
     cohorts = checkpointed(with_unique_ids(cohorts, "cohort", ["node"], after=0))
     linked = checkpointed(_cohort_links(marks, cohorts, min_shared))
     partners = (

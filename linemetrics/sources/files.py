@@ -112,6 +112,10 @@ class OwnFolder(Location):
         """Delete the folder, under its final name if it has been published."""
         self._system.delete(self._now_at._handle, True)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, deleted when the application ends."""
+        self._system.deleteOnExit(self._now_at._handle)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A folder for one run, inside the session's shared folder."""
@@ -119,7 +123,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 def written_out(rows: DataFrame, purpose: str) -> DataFrame:
-    """``rows`` as read back from Parquet files in a new scratch folder."""
+    """``rows`` as read back from a new scratch folder, which lasts as long as the application."""
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder.path)
+    folder.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
