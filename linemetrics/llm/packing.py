@@ -9,7 +9,6 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from linemetrics.llm.batches import slices
 from linemetrics.llm.ragged import as_lists, cut_up
 from linemetrics.llm.shards import SHARD_BYTES, Shards
 from linemetrics.llm.token_files import checksums
-from linemetrics.llm.tokenizing import END_ID, Encoded, Encoder
+from linemetrics.llm.tokenizing import END_ID, Encoded, worker_encoder
 
 _PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -59,14 +58,13 @@ def pack(
     as it occurs. Cuts are optimal for one batch of texts at a time, which is some hundred
     sequences, and the unfinished sequence carries over to the next batch of the shard.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = worker_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition, end_id)
         unfinished, done, sequences = [], 0, 0
         for batch, following in pairwise(chain(slices(batches), [None])):
             rows = pa.concat_batches([*unfinished, batch])
-            tokens = encoder.encode(rows["text"])
+            tokens = encoder().encode(rows["text"])
             places, penalties = _candidates(tokens, done, costs)
             cuts = places[best_cuts(places, penalties, costs.window, following is not None)]
             first_sequence = rows["shard"][0].as_py() * _SEQUENCES_PER_SHARD + sequences

@@ -3,7 +3,6 @@
 Spark's own range partitioning balances rows instead of bytes, and draws new bounds in every run.
 """
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -12,11 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemetrics.functions.literals import array_literal
 from linemetrics.llm.batches import id_of, text_of
 from linemetrics.llm.ragged import runs
 from linemetrics.session import cached
 
-SHARD_BYTES = 128 << 20
+SHARD_BYTES = 32 << 20
 
 # Bounds the shards' ends and the probes behind them. Beyond it, shards grow instead.
 MAX_SHARDS = 100_000
@@ -57,13 +57,17 @@ class Shards:
 
     def number(self) -> Column:
         """The shard of a document, found by binary search."""
-        ends, position = self._ends(), _position()
+        ends = self._ends()
         steps = F.lit([2**bit for bit in reversed(range(len(self).bit_length()))])
 
-        def advanced(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.get(ends, passed + step - 1) < position, step).otherwise(0)
+        def ends_below(position: Column) -> Column:
+            def advanced(passed: Column, step: Column) -> Column:
+                return passed + F.when(F.get(ends, passed + step - 1) < position, step).otherwise(0)
 
-        return F.aggregate(steps, F.lit(0), advanced).alias("shard")
+            return F.aggregate(steps, F.lit(0), advanced)
+
+        # Passed as an argument, the position is worked out once and not at every step.
+        return F.transform(F.array(_position()), ends_below)[0].alias("shard")
 
     def is_last(self) -> Column:
         """Whether a document, or a repeat of it, ends its shard."""
@@ -76,7 +80,7 @@ class Shards:
         return dealt.sortWithinPartitions("doc_id", F.xxhash64("text"))
 
     def _ends(self) -> Column:
-        return F.from_json(F.lit(json.dumps(self.ends)), "array<struct<doc_id: long, tie: long>>")
+        return array_literal(self.ends, "struct<doc_id: long, tie: long>")
 
 
 def _inner_ends(sizes: DataFrame, total: int, shards: int) -> list[dict]:

@@ -8,7 +8,6 @@ the ``ids`` column reads no tokens at all.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from pathlib import Path
 from typing import Literal
 from zlib import crc32
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from linemetrics.llm.batches import ROW, carried, slices, unpacked, with_row
 from linemetrics.llm.ragged import as_lists
 from linemetrics.llm.shards import SHARD_BYTES, Shards
-from linemetrics.llm.tokenizing import END_ID, Encoder
+from linemetrics.llm.tokenizing import END_ID, worker_encoder
 
 _STORED = "shard int, start_in_shard long, n_tokens long, ids array<int>"
 
@@ -64,12 +63,12 @@ def write_tokens(
     follow each other in the order of their texts' hashes. Columns other than the text are stored
     as metadata. The index of shards is written last, so an unfinished folder cannot be read.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = worker_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = Encoder(definition, end_id), 0
+        written = 0
         for batch in slices(batches):
-            tokens = encoder.encode(batch["text"])
+            tokens = encoder().encode(batch["text"])
             places = [written + tokens.offsets[:-1], np.diff(tokens.offsets)]
             ids = as_lists(tokens.ids, tokens.offsets)
             yield pa.record_batch([batch[ROW], batch["shard"], *places, ids], output.names)

@@ -1,10 +1,13 @@
 """Turning batches of texts into token ids, calling the tokenizer once per different word."""
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from linemetrics.llm.ragged import as_binary, bytes_of, numbered, offsets_of, ranges
@@ -31,7 +34,7 @@ class Encoder:
     """Gives the ids that the tokenizer with this JSON ``definition`` gives, and an end id.
 
     Most tokenizers never join a word to the white space after it. Texts are cut at those places,
-    and the ids of the words, each with the space before it, are kept for the length of a task.
+    and the ids of the words, each with the space before it, are kept for later batches.
     """
 
     def __init__(self, definition: str, end_id: int = END_ID) -> None:
@@ -91,6 +94,23 @@ class Encoder:
         return self._ids[ranges(starts, lengths)], offsets_of(lengths)
 
 
+def worker_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], Encoder]:
+    """A function that gives a task the encoder of its Python worker, with all that it has kept.
+
+    The file is read where the job starts, so executors need no copy of it.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
+
+    def encoder() -> Encoder:
+        # A worker holds on to a broadcast value between tasks, and drops it with the broadcast.
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(kept["definition"], end_id)
+        return kept["encoder"]
+
+    return encoder
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each gap between bytes, whether white space begins there after a visible character."""
     ends = np.zeros(len(data) + 1, bool)
