@@ -32,8 +32,9 @@ from linemetrics.llm.ragged import as_lists, numbered, offsets_of, sums
 from linemetrics.llm.words import Vocabulary, places_in, split_words
 from linemetrics.sources.files import written_out
 
-# So many of the most frequent words are sent to every task. All others are found by a join.
+# So many of the most frequent short words are sent to every task. All others are found by a join.
 COMMON_WORDS = 500_000
+LONGEST_COMMON_WORD = 64
 
 LANE_UNITS = 400_000
 
@@ -278,7 +279,8 @@ def _word_bits(predictor: SharedPredictor, word: Column) -> Column:
 
 
 def _most_frequent(words: DataFrame, most: int) -> pa.Table:
-    """At most ``most`` words, found by their counts alone and without sorting the words."""
+    """At most ``most`` short words, found by their counts alone and without sorting the words."""
+    words = words.where(F.octet_length("word") <= LONGEST_COMMON_WORD)
     # A corpus of n words has fewer than sqrt(2n) different counts.
     by_count = words.groupBy("count").agg(F.count("*").alias("words"))
     as_frequent = F.sum("words").over(Window.orderBy(F.desc("count")))
