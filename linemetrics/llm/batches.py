@@ -54,18 +54,26 @@ def slices(
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         for first, last in pairwise(runs(ends // batch_bytes)):
             yield batch.slice(first, last - first)
+            # Workers are reused, and their allocators would keep the peak of all earlier tasks.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
 
 def with_measures(docs: DataFrame, measure: Measure, schema: str) -> DataFrame:
-    """Add the columns in ``schema``, which ``measure`` computes from a batch of texts."""
+    """Add the columns in ``schema``, which ``measure`` computes from a batch of texts.
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield pa.record_batch([batch[ROW], *measure(batch["text"])], output.names)
+    Only the texts leave the JVM, and only the new columns return.
+    """
+    fields = StructType.fromDDL(schema)
 
-    rows = docs.select(carried(docs), text_of())
-    output = with_row(rows, schema)
-    return unpacked(rows.mapInArrow(measured, output), *output.names[1:])
+    def measured(texts: pa.Array) -> pa.Array:
+        parts = (measure(batch["text"]) for batch in slices([pa.record_batch({"text": texts})]))
+        return pa.concat_arrays([pa.StructArray.from_arrays(part, fields.names) for part in parts])
+
+    # Spark would compute a deterministic function once more for a filter on its result.
+    measures = F.arrow_udf(measured, fields).asNondeterministic()(text_of())
+    rows = docs.select(carried(docs), measures.alias("measures"))
+    return unpacked(rows.select(ROW, "measures.*"), *fields.names)
 
 
 def with_row(rows: DataFrame, schema: str) -> StructType:
