@@ -56,14 +56,15 @@ def drop_near_duplicates(
     """One row of each group: that with the smallest id, or one of them if ids are null or tied."""
     _, leaders = _leaders(docs, shingle_words, max_bits)
     keys = leaders.where("key = leader").select("key")
-    kept = docs.select(_key(), carried(docs)).join(keys, "key", "left_semi")
-    return unpacked(kept.dropDuplicates(["key"]).select(ROW))
+    different = docs.select(_key(), carried(docs)).dropDuplicates(["key"])
+    return unpacked(different.join(keys, "key").select(ROW))
 
 
 def _key() -> Column:
     """Tells documents apart and orders them by id, with nulls last."""
-    is_null = F.col("doc_id").isNull().alias("is_null")
-    return F.struct(is_null, "doc_id", F.xxhash64("text").alias("tie")).alias("key")
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    # With the nullable fields that it has in files, a join on it needs no cast and no new shuffle.
+    return key.cast("struct<is_null: boolean, doc_id: long, tie: long>").alias("key")
 
 
 def _leaders(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
