@@ -56,7 +56,7 @@ def odd_rows() -> list[tuple]:
         doc(5, " \t\n\x0b\x0c\r "),
         doc(6, "12 + 34 = $46"),
         doc(7, "One"),
-        doc(8, "ÀB  cd   \x00é  🔧🔧 It's\r\n\n <|endoftext|> x\x85 \x1f y "),
+        doc(8, "ÀB\u00a0 cd\u2003\u2003 \x00e\u0301  🔧🔧 It's\r\n\n <|endoftext|> x\x85 \x1f y "),
         doc(-(2**62), shared, None, None),
         doc(2**62, f"{prose(random, 30)} {shared}"),
         doc(None, shared),

@@ -3,7 +3,6 @@
 from random import Random
 from statistics import fmean
 
-import pytest
 from pyspark.sql import functions as F
 
 from linemetrics.llm.chat_template import formatted, parsed_turns, under_mask

@@ -34,7 +34,7 @@ from tests.llm.corpora import corpus, doc, in_order, odd_rows, prose, with_clash
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-BITS = [*" \t\n\r\x0b\x1f\x85\xa0  　́.,'aSΣé語1🔧", "'s", "<|endoftext|>"]
+BITS = [*" \t\n\r\x0b\x1f\x85\xa0\u1680\u2003\u3000\u0301.,'aSΣé語1🔧", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(BITS)).map("".join), min_size=1, max_size=8)
 
 
