@@ -26,10 +26,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from linemetrics.llm.batches import ROW, carried, id_of, text_of, unpacked, with_row
 from linemetrics.llm.fragments import HOT, SHARED, UNIQUE, Collapsed, Fragments, collapsed
-from linemetrics.llm.ragged import as_lists, as_structs, bytes_of, offsets_of, ranges, runs
+from linemetrics.llm.ragged import (
+    as_binary,
+    as_lists,
+    as_structs,
+    bytes_of,
+    offsets_of,
+    ranges,
+    runs,
+)
 from linemetrics.llm.suffix_array import least_labels
 from linemetrics.session import shuffle_partitions
 
@@ -37,6 +46,7 @@ MIN_BYTES = 50
 BLOCK_BYTES = 4 << 20
 HOT_ANCHOR_COUNT = 100_000
 
+_LONGEST_WINDOW = 4096
 _SMALLEST_BLOCK_BYTES = 256 << 10
 
 # A shard is sorted a few lanes at a time, in suffix arrays that fit the CPU's cache.
@@ -46,7 +56,8 @@ _ARRAY_BYTES = 128 << 10
 _ANCHORS = "receiver int, sender int, tags array<int>, counts array<int>"
 _KINDS = "receiver int, sender int, kinds array<tinyint>"
 _FRAGMENTS = (
-    "receiver int, sender int, lanes array<tinyint>, doc_ids array<long>, texts array<binary>"
+    "receiver int, sender int, lanes array<tinyint>, doc_ids array<long>, lengths array<short>, "
+    "texts binary"
 )
 _EARLIEST = "receiver int, sender int, earliest array<long>"
 _RESULT = (
@@ -70,8 +81,8 @@ def remove_repeats(
     Repeats within one document, or between rows with the same id, stay. A null id counts as the
     largest. ``block_bytes`` and ``hot_anchor_count`` steer the work and never change the result.
     """
-    if min_bytes < 8:
-        raise ValueError("min_bytes must be at least 8")
+    if not 8 <= min_bytes <= _LONGEST_WINDOW:
+        raise ValueError(f"min_bytes must be from 8 to {_LONGEST_WINDOW}")
     total = docs.agg(F.sum(F.octet_length(text_of()) + 1)).first()[0] or 1
     partitions = shuffle_partitions(docs.sparkSession)
     parts = max(math.ceil(total / block_bytes), min(partitions, total // _SMALLEST_BLOCK_BYTES))
@@ -128,16 +139,23 @@ def _count_anchors(plan: _Plan, questions: pa.Table) -> pa.Table:
 def _deal_suffixes(plan: _Plan, block: pa.Table, answers: pa.Table) -> pa.Table:
     asked = _suspects(plan, _fragments(plan, block)[1], answers)[-1].different
     lanes = (asked.addresses % _LANES).astype(np.int8)
-    receivers = _keys(plan, asked) >> 32
-    return _questions(block, receivers, lanes=lanes, doc_ids=asked.doc_ids, texts=asked.texts())
+    receivers, offsets = _keys(plan, asked) >> 32, np.append(asked.starts, len(asked.data))
+    lengths = np.diff(offsets).astype(np.int16)
+    questions = _questions(block, receivers, lanes=lanes, doc_ids=asked.doc_ids, lengths=lengths)
+    # Spark's default shuffle codec has no entropy coding, and gains little on scraps of text.
+    packer = ZstdCompressor(level=1)
+    texts = [packer.compress(asked.data[a:b]) for a, b in pairwise(offsets[runs(receivers)])]
+    return questions.append_column("texts", pa.array(texts, pa.binary()))
 
 
 def _sort_suffixes(plan: _Plan, questions: pa.Table) -> pa.Table:
     doc_ids, lanes = (_flat(questions, name).to_numpy() for name in ("doc_ids", "lanes"))
-    shard = Collapsed.of(_flat(questions, "texts"), doc_ids, lanes, plan.window)
+    data = b"".join(map(ZstdDecompressor().decompress, questions["texts"].to_pylist()))
+    texts = as_binary(data, offsets_of(_flat(questions, "lengths").to_numpy()))
+    shard = Collapsed.of(texts, doc_ids, lanes, plan.window)
     earliest = shard.expanded(np.concatenate(list(_earliest_by_lanes(shard.different))))
     windows_before = offsets_of(shard.different.n_windows[shard.codes])
-    return _answers(questions, windows_before[_offsets(questions, "texts")], earliest=earliest)
+    return _answers(questions, windows_before[_offsets(questions, "lengths")], earliest=earliest)
 
 
 def _cut_texts(plan: _Plan, block: pa.Table, answers: pa.Table) -> pa.Table:
