@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemetrics.llm.batches import ROW, carried, unpacked, with_measures
+from linemetrics.llm.ragged import offsets_of, owners, runs, sums
 from linemetrics.llm.subset_sum import fit_budget
 from linemetrics.llm.words import count_words
-from linemetrics.operators.keys import measured_side
 from linemetrics.operators.scans import Total
 from linemetrics.operators.sequences import Sequences
 from linemetrics.session import checkpointed
@@ -29,7 +29,12 @@ MAX_SOURCES = 1_000_000
 Source = str | None
 
 _TARGETS = "source string, source_size long, target double, passes long, rest long"
-_QUOTAS = "source string, size long, source_size long, target double, passes long, extra long"
+_QUOTAS = (
+    "source string, source_size long, target double, passes long, size long, lot long, extra long"
+)
+
+# The first bits of its draw put a document into a lot, so a common size is ranked in many tasks.
+_LOT_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -84,17 +89,19 @@ def with_copies(sized: DataFrame, recipe: Recipe) -> DataFrame:
     an id are drawn one by one, and which of them gets an odd copy is open.
     """
     size = F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size")
-    draw = F.xxhash64(F.lit(recipe.seed), "doc_id").alias("draw")
-    rows = sized.select(carried(sized), F.col("source").cast("string"), size, draw)
-    counts = checkpointed(rows.groupBy("source", "size").count())
+    draw = F.xxhash64(F.lit(recipe.seed), "doc_id")
+    lot = F.shiftright(draw, 64 - _LOT_BITS).alias("lot")
+    kind = F.concat_ws(" ", "size", "lot", "source")
+    source = F.col("source").cast("string")
+    rows = sized.select(carried(sized), source, size, lot, draw.alias("draw"))
+    counts = checkpointed(rows.groupBy("source", "size", "lot").count())
 
     most = counts.agg(F.max("count")).first()[0] or 0
-    by_draw = Sequences.of(rows, ["source", "size"], ["draw"], max_key_rows=most)
-    kind = F.struct("source", "size").alias("kind")
-    drawn = by_draw.scan(place=Total(F.lit(1))).rows.select(ROW, kind, "place")
-    quotas = _quotas(counts, recipe).select(kind, "source_size", "target", "passes", "extra")
+    by_draw = Sequences.of(rows.withColumn("kind", kind), ["kind"], ["draw"], max_key_rows=most)
+    quotas = _quotas(counts, recipe).withColumn("kind", kind)
     copies = F.col("passes") + (F.col("place") <= F.col("extra")).cast("long")
-    planned = drawn.join(measured_side(quotas), "kind").withColumn("copies", copies)
+    drawn = by_draw.scan(place=Total(F.lit(1))).rows
+    planned = drawn.join(quotas, "kind").withColumn("copies", copies)
     return unpacked(planned, "source_size", "target", "copies")
 
 
@@ -106,7 +113,7 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _quotas(counts: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source and size, the ``passes`` over all documents and how many get an ``extra`` one."""
+    """Per source, size and lot, the ``passes`` over all documents and how many get an ``extra``."""
     totals = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("count")))
     sizes = dict(totals.limit(MAX_SOURCES + 1).collect())
     if len(sizes) > MAX_SOURCES:
@@ -118,12 +125,22 @@ def _quotas(counts: DataFrame, recipe: Recipe) -> DataFrame:
     targets = counts.sparkSession.createDataFrame(plans, _TARGETS)
 
     # A source of n words has fewer than sqrt(2n) + 1 different sizes.
-    def fitted(kinds: pa.Table, goals: pa.Table) -> pa.Table:
-        lengths, available = kinds["size"].to_numpy(), kinds["count"].to_numpy()
-        extra, counted = np.zeros_like(available), lengths > 0
-        rest = goals["rest"][0].as_py()
-        extra[counted] = fit_budget(lengths[counted], available[counted], rest, recipe.seed)
-        plan = goals.drop_columns("rest").take(np.zeros_like(available))
-        return plan.add_column(1, "size", kinds["size"]).append_column("extra", [extra])
+    def fitted(lots: pa.Table, goals: pa.Table) -> pa.Table:
+        lots = lots.sort_by([("size", "ascending"), ("lot", "ascending")])
+        lengths, in_lot = lots["size"].to_numpy(), lots["count"].to_numpy()
+        extra = _extra_copies(lengths, in_lot, goals["rest"][0].as_py(), recipe.seed)
+        plan = goals.drop_columns("rest").take(np.zeros_like(in_lot))
+        own = {"size": lengths, "lot": lots["lot"], "extra": extra}
+        return pa.table(dict(zip(plan.column_names, plan.columns)) | own)
 
     return counts.groupBy("source").cogroup(targets.groupBy("source")).applyInArrow(fitted, _QUOTAS)
+
+
+def _extra_copies(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
+    """How many documents to take from each lot. The lots of one length are used up in turn."""
+    by_length = runs(lengths)
+    different, available = lengths[by_length[:-1]], sums(counts, by_length)
+    taken, has_words = np.zeros_like(available), different > 0
+    taken[has_words] = fit_budget(different[has_words], available[has_words], budget, seed)
+    length, before = owners(by_length), offsets_of(counts)
+    return (taken[length] - (before[:-1] - before[by_length[length]])).clip(0, counts)
