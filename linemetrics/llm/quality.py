@@ -28,7 +28,7 @@ MAX_REPEAT_PERCENT = 30
 
 _COUNTS = (
     "n_words long, word_chars long, n_symbols long, n_upper_words long, n_letterless_words long, "
-    "n_lines long, n_dup_lines long, n_repeat_words long"
+    "n_doubled_words long, n_lines long, n_dup_lines long, n_repeat_words long"
 )
 
 
@@ -56,6 +56,7 @@ RULES = (
     Rule("symbols", "n_symbols", "n_words", leeway=0.1),
     Rule("upper_case", "n_upper_words", "n_words", leeway=0.2),
     Rule("letterless_words", "n_letterless_words", "n_words", leeway=0.2),
+    Rule("doubled_words", "n_doubled_words", "n_words", leeway=0.2),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", leeway=0.3),
     Rule("repeated_words", "n_repeat_words", "n_words", leeway=0.2),
 )
@@ -64,9 +65,10 @@ RULES = (
 def with_counts(docs: DataFrame) -> DataFrame:
     """Add the counts behind the signals, all 0 for an empty text, and ``base_failed``.
 
-    Lines count only if they hold a word, and are duplicates if they equal an earlier line.
-    Repeated words lie in a run of eight words that occurs twice in the text. A document fails the
-    base rule, in any group, if it has under 20 words or over 30 % repeated ones.
+    Lines count only if they hold a word, and are duplicates if they equal an earlier line. A
+    doubled word equals the one before it, and a repeated word lies in a run of eight that occurs
+    twice in the text. A document fails the base rule, in any group, if it has under 20 words or
+    over 30 % repeated ones.
     """
     too_short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -156,8 +158,10 @@ def _counts(texts: pa.Array) -> list[np.ndarray]:
         pc.utf8_is_upper(different).to_numpy(zero_copy_only=False),
         ~has_letter(different),
     ]
-    totals = (sums(values[codes], offsets) for values in per_word)
-    return [np.diff(offsets), *totals, *_line_counts(texts), _repeated_words(codes, offsets)]
+    totals = [sums(values[codes], offsets) for values in per_word]
+    in_text = owners(offsets) << 32 | codes
+    totals.append(sums(np.diff(in_text, prepend=-1) == 0, offsets))
+    return [np.diff(offsets), *totals, *_line_counts(texts), _repeated_words(in_text, offsets)]
 
 
 def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -172,10 +176,10 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _repeated_words(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per text, the words inside a window that it holds twice.
 
-    Windows are named exactly, by doubling their width. Names start out different in every text,
-    so a window that spans two texts equals no other.
+    Windows are named exactly, by doubling their width. No two texts may share a code, so that
+    a window that spans two texts equals no other.
     """
-    names, width = numbered(owners(offsets) << 32 | codes)[0], 1
+    names, width = numbered(codes)[0], 1
     while width < REPEAT_WINDOW_WORDS:
         step = min(width, REPEAT_WINDOW_WORDS - width)
         names = numbered(names[:-step].astype(np.int64) << 32 | names[step:])[0]

@@ -43,6 +43,12 @@ def test_counts_match_plain_loops():
         assert counts == plain_counts(text)
 
 
+def test_upper_case_letterless_and_doubled_words_are_counted_per_text():
+    counted = quality.with_counts(corpus([doc(1, "É! 12 so so so"), doc(2, "so So")]).coalesce(1))
+    found = values(counted, "doc_id", "n_upper_words", "n_letterless_words", "n_doubled_words")
+    assert found == [(1, 1, 1, 2), (2, 0, 0, 0)]
+
+
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     numbers = np.append(np.random.default_rng(0).lognormal(size=3000), np.zeros(500))
     rows = spark.createDataFrame([("k", n % 7, float(x)) for n, x in enumerate(numbers)])
