@@ -123,8 +123,8 @@ class Monitor:
         self._conclude(replace(before, last_batch=batch), received)
 
     def _watch(self, before: Progress, events: DataFrame) -> None:
-        events = events.where(F.col("event_id") > self.start_position)
-        with cached(enrich(events, self._store.status_lookup())) as known:
+        with cached(events.where(F.col("event_id") > self.start_position)) as batch:
+            known = enrich(batch, self._store.status_lookup())
             received, busiest = key_sizes(known, MACHINE)
             fresh = known.where(F.col("event_id") > before.cursor)
             self._store_alerts(before, fresh.withColumn("batch_no", F.lit(None)), busiest)

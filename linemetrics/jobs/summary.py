@@ -2,6 +2,7 @@
 
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from linemetrics.operators.keys import highest_id, key_filter, with_unique_ids
 from linemetrics.operators.oee import add_totals, hourly_oee, hourly_totals, with_oee
 from linemetrics.operators.summary import in_hours_of, storage_faults, upsert
 from linemetrics.schemas import EVENTS, MACHINE, MACHINE_HOUR
-from linemetrics.session import cached
+from linemetrics.session import cached, concurrently
 from linemetrics.sources.store import Store
 from linemetrics.sources.tables import VersionedTable
 
@@ -143,8 +144,9 @@ class RepeatedLoad:
             .join(key_filter(touched, count), MACHINE_HOUR, "left_semi")
         )
         added = hourly_totals(enrich(news, store.status_lookup()))
-        now, left_alone = max(datetime.now(UTC), last), before.hours - earlier.count()
-        stored = store_hours(store.summary, with_oee(add_totals(earlier, added, MACHINE_HOUR)), now)
-        return replace(
-            before, last_append=last_append, last_stamp=now.isoformat(), hours=left_alone + stored
-        )
+        hours = with_oee(add_totals(earlier, added, MACHINE_HOUR))
+        now = max(datetime.now(UTC), last)
+        upsert_hours = partial(store_hours, store.summary, hours, now)
+        stored, replaced = concurrently(store.spark, upsert_hours, earlier.count)
+        covered = before.hours + stored - replaced
+        return replace(before, last_append=last_append, last_stamp=now.isoformat(), hours=covered)

@@ -13,7 +13,7 @@ from linemetrics.operators.recovery import MOMENT, marked_near, with_recoveries
 from linemetrics.schemas import INSTANT, LONG, TEXT, declare
 from linemetrics.session import cached
 from linemetrics.sources.store import Store
-from linemetrics.sources.tables import VersionedTable
+from linemetrics.sources.tables import AppendTable, VersionedTable
 from linemetrics.streaming.runner import POLL_INTERVAL, Every, for_each_batch
 
 MOMENTS = declare(event_id=LONG, line_id=TEXT, machine_id=TEXT, event_time=INSTANT)
@@ -28,12 +28,31 @@ def recovery_table(store: Store) -> VersionedTable:
 
 
 def _days_in_reach(rows: DataFrame, shift: timedelta) -> DataFrame:
-    """Each event's line with every ``day`` from its own to that of its time moved by ``shift``."""
+    """Each event with every ``day`` from its own to that of its time moved by ``shift``."""
     ends = (F.unix_date(utc_date(shifted("event_time", by))) for by in (0, micros(shift)))
-    days = rows.select("line_id", F.explode(F.sequence(*ends)).alias("day"))
+    days = rows.withColumn("day", F.explode(F.sequence(*ends)))
     return days.withColumn("day", F.date_from_unix_date("day"))
 
 
+def _cycles_after(history: AppendTable, breakdowns: DataFrame, within: timedelta) -> DataFrame:
+    """Stored cycles, including all that begin at most ``within`` after one of the breakdowns.
+
+    Each day is read only for the time that its breakdowns span, which skips most of its files.
+    """
+    time = F.unix_micros("event_time")
+    by_day = _days_in_reach(breakdowns, within).groupBy("day")
+    spans = by_day.agg(F.count("*"), F.min(time), F.max(time) + micros(within)).collect()
+    if not spans:
+        return history.read_appends([])
+    days, counts, firsts, lasts = zip(*spans)
+    in_a_span = " OR ".join(
+        f"event_time >= timestamp_micros({first}) AND event_time <= timestamp_micros({last})"
+        for first, last in zip(firsts, lasts)
+    )
+    cycles = marked_near(history.read(days).where(in_a_span), breakdowns, sum(counts), within)
+    return cycles.where("is_near").drop("is_near")
+
+
 def start_recovery_matching(
     store: Store,
     events: DataFrame,
@@ -48,7 +67,7 @@ def start_recovery_matching(
     """
     table = recovery_table(store)
     history = store.append_table("production_cycles", MOMENTS, dated_by="event_time")
-    extent = F.count("*"), F.collect_set("day"), F.collect_set(table.part_on(F.col("day")))
+    extent = F.count("*"), F.collect_set(table.part_on(F.col("day")))
 
     def process(rows: DataFrame, batch: str) -> None:
         if table.notes().get("last_batch") == batch:
@@ -56,16 +75,12 @@ def start_recovery_matching(
         new_cycles = history.append(rows.where(is_running()), name=batch)
         breakdowns = enrich(rows, store.status_lookup()).where(is_breakdown())
         with cached(breakdowns.select(*MOMENT)) as new_breakdowns:
-            count, days, parts = _days_in_reach(new_breakdowns, within).agg(*extent).first()
-            cycle_count, _, earlier_parts = _days_in_reach(new_cycles, -within).agg(*extent).first()
-            parts += earlier_parts
-
-            old_cycles = history.read(days) if days else new_cycles
-            old_cycles = marked_near(old_cycles, new_breakdowns, count, within).where("is_near")
-            stored = marked_near(table.read(parts), new_cycles, cycle_count, -within)
+            reach = _days_in_reach(new_cycles.union(new_breakdowns), -within)
+            count, parts = reach.agg(*extent).first()
+            stored = marked_near(table.read(parts), new_cycles, count, -within)
             matched = with_recoveries(
                 stored.where("is_near").unionByName(new_breakdowns, allowMissingColumns=True),
-                new_cycles.union(old_cycles.drop("is_near")),
+                new_cycles.union(_cycles_after(history, new_breakdowns, within)),
                 within,
             )
             untouched = stored.where("NOT is_near").drop("is_near")

@@ -297,6 +297,14 @@ def test_each_silence_alerts_once(store, deliver, deliver_badly, deliveries_per_
     assert found == [(at(0), 3, at(121)), (at(10), 6, at(500))]
 
 
+def test_a_backlog_of_thousands_of_deliveries_is_one_ordinary_batch(store, deliver):
+    backlog = [event(n, n, machine=OTHER, batch_no=n) for n in range(1, 5000)]
+    deliver(monitor.start_feed_monitor, event(0, batch_no=0), *backlog)
+    deliver(activity.start_silence_alerts)
+    assert Monitor(store, job=monitor.FEED_JOB).progress().classified == 5000
+    assert values(activity.silence_table(store).read(), "batch_no") == [(121,)]
+
+
 def test_recoveries_are_found_whichever_side_arrives_first(store, deliver, deliver_badly):
     def matches():
         return values(recovery.recovery_table(store).read(), "event_id", "recovery_event_id")
