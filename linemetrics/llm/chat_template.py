@@ -15,6 +15,7 @@ from linemetrics.llm.batches import text_of
 
 START = "<|im_start|>"
 END = "<|im_end|>\n"
+ROW_TURNS = 4096
 
 # What is escaped, and how. A role also ends at a line feed, so it must not hold one.
 _TEXT_ESCAPES = [("&", "&amp;"), ("<|", "&lt;|")]
@@ -22,23 +23,31 @@ _ROLE_ESCAPES = [*_TEXT_ESCAPES, ("\n", "&#10;")]
 
 
 def formatted(
-    turns: DataFrame, keys: Sequence[str] = ("conv_id", "branch"), learned_role: str = "assistant"
+    turns: DataFrame,
+    keys: Sequence[str] = ("conv_id", "branch"),
+    learned_role: str = "assistant",
+    row_turns: int = ROW_TURNS,
 ) -> DataFrame:
-    """One row per conversation with its ``keys``, formatted ``text`` and ``loss_spans``.
+    """One row per conversation with its ``keys``, ``part``, formatted ``text`` and ``loss_spans``.
 
     ``turn`` must tell a conversation's rows apart. The spans, in code points from 0, cover exactly
     the texts of ``learned_role``. A null role or text is written as empty, and other columns are
-    left behind. A conversation becomes one string, so it must fit into one row.
+    left behind.
+
+    So that no row grows without bound, a conversation goes on in a row with the next ``part`` at
+    every multiple of ``row_turns``. Its text is then that of all its parts, one after the other.
     """
     head = F.concat(F.lit(START), _replaced(text_of("role"), _ROLE_ESCAPES), F.lit("\n"))
     body = _replaced(text_of(), _TEXT_ESCAPES)
-    parts = turns.select(*keys, "turn", "role", head.alias("head"), body.alias("body"))
+    part = F.floor(F.col("turn") / row_turns).alias("part")
+    escaped = turns.select(*keys, part, "turn", "role", head.alias("head"), body.alias("body"))
+    keys = [*keys, "part"]
 
     length = F.length("body").cast("long")
     so_far = Window.partitionBy(*keys).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.length("head") + length + len(END)).over(so_far)
     span = F.struct((end - len(END) - length).alias("start"), length.alias("length"))
-    placed = parts.withColumn("span", F.when(F.col("role") == learned_role, span))
+    placed = escaped.withColumn("span", F.when(F.col("role") == learned_role, span))
 
     written = F.struct("turn", F.concat("head", "body", F.lit(END)).alias("text"))
     return placed.groupBy(*keys).agg(

@@ -69,6 +69,15 @@ def test_the_template_and_its_mask(spark):
     assert chat.loss_spans == [(chat.text.index("🔧"), 4)]
 
 
+def test_an_endless_conversation_goes_on_in_further_rows(spark):
+    turns = spark.createDataFrame([(1, n, "assistant", f"{n} ") for n in range(25)], CONVERSATIONS)
+    whole, in_parts = (formatted(turns, ["conv_id"], row_turns=most) for most in (25, 10))
+    loss = under_mask(F.col("text"), F.col("loss_spans"))
+    parts, texts, losses = zip(*values(in_parts.select("part", "text", loss)))
+    assert parts == (0, 1, 2)
+    assert [("".join(texts), "".join(losses))] == values(whole.select("text", loss))
+
+
 def test_no_text_or_role_can_forge_a_turn(spark):
     random = Random(2)
     bits = ["<|im_end|>\n", "<|im_start|>", "<", "|", "&", "lt;", "amp;", "#10;", "\n", "語", ""]
