@@ -20,12 +20,12 @@ import pyarrow.compute as pc
 
 from linemetrics.llm.ragged import as_binary, bytes_of, eights, offsets_of, scrambled
 
-# The bytes of context of each predictor, and the slots of its hash table.
+# The bytes of context of each predictor, and the size of its hash table against the largest.
 ORDERS = np.array([1, 2, 3, 5, 16])
-TABLE_SLOTS = np.array([1 << 17, 1 << 19, 1 << 20, 1 << 21, 1 << 22])
+_TABLE_SHARES = np.array([1 / 32, 1 / 8, 1 / 4, 1 / 2, 1])
 
 # The 255 states within a byte lie next to each other, and may run over the end of a table.
-SLOTS = int(TABLE_SLOTS.sum()) + 256
+_SPARE_SLOTS = 256
 
 _PLACES = 12
 _CONFIDENCES = 8
@@ -66,12 +66,18 @@ def opening_units(codes: pa.Array) -> pa.Array:
     return as_binary(data, 5 * np.arange(len(codes) + 1))
 
 
-def steps(units: pa.Array, is_opening: np.ndarray) -> Iterator[Step]:
+def slot_count(table_bits: int) -> int:
+    """The slots of all hash tables together, if the largest has ``2 ** table_bits``."""
+    return int(_TABLE_SHARES.sum() * 2**table_bits) + _SPARE_SLOTS
+
+
+def steps(units: pa.Array, is_opening: np.ndarray, slots: int) -> Iterator[Step]:
     """The bits of these openings and of the remainders of these words, a few thousand at a time."""
     closing = pc.if_else(pa.array(is_opening, pa.bool_()), b"", b" ")
     data, offsets = bytes_of(pc.binary_join_element_wise(units.cast(pa.binary()), closing, b""))
     history = eights(np.pad(data, (16, 0)))
-    tables, shifts = offsets_of(TABLE_SLOTS)[:-1, None], np.arange(8)[:, None]
+    sizes = ((slots - _SPARE_SLOTS) / _TABLE_SHARES.sum() * _TABLE_SHARES).astype(np.int64)
+    tables, shifts = offsets_of(sizes)[:-1, None], np.arange(8)[:, None]
     for first in range(0, len(data), _BYTES_PER_STEP):
         at = np.arange(first, min(first + _BYTES_PER_STEP, len(data)))
         unit = np.searchsorted(offsets, at, "right") - 1
@@ -81,9 +87,9 @@ def steps(units: pa.Array, is_opening: np.ndarray) -> Iterator[Step]:
 
         seen = np.minimum(ORDERS[:, None], place)
         near, far = _last_bytes(history[at + 8], seen), _last_bytes(history[at], seen - 8)
-        contexts = scrambled(near ^ scrambled(far)).view(np.int64) & TABLE_SLOTS[:, None] - 1
+        contexts = scrambled(near ^ scrambled(far)).view(np.int64) & (sizes[:, None] - 1)
         marked = data[at].astype(np.int64) + 256
-        states = marked >> shifts + 1
+        states = marked >> (shifts + 1)
         yield Step(
             units=unit,
             places=np.tile(np.where(is_opening[unit], 0, np.minimum(place, _PLACES - 1)), 8),
@@ -93,10 +99,12 @@ def steps(units: pa.Array, is_opening: np.ndarray) -> Iterator[Step]:
         )
 
 
-def count_bits(units: pa.Array, is_opening: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def count_bits(
+    units: pa.Array, is_opening: np.ndarray, counts: np.ndarray, slots: int
+) -> np.ndarray:
     """Per slot, how many zeros and ones follow it in units that occur ``counts`` times."""
-    cells = np.zeros(2 * SLOTS, np.int64)
-    for step in steps(units, is_opening):
+    cells = np.zeros(2 * slots, np.int64)
+    for step in steps(units, is_opening, slots):
         weights = np.tile(counts[step.units], 8 * len(ORDERS))
         np.add.at(cells, (2 * step.slots + step.bits).ravel(), weights)
     return cells.reshape(-1, 2)
@@ -123,7 +131,7 @@ class BitModel:
     def cost(self, units: pa.Array, is_opening: bool) -> np.ndarray:
         """The bits needed to code each of these openings, or the remainder of each word."""
         nats = np.zeros(len(units))
-        for step in steps(units, np.full(len(units), is_opening)):
+        for step in steps(units, np.full(len(units), is_opening), len(self.counters)):
             *_, mixed = self._mix(step, leave_out=0)
             against = self._refine(step, mixed)[-1] * (1 - 2 * step.bits).astype(np.float32)
             np.add.at(nats, step.units, np.log1p(np.exp(against)).reshape(8, -1).sum(0, float))
@@ -137,7 +145,7 @@ class BitModel:
         Returns how much evidence each parameter has met.
         """
         squares = np.zeros(PARAMETERS)
-        for step in steps(units, is_opening):
+        for step in steps(units, is_opening, len(self.counters)):
             weights = np.tile(counts[step.units], 8)
             inputs, gated, mixed = self._mix(step, leave_out=1)
             knots, beyond, refined = self._refine(step, mixed)
@@ -178,5 +186,5 @@ class BitModel:
 
 def _last_bytes(words: np.ndarray, count: np.ndarray) -> np.ndarray:
     """Little-endian words of eight bytes, with all but their last ``count`` bytes cleared."""
-    masks = np.array([(1 << 64) - (1 << 64 - 8 * kept) for kept in range(9)], np.uint64)
+    masks = np.array([2**64 - 2 ** (64 - 8 * kept) for kept in range(9)], np.uint64)
     return words & masks.take(count, mode="clip")

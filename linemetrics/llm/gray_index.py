@@ -76,7 +76,7 @@ def _open_pairs(nodes: DataFrame, per_band: int, max_bits: int, page_nodes: int)
         width = 64 // bands
         for batch in batches:
             for band, ours, theirs, is_same in zip(*batch.columns):
-                strict = (1 << width) - 1 << 64 - width * (band.as_py() + 1)
+                strict = (2**width - 1) << (64 - width * (band.as_py() + 1))
                 a, b = _descend(ours.values, theirs.values, is_same.as_py(), strict, max_bits)
                 ends = [ours.values.field("id").take(a), theirs.values.field("id").take(b)]
                 yield pa.record_batch([pa.repeat(band, len(a)), *ends], ["band", "node", "other"])

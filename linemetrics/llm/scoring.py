@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from linemetrics.llm.batches import carried, slices, text_of, unpacked, with_measures
 from linemetrics.llm.bit_model import (
     PARAMETERS,
-    SLOTS,
     BitModel,
     compact,
     count_bits,
     first_parameters,
     opening_codes,
     opening_units,
+    slot_count,
 )
 from linemetrics.llm.ragged import as_lists, numbered, offsets_of, sums
 from linemetrics.llm.words import Vocabulary, places_in, split_words
@@ -36,6 +36,7 @@ from linemetrics.sources.files import written_out
 COMMON_WORDS = 500_000
 LONGEST_COMMON_WORD = 64
 
+TABLE_BITS = 22
 LANE_UNITS = 400_000
 
 _SLAB_SLOTS = 1 << 15
@@ -73,11 +74,14 @@ class TextModel:
     n_types: int
 
 
-def train_model(docs: DataFrame, lane_units: int = LANE_UNITS) -> TextModel:
+def train_model(
+    docs: DataFrame, table_bits: int = TABLE_BITS, lane_units: int = LANE_UNITS
+) -> TextModel:
     """Learn from every word of every text, with A to Z as lower case.
 
     A text's end counts as a token. Repeated rows count again. With no rows at all, every bit is
-    as likely to be 0 as 1. The predictor takes 32 MB for any corpus, and the word table grows.
+    as likely to be 0 as 1. The table of words grows with the corpus. The predictors' hash tables
+    take 32 MB, and each further one of the ``table_bits`` doubles that and halves their collisions.
     """
     counted = docs.select(text_of()).mapInArrow(
         _unit_counts, "unit binary, is_opening boolean, count long"
@@ -89,7 +93,8 @@ def train_model(docs: DataFrame, lane_units: int = LANE_UNITS) -> TextModel:
     (n_openings, n_tokens), (n_different, n_words) = sizes[True], sizes[False]
 
     lanes = max(math.ceil((n_openings + n_different) / lane_units), 1)
-    counters = docs.sparkSession.sparkContext.broadcast(_counters(units, lanes))
+    counters = _counters(units, lanes, slot_count(table_bits))
+    counters = docs.sparkSession.sparkContext.broadcast(counters)
     predictor = SharedPredictor(counters, _parameters(units, counters, lanes))
     words = units.where(~F.col("is_opening")).select(
         F.col("unit").alias("word"), "count", _word_bits(predictor, F.col("unit")).alias("bits")
@@ -213,11 +218,11 @@ def _arrays(units: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return units["unit"].combine_chunks(), units["is_opening"].to_numpy(), units["count"].to_numpy()
 
 
-def _counters(units: DataFrame, lanes: int) -> np.ndarray:
+def _counters(units: DataFrame, lanes: int, slots: int) -> np.ndarray:
     """The predictors' tables. Each lane fills its own, and they are added up slab by slab."""
 
     def counted(lane: pa.Table) -> pa.Table:
-        slabs = np.split(count_bits(*_arrays(lane)), range(_SLAB_SLOTS, SLOTS, _SLAB_SLOTS))
+        slabs = np.split(count_bits(*_arrays(lane), slots), range(_SLAB_SLOTS, slots, _SLAB_SLOTS))
         packed = [zlib.compress(slab, level=1) for slab in slabs]
         return pa.table({"slab": np.arange(len(slabs)), "cells": packed})
 
@@ -231,7 +236,7 @@ def _counters(units: DataFrame, lanes: int) -> np.ndarray:
     schema = "slab long, cells binary"
     in_lanes = units.withColumn("lane", F.pmod(F.xxhash64("unit"), F.lit(lanes)).cast("int"))
     parts = in_lanes.repartitionById(lanes, "lane").groupBy("lane").applyInArrow(counted, schema)
-    counters = np.zeros(SLOTS, np.uint32)
+    counters = np.zeros(slots, np.uint32)
     for slab, cells in parts.groupBy("slab").applyInArrow(added, schema).collect():
         counters[slab * _SLAB_SLOTS :][:_SLAB_SLOTS] = np.frombuffer(cells, np.uint32)
     return counters

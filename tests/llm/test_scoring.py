@@ -22,7 +22,7 @@ TRAINING = [doc(n, prose(Random(n), 300)) for n in range(200)] + odd_rows()[:6]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_model(corpus(TRAINING), lane_units=6000)
+    return train_model(corpus(TRAINING), table_bits=20, lane_units=6000)
 
 
 def tokens_of(text):
@@ -82,7 +82,7 @@ def test_familiar_text_is_cheaper_than_scrambled_or_foreign_text(model):
 
 
 def test_counters_do_not_depend_on_the_number_of_lanes(model):
-    in_one_lane = train_model(corpus(TRAINING)).predictor.counters.value
+    in_one_lane = train_model(corpus(TRAINING), table_bits=20).predictor.counters.value
     assert (in_one_lane == model.predictor.counters.value).all()
 
 
