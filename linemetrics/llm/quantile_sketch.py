@@ -7,7 +7,7 @@ groups or days merge by adding counts, and come out the same in whatever order t
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -34,12 +34,18 @@ def quantiles(sketched: DataFrame, keys: Sequence[str], **shares: float) -> Data
 
     A quantile ``q`` is off by at most ``RELATIVE_ERROR * (q + SHIFT)``.
     """
-    sketch = Window.partitionBy(*keys)
-    reached = F.sum("count").over(sketch.orderBy("bucket")) / F.sum("count").over(sketch)
-    middle = F.pow(F.lit(_GROWTH), "bucket") * (1 - RELATIVE_ERROR) - SHIFT
-    firsts = (
-        F.min(F.when(F.col("reached") >= share, middle)).alias(name)
-        for name, share in shares.items()
+
+    def quantile(share: float) -> Column:
+        def advanced(so_far: Column, row: Column) -> Column:
+            further = row.withField("count", so_far["count"] + row["count"])
+            return F.when(so_far["count"] >= share * F.col("count"), so_far).otherwise(further)
+
+        rows = F.col("rows")
+        reached = F.aggregate(F.slice(rows, 2, F.size(rows)), rows[0], advanced)
+        return F.pow(F.lit(_GROWTH), reached["bucket"]) * (1 - RELATIVE_ERROR) - SHIFT
+
+    whole = sketched.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("rows"),
+        F.sum("count").alias("count"),
     )
-    ranked = sketched.withColumn("reached", reached)
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *firsts)
+    return whole.select(*keys, "count", *(quantile(shares[name]).alias(name) for name in shares))
