@@ -137,12 +137,15 @@ def _balanced_sample(labelled: DataFrame, size: int, excerpt_chars: int, seed: i
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**40))
     spare_chars = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
     start = (draw % (spare_chars + 1) + 1).cast("int")
+    # Repeated rows share their draw, so they must count once.
+    counts = known.groupBy("lang").agg((F.approx_count_distinct("doc_id") + 1).alias("count"))
     # This is about the rank of a document's draw within its language, found without a sort.
     rank = (draw / 2**40 * F.col("count")).alias("rank")
     return (
-        known.join(measured_side(known.groupBy("lang").count()), "lang")
+        known.join(measured_side(counts), "lang")
         .select(rank, "lang", F.substr("text", start, F.lit(excerpt_chars)).alias("text"))
         .where((F.col("rank") < size) & F.col("text").rlike(r"\p{L}"))
+        .distinct()
         .orderBy("rank", "lang")
         .limit(size)
         .toArrow()

@@ -77,6 +77,13 @@ def test_texts_without_a_letter_are_undetermined_and_dropped(tagger):
     assert values(kept, "text") == [(text,) for text, _, score in found if score >= 0.5]
 
 
+def test_neither_a_huge_language_nor_repeated_rows_crowd_one_out_of_the_sample(spark):
+    random = Random(4)
+    rows = [doc(n, prose(random, 9)) for n in range(3000)] + [doc(-1, "börgel", "xb")] * 3000
+    tagger = fit_tagger(corpus([*rows, doc(-2, "даро", "xc")]), sample_docs=20)
+    assert tagger.languages == list(SYLLABLES)
+
+
 def test_with_nothing_to_learn_from_everything_is_undetermined(spark):
     untrained = fit_tagger(corpus([]))
     assert identify_languages(corpus([]), untrained).isEmpty()
