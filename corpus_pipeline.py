@@ -50,7 +50,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of all documents, as the pieces of training sequences."""
+    """The token ids of all documents, as the pieces of training sequences.
+
+    Documents are packed in order of id, so the copies that the mix made follow each other.
+    """
     return pack(docs, tokenizer_file(PACKING_TOKENIZER))
 
 
