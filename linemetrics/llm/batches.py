@@ -72,8 +72,9 @@ def with_measures(docs: DataFrame, measure: Measure, schema: str) -> DataFrame:
 
     # Spark would compute a deterministic function once more for a filter on its result.
     measures = F.arrow_udf(measured, fields).asNondeterministic()(text_of())
-    rows = docs.select(carried(docs), measures.alias("measures"))
-    return unpacked(rows.select(ROW, "measures.*"), *fields.names)
+    others = [quoted(name) for name in docs.columns if name.lower() not in fields.names]
+    first = fields.names[0]
+    return docs.select(*others, measures.alias(first)).select(*others, f"{first}.*")
 
 
 def with_row(rows: DataFrame, schema: str) -> StructType:

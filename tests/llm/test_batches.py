@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linemetrics.llm.batches import slices, with_measures
+from linemetrics.llm.corpus import documents
+from linemetrics.llm.mixing import with_sizes
 from linemetrics.llm.shards import Shards
 from linemetrics.llm.words import count_words, split_words
 from tests.builders import listed, values
@@ -43,6 +45,13 @@ def test_columns_of_any_name_and_type_pass_through_and_broken_bytes_do_no_harm(s
     assert tuple(measured.drop("text").first()) == ({"k": [1]}, 7, 2)
 
 
+def test_a_filter_on_a_measure_computes_it_once_from_the_columns_needed(spark, sample_dir, capsys):
+    with_sizes(documents(spark, sample_dir)).where("size > 9").select("doc_id", "size").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
 def test_shards_are_consecutive_even_and_the_same_in_every_run():
     random = Random(1)
     rows = [doc(n, "x" * (2000 if n < 200 else 100)) for n in range(2000)]
