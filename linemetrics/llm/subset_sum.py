@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# The part of a budget that is left to the exact search.
+# The part of a budget that is left to the exact search, beyond room for the longest document.
 EXACT_BUDGET = 1 << 16
 
 
@@ -17,11 +17,12 @@ def fit_budget(
 ) -> np.ndarray:
     """How many of the ``counts`` documents of each different positive length to take.
 
-    All but ``exact_budget`` is filled with the same share of every length, which keeps the mix of
+    All but a reserve is filled with the same share of every length, which keeps the mix of
     lengths. A bounded knapsack over the documents that are left then comes as near to the rest as
     they can, from below in a tie. So the search does not grow with the number of documents.
     """
-    taken = _even_share(lengths, counts, max(budget - exact_budget, 0))
+    reserved = exact_budget + int(lengths.max(initial=0))
+    taken = _even_share(lengths, counts, max(budget - reserved, 0))
     return taken + _nearest_sum(lengths, counts - taken, budget - int(lengths @ taken), seed)
 
 

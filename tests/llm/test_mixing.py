@@ -45,6 +45,10 @@ def test_a_huge_budget_is_met_exactly_with_an_even_share_of_each_length():
     assert taken.max() - taken.min() < 5
 
 
+def test_room_is_left_for_a_document_as_long_as_the_budget():
+    assert fit_budget(np.array([500_000, 100]), np.array([1, 900]), 500_200).tolist() == [1, 2]
+
+
 def test_the_sample_mix_meets_every_target(spark, sample_dir):
     by_source = defaultdict(list)
     for row in rows_of(source_mix(spark, sample_dir)):
