@@ -15,6 +15,7 @@ from linemetrics.llm.ragged import (
     as_binary,
     bytes_of,
     cut_up,
+    eight_shifts,
     eights,
     numbered,
     offsets_of,
@@ -76,7 +77,7 @@ class Fragments:
         longest = np.where(is_hot, 1, self.window)
         whole, starts, n_windows = cut_up(self.starts, self.n_windows, longest)
         addresses, alone = self.addresses[whole], is_hot[whole]
-        for shift in _word_shifts(self.window):
+        for shift in eight_shifts(self.window):
             words = eights(self.data)[starts[alone] + shift]
             addresses[alone] = scrambled(addresses[alone] ^ words)
         return Fragments(self.data, self.window, starts, n_windows, self.doc_ids[whole], addresses)
@@ -123,11 +124,6 @@ def _anchor_bytes(window: int) -> int:
     return max(window // 2, 8)
 
 
-def _word_shifts(length: int) -> list[int]:
-    """Where the eight-byte words that cover a string of this length begin."""
-    return [*range(0, length - 8, 8), length - 8]
-
-
 def _anchor_runs(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows whose anchor differs from that of the window before, and those anchors."""
     length = _anchor_bytes(window)
@@ -136,7 +132,7 @@ def _anchor_runs(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]
     for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
         words = eights(data[first : first + _WINDOWS_AT_ONCE + window]).copy()
         hashes = np.zeros(len(words) - length + 8, np.uint64)
-        for shift in _word_shifts(length):
+        for shift in eight_shifts(length):
             hashes ^= words[shift : shift + len(hashes)]
             hashes *= _ODD_FACTOR
             hashes ^= hashes >> 32

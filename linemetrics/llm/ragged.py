@@ -71,6 +71,11 @@ def eights(data: np.ndarray) -> np.ndarray:
     return np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
 
 
+def eight_shifts(length: int) -> list[int]:
+    """Where the :func:`eights` that cover a string of at least eight bytes begin within it."""
+    return [*range(0, length - 8, 8), length - 8]
+
+
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of strings, without a copy of the bytes."""
     if not len(strings):

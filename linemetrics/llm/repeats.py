@@ -96,16 +96,15 @@ def remove_repeats(
     def delivered(parcels: DataFrame) -> DataFrame:
         return parcels.repartition(partitions, "receiver")
 
-    def sent_by(groups: GroupedData, step: Callable, schema: str) -> DataFrame:
-        return delivered(groups.applyInArrow(lambda group: step(plan, group), schema))
+    def each(groups: GroupedData, step: Callable, schema: str) -> DataFrame:
+        return groups.applyInArrow(lambda group: step(plan, group), schema)
 
-    anchors = sent_by(blocks, _list_anchors, _ANCHORS)
-    kinds = sent_by(anchors.groupBy("receiver"), _count_anchors, _KINDS)
+    anchors = delivered(each(blocks, _list_anchors, _ANCHORS))
+    kinds = delivered(each(anchors.groupBy("receiver"), _count_anchors, _KINDS))
 
     with_kinds = blocks.cogroup(kinds.groupBy("receiver"))
     suffixes = delivered(with_kinds.applyInArrow(partial(_deal_suffixes, plan), _FRAGMENTS))
-    shards = suffixes.groupBy("receiver")
-    earliest = shards.applyInArrow(lambda shard: _sort_suffixes(plan, shard), _EARLIEST)
+    earliest = each(suffixes.groupBy("receiver"), _sort_suffixes, _EARLIEST)
 
     answers = delivered(kinds.unionByName(earliest, allowMissingColumns=True))
     with_answers = blocks.cogroup(answers.groupBy("receiver"))
@@ -124,12 +123,14 @@ class _Plan:
 
 
 def _list_anchors(plan: _Plan, block: pa.Table) -> pa.Table:
+    """A block tells the shards which anchors it has, and how often."""
     keys, counts = np.unique(_keys(plan, _fragments(plan, block)[1]), return_counts=True)
     tags, counts = keys.astype(np.int32), counts.astype(np.int32)
     return _questions(block, keys >> 32, tags=tags, counts=counts)
 
 
 def _count_anchors(plan: _Plan, questions: pa.Table) -> pa.Table:
+    """A shard tells the blocks how common each of their anchors is in the corpus."""
     _, anchor = np.unique(_flat(questions, "tags").to_numpy(), return_inverse=True)
     counts = np.bincount(anchor, _flat(questions, "counts").to_numpy())
     kinds = np.select([counts == 1, counts < plan.hot_anchor_count], [UNIQUE, SHARED], HOT)
@@ -137,6 +138,7 @@ def _count_anchors(plan: _Plan, questions: pa.Table) -> pa.Table:
 
 
 def _deal_suffixes(plan: _Plan, block: pa.Table, answers: pa.Table) -> pa.Table:
+    """A block sends the shards its fragments that may hold a repeat."""
     asked = _suspects(plan, _fragments(plan, block)[1], answers)[-1].different
     lanes = (asked.addresses % _LANES).astype(np.int8)
     receivers, offsets = _keys(plan, asked) >> 32, np.append(asked.starts, len(asked.data))
@@ -149,6 +151,7 @@ def _deal_suffixes(plan: _Plan, block: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def _sort_suffixes(plan: _Plan, questions: pa.Table) -> pa.Table:
+    """A shard tells the blocks the earliest document that holds each of their windows."""
     doc_ids, lanes = (_flat(questions, name).to_numpy() for name in ("doc_ids", "lanes"))
     data = b"".join(map(ZstdDecompressor().decompress, questions["texts"].to_pylist()))
     texts = as_binary(data, offsets_of(_flat(questions, "lengths").to_numpy()))
@@ -159,6 +162,7 @@ def _sort_suffixes(plan: _Plan, questions: pa.Table) -> pa.Table:
 
 
 def _cut_texts(plan: _Plan, block: pa.Table, answers: pa.Table) -> pa.Table:
+    """A block finds its questions again, matches the answers to them, and cuts its texts."""
     docs, fragments = _fragments(plan, block)
     suspects, different, asked = _suspects(plan, fragments, answers)
     earliest = _flat(answers.sort_by("sender"), "earliest").to_numpy()

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from linemetrics.llm.ragged import eights, offsets_of, owners, ranges
+from linemetrics.llm.ragged import eight_shifts, eights, offsets_of, owners, ranges
 
 
 def suffix_array(letters: np.ndarray) -> np.ndarray:
@@ -73,7 +73,7 @@ def least_labels(
 
     differs = np.arange(len(in_order)) == 0
     words, sorted_starts = eights(data), starts[in_order]
-    for shift in {*range(0, window - 8, 8), window - 8}:
+    for shift in eight_shifts(window):
         prefixes = words[sorted_starts + shift]
         differs[1:] |= prefixes[1:] != prefixes[:-1]
 
