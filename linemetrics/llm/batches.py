@@ -6,13 +6,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linemetrics.llm.ragged import runs
 
 BATCH_BYTES = 4 << 20
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The caller's columns travel in one struct, where their names cannot clash with working columns.
 ROW = "row"
@@ -46,6 +47,16 @@ def unpacked(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col(ROW)[name].alias(name) for name in names), *results)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, have it send Python one slice of text at a time.
+
+    Spark's default is many times that, held off the heap and again in the worker. Plans run later
+    than they are built, so the setting stays in force.
+    """
+    if spark.conf.get(ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(ARROW_BYTES_SETTING, BATCH_BYTES * 15 // 16)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -64,6 +75,7 @@ def with_measures(docs: DataFrame, measure: Measure, schema: str) -> DataFrame:
 
     Only the texts leave the JVM, and only the new columns return.
     """
+    prefer_small_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
 
     def measured(texts: pa.Array) -> pa.Array:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemetrics.functions.literals import array_literal
-from linemetrics.llm.batches import id_of, text_of
+from linemetrics.llm.batches import id_of, prefer_small_batches, text_of
 from linemetrics.llm.ragged import runs
 from linemetrics.session import cached
 
@@ -75,6 +75,7 @@ class Shards:
 
     def arranged(self, docs: DataFrame, *columns: Column) -> DataFrame:
         """``shard``, ``doc_id``, ``text`` and ``columns``, as one sorted partition per shard."""
+        prefer_small_batches(docs.sparkSession)
         rows = docs.select(self.number(), id_of(), text_of(), *columns)
         dealt = rows.repartitionById(len(self), "shard")
         return dealt.sortWithinPartitions("doc_id", F.xxhash64("text"))

@@ -8,11 +8,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linemetrics.llm.batches import slices, with_measures
+from linemetrics.llm.batches import ARROW_BYTES_SETTING, prefer_small_batches, slices, with_measures
 from linemetrics.llm.corpus import documents
 from linemetrics.llm.mixing import with_sizes
 from linemetrics.llm.shards import Shards
 from linemetrics.llm.words import count_words, split_words
+from linemetrics.session import setting
 from tests.builders import listed, values
 from tests.llm.corpora import corpus, doc, odd_rows, words_of
 
@@ -35,6 +36,12 @@ def test_batches_are_bounded_without_cutting_a_text():
     assert all(len("".join(part[1:])) <= 10 for part in parts)
 
 
+def test_a_batch_size_that_the_session_chose_is_left_alone(spark):
+    with setting(spark, ARROW_BYTES_SETTING, "32m"):
+        prefer_small_batches(spark)
+        assert spark.conf.get(ARROW_BYTES_SETTING) == "32m"
+
+
 def test_columns_of_any_name_and_type_pass_through_and_broken_bytes_do_no_harm(spark):
     # The text is invalid UTF-8 on purpose.
     rows = spark.sql(
