@@ -14,10 +14,10 @@ from hashlib import shake_128
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemetrics.llm.batches import slices, text_of
+from linemetrics.llm.batches import prefer_small_batches, slices, text_of
 from linemetrics.llm.ragged import as_binary, bytes_of, sums
 from linemetrics.llm.words import without_empty
 
@@ -52,6 +52,37 @@ def updated(
     return F.arrow_udf(edited, "binary")(known, text_of(deleted), text_of(inserted))
 
 
+def apply_edits(edits: DataFrame, lanes: int = UNIFORM_LANES) -> DataFrame:
+    """Replace ``length`` code points of each ``text``, after its first ``start``, by ``insertion``.
+
+    Adds the ``edited_text`` and its ``edited_fingerprint``. That is the text's own ``fingerprint``
+    less the paragraphs that the edit touches, plus what becomes of them; no others are hashed.
+
+    A null or negative ``start`` or ``length`` is 0, and either stops at the end of the text. A null
+    text or insertion is empty.
+    """
+    prefer_small_batches(edits.sparkSession)
+    text, insertion = text_of(), text_of("insertion")
+
+    def at_most(name: str, most: Column) -> Column:
+        return F.least(F.greatest(name, F.lit(0)), most).cast("int")
+
+    start = at_most("start", F.length(text))
+    length = at_most("length", F.length(text) - start)
+    head, tail = F.left(text, start), F.substr(text, start + length + 1)
+
+    def as_paragraphs(middle: Column) -> Column:
+        return F.concat(F.substring_index(head, "\n", -1), middle, F.substring_index(tail, "\n", 1))
+
+    deleted = as_paragraphs(F.substr(text, start + 1, length))
+    return edits.withColumns(
+        {
+            "edited_text": F.concat(head, insertion, tail),
+            "edited_fingerprint": updated("fingerprint", deleted, as_paragraphs(insertion), lanes),
+        }
+    )
+
+
 def likeness(first: Column | str, second: Column | str, lanes: int = UNIFORM_LANES) -> Column:
     """An estimate, from 0 to 1, of the share of paragraphs that two fingerprints have in common.
 

@@ -1,14 +1,16 @@
 """Multiset fingerprints: what they ignore, what they notice, and how they add up."""
 
+from itertools import product
 from random import Random
 
 import pytest
 
-from linemetrics.llm.multiset_hash import fingerprint, likeness, updated
+from linemetrics.llm.multiset_hash import apply_edits, fingerprint, likeness, updated
 from tests.builders import listed
 from tests.llm.corpora import corpus, odd_rows, with_clashing_columns
 
 PARAGRAPHS = [f"Made-up paragraph number {n}, é." for n in range(20_000)]
+EDITS = "text string, start long, length long, insertion string"
 
 
 def computed(spark, column, *rows):
@@ -35,6 +37,29 @@ def test_an_update_equals_hashing_the_edited_text(spark, lanes):
     assert computed(spark, agrees, *rows) == [True] * 3
 
 
+def test_every_splice_updates_a_fingerprint_to_that_of_the_edited_text(spark):
+    places = [None, -1, *range(9), 2**40]
+    rows = list(product([None, "é🔧\n\nab\nb"], places, places, [None, "x", "\n", "b\nab\ny"]))
+    rows.append(("\n".join(PARAGRAPHS), 300_000, 100, "new\nlines"))
+    edits = with_clashing_columns(spark.createDataFrame(rows, EDITS))
+    edited = apply_edits(edits.withColumn("fingerprint", fingerprint("text")))
+    agrees = edited["edited_fingerprint"] == fingerprint("edited_text")
+
+    def spliced(text, start, length, insertion):
+        text, start, length = text or "", max(start or 0, 0), max(length or 0, 0)
+        return text[:start] + (insertion or "") + text[start + length :]
+
+    assert listed(edited.select("edited_text", agrees)) == [(spliced(*row), True) for row in rows]
+    assert apply_edits(edited.limit(0)).collect() == []
+
+
+def test_an_edit_hashes_no_paragraph_that_it_leaves_alone(spark):
+    rows = [("withheld\nold line\nwithheld", 9, 3, "new", "a\nold line\nz", "a\nnew line\nz")]
+    edits = spark.createDataFrame(rows, f"{EDITS}, before string, after string")
+    edited = apply_edits(edits.withColumn("fingerprint", fingerprint("before")))
+    assert listed(edited.select(edited["edited_fingerprint"] == fingerprint("after"))) == [(True,)]
+
+
 @pytest.mark.parametrize("size", [4, 8000])
 def test_likeness_follows_the_share_of_common_paragraphs(spark, size):
     shares = [1, 0.75, 0.5, 0.25, 0]
