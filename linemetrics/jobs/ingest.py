@@ -22,7 +22,7 @@ class ConstraintError(ValueError):
 
 def refused_messages(store: Store) -> AppendTable:
     """The quarantine of gateway messages, each with its payload and the reason."""
-    return store.append_table("refused_messages", declare(INBOX, reason=TEXT))
+    return store.numbered_table("refused_messages", declare(INBOX, reason=TEXT))
 
 
 def refused_export_rows(store: Store) -> AppendTable:

@@ -9,7 +9,7 @@ from linemetrics import schemas
 from linemetrics.sources.dataset import EVENT_TABLE, RUN_TABLE, STATUS_TABLE, SUMMARY_TABLE, Dataset
 from linemetrics.sources.files import Location, scratch_folder
 from linemetrics.sources.lookups import as_lookup
-from linemetrics.sources.tables import AppendTable, Table, VersionedTable
+from linemetrics.sources.tables import AppendTable, NumberedTable, Table, VersionedTable
 
 # Into how many buckets of lines a new table divides its days; by default one for every four cores.
 LINE_BUCKETS_SETTING = "spark.linemetrics.lineBuckets"
@@ -27,7 +27,7 @@ class Store:
             warnings.warn(f"folders in {root} are not renamed atomically; a crash can tear a write")
         by_cores = min(max(spark.sparkContext.defaultParallelism // 4, 2), _MOST_DEFAULT_BUCKETS)
         self.line_buckets = int(spark.conf.get(LINE_BUCKETS_SETTING, str(by_cores)))
-        self.events = AppendTable(self.root / EVENT_TABLE, schemas.STORED_EVENTS, "event_time")
+        self.events = NumberedTable(self.root / EVENT_TABLE, schemas.STORED_EVENTS, "event_time")
         self.statuses = VersionedTable(self.root / STATUS_TABLE, schemas.STATUSES)
         self.summary = VersionedTable(
             self.root / SUMMARY_TABLE, schemas.SUMMARY, "hour_bucket", self.line_buckets
@@ -67,6 +67,10 @@ class Store:
         """A job's own growing table, created if it is missing."""
         return self._opened(name, AppendTable(self.root / name, schema, dated_by))
 
+    def numbered_table(self, name: str, schema: StructType) -> NumberedTable:
+        """A job's own table for frequent appends without names, created if it is missing."""
+        return self._opened(name, NumberedTable(self.root / name, schema))
+
     def versioned_table(
         self, name: str, schema: StructType, dated_by: str | None = None, buckets: int | None = None
     ) -> VersionedTable:

@@ -246,6 +246,28 @@ class AppendTable(Table):
         return (self.folder / _RECORD_FILE).remember(lambda: self._measured(self.read_origin()))
 
 
+class NumberedTable(AppendTable):
+    """An append table for frequent small batches, whose folder is listed only once.
+
+    It takes no named appends. Numbers have no gaps, so whatever any job has added since the last
+    look is found by asking for the next number.
+    """
+
+    def appends(self) -> set[str]:
+        while self.location_of(name := str(len(self._numbers) + 1)).exists():
+            self._numbers.add(name)
+        return self._numbers.copy()
+
+    def claim(self, rows: DataFrame, name: str | None, **notes: Any) -> str:
+        if name is not None:
+            raise ValueError(f"the appends of {self.folder.path} are numbered and take no name")
+        return super().claim(rows, name, **notes)
+
+    @cached_property
+    def _numbers(self) -> set[str]:
+        return set(map(str, range(1, _last_number(super().appends()) + 1)))
+
+
 class VersionedTable(Table):
     """A table whose rows are replaced, whole or by parts, while readers keep a consistent view.
 

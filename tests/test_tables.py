@@ -9,7 +9,7 @@ from linemetrics.jobs.bootstrap import bootstrap
 from linemetrics.schemas import EVENTS, FEED, STATUSES
 from linemetrics.sources.files import Location
 from linemetrics.sources.store import Store
-from linemetrics.sources.tables import AppendTable, VersionedTable
+from linemetrics.sources.tables import AppendTable, NumberedTable, VersionedTable
 from tests.builders import event, frame, values, write_tables
 from tests.failures import crash_before_publishing
 
@@ -41,7 +41,7 @@ def origin(tmp_path):
     return write_tables(tmp_path / "input", machine_telemetry=events) + "/machine_telemetry.parquet"
 
 
-@pytest.mark.parametrize("kind", [AppendTable, VersionedTable])
+@pytest.mark.parametrize("kind", [AppendTable, NumberedTable, VersionedTable])
 def test_a_new_table_is_empty_and_keeps_its_schema(new_table, kind):
     table = new_table(kind)
     assert table.read().dtypes == frame([]).dtypes
@@ -99,6 +99,20 @@ def test_a_reader_goes_on_from_its_position_and_finds_ids_by_their_range(new_tab
     assert ids(table.read_between("event_id", None, None)) == []
 
 
+def test_a_numbered_table_finds_other_jobs_appends_without_listing(new_table, monkeypatch):
+    new_table(NumberedTable).append(frame([event(1)]))
+    ours, theirs = new_table(NumberedTable), new_table(NumberedTable)
+    assert ours.appends() == theirs.appends() == {"1"}
+
+    monkeypatch.delattr(Location, "values_of")
+    for table, event_id in [(theirs, 9), (theirs, 5), (ours, 7)]:
+        table.append(frame([event(event_id)]))
+    assert ours.highest_id("event_id") == 9
+    assert ids(theirs.read_between("event_id", 5, 8)) == ids(theirs.read_since(2)[0]) == [5, 7]
+    with pytest.raises(ValueError, match="take no name"):
+        ours.append(frame([event(10)]), name="batch")
+
+
 def test_the_loser_of_a_race_for_a_name_leaves_no_row(new_table, monkeypatch):
     table, exists = new_table(AppendTable), Location.exists
 
