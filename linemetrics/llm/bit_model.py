@@ -6,9 +6,10 @@ that a gate selects by the place in the word and by how well the longest context
 adaptive map then corrects the result. Weights and map are learned online.
 
 A text is coded as its words, each closed by a blank, and then a line feed. Contexts are such that
-this falls into independent units: the *opening* of a word, which is its first byte given the last
-three bytes of the word before, and its *remainder* given that first byte. Equal units cost the
-same wherever they stand, so a corpus can be handled as its different units with their counts.
+this falls into independent units: the *opening* of a word, which is its first three bytes given
+the last three of the word before, and its *remainder* given that opening. The closing blank of a
+shorter word is part of its opening. Equal units cost the same wherever they stand, so a corpus can
+be handled as its different units with their counts.
 """
 
 from collections.abc import Iterator
@@ -34,7 +35,10 @@ _MAX_LOG_ODDS = 12
 _BYTES_PER_STEP = 2048
 _LEARNING_RATE = 0.05
 _PRIOR_COUNT = np.float32(0.2)
+
+# An opening fills one integer: the end of the word before, a blank, the coded bytes, their number.
 _GIVEN_IN_OPENING = 4
+_CODED_IN_OPENING = 3
 
 WEIGHTS = len(ORDERS) * _PLACES * _CONFIDENCES
 PARAMETERS = WEIGHTS + 256 * _KNOTS
@@ -54,16 +58,22 @@ class Step:
 def opening_codes(words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The opening of every word and of every text's end, as integers, and their offsets by text."""
     data, starts = bytes_of(words)
-    tails = _last_bytes(eights(np.pad(data, (8, 0)))[starts[1:]], np.minimum(np.diff(starts), 3))
-    before = np.insert(tails >> 40, offsets[:-1], 0)
-    first = np.insert(data[starts[:-1]], offsets[1:], ord("\n")).astype(np.uint64)
-    return before | ord(" ") << 24 | first << 32, offsets + np.arange(len(offsets))
+    lengths, words_at = np.diff(starts), eights(np.pad(data, 8))
+    tails = _last_bytes(words_at[starts[1:]], np.minimum(lengths, _GIVEN_IN_OPENING - 1))
+    given = np.insert(tails >> 40, offsets[:-1], 0) | ord(" ") << 24
+
+    beyond = 1 << 8 * np.minimum(lengths, _CODED_IN_OPENING)
+    closed = words_at[starts[:-1] + 8].view(np.int64) & (beyond - 1) | ord(" ") * beyond
+    heads = closed & 0xFFFFFF | np.minimum(lengths + 1, _CODED_IN_OPENING) << 24
+    coded = np.insert(heads, offsets[1:], ord("\n") | 1 << 24).astype(np.uint64)
+    return given | coded << 32, offsets + np.arange(len(offsets))
 
 
 def opening_units(codes: pa.Array) -> pa.Array:
-    """The five bytes of each opening."""
-    data = codes.to_numpy().view(np.uint8).reshape(-1, 8)[:, :5].ravel()
-    return as_binary(data, 5 * np.arange(len(codes) + 1))
+    """The given and the coded bytes of each opening."""
+    rows = codes.to_numpy().view(np.uint8).reshape(-1, 8)
+    lengths = _GIVEN_IN_OPENING + rows[:, -1].astype(np.int64)
+    return as_binary(rows[np.arange(8) < lengths[:, None]], offsets_of(lengths))
 
 
 def slot_count(table_bits: int) -> int:
@@ -82,8 +92,9 @@ def steps(units: pa.Array, is_opening: np.ndarray, slots: int) -> Iterator[Step]
         at = np.arange(first, min(first + _BYTES_PER_STEP, len(data)))
         unit = np.searchsorted(offsets, at, "right") - 1
         place = at - offsets[unit]
-        is_coded = place >= np.where(is_opening[unit], _GIVEN_IN_OPENING, 1)
+        is_coded = place >= np.where(is_opening[unit], _GIVEN_IN_OPENING, _CODED_IN_OPENING)
         at, unit, place = at[is_coded], unit[is_coded], place[is_coded]
+        place_in_word = place - _GIVEN_IN_OPENING * is_opening[unit]
 
         seen = np.minimum(ORDERS[:, None], place)
         near, far = _last_bytes(history[at + 8], seen), _last_bytes(history[at], seen - 8)
@@ -92,7 +103,7 @@ def steps(units: pa.Array, is_opening: np.ndarray, slots: int) -> Iterator[Step]
         states = marked >> (shifts + 1)
         yield Step(
             units=unit,
-            places=np.tile(np.where(is_opening[unit], 0, np.minimum(place, _PLACES - 1)), 8),
+            places=np.tile(np.minimum(place_in_word, _PLACES - 1), 8),
             states=states.ravel(),
             bits=(marked >> shifts & 1).ravel(),
             slots=((tables + contexts)[:, None, :] + states).reshape(len(ORDERS), -1),

@@ -25,6 +25,17 @@ def model(spark):
     return train_model(corpus(TRAINING), table_bits=20, lane_units=6000)
 
 
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir):
+    training = documents(spark, sample_dir).where("doc_id >= 50")
+    return train_model(training, lane_units=30_000).predictor
+
+
+@pytest.fixture(scope="module")
+def held_out_texts(spark, sample_dir):
+    return [text for (text,) in values(documents(spark, sample_dir).where("doc_id < 50"), "text")]
+
+
 def tokens_of(text):
     return [*lower_words(text), None]
 
@@ -40,8 +51,8 @@ def unigram_results(training, texts):
 def bits_in_sequence(predictor, text):
     words = [word.encode() for word in lower_words(text)]
     openings = [
-        before[-3:].rjust(3, b"\0") + b" " + word[:1]
-        for before, word in zip([b"", *words], [*words, b"\n"])
+        before[-3:].rjust(3, b"\0") + b" " + closed[:3]
+        for before, closed in zip([b"", *words], [*(word + b" " for word in words), b"\n"])
     ]
     of_words = predictor.cost(pa.array(words, pa.binary()), is_opening=False)
     return of_words.sum() + predictor.cost(pa.array(openings), is_opening=True).sum()
@@ -59,19 +70,27 @@ def test_looked_up_costs_equal_coding_each_text_in_sequence(model, common_words)
 
 
 def test_the_chances_of_all_next_bytes_add_up_to_one(model):
-    for before in (b"aki ", b"\0\0\0 ", b"??? "):
+    for before in (b"aki ", b"aki k", b"aki ka", b"\0\0\0 ", b"??? "):
         bits = model.predictor.cost(pa.array([before + bytes([n]) for n in range(256)]), True)
-        assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-5)
+        so_far = model.predictor.cost(pa.array([before]), True)
+        assert np.exp2(so_far - bits).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_weights_averaged_over_lanes_beat_equal_ones_on_held_out_text(spark, sample_dir):
-    docs = documents(spark, sample_dir)
-    trained = train_model(docs.where("doc_id >= 50"), lane_units=30_000).predictor
+def test_weights_averaged_over_lanes_beat_equal_ones_on_held_out_text(trained, held_out_texts):
     untrained = BitModel(trained.counters.value, first_parameters())
-    text = " ".join(text for (text,) in values(docs.where("doc_id < 50"), "text"))
+    text = " ".join(held_out_texts)
     assert bits_in_sequence(trained, text) < 0.98 * bits_in_sequence(untrained, text)
 
 
+def test_words_in_their_own_order_are_cheaper_than_shuffled(trained, held_out_texts):
+    def bits(words):
+        return bits_in_sequence(trained, " ".join(words))
+
+    texts = [words for words in map(lower_words, held_out_texts) if len(words) >= 100]
+    is_cheaper = [bits(words) < bits(Random(1).sample(words, len(words))) for words in texts]
+    assert np.mean(is_cheaper) > 0.9
+
+
 def test_familiar_text_is_cheaper_than_scrambled_or_foreign_text(model):
     random = Random(999)
     familiar = prose(random, 200)
