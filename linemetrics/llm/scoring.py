@@ -33,6 +33,7 @@ from linemetrics.llm.words import Vocabulary, places_in, split_words
 from linemetrics.sources.files import written_out
 
 # So many of the most frequent short words are sent to every task. All others are found by a join.
+# As many openings are sent along, and tasks work out the cost of any other themselves.
 COMMON_WORDS = 500_000
 LONGEST_COMMON_WORD = 64
 
@@ -65,10 +66,14 @@ class SharedPredictor:
 
 @dataclass(frozen=True)
 class TextModel:
-    """A trained model. ``words`` holds the ``count`` and the ``bits`` of each training ``word``."""
+    """A trained model. ``words`` holds the ``count`` and the ``bits`` of each training ``word``.
+
+    ``openings`` has the same columns, with an opening in place of each word.
+    """
 
     predictor: SharedPredictor
     words: DataFrame
+    openings: DataFrame
     n_texts: int
     n_tokens: int
     n_types: int
@@ -96,12 +101,16 @@ def train_model(
     counters = _counters(units, lanes, slot_count(table_bits))
     counters = docs.sparkSession.sparkContext.broadcast(counters)
     predictor = SharedPredictor(counters, _parameters(units, counters, lanes))
-    words = units.where(~F.col("is_opening")).select(
-        F.col("unit").alias("word"), "count", _word_bits(predictor, F.col("unit")).alias("bits")
-    )
+
+    def priced(is_opening: bool) -> DataFrame:
+        bits = _unit_bits(predictor, F.col("unit"), is_opening).alias("bits")
+        of_kind = units.where(F.col("is_opening") == is_opening)
+        return of_kind.select(F.col("unit").alias("word"), "count", bits)
+
+    words = written_out(priced(is_opening=False), "word-costs")
     n_texts = n_tokens - n_words
     n_types = n_different + (n_texts > 0)
-    return TextModel(predictor, written_out(words, "word-costs"), n_texts, n_tokens, n_types)
+    return TextModel(predictor, words, priced(is_opening=True), n_texts, n_tokens, n_types)
 
 
 def score_texts(docs: DataFrame, model: TextModel, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -112,13 +121,15 @@ def score_texts(docs: DataFrame, model: TextModel, common_words: int = COMMON_WO
     probability, or 0 if it saw no text. Of the ``n_tokens``, ``n_known`` occurred in training. An
     empty text is its end alone. ``common_words`` never changes a result beyond rounding.
     """
-    lookup = _Lookup(model.predictor, _most_frequent(model.words, common_words), model.n_texts)
+    common = _most_frequent(model.words, common_words)
+    openings = _most_frequent(model.openings, common_words).drop_columns("count")
+    lookup = _Lookup(model.predictor, common, openings, model.n_texts)
     rows = docs.select(carried(docs, without=["text"]), "text")
     rows = with_measures(rows, lookup.totals, _LOOKED_UP).drop("text")
     rows = written_out(rows.withColumn("number", F.monotonically_increasing_id()), "word-lookups")
 
     count, bits = F.coalesce("count", F.lit(0)), F.col("bits")
-    spelt_out = _word_bits(model.predictor, F.when(bits.isNull(), F.col("word")))
+    spelt_out = _unit_bits(model.predictor, F.when(bits.isNull(), F.col("word")), is_opening=False)
     of_rare = (
         rows.select("number", F.explode("rare_words").alias("word"))
         .join(model.words, "word", "left")
@@ -151,6 +162,7 @@ class _Lookup:
 
     predictor: SharedPredictor
     common: pa.Table
+    openings: pa.Table
     n_texts: int
 
     def totals(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
@@ -165,7 +177,7 @@ class _Lookup:
 
         openings, token_offsets = opening_codes(words, offsets)
         codes, different = numbered(openings)
-        opening_bits = self.predictor.cost(opening_units(different), is_opening=True)[codes]
+        opening_bits = self._opening_bits(opening_units(different))[codes]
         n_tokens = np.diff(token_offsets)
         return [
             n_tokens,
@@ -176,6 +188,12 @@ class _Lookup:
             as_lists(words.filter(is_rare), offsets_of(is_rare)[offsets]),
         ]
 
+    def _opening_bits(self, different: pa.Array) -> np.ndarray:
+        places = places_in(self.openings["word"], different)
+        bits = np.append(self.openings["bits"].to_numpy(), 0)[places]
+        bits[places < 0] = self.predictor.cost(different.filter(places < 0), is_opening=True)
+        return bits
+
 
 def _lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words, offsets = split_words(pc.ascii_lower(texts))
@@ -271,16 +289,16 @@ def _parameters(units: DataFrame, counters: Broadcast, lanes: int) -> np.ndarray
     return parameters
 
 
-def _word_bits(predictor: SharedPredictor, word: Column) -> Column:
-    """The cost of a word's remainder, or 0 for a null."""
+def _unit_bits(predictor: SharedPredictor, unit: Column, is_opening: bool) -> Column:
+    """The cost of an opening or of a word's remainder, or 0 for a null."""
 
-    def cost(words: pa.Array) -> pa.Array:
-        bits = np.zeros(len(words))
-        present = words.is_valid().to_numpy(zero_copy_only=False)
-        bits[present] = predictor.cost(words.drop_null(), is_opening=False)
+    def cost(units: pa.Array) -> pa.Array:
+        bits = np.zeros(len(units))
+        present = units.is_valid().to_numpy(zero_copy_only=False)
+        bits[present] = predictor.cost(units.drop_null(), is_opening)
         return pa.array(bits)
 
-    return F.arrow_udf(cost, "double")(word)
+    return F.arrow_udf(cost, "double")(unit)
 
 
 def _most_frequent(words: DataFrame, most: int) -> pa.Table:
