@@ -1,6 +1,6 @@
 """Predicting text bit by bit with logistic context mixing (after Mahoney, 2005).
 
-Each predictor looks up how often a 0 and a 1 followed the hash of its context: the last few bytes
+Each predictor looks up how often a 0 and a 1 followed exactly its context: the last few bytes
 and the bits of the current byte so far. A mixer adds up the predictors' log odds, with weights
 that a gate selects by the place in the word and by how well the longest context is known. An
 adaptive map then corrects the result. Weights and map are learned online.
@@ -19,23 +19,42 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from linemetrics.llm.ragged import as_binary, bytes_of, eights, offsets_of, scrambled
-
-# The bytes of context of each predictor, and the size of its hash table against the largest.
+from linemetrics.llm.ragged import (
+    as_binary,
+    as_records,
+    bytes_of,
+    eights,
+    numbered,
+    offsets_of,
+    owners,
+    scrambled,
+)
+
+# The bytes of context of each predictor. All but the last are called short.
 ORDERS = np.array([1, 2, 3, 5, 16])
-_TABLE_SHARES = np.array([1 / 32, 1 / 8, 1 / 4, 1 / 2, 1])
 
-# The 255 states within a byte lie next to each other, and may run over the end of a table.
-_SPARE_SLOTS = 256
+# A byte to predict, the eight bytes before it, the eight before those, and its place in the word.
+SYMBOL = np.dtype([("near", "<u8"), ("far", "<u8"), ("place", "u1"), ("byte", "u1")])
+
+# So many bytes are worked on at a time.
+CHUNK_BYTES = 1 << 19
 
 _PLACES = 12
 _CONFIDENCES = 8
 _KNOTS = 25
 _MAX_LOG_ODDS = 12
 _BYTES_PER_STEP = 2048
+_KEYS_PER_SEARCH = 8192
 _LEARNING_RATE = 0.05
 _PRIOR_COUNT = np.float32(0.2)
 
+# A frequent symbol is learned in up to so many portions, scattered over the steps.
+_MAX_PORTIONS = 256
+_SMALLEST_PORTION = 16
+
+# A counter's key is the number of its order, five bytes for its context, and the byte that follows.
+_ORDER_SHIFT = 48
+
 # An opening fills one integer: the end of the word before, a blank, the coded bytes, their number.
 _GIVEN_IN_OPENING = 4
 _CODED_IN_OPENING = 3
@@ -46,13 +65,13 @@ PARAMETERS = WEIGHTS + 256 * _KNOTS
 
 @dataclass(frozen=True)
 class Step:
-    """Some bytes to predict. All but ``units`` has one entry per bit, and ``slots`` per order."""
+    """Some bits to predict. ``zeros`` and ``ones`` have a row of counts per order."""
 
-    units: np.ndarray
     places: np.ndarray
     states: np.ndarray
     bits: np.ndarray
-    slots: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
 
 
 def opening_codes(words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,55 +95,100 @@ def opening_units(codes: pa.Array) -> pa.Array:
     return as_binary(rows[np.arange(8) < lengths[:, None]], offsets_of(lengths))
 
 
-def slot_count(table_bits: int) -> int:
-    """The slots of all hash tables together, if the largest has ``2 ** table_bits``."""
-    return int(_TABLE_SHARES.sum() * 2**table_bits) + _SPARE_SLOTS
-
-
-def steps(units: pa.Array, is_opening: np.ndarray, slots: int) -> Iterator[Step]:
-    """The bits of these openings and of the remainders of these words, a few thousand at a time."""
+def symbols_of(units: pa.Array, is_opening: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In chunks, the unit and the symbol of each byte that these openings and remainders code."""
     closing = pc.if_else(pa.array(is_opening, pa.bool_()), b"", b" ")
     data, offsets = bytes_of(pc.binary_join_element_wise(units.cast(pa.binary()), closing, b""))
     history = eights(np.pad(data, (16, 0)))
-    sizes = ((slots - _SPARE_SLOTS) / _TABLE_SHARES.sum() * _TABLE_SHARES).astype(np.int64)
-    tables, shifts = offsets_of(sizes)[:-1, None], np.arange(8)[:, None]
-    for first in range(0, len(data), _BYTES_PER_STEP):
-        at = np.arange(first, min(first + _BYTES_PER_STEP, len(data)))
-        unit = np.searchsorted(offsets, at, "right") - 1
+    for first in range(0, len(data), CHUNK_BYTES):
+        at = np.arange(first, min(first + CHUNK_BYTES, len(data)))
+        unit = owners(offsets.clip(first, first + CHUNK_BYTES))
         place = at - offsets[unit]
         is_coded = place >= np.where(is_opening[unit], _GIVEN_IN_OPENING, _CODED_IN_OPENING)
         at, unit, place = at[is_coded], unit[is_coded], place[is_coded]
-        place_in_word = place - _GIVEN_IN_OPENING * is_opening[unit]
-
-        seen = np.minimum(ORDERS[:, None], place)
-        near, far = _last_bytes(history[at + 8], seen), _last_bytes(history[at], seen - 8)
-        contexts = scrambled(near ^ scrambled(far)).view(np.int64) & (sizes[:, None] - 1)
-        marked = data[at].astype(np.int64) + 256
-        states = marked >> (shifts + 1)
-        yield Step(
-            units=unit,
-            places=np.tile(np.minimum(place_in_word, _PLACES - 1), 8),
-            states=states.ravel(),
-            bits=(marked >> shifts & 1).ravel(),
-            slots=((tables + contexts)[:, None, :] + states).reshape(len(ORDERS), -1),
-        )
-
-
-def count_bits(
-    units: pa.Array, is_opening: np.ndarray, counts: np.ndarray, slots: int
-) -> np.ndarray:
-    """Per slot, how many zeros and ones follow it in units that occur ``counts`` times."""
-    cells = np.zeros(2 * slots, np.int64)
-    for step in steps(units, is_opening, slots):
-        weights = np.tile(counts[step.units], 8 * len(ORDERS))
-        np.add.at(cells, (2 * step.slots + step.bits).ravel(), weights)
-    return cells.reshape(-1, 2)
-
-
-def compact(cells: np.ndarray) -> np.ndarray:
-    """Each slot's two counts in 32 bits, scaled down together where one of them is too large."""
-    scale = np.minimum(1, 0xFFFF / np.maximum(np.maximum(cells[:, 0], cells[:, 1]), 1))
-    return np.rint(cells * scale[:, None]).astype("<u2").view("<u4").ravel()
+
+        symbols = np.empty(len(at), SYMBOL)
+        symbols["near"] = _last_bytes(history[at + 8], place)
+        symbols["far"] = _last_bytes(history[at], place - 8)
+        symbols["place"] = np.minimum(place - _GIVEN_IN_OPENING * is_opening[unit], _PLACES - 1)
+        symbols["byte"] = data[at]
+        if len(symbols):
+            yield unit, symbols
+
+
+def positions_of(symbols: np.ndarray) -> np.ndarray:
+    """Numbers in whose order the symbols of any one context, short or long, stand together.
+
+    A position begins like ``near``, with the bytes of the short contexts, and ends in a hash.
+    """
+    kept = int(ORDERS[-2])
+    return _last_bytes(symbols["near"], kept) | _context_hashes(symbols) >> 8 * kept
+
+
+def short_contexts(near: np.ndarray) -> np.ndarray:
+    """Per short order, the key under which a zero byte is counted after each of these contexts."""
+    return np.stack(
+        [
+            number << _ORDER_SHIFT | (near >> 64 - 8 * order).view(np.int64) << 8
+            for number, order in enumerate(ORDERS[:-1].tolist())
+        ]
+    )
+
+
+class Counters:
+    """How often each byte followed each context, in symbols that occur ``counts`` times.
+
+    ``totals`` replace the counts under ``total_keys``, for short contexts that occur elsewhere.
+    """
+
+    def __init__(
+        self, symbols: np.ndarray, counts: np.ndarray, total_keys: np.ndarray, totals: np.ndarray
+    ) -> None:
+        numbers, self._long_contexts = numbered(_long_contexts(symbols))
+        own = _keys(symbols, numbers).ravel()
+        keys, places = _sorted_different(np.append(own, total_keys))
+        summed = np.zeros(len(keys), np.int64)
+        np.add.at(summed, places[: len(own)], np.tile(counts, len(ORDERS)))
+        summed[places[len(own) :]] = totals
+        self._keys = np.append(keys, np.iinfo(np.int64).max)
+        self._before = offsets_of(summed)
+
+    def steps(self, symbols: np.ndarray, turns: np.ndarray) -> Iterator[tuple[np.ndarray, Step]]:
+        """The symbols with the numbers in ``turns``, a few thousand at a time, and their bits."""
+        numbers = pc.index_in(_long_contexts(symbols), value_set=self._long_contexts)
+        numbers = numbers.fill_null(len(self._long_contexts)).to_numpy()
+        keys, places = _sorted_different(_keys(symbols, numbers).ravel())
+        zeros, ones = self._bit_counts(keys)
+        places, shifts = places.reshape(len(ORDERS), -1), np.arange(8)
+        for first in range(0, len(turns), _BYTES_PER_STEP):
+            at = turns[first : first + _BYTES_PER_STEP]
+            marked = symbols["byte"][at, None].astype(np.int64) + 256
+            step = Step(
+                places=np.repeat(symbols["place"][at].astype(np.int64), 8),
+                states=(marked >> (shifts + 1)).ravel(),
+                bits=(marked >> shifts & 1).ravel(),
+                zeros=zeros.take(places[:, at], axis=0).reshape(len(ORDERS), -1),
+                ones=ones.take(places[:, at], axis=0).reshape(len(ORDERS), -1),
+            )
+            yield at, step
+
+    def _bit_counts(self, keys: np.ndarray) -> np.ndarray:
+        """The zeros and ones seen at each bit of each key's byte, after the same higher bits."""
+        counts = np.empty((2, len(keys), 8), np.float32)
+        for first in range(0, len(keys), _KEYS_PER_SEARCH):
+            part = slice(first, first + _KEYS_PER_SEARCH)
+            low, high = (self._keys.searchsorted((keys[part] & ~255) + end) for end in (0, 256))
+            for shift in reversed(range(8)):
+                first_one = (keys[part] >> shift | 1) << shift
+                has_zeros = self._keys[low] < first_one
+                middle = np.where(has_zeros, high, low)
+                both = np.flatnonzero(has_zeros & (self._keys[high - 1] >= first_one))
+                middle[both] = self._keys.searchsorted(first_one[both])
+                counts[0, part, shift] = self._before[middle] - self._before[low]
+                counts[1, part, shift] = self._before[high] - self._before[middle]
+                is_one = keys[part] >= first_one
+                low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return counts
 
 
 def first_parameters() -> np.ndarray:
@@ -134,30 +198,40 @@ def first_parameters() -> np.ndarray:
 
 @dataclass(frozen=True)
 class BitModel:
-    """The predictors' compact counts, and the mixer's weights followed by the map's corrections."""
+    """The predictors' counts, and the mixer's weights followed by the map's corrections."""
 
-    counters: np.ndarray
+    counters: Counters
     parameters: np.ndarray
 
-    def cost(self, units: pa.Array, is_opening: bool) -> np.ndarray:
-        """The bits needed to code each of these openings, or the remainder of each word."""
-        nats = np.zeros(len(units))
-        for step in steps(units, np.full(len(units), is_opening), len(self.counters)):
-            *_, mixed = self._mix(step, leave_out=0)
-            against = self._refine(step, mixed)[-1] * (1 - 2 * step.bits).astype(np.float32)
-            np.add.at(nats, step.units, np.log1p(np.exp(against)).reshape(8, -1).sum(0, float))
-        return nats / np.log(2)
-
-    def learn(self, units: pa.Array, is_opening: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Predict the units in turn, and move the parameters against each step's errors.
+    def cost(self, symbols: np.ndarray) -> np.ndarray:
+        """The bits needed to code each of these symbols."""
+        bits = np.zeros(len(symbols), np.float32)
+        for first in range(0, len(symbols), CHUNK_BYTES):
+            chunk = symbols[first : first + CHUNK_BYTES]
+            for at, step in self.counters.steps(chunk, np.arange(len(chunk))):
+                *_, mixed = self._mix(step, leave_out=0)
+                against = self._refine(step, mixed)[-1] * (1 - 2 * step.bits).astype(np.float32)
+                nats = np.log1p(np.exp(against)).reshape(-1, 8).sum(1, float)
+                bits[first + at] = nats / np.log(2)
+        return bits
+
+    def learn(self, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Predict different symbols in scrambled order, moving the parameters against the errors.
 
         The counters include these very bits, so each bit is first taken out of them. Otherwise the
         mixer would learn to trust contexts that were seen only once. Steps shrink as in AdaGrad.
         Returns how much evidence each parameter has met.
         """
+        portions = np.minimum(-(-counts // _SMALLEST_PORTION), _MAX_PORTIONS)
+        offsets = offsets_of(portions)
+        turns = owners(offsets)
+        portion = np.arange(len(turns)) - offsets[turns]
+        salts = (portion << 8 | symbols["place"][turns]) << 8 | symbols["byte"][turns]
+        draws = scrambled(_context_hashes(symbols)[turns] ^ salts.view(np.uint64))
+
         squares = np.zeros(PARAMETERS)
-        for step in steps(units, is_opening, len(self.counters)):
-            weights = np.tile(counts[step.units], 8)
+        for at, step in self.counters.steps(symbols, turns[np.argsort(draws)]):
+            weights = np.repeat(counts[at] / portions[at], 8)
             inputs, gated, mixed = self._mix(step, leave_out=1)
             knots, beyond, refined = self._refine(step, mixed)
             mixer_error, map_error = (
@@ -174,10 +248,9 @@ class BitModel:
 
     def _mix(self, step: Step, leave_out: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The predictors' log odds of a 1, the numbers of their weights, and the weighted sum."""
-        packed = self.counters.take(step.slots)
         own = (leave_out * step.bits).astype(np.float32)
-        ones = np.maximum((packed >> 16).astype(np.float32) - own, 0)
-        zeros = np.maximum((packed & 0xFFFF).astype(np.float32) - (leave_out - own), 0)
+        ones = np.maximum(step.ones - own, 0)
+        zeros = np.maximum(step.zeros - (leave_out - own), 0)
         inputs = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
 
         confidence = np.minimum((np.frexp(ones[-1] + zeros[-1])[1] + 1) // 2, _CONFIDENCES - 1)
@@ -195,6 +268,27 @@ class BitModel:
         return knots, beyond, mixed + lower + (upper - lower) * beyond
 
 
+def _long_contexts(symbols: np.ndarray) -> pa.Array:
+    return as_records(np.stack([symbols["near"], symbols["far"]], axis=1))
+
+
+def _context_hashes(symbols: np.ndarray) -> np.ndarray:
+    return scrambled(symbols["near"] ^ scrambled(symbols["far"]))
+
+
+def _keys(symbols: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Per order, the key of each symbol. ``numbers`` stand for their long contexts."""
+    longest = len(ORDERS) - 1 << _ORDER_SHIFT | numbers.astype(np.int64) << 8
+    return np.vstack([short_contexts(symbols["near"]), longest]) | symbols["byte"]
+
+
+def _sorted_different(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in rising order, and each key's place among them."""
+    codes, different = numbered(keys)
+    in_order, places = np.unique(different.to_numpy(), return_inverse=True)
+    return in_order, places[codes]
+
+
 def _last_bytes(words: np.ndarray, count: np.ndarray) -> np.ndarray:
     """Little-endian words of eight bytes, with all but their last ``count`` bytes cleared."""
     masks = np.array([2**64 - 2 ** (64 - 8 * kept) for kept in range(9)], np.uint64)

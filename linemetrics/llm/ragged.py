@@ -92,6 +92,12 @@ def as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def as_records(rows: np.ndarray) -> pa.Array:
+    """The bytes of each row or record, as strings of one length."""
+    width = rows.itemsize * int(np.prod(rows.shape[1:]))
+    return pa.Array.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(rows.tobytes())])
+
+
 def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An Arrow column of lists."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

@@ -1,92 +1,67 @@
 """Scoring texts with a context-mixing model that has learned from a whole corpus.
 
-:mod:`.bit_model` does the predicting. Here Spark counts the corpus's units, sums the predictors'
-tables, trains mixers on disjoint lanes of units and averages them, and looks up every word's cost.
+:mod:`.bit_model` does the predicting, from the counts that :mod:`.context_table` keeps in shards.
+Here Spark counts the corpus's units, has the different ones priced, and looks up every word's cost.
 An add-one unigram model over the same words serves as a baseline.
 """
 
 import math
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemetrics.llm.batches import carried, slices, text_of, unpacked, with_measures
-from linemetrics.llm.bit_model import (
-    PARAMETERS,
-    BitModel,
-    compact,
-    count_bits,
-    first_parameters,
-    opening_codes,
-    opening_units,
-    slot_count,
+from linemetrics.llm.bit_model import opening_codes, opening_units
+from linemetrics.llm.context_table import (
+    SHARD_CONTEXTS,
+    ContextTable,
+    count_contexts,
+    learn_parameters,
+    priced,
 )
 from linemetrics.llm.ragged import as_lists, numbered, offsets_of, sums
 from linemetrics.llm.words import Vocabulary, places_in, split_words
 from linemetrics.sources.files import written_out
 
-# So many of the most frequent short words are sent to every task. All others are found by a join.
-# As many openings are sent along, and tasks work out the cost of any other themselves.
+# So many of the most frequent short words, and as many openings, are sent to every task.
+# All others are found by a join.
 COMMON_WORDS = 500_000
 LONGEST_COMMON_WORD = 64
 
-TABLE_BITS = 22
-LANE_UNITS = 400_000
-
-_SLAB_SLOTS = 1 << 15
-
-# A frequent unit is learned in up to so many portions, scattered over the lanes and their steps.
-_MAX_PORTIONS = 256
-_SMALLEST_PORTION = 16
+_UNIT = ["unit", "is_opening"]
 
 _LOOKED_UP = (
     "n_tokens long, n_bytes long, n_known long, log_counts double, bits double, "
-    "rare_words array<binary>"
+    "rare_words array<binary>, rare_openings array<binary>"
 )
 
 
-@dataclass(frozen=True)
-class SharedPredictor:
-    """A :class:`BitModel` whose counters reach each executor once, however many steps use them."""
-
-    counters: Broadcast
-    parameters: np.ndarray
-
-    def cost(self, units: pa.Array, is_opening: bool) -> np.ndarray:
-        """See :meth:`BitModel.cost`."""
-        return BitModel(self.counters.value, self.parameters).cost(units, is_opening)
-
-
 @dataclass(frozen=True)
 class TextModel:
-    """A trained model. ``words`` holds the ``count`` and the ``bits`` of each training ``word``.
+    """A trained model. ``units`` holds the ``count`` and the ``bits`` of each training ``unit``.
 
-    ``openings`` has the same columns, with an opening in place of each word.
+    A unit is a word unless it ``is_opening``. ``contexts`` and ``parameters`` can price any other.
     """
 
-    predictor: SharedPredictor
-    words: DataFrame
-    openings: DataFrame
+    contexts: ContextTable
+    parameters: np.ndarray
+    units: DataFrame
     n_texts: int
     n_tokens: int
     n_types: int
 
 
-def train_model(
-    docs: DataFrame, table_bits: int = TABLE_BITS, lane_units: int = LANE_UNITS
-) -> TextModel:
+def train_model(docs: DataFrame, shard_contexts: int = SHARD_CONTEXTS) -> TextModel:
     """Learn from every word of every text, with A to Z as lower case.
 
     A text's end counts as a token. Repeated rows count again. With no rows at all, every bit is
-    as likely to be 0 as 1. The table of words grows with the corpus. The predictors' hash tables
-    take 32 MB, and each further one of the ``table_bits`` doubles that and halves their collisions.
+    as likely to be 0 as 1. Every word and every context has its own exact count, so the model
+    grows with the corpus. One task holds about ``shard_contexts`` contexts and trains one mixer.
     """
     counted = docs.select(text_of()).mapInArrow(
         _unit_counts, "unit binary, is_opening boolean, count long"
@@ -95,22 +70,14 @@ def train_model(
     units = written_out(units, "text-units")
     sizes = units.groupBy("is_opening").agg(F.struct(F.count("*"), F.sum("count")))
     sizes = {True: (0, 0), False: (0, 0), **dict(sizes.collect())}
-    (n_openings, n_tokens), (n_different, n_words) = sizes[True], sizes[False]
-
-    lanes = max(math.ceil((n_openings + n_different) / lane_units), 1)
-    counters = _counters(units, lanes, slot_count(table_bits))
-    counters = docs.sparkSession.sparkContext.broadcast(counters)
-    predictor = SharedPredictor(counters, _parameters(units, counters, lanes))
+    (_, n_tokens), (n_different, n_words) = sizes[True], sizes[False]
 
-    def priced(is_opening: bool) -> DataFrame:
-        bits = _unit_bits(predictor, F.col("unit"), is_opening).alias("bits")
-        of_kind = units.where(F.col("is_opening") == is_opening)
-        return of_kind.select(F.col("unit").alias("word"), "count", bits)
-
-    words = written_out(priced(is_opening=False), "word-costs")
+    contexts = count_contexts(units, shard_contexts)
+    parameters = learn_parameters(contexts)
+    units = written_out(priced(units, contexts, parameters), "unit-costs")
     n_texts = n_tokens - n_words
     n_types = n_different + (n_texts > 0)
-    return TextModel(predictor, words, priced(is_opening=True), n_texts, n_tokens, n_types)
+    return TextModel(contexts, parameters, units, n_texts, n_tokens, n_types)
 
 
 def score_texts(docs: DataFrame, model: TextModel, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -121,26 +88,13 @@ def score_texts(docs: DataFrame, model: TextModel, common_words: int = COMMON_WO
     probability, or 0 if it saw no text. Of the ``n_tokens``, ``n_known`` occurred in training. An
     empty text is its end alone. ``common_words`` never changes a result beyond rounding.
     """
-    common = _most_frequent(model.words, common_words)
-    openings = _most_frequent(model.openings, common_words).drop_columns("count")
-    lookup = _Lookup(model.predictor, common, openings, model.n_texts)
+    common = _most_frequent(model.units.where(~F.col("is_opening")), common_words)
+    openings = _most_frequent(model.units.where("is_opening"), common_words).drop_columns("count")
+    lookup = _Lookup(common, openings, model.n_texts)
     rows = docs.select(carried(docs, without=["text"]), "text")
     rows = with_measures(rows, lookup.totals, _LOOKED_UP).drop("text")
     rows = written_out(rows.withColumn("number", F.monotonically_increasing_id()), "word-lookups")
-
-    count, bits = F.coalesce("count", F.lit(0)), F.col("bits")
-    spelt_out = _unit_bits(model.predictor, F.when(bits.isNull(), F.col("word")), is_opening=False)
-    of_rare = (
-        rows.select("number", F.explode("rare_words").alias("word"))
-        .join(model.words, "word", "left")
-        .select("number", count.alias("count"), F.coalesce(bits, spelt_out).alias("bits"))
-        .groupBy("number")
-        .agg(
-            F.count_if(F.col("count") > 0).alias("rare_n_known"),
-            F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
-            F.sum("bits").alias("rare_bits"),
-        )
-    )
+    of_rare = _rare_totals(rows, model)
 
     def total(name: str) -> Column:
         return F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))
@@ -156,17 +110,45 @@ def score_texts(docs: DataFrame, model: TextModel, common_words: int = COMMON_WO
     return unpacked(scored, "n_tokens", *results)
 
 
+def _rare_totals(rows: DataFrame, model: TextModel) -> DataFrame:
+    """Per text, sums over its rare units. Those that training never met are priced first."""
+
+    def listed(column: str, is_opening: bool) -> DataFrame:
+        unit = F.explode(column).alias("unit")
+        return rows.select("number", unit, F.lit(is_opening).alias("is_opening"))
+
+    word_count = F.when(~F.col("is_opening"), F.col("count"))
+    found = (
+        listed("rare_words", is_opening=False)
+        .union(listed("rare_openings", is_opening=True))
+        .join(model.units, _UNIT, "left")
+        .groupBy("number", F.when(F.isnull("bits"), F.struct(*_UNIT)).alias("unseen"))
+        .agg(
+            F.count("*").alias("times"),
+            F.count(word_count).alias("n_known"),
+            F.sum(F.log10(word_count + 1)).alias("log_counts"),
+            F.sum("bits").alias("bits"),
+        )
+    )
+    found = written_out(found, "rare-units")
+    unseen = found.where(F.isnotnull("unseen")).select("number", "times", "unseen.*")
+    different = written_out(unseen.select(*_UNIT).distinct(), "unseen-units")
+    costs = written_out(priced(different, model.contexts, model.parameters), "unseen-costs")
+    spelt_out = unseen.join(costs, _UNIT).select("number", F.expr("times * bits AS bits"))
+    totals = (F.sum(name).alias(f"rare_{name}") for name in ("n_known", "log_counts", "bits"))
+    return found.unionByName(spelt_out, allowMissingColumns=True).groupBy("number").agg(*totals)
+
+
 @dataclass(frozen=True)
 class _Lookup:
     """What a task can tell about texts by itself."""
 
-    predictor: SharedPredictor
     common: pa.Table
     openings: pa.Table
     n_texts: int
 
     def totals(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
-        """Sums over the ends, the openings and the common words, and the words left to look up."""
+        """Sums over the ends and the common units, and the words and openings left to look up."""
         words, offsets = _lower_words(texts)
         codes, different = numbered(words)
         places = places_in(self.common["word"], different)[codes]
@@ -177,7 +159,10 @@ class _Lookup:
 
         openings, token_offsets = opening_codes(words, offsets)
         codes, different = numbered(openings)
-        opening_bits = self._opening_bits(opening_units(different))[codes]
+        different = opening_units(different)
+        opening_places = places_in(self.openings["word"], different)[codes]
+        opening_bits = np.append(self.openings["bits"].to_numpy(), 0)[opening_places]
+        left = np.flatnonzero(opening_places < 0)
         n_tokens = np.diff(token_offsets)
         return [
             n_tokens,
@@ -186,14 +171,9 @@ class _Lookup:
             summed(np.log10(self.common["count"].to_numpy() + 1)) + math.log10(self.n_texts + 1),
             summed(self.common["bits"].to_numpy()) + sums(opening_bits, token_offsets, np.float64),
             as_lists(words.filter(is_rare), offsets_of(is_rare)[offsets]),
+            as_lists(different.take(codes[left]), np.searchsorted(left, token_offsets)),
         ]
 
-    def _opening_bits(self, different: pa.Array) -> np.ndarray:
-        places = places_in(self.openings["word"], different)
-        bits = np.append(self.openings["bits"].to_numpy(), 0)[places]
-        bits[places < 0] = self.predictor.cost(different.filter(places < 0), is_opening=True)
-        return bits
-
 
 def _lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words, offsets = split_words(pc.ascii_lower(texts))
@@ -232,77 +212,9 @@ def _unit_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from of_words.batches() + of_openings.batches()
 
 
-def _arrays(units: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    return units["unit"].combine_chunks(), units["is_opening"].to_numpy(), units["count"].to_numpy()
-
-
-def _counters(units: DataFrame, lanes: int, slots: int) -> np.ndarray:
-    """The predictors' tables. Each lane fills its own, and they are added up slab by slab."""
-
-    def counted(lane: pa.Table) -> pa.Table:
-        slabs = np.split(count_bits(*_arrays(lane), slots), range(_SLAB_SLOTS, slots, _SLAB_SLOTS))
-        packed = [zlib.compress(slab, level=1) for slab in slabs]
-        return pa.table({"slab": np.arange(len(slabs)), "cells": packed})
-
-    def added(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for part in parts:
-            for cells in part["cells"]:
-                total += np.frombuffer(zlib.decompress(cells.as_py()), np.int64).reshape(-1, 2)
-        yield pa.record_batch({"slab": part["slab"][:1], "cells": [compact(total).tobytes()]})
-
-    schema = "slab long, cells binary"
-    in_lanes = units.withColumn("lane", F.pmod(F.xxhash64("unit"), F.lit(lanes)).cast("int"))
-    parts = in_lanes.repartitionById(lanes, "lane").groupBy("lane").applyInArrow(counted, schema)
-    counters = np.zeros(slots, np.uint32)
-    for slab, cells in parts.groupBy("slab").applyInArrow(added, schema).collect():
-        counters[slab * _SLAB_SLOTS :][:_SLAB_SLOTS] = np.frombuffer(cells, np.uint32)
-    return counters
-
-
-def _parameters(units: DataFrame, counters: Broadcast, lanes: int) -> np.ndarray:
-    """Train a mixer online on each lane, and average them by the evidence that each has met."""
-
-    def learned(lane: pa.Table) -> pa.Table:
-        own = BitModel(counters.value, first_parameters())
-        evidence = own.learn(*_arrays(lane.sort_by("draw")))
-        return pa.table(
-            {"number": np.arange(PARAMETERS), "value": own.parameters, "evidence": evidence}
-        )
-
-    portions = F.least(F.ceil(F.col("count") / _SMALLEST_PORTION), F.lit(_MAX_PORTIONS))
-    averages = (
-        units.withColumn("portion", F.explode(F.sequence(F.lit(1), portions)))
-        .withColumn("count", F.col("count") / portions)
-        .withColumn("draw", F.xxhash64("unit", "portion"))
-        .withColumn("lane", F.pmod("draw", F.lit(lanes)).cast("int"))
-        .repartitionById(lanes, "lane")
-        .groupBy("lane")
-        .applyInArrow(learned, "number long, value float, evidence double")
-        .where(F.col("evidence") > 0)
-        .groupBy("number")
-        .agg(F.sum(F.col("value") * F.col("evidence")) / F.sum("evidence"))
-    )
-    parameters = first_parameters()
-    for number, value in averages.collect():
-        parameters[number] = value
-    return parameters
-
-
-def _unit_bits(predictor: SharedPredictor, unit: Column, is_opening: bool) -> Column:
-    """The cost of an opening or of a word's remainder, or 0 for a null."""
-
-    def cost(units: pa.Array) -> pa.Array:
-        bits = np.zeros(len(units))
-        present = units.is_valid().to_numpy(zero_copy_only=False)
-        bits[present] = predictor.cost(units.drop_null(), is_opening)
-        return pa.array(bits)
-
-    return F.arrow_udf(cost, "double")(unit)
-
-
-def _most_frequent(words: DataFrame, most: int) -> pa.Table:
-    """At most ``most`` short words, found by their counts alone and without sorting the words."""
+def _most_frequent(units: DataFrame, most: int) -> pa.Table:
+    """At most ``most`` short units, found by their counts alone and without sorting the units."""
+    words = units.select(F.col("unit").alias("word"), "count", "bits")
     words = words.where(F.octet_length("word") <= LONGEST_COMMON_WORD)
     # A corpus of n words has fewer than sqrt(2n) different counts.
     by_count = words.groupBy("count").agg(F.count("*").alias("words"))

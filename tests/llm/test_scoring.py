@@ -4,12 +4,16 @@ import math
 import zlib
 from collections import Counter
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from linemetrics.llm.bit_model import BitModel, first_parameters
+from linemetrics.llm import context_table
+from linemetrics.llm.bit_model import CHUNK_BYTES, ORDERS, BitModel, first_parameters, symbols_of
+from linemetrics.llm.context_table import counters_in
 from linemetrics.llm.corpus import documents
 from linemetrics.llm.queries import text_likelihoods
 from linemetrics.llm.scoring import score_texts, train_model
@@ -22,13 +26,13 @@ TRAINING = [doc(n, prose(Random(n), 300)) for n in range(200)] + odd_rows()[:6]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_model(corpus(TRAINING), table_bits=20, lane_units=6000)
+    return train_model(corpus(TRAINING), shard_contexts=6000)
 
 
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir):
     training = documents(spark, sample_dir).where("doc_id >= 50")
-    return train_model(training, lane_units=30_000).predictor
+    return in_one_process(train_model(training, shard_contexts=30_000))
 
 
 @pytest.fixture(scope="module")
@@ -48,14 +52,51 @@ def unigram_results(training, texts):
         yield len(tokens), sum(token in counts for token in tokens), pytest.approx(score)
 
 
-def bits_in_sequence(predictor, text):
+def in_one_process(model):
+    return BitModel(counters_in(model.contexts.rows.toArrow()), model.parameters)
+
+
+def cost(predictor, units, is_opening):
+    bits = np.zeros(len(units))
+    for unit, symbols in symbols_of(pa.array(units, pa.binary()), np.full(len(units), is_opening)):
+        bits += np.bincount(unit, predictor.cost(symbols), len(units))
+    return bits
+
+
+def words_and_openings(text):
     words = [word.encode() for word in lower_words(text)]
     openings = [
         before[-3:].rjust(3, b"\0") + b" " + closed[:3]
         for before, closed in zip([b"", *words], [*(word + b" " for word in words), b"\n"])
     ]
-    of_words = predictor.cost(pa.array(words, pa.binary()), is_opening=False)
-    return of_words.sum() + predictor.cost(pa.array(openings), is_opening=True).sum()
+    return words, openings
+
+
+def bits_in_sequence(predictor, text):
+    words, openings = words_and_openings(text)
+    return cost(predictor, words, False).sum() + cost(predictor, openings, True).sum()
+
+
+def units_in(texts):
+    return Counter(
+        (unit, is_opening)
+        for text in texts
+        for is_opening, units in zip((False, True), words_and_openings(text))
+        for unit in units
+    )
+
+
+def counts_in_shards(model, units):
+    """The zeros and ones that its own shard knows for every coded byte, order and bit."""
+    spellings, is_opening = zip(*units)
+    chunks = symbols_of(pa.array(spellings), np.array(is_opening))
+    symbols = np.concatenate([symbols for _, symbols in chunks])
+    rows, found = model.contexts.rows.toArrow(), np.full((len(symbols), len(ORDERS), 8, 2), -1)
+    for shard, own in model.contexts.ranges.dealt(symbols):
+        for at, step in counters_in(rows.filter(pc.field("shard") == shard)).steps(symbols, own):
+            counts = np.stack([step.zeros, step.ones], axis=-1)
+            found[at] = counts.reshape(len(ORDERS), -1, 8, 2).swapaxes(0, 1)
+    return found
 
 
 @pytest.mark.parametrize("common_words", [0, 300])
@@ -65,19 +106,21 @@ def test_looked_up_costs_equal_coding_each_text_in_sequence(model, common_words)
     found = values(scored, "original", "score", "n_tokens", "n_known", "base_score")
     texts = [text for (text,) in values(docs, "text")]
     assert [row[2:] for row in found] == list(unigram_results((r[1] for r in TRAINING), texts))
-    expected = [-math.log10(2) * bits_in_sequence(model.predictor, text) for text in texts]
+    predictor = in_one_process(model)
+    expected = [-math.log10(2) * bits_in_sequence(predictor, text) for text in texts]
     assert [row[1] for row in found] == pytest.approx(expected)
 
 
 def test_the_chances_of_all_next_bytes_add_up_to_one(model):
+    predictor = in_one_process(model)
     for before in (b"aki ", b"aki k", b"aki ka", b"\0\0\0 ", b"??? "):
-        bits = model.predictor.cost(pa.array([before + bytes([n]) for n in range(256)]), True)
-        so_far = model.predictor.cost(pa.array([before]), True)
+        bits = cost(predictor, [before + bytes([n]) for n in range(256)], True)
+        so_far = cost(predictor, [before], True)
         assert np.exp2(so_far - bits).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_weights_averaged_over_lanes_beat_equal_ones_on_held_out_text(trained, held_out_texts):
-    untrained = BitModel(trained.counters.value, first_parameters())
+    untrained = BitModel(trained.counters, first_parameters())
     text = " ".join(held_out_texts)
     assert bits_in_sequence(trained, text) < 0.98 * bits_in_sequence(untrained, text)
 
@@ -100,9 +143,52 @@ def test_familiar_text_is_cheaper_than_scrambled_or_foreign_text(model):
     assert costs[0] < 2.2 and min(costs[1:]) > 5
 
 
-def test_counters_do_not_depend_on_the_number_of_lanes(model):
-    in_one_lane = train_model(corpus(TRAINING), table_bits=20).predictor.counters.value
-    assert (in_one_lane == model.predictor.counters.value).all()
+def test_counters_do_not_depend_on_the_number_of_shards(model):
+    in_one_shard, units = train_model(corpus(TRAINING)), units_in(row[1] for row in TRAINING)
+    assert in_one_shard.contexts.ranges.shards == 1 < model.contexts.ranges.shards
+    assert (counts_in_shards(in_one_shard, units) == counts_in_shards(model, units)).all()
+
+
+def test_every_shard_has_the_exact_counts_of_seen_and_unseen_contexts(spark):
+    def contexts_and_bits(unit, is_opening):
+        data = unit if is_opening else unit + b" "
+        for at in range(4 if is_opening else 3, len(data)):
+            for order in ORDERS.tolist():
+                before = data[:at].rjust(order, b"\0")[-order:]
+                for shift in range(8):
+                    yield (before, data[at] + 256 >> shift + 1), data[at] >> shift & 1
+
+    texts = [f"{prose(Random(n), 60)} {n % 3}-the-same-long-stem-{n}" for n in range(30)]
+    expected = Counter()
+    for unit, count in units_in(texts[:20]).items():
+        for seen in contexts_and_bits(*unit):
+            expected[seen] += count
+
+    small = train_model(corpus([doc(n, texts[n]) for n in range(20)]), shard_contexts=256)
+    units = units_in(texts)
+    asked = [context for unit in units for context, _ in contexts_and_bits(*unit)]
+    assert small.contexts.ranges.shards > 4
+    assert counts_in_shards(small, units).reshape(-1, 2).tolist() == [
+        [expected[context, 0], expected[context, 1]] for context in asked
+    ]
+
+
+def test_unseen_contexts_borrow_nothing_from_unrelated_words(spark):
+    # Words made up for the test: random Latin letters to learn from, shuffled Greek ones to score.
+    random, greek = Random(5), "αβγδεζηθικλμνξ"
+    latin = " ".join("".join(random.choices(ascii_lowercase, k=12)) for _ in range(20_000))
+    docs = corpus([doc(n, f"ωω{''.join(random.sample(greek, len(greek)))}ωω") for n in range(10)])
+    scores = values(score_texts(docs, train_model(corpus([doc(1, latin)]))), "score")
+    assert [score for (score,) in scores] == pytest.approx([scores[0][0]] * 10)
+
+
+def test_copies_of_the_shards_price_a_word_of_several_chunks(model, monkeypatch):
+    monkeypatch.setattr(context_table, "_LANES_PER_TASK", 1 / model.contexts.ranges.shards)
+    # A run of random letters, made up for the test.
+    text = "".join(Random(6).choices(ascii_lowercase, k=CHUNK_BYTES + 1000))
+    expected = -math.log10(2) * bits_in_sequence(in_one_process(model), text)
+    scored = score_texts(corpus([doc(1, text)]), model)
+    assert values(scored, "score") == [(pytest.approx(expected),)]
 
 
 def test_the_report_learns_nothing_from_held_out_documents(spark, sample_dir):
