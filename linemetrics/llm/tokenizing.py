@@ -1,14 +1,19 @@
 """Turning batches of texts into token ids, calling the tokenizer once per different word."""
 
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from linemetrics.llm.ragged import as_binary, bytes_of, numbered, offsets_of, ranges
 from linemetrics.llm.words import Vocabulary, is_space
@@ -16,6 +21,14 @@ from linemetrics.llm.words import Vocabulary, is_space
 END_ID = 2
 
 _WORDS_PER_CALL = 512
+_PLAIN_WORDS_PER_CALL = 64
+
+# Words that a byte-level tokenizer never splits before merging, and what stands between them.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſА-я]+$"
+_GAP = "\0"
+
+# Added tokens of this form can neither lie within a plain word nor touch a cut beside one.
+_BRACKETED = r"[<\[][\w|/]+[>\]]"
 
 # A tokenizer that gives this text other ids word by word than as a whole gets whole texts.
 _PROBE = "It's one,  two\tThree.\n\n 4 56\r\nx é 語 \n"
@@ -34,7 +47,8 @@ class Encoder:
     """Gives the ids that the tokenizer with this JSON ``definition`` gives, and an end id.
 
     Most tokenizers never join a word to the white space after it. Texts are cut at those places,
-    and the ids of the words, each with the space before it, are kept for later batches.
+    and the ids of the words, each with the space before it, are kept for later batches. A
+    byte-level BPE spends most of its time splitting, so it gets plain words without that step.
     """
 
     def __init__(self, definition: str, end_id: int = END_ID) -> None:
@@ -43,6 +57,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._unsplitting = _without_splitting(self._tokenizer)
         self._end_id = end_id
         self._forget()
         self._by_word = True
@@ -53,6 +68,8 @@ class Encoder:
         """Encode texts that are not null. A sentence ends with ``.``, ``!``, ``?`` or its line."""
         data, text_offsets = bytes_of(texts)
         is_edge = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        if self._by_word and self._unsplitting:
+            is_edge |= _letter_edges(data, is_edge)
         is_edge[text_offsets] = True
         edges = np.flatnonzero(is_edge)
         codes, different = numbered(as_binary(data, edges))
@@ -81,18 +98,24 @@ class Encoder:
         if self._known.is_full():
             self._forget()
         numbers, new_words = self._known.add(different)
-        ids, offsets = [self._ids], [self._offsets]
-        for first in range(0, len(new_words), _WORDS_PER_CALL):
-            words = new_words.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_pylist()
-            found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-            ids.append(np.array(found.ids, np.int32))
-            offsets.append(offsets[-1][-1] + np.cumsum(lengths))
-        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
+        ids, lengths = self._tokenized(new_words.cast(pa.string()))
+        self._ids = np.concatenate([self._ids, ids])
+        self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths)])
         starts = self._offsets[numbers]
         lengths = self._offsets[numbers + 1] - starts
         return self._ids[ranges(starts, lengths)], offsets_of(lengths)
 
+    def _tokenized(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has."""
+        if not self._unsplitting:
+            return _word_ids(self._tokenizer, words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others = _word_ids(self._tokenizer, words.filter(~is_plain))
+        plain = _plain_word_ids(self._unsplitting, words.filter(is_plain))
+        ids, lengths = map(np.concatenate, zip(others, plain))
+        places = np.argsort(np.argsort(is_plain, stable=True))
+        return ids[ranges(offsets_of(lengths)[places], lengths[places])], lengths[places]
+
 
 def worker_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], Encoder]:
     """A function that gives a task the encoder of its Python worker, with all that it has kept.
@@ -111,6 +134,56 @@ def worker_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Cal
     return encoder
 
 
+def _without_splitting(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The same model for plain words joined by gaps, or None if that could change their ids."""
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    if tokenizer.normalizer is not None or not isinstance(splitter, ByteLevel):
+        return None
+    if splitter.add_prefix_space or not splitter.use_regex or not isinstance(model, BPE):
+        return None
+    marks_words = model.continuing_subword_prefix or model.end_of_word_suffix
+    if marks_words or model.dropout or model.ignore_merges:
+        return None
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not all(re.fullmatch(_BRACKETED, token.content) for token in added):
+        return None
+    ((gap, _),) = splitter.pre_tokenize_str(_GAP)
+    if [token for token in tokenizer.get_vocab() if gap in token] != [gap]:
+        return None
+    unsplitting = Tokenizer(model)
+    unsplitting.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    return unsplitting
+
+
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words.slice(first, _WORDS_PER_CALL).to_pylist()
+        found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(found.ids, np.int32))
+        lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
+    return np.concatenate(ids), np.concatenate(lengths)
+
+
+def _plain_word_ids(unsplitting: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    listed, step = words.to_numpy(zero_copy_only=False).tolist(), _PLAIN_WORDS_PER_CALL
+    joined = (_GAP.join(listed[n : n + step]) + _GAP for n in range(0, len(listed), step))
+    found = (unsplitting.encode_batch_fast([text])[0].ids for text in joined)
+    ids = np.fromiter(chain.from_iterable(found), np.int32)
+    is_gap = ids == unsplitting.encode(_GAP).ids[0]
+    return ids[~is_gap], np.diff(np.flatnonzero(is_gap), prepend=-1) - 1
+
+
+def _letter_edges(data: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+    """For each gap, whether it parts a letter from punctuation after it or a lone line break."""
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    edges = np.zeros(len(data) + 1, bool)
+    for mark in b".,!?;:":
+        edges[1:-1] |= is_letter[:-1] & (data[1:] == mark)
+    edges[1:-1] |= word_ends[:-2] & (data[:-1] == ord("\n")) & is_letter[1:]
+    return edges
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each gap between bytes, whether white space begins there after a visible character."""
     ends = np.zeros(len(data) + 1, bool)

@@ -7,6 +7,7 @@ from itertools import accumulate, combinations, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,26 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert encoded(Encoder(definition), ["two words"]) == [[*expected, 2]]
 
 
+def test_plain_words_are_not_split_again_whatever_punctuation_follows(monkeypatch):
+    tokenizer = Tokenizer.from_file(tokenizer_file(STORAGE_TOKENIZER))
+    encoder, splitting = Encoder(tokenizer.to_str()), Mock(wraps=tokenizer)
+    monkeypatch.setattr(encoder, "_tokenizer", splitting)
+    texts = ["Fräsen press; press!\nPress weld; weld! 42"]
+    assert encoded(encoder, texts) == whole_ids(STORAGE_TOKENIZER, texts)
+    split = [word for call in splitting.encode.call_args_list for word in call.args[0]]
+    assert split == [";", "!", "\n", " 42"]
+
+
+@pytest.mark.parametrize("added", [[], ["[MASK]"], ["he"], ["e.g"]])
+def test_cuts_beside_letters_change_no_id(added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(STORAGE_TOKENIZER))
+    tokenizer.add_tokens(added)
+    encoder, random = Encoder(tokenizer.to_str()), Random(2)
+    bits = [*BITS, *"\0\n\n!?;:×÷ſЖĀĠ@[`{", " the", "The", "e.g", "'re", "[MASK]"]
+    texts = ["".join(random.choices(bits, k=random.randrange(30))) for _ in range(2000)]
+    assert encoded(encoder, texts) == [[*tokenizer.encode(text).ids, 2] for text in texts]
+
+
 def test_token_files_hold_odd_rows_in_order_with_their_metadata(spark, tmp_path):
     rows, folder = odd_rows(), str(tmp_path / "tokens")
     docs = with_clashing_columns(corpus(rows))
