@@ -6,45 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemetrics.functions.clock import micros, period_number, shifted
-from linemetrics.operators.keys import broadcast_if_few
+from linemetrics.operators.keys import key_filter
 from linemetrics.operators.scans import Latest
 from linemetrics.operators.sequences import Sequences
 from linemetrics.schemas import MACHINE
 
 MOMENT = ["event_id", *MACHINE, "event_time"]
 
+# The length of a timeline, as a multiple of the time allowed for a recovery.
+_TIMELINE_LENGTH = 8
 
-def marked_near(
-    rows: DataFrame, others: DataFrame, other_count: int, shift: timedelta
-) -> DataFrame:
-    """Add ``is_near``, which holds at least for rows up to ``shift`` after one of the ``others``.
 
-    A negative shift looks before them. Only events of the same machine are near each other.
-    """
-    period = period_number("event_time", abs(shift))
-    periods = F.explode(F.array(period, period + shift // abs(shift))).alias("period")
-    reach = others.select(*MACHINE, periods, F.lit(True).alias("is_near")).distinct()
-    marked = rows.withColumn("period", period).join(
-        broadcast_if_few(reach, 2 * other_count), [*MACHINE, "period"], "left"
-    )
-    return marked.select(*rows.columns, F.col("is_near").isNotNull().alias("is_near"))
+def cycles_near(
+    cycles: DataFrame, breakdowns: DataFrame, breakdown_count: int, within: timedelta
+) -> DataFrame:
+    """Some of the ``cycles``, including all up to ``within`` after their machine's breakdowns."""
+    period = period_number("event_time", within)
+    # A clash of hashes only lets a few more cycles through.
+    own, following = (F.xxhash64(*MACHINE, period + ahead) for ahead in (0, 1))
+    reach = breakdowns.select(F.explode(F.array(own, following)).alias("reached"))
+    return cycles.join(key_filter(reach, 2 * breakdown_count), own == F.col("reached"), "left_semi")
 
 
 def with_recoveries(breakdowns: DataFrame, cycles: DataFrame, within: timedelta) -> DataFrame:
     """Set each breakdown's ``recovered_at`` and ``recovery_event_id`` to its earliest recovery.
 
     That is the machine's first cycle that begins later by at most ``within``, or the recovery that
-    the breakdown already names if that is earlier. Both kinds of row are merged into one timeline
-    and scanned from its end, so no breakdown is paired with more than one cycle.
+    the breakdown already names if that is earlier. Both kinds of row are merged into timelines and
+    scanned from their ends, so no breakdown is paired with more than one cycle. A timeline holds
+    one period of a machine and the cycles just after it, so a busy machine spreads over tasks.
     """
-    moments = breakdowns.withColumn("is_breakdown", F.lit(True)).unionByName(
-        cycles.select(*MOMENT, F.lit(False).alias("is_breakdown")), allowMissingColumns=True
+    length = _TIMELINE_LENGTH * max(within, timedelta(seconds=1))
+    period = period_number("event_time", length)
+    reached = F.sequence(period_number(shifted("event_time", -micros(within)), length), period)
+    offered = cycles.select(*MOMENT, F.explode(reached).alias("period"))
+    moments = breakdowns.withColumns({"period": period, "is_breakdown": F.lit(True)}).unionByName(
+        offered.withColumn("is_breakdown", F.lit(False)), allowMissingColumns=True
     )
+    # Sorting is fast when the first key's first bytes differ, which those of names seldom do.
+    moments = moments.withColumn("timeline", F.xxhash64(*MACHINE, "period"))
     as_recovery = F.struct(
         F.col("event_time").alias("recovered_at"), F.col("event_id").alias("recovery_event_id")
     )
     # A cycle sorts before a breakdown of the same instant, so it cannot be its recovery.
-    timelines = Sequences.of(moments, MACHINE, ["event_time", "is_breakdown", "event_id"])
+    order = ["event_time", "is_breakdown", "event_id"]
+    timelines = Sequences.of(moments, ["timeline", *MACHINE, "period"], order)
     scanned = timelines.reversed().scan(next=Latest(F.when(~F.col("is_breakdown"), as_recovery)))
     in_time = F.col("next.recovered_at") <= shifted("event_time", micros(within))
     known = F.struct("recovered_at", "recovery_event_id")

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from linemetrics.functions.clock import micros, shifted, utc_date
 from linemetrics.functions.events import has_valid_cycle, is_breakdown, is_running
 from linemetrics.operators.events import enrich
-from linemetrics.operators.recovery import MOMENT, marked_near, with_recoveries
+from linemetrics.operators.recovery import MOMENT, cycles_near, with_recoveries
 from linemetrics.schemas import INSTANT, LONG, TEXT, declare
-from linemetrics.session import cached
+from linemetrics.session import cached, times_as_micros
 from linemetrics.sources.store import Store
 from linemetrics.sources.tables import AppendTable, VersionedTable
 from linemetrics.streaming.runner import POLL_INTERVAL, Every, for_each_batch
@@ -28,29 +28,40 @@ def recovery_table(store: Store) -> VersionedTable:
 
 
 def _days_in_reach(rows: DataFrame, shift: timedelta) -> DataFrame:
-    """Each event with every ``day`` from its own to that of its time moved by ``shift``."""
-    ends = (F.unix_date(utc_date(shifted("event_time", by))) for by in (0, micros(shift)))
-    days = rows.withColumn("day", F.explode(F.sequence(*ends)))
+    """Each line with every ``day`` from an event's own to that of its time moved by ``shift``.
+
+    ``first`` and ``last`` bound the times, in microseconds, of the events that a row stands for.
+    """
+    time = F.unix_micros("event_time")
+    own, moved = (F.unix_date(utc_date(shifted("event_time", by))) for by in (0, micros(shift)))
+    alike = rows.groupBy("line_id", own.alias("own"), moved.alias("moved"))
+    spans = alike.agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    days = spans.withColumn("day", F.explode(F.sequence("own", "moved")))
     return days.withColumn("day", F.date_from_unix_date("day"))
 
 
 def _cycles_after(history: AppendTable, breakdowns: DataFrame, within: timedelta) -> DataFrame:
     """Stored cycles, including all that begin at most ``within`` after one of the breakdowns.
 
-    Each day is read only for the time that its breakdowns span, which skips most of its files.
+    Each day is read only for the time that its breakdowns span, which skips most of its files. Only
+    breakdowns older than a stored cycle are looked up, which are mostly few enough to broadcast.
     """
-    time = F.unix_micros("event_time")
     by_day = _days_in_reach(breakdowns, within).groupBy("day")
-    spans = by_day.agg(F.count("*"), F.min(time), F.max(time) + micros(within)).collect()
+    spans = by_day.agg(F.min("first"), F.max("last") + micros(within)).collect()
     if not spans:
         return history.read_appends([])
-    days, counts, firsts, lasts = zip(*spans)
+    days, firsts, lasts = zip(*spans)
     in_a_span = " OR ".join(
         f"event_time >= timestamp_micros({first}) AND event_time <= timestamp_micros({last})"
         for first, last in zip(firsts, lasts)
     )
-    cycles = marked_near(history.read(days).where(in_a_span), breakdowns, sum(counts), within)
-    return cycles.where("is_near").drop("is_near")
+    cycles = history.read(days).where(in_a_span)
+    time = F.unix_micros("event_time")
+    newest = cycles.agg(F.max(time)).first()[0]
+    if newest is None:
+        return history.read_appends([])
+    late = breakdowns.where(time < newest)
+    return cycles_near(cycles, late, late.count(), within)
 
 
 def start_recovery_matching(
@@ -62,29 +73,32 @@ def start_recovery_matching(
     """Keep the recovery table current, whether a breakdown or its recovery arrives first.
 
     Either can be days late, which rules out a stream-stream join and its watermark. New cycles are
-    offered to their machine's stored breakdowns just before them, and new breakdowns look up the
-    stored cycles just after them. Nothing else is matched again.
+    offered to the stored breakdowns of the parts that they reach, and new breakdowns look up the
+    cycles of earlier batches just after them. Nothing else is matched again.
     """
     table = recovery_table(store)
     history = store.append_table("production_cycles", MOMENTS, dated_by="event_time")
-    extent = F.count("*"), F.collect_set(table.part_on(F.col("day")))
+    reached_parts = F.collect_set(table.part_on(F.col("day")))
 
     def process(rows: DataFrame, batch: str) -> None:
         if table.notes().get("last_batch") == batch:
             return
-        new_cycles = history.append(rows.where(is_running()), name=batch)
         breakdowns = enrich(rows, store.status_lookup()).where(is_breakdown())
-        with cached(breakdowns.select(*MOMENT)) as new_breakdowns:
+        # The history is listed before this batch's cycles join it, or they would be offered twice.
+        with (
+            times_as_micros(rows.sparkSession),
+            cached(breakdowns.select(*MOMENT)) as new_breakdowns,
+            cached(_cycles_after(history, new_breakdowns, within)) as old_cycles,
+        ):
+            new_cycles = history.append(rows.where(is_running()), name=batch)
             reach = _days_in_reach(new_cycles.union(new_breakdowns), -within)
-            count, parts = reach.agg(*extent).first()
-            stored = marked_near(table.read(parts), new_cycles, count, -within)
+            parts = reach.agg(reached_parts).first()[0]
             matched = with_recoveries(
-                stored.where("is_near").unionByName(new_breakdowns, allowMissingColumns=True),
-                new_cycles.union(_cycles_after(history, new_breakdowns, within)),
+                table.read(parts).unionByName(new_breakdowns, allowMissingColumns=True),
+                new_cycles.union(old_cycles),
                 within,
             )
-            untouched = stored.where("NOT is_near").drop("is_near")
-            table.replace(matched.unionByName(untouched), parts, last_batch=batch)
+            table.replace(matched, parts, last_batch=batch)
 
     needed = events.where(has_valid_cycle()).select(*MOMENT, "status_code")
     return for_each_batch(needed, process, store, "breakdown_recovery", every)

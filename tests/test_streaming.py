@@ -2,7 +2,10 @@
 
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +13,9 @@ from linemetrics.jobs.ingest import append_events
 from linemetrics.jobs.monitor import Monitor
 from linemetrics.operators import alerts
 from linemetrics.operators.oee import hourly_oee
+from linemetrics.operators.recovery import with_recoveries
 from linemetrics.schemas import FEED, STATUSES
+from linemetrics.session import setting
 from linemetrics.sources.files import Location
 from linemetrics.streaming import activity, drift, ingest, live_state, monitor, recovery, totals
 from linemetrics.streaming.replay import Replay
@@ -317,6 +322,47 @@ def test_recoveries_are_found_whichever_side_arrives_first(store, deliver, deliv
     assert matches() == [(1, 5), (7, 4), (8, None)]
 
 
+def test_new_cycles_are_offered_once_and_old_ones_only_to_late_breakdowns(deliver, monkeypatch):
+    offered = []
+
+    def noting(breakdowns, cycles, within):
+        offered.append([event_id for (event_id,) in values(cycles, "event_id")])
+        return with_recoveries(breakdowns, cycles, within)
+
+    monkeypatch.setattr(recovery, "with_recoveries", noting)
+    job = recovery.start_recovery_matching
+    deliver(job, event(1, 0, status=JAM), event(2, 5), event(3, 65), event(4, 65, machine=OTHER))
+    deliver(job, event(5, 60, status=JAM), event(6, 200, status=JAM), event(7, 205))
+    assert offered == [[2, 3, 4], [3, 7]]
+
+
+@pytest.mark.parametrize("minutes", [2, 15])
+def test_recoveries_in_shuffled_batches_equal_those_from_all_pairs(store, deliver, minutes):
+    random, within = Random(5), timedelta(minutes=minutes)
+    times = [16 * 60 + random.randrange(-40 * minutes, 40 * minutes) for _ in range(300)]
+    cycles = [event(n, times[n]) for n in range(100)]
+    breakdowns = [event(n, times[n], status=JAM) for n in [*range(100, 300), 299]]
+    arrivals = random.sample(cycles + breakdowns, 301)
+    for batch in (arrivals[:150], arrivals[150:]):
+        deliver(partial(recovery.start_recovery_matching, within=within), *batch)
+
+    def first_cycle_after(start):
+        in_time = [n for n in range(100) if 0 < times[n] - start <= minutes]
+        return min(in_time, key=times.__getitem__, default=None)
+
+    expected = [(row["event_id"], first_cycle_after(times[row["event_id"]])) for row in breakdowns]
+    found = recovery.recovery_table(store).read()
+    assert values(found, "event_id", "recovery_event_id") == expected
+
+
+def test_stored_cycles_can_be_skipped_by_time_in_any_session(store, deliver):
+    with setting(store.spark, "spark.sql.parquet.outputTimestampType", "INT96"):
+        deliver(recovery.start_recovery_matching, event(1, 0), event(2, 5))
+    (file,) = Path(store.root.path).glob("production_cycles/append=*/*/*.parquet")
+    times = pq.read_metadata(file).row_group(0).column(3).statistics
+    assert (times.min, times.max) == (at(0), at(5))
+
+
 def test_drift_sums_survive_a_stop(store, deliver, deliver_badly):
     # A CNC_A may take 15 seconds per unit, and alerts once it has lost over 120.
     job = drift.start_drift_alerts
