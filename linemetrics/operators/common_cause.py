@@ -123,11 +123,13 @@ def _signatures(seconds: DataFrame, min_shared: int) -> DataFrame:
     nearest, farthest = F.greatest(offset + 1, F.lit(0)), offset + F.col("reach")
     count = F.greatest(F.least(farthest - nearest + 1, F.lit(_BLOCK_SECONDS)), F.lit(0))
     followers = F.slice("following", (nearest + 1).cast("int"), count.cast("int"))
+    # Without the hint, Spark may broadcast the side that is spread and leave the work to one task.
+    following = blocks.selectExpr("cohort", "block", "seconds AS following").hint("merge")
     return (
         blocks.withColumn("ahead", ahead)
         .withColumn("block", F.col("block") + F.col("ahead"))
         .repartition(shuffle_partitions(seconds.sparkSession), "cohort", "block")
-        .join(blocks.selectExpr("cohort", "block", "seconds AS following"), ["cohort", "block"])
+        .join(following, ["cohort", "block"])
         .select("*", F.posexplode("seconds").alias("place", "first"))
         .select("cohort", "first", F.explode(followers).alias("follower"))
         .select("cohort", F.xxhash64("first", "follower").alias("signature"))
